@@ -1,10 +1,13 @@
 """Ingest, conform, enrich, aggregate and load data with PySpark."""
 
+import logging
 import sys
 
 from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
-# The few helpers that run inside tasks travel with the job, so executors need no copy of the package.
+logging.getLogger(__name__).addHandler(logging.NullHandler())
+
+# The few helpers that run in tasks travel with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,6 +8,8 @@ All quantifiers are possessive, so the work stays linear in the length of the te
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,28 +56,34 @@ def first_record(text: Column, dialect: CsvDialect = STANDARD_CSV) -> Column:
     return F.regexp_extract(text, _record_pattern(dialect), 1)
 
 
-def split_cells(record: Column, dialect: CsvDialect = STANDARD_CSV) -> Column:
-    """List the cells of a record as they are written. An unclosed quote runs to the end."""
+def record_fields(record: Column, dialect: CsvDialect = STANDARD_CSV) -> Column:
+    """List the fields of a record with their quoting undone. An unclosed quote runs to the end.
+
+    Only records with a quote mark or a space to skip pay for more than a plain split.
+    """
     delimiter = _literal(dialect.delimiter)
     plain = F.split(record, delimiter)
-    if dialect.quote is None:
+    marks = [dialect.quote] if dialect.quote else []
+    marks += [f"{dialect.delimiter} "] if dialect.skip_spaces else []
+    if not marks:
         return plain
-    cell = f"{delimiter}({_quoted_part(dialect)}[^{delimiter}]*+)"
-    quoted = F.regexp_extract_all(F.concat(F.lit(dialect.delimiter), record), F.lit(cell), 1)
-    return F.when(record.contains(dialect.quote), quoted).otherwise(plain)
+    delimited = F.concat(F.lit(dialect.delimiter), record)
+    cell = f"{delimiter}{_spaces(dialect)}({_quoted_part(dialect)}[^{delimiter}]*+)"
+    cells = F.regexp_extract_all(delimited, F.lit(cell), 1)
+    if dialect.quote:
+        cells = F.transform(cells, lambda text: _unquote(text, dialect.quote))
+    return F.when(reduce(or_, map(delimited.contains, marks)), cells).otherwise(plain)
 
 
-def cell_text(cell: Column, dialect: CsvDialect = STANDARD_CSV) -> Column:
-    """Undo the quoting of one cell from `split_cells`."""
-    if dialect.skip_spaces:
-        cell = F.ltrim(cell)
-    if dialect.quote is None:
-        return cell
-    quote = _literal(dialect.quote)
-    # Each match is a run of plain text, then either a doubled quote or the closing one and the rest.
+def _unquote(cell: Column, quote_mark: str) -> Column:
+    quote = _literal(quote_mark)
+    # A match is a run of plain text, then either a doubled quote or the closing one and the rest.
     piece = rf"(?s)(?:\A{quote}|\G(?!\A))([^{quote}]*+)(?:{quote}({quote})|{quote}?(.*+))"
-    unquoted = F.regexp_replace(cell, piece, "$1$2$3")
-    return F.when(cell.startswith(dialect.quote), unquoted).otherwise(cell)
+    return F.when(cell.startswith(quote_mark), F.regexp_replace(cell, piece, "$1$2$3")).otherwise(cell)
+
+
+def _spaces(dialect: CsvDialect) -> str:
+    return " *+" if dialect.skip_spaces else ""
 
 
 def _literal(character: str) -> str:
@@ -86,13 +94,12 @@ def _quoted_part(dialect: CsvDialect) -> str:
     if dialect.quote is None:
         return ""
     quote = _literal(dialect.quote)
-    spaces = " *+" if dialect.skip_spaces else ""
-    return f"{spaces}(?:{quote}[^{quote}]*+(?:{quote}{quote}[^{quote}]*+)*+{quote}?+)?+"
+    return f"(?:{quote}[^{quote}]*+(?:{quote}{quote}[^{quote}]*+)*+{quote}?+)?+"
 
 
 def _record_pattern(dialect: CsvDialect) -> str:
     delimiter = _literal(dialect.delimiter)
     padding = "[" + " \t".replace(dialect.delimiter, "") + "]*+"
-    cell = rf"{_quoted_part(dialect)}(?:[^{delimiter}\r\n]++|\r(?!\n))*+"
+    cell = rf"{_spaces(dialect)}{_quoted_part(dialect)}(?:[^{delimiter}\r\n]++|\r(?!\n))*+"
     blank_lines = rf"(?:\A{_BYTE_ORDER_MARK})?+(?:{padding}\r?\n)*+(?!{padding}\z)"
     return rf"\G{blank_lines}({cell}(?:{delimiter}{cell})*+)(?:\r?\n)?"

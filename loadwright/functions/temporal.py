@@ -120,8 +120,9 @@ def utc_wall_clock(instant: Column) -> Column:
 
 def epoch_to_time(epoch: Column, zone: str = "UTC") -> Column:
     """Read an epoch of 10 characters as seconds and one of 13 as milliseconds; others are null."""
-    width = F.length(epoch.cast("string"))
-    micros = F.when(width == 10, epoch * _MICROS_PER_SECOND).when(width == 13, epoch * 1000)
+    count = epoch.cast("bigint")
+    width = F.length(count.cast("string"))
+    micros = F.when(width == 10, count * _MICROS_PER_SECOND).when(width == 13, count * 1000)
     return convert_zone(_epoch() + _microsecond() * micros, "UTC", zone)
 
 

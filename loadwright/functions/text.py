@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"[\p{L}\p{N}_']+"
 
 # Python's codec names and the charsets that Spark knows them by.
-_CHARSETS = {
-    "iso8859-1": "ISO-8859-1",
+_WIDE_CHARSETS = {
     "utf-16": "UTF-16",
     "utf-16-be": "UTF-16BE",
     "utf-16-le": "UTF-16LE",
@@ -26,24 +25,27 @@ def decode_bytes(data: Column, encoding: str = "utf-8") -> Column:
     Invalid UTF-8 becomes the replacement character. `ascii` drops every non-ASCII byte, which
     makes feeds of mixed encodings comparable.
     """
-    codec = codecs.lookup(encoding).name
+    codec, as_utf8 = codecs.lookup(encoding).name, data.cast("string")
     if codec == "utf-8":
-        return F.make_valid_utf8(data.cast("string"))
-    if codec == "ascii":
-        return F.regexp_replace(F.decode(data, "ISO-8859-1"), r"[^\x00-\x7F]+", "")
-    if codec not in _CHARSETS:
+        return F.make_valid_utf8(as_utf8)
+    if codec in _WIDE_CHARSETS:
+        return F.decode(data, _WIDE_CHARSETS[codec])
+    if codec not in ("ascii", "iso8859-1"):
         raise ValueError(f"unsupported encoding: {encoding}")
-    return F.decode(data, _CHARSETS[codec])
+    text = F.decode(data, "ISO-8859-1")
+    if codec == "ascii":
+        text = F.regexp_replace(text, r"[^\x00-\x7F]+", "")
+    return F.when(_is_ascii(as_utf8), as_utf8).otherwise(text)
 
 
 def mask_non_ascii(text: Column) -> Column:
     """Replace each non-ASCII code point by one question mark."""
-    return F.regexp_replace(text, r"[^\x00-\x7F]", "?")
+    return F.when(_is_ascii(text), text).otherwise(F.regexp_replace(text, r"[^\x00-\x7F]", "?"))
 
 
 def single_line(text: Column) -> Column:
     """Turn each line feed and carriage return into a space."""
-    return F.translate(text, "\r\n", "  ")
+    return F.replace(F.replace(text, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
 
 
 def add_prefix(text: Column, prefix: str) -> Column:
@@ -74,3 +76,8 @@ def words(text: Column) -> Column:
 def sequence_label(number: Column, width: int = 4) -> Column:
     """Give the last `width` digits of a counter, padded with zeros: 10007 is `0007`."""
     return F.right(F.concat(F.lit("0" * width), number.cast("string")), F.lit(width))
+
+
+def _is_ascii(text: Column) -> Column:
+    """Most values are pure ASCII, and this test costs far less than converting them."""
+    return (F.length(text) == F.octet_length(text)) & F.is_valid_utf8(text)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadwright.frames import small_frame
 from loadwright.operators.logs import flagged_text
 from loadwright.operators.suppression import mark_suppressed, parse_rules
 from loadwright.sinks.files import write_json_lines
+from loadwright.sources.lines import read_text
 from loadwright.sources.objects import object_lines, select_objects
+from loadwright.storage import exists
 from loadwright.workspace import pin
 
 # Chat markup: the job's name as a bold code header, and the mark that quotes a line.
@@ -21,6 +24,13 @@ def read_rules(objects: DataFrame, prefix: str = "rules/") -> DataFrame:
     return parse_rules(object_lines(select_objects(objects, prefix)))
 
 
+def read_rule_file(spark: SparkSession, path: str | None) -> DataFrame:
+    """Read the suppression rules from one file. No file means no rules."""
+    is_there = path is not None and exists(spark, path)
+    lines = read_text(spark, path) if is_there else small_frame(spark, [], "text string")
+    return parse_rules(lines, "text")
+
+
 def build_digests(lines: DataFrame, rules: DataFrame) -> DataFrame:
     """Give each run with flagged lines its `digest`, and whether a rule has it `suppressed`.
 

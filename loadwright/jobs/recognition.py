@@ -1,0 +1,69 @@
+"""Running a text recognition engine over a folder of scanned images.
+
+The engine is any program, installed on the executors, that reads an image from its standard input
+and writes its result to standard output. Word tables, boxes and orientation reports can be handed
+straight to `loadwright.sources.ocr`.
+"""
+
+from __future__ import annotations
+
+import subprocess
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from loadwright.frames import spread
+from loadwright.storage import exists
+
+IMAGE_SUFFIXES = (".png", ".jpg", ".jpeg", ".tif", ".tiff", ".bmp", ".gif", ".pbm", ".pgm", ".ppm")
+
+_RESULT_COLUMNS = "object_key string, file_bytes binary, error string"
+
+
+def recognize(images: DataFrame, command: Sequence[str], timeout: float = 300) -> DataFrame:
+    """Give each image's `object_key` with the engine's output as `file_bytes`, or its `error`.
+
+    An image that the engine rejects, or spends more than `timeout` seconds on, spoils no other. An
+    engine that cannot be started fails the job.
+    """
+    schema = StructType.fromDDL(_RESULT_COLUMNS)
+    layout = to_arrow_schema(schema)
+
+    def recognize_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, image in zip(batch["object_key"].to_pylist(), batch["file_bytes"]):
+                result = {"object_key": key, **_run_engine(command, image.as_py(), timeout)}
+                yield pa.RecordBatch.from_pylist([result], layout)
+
+    return images.select("object_key", "file_bytes").mapInArrow(recognize_all, schema)
+
+
+def recognize_new_images(
+    images: DataFrame, command: Sequence[str], output: str, timeout: float = 300
+) -> DataFrame:
+    """Save one result for each image that has none in `output` yet, and return all as `text`."""
+    spark = images.sparkSession
+
+    def saved() -> DataFrame:
+        return spark.read.schema(_RESULT_COLUMNS).parquet(output)
+
+    waiting = spread(images)
+    if exists(spark, output):
+        waiting = waiting.join(saved(), "object_key", "left_anti")
+    recognize(waiting, command, timeout).write.mode("append").parquet(output)
+    text = F.make_valid_utf8(F.col("file_bytes").cast("string")).alias("text")
+    return saved().select("object_key", text, "error")
+
+
+def _run_engine(command: Sequence[str], image: bytes, timeout: float) -> dict:
+    try:
+        done = subprocess.run(command, input=image, capture_output=True, timeout=timeout)
+    except subprocess.TimeoutExpired:
+        return {"error": f"no result within {timeout} seconds"}
+    if done.returncode:
+        return {"error": f"status {done.returncode}: {done.stderr.decode(errors='replace').strip()}"}
+    return {"file_bytes": done.stdout}

@@ -7,6 +7,11 @@ in `_sql` states the same results in DuckDB's SQL, as an independent check.
 
 from __future__ import annotations
 
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loadwright.sources.objects import read_objects, select_objects
@@ -16,6 +21,18 @@ from loadwright.streaming.runner import StreamRun, read_folder_stream
 from loadwright.workspace import Workspace
 
 
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Give every query of this package by its name."""
+    names = [info.name for info in pkgutil.iter_modules(__path__) if not info.name.endswith("_sql")]
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in names]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Give the path of an input table."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

@@ -29,7 +29,9 @@ def get_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Return the active session or start one. Without `master`, the launcher decides."""
+    """Start a session, or return the active one as it is. Without `master`, the launcher decides."""
+    if active := SparkSession.getActiveSession():
+        return active
     builder = SparkSession.builder.appName(app_name)
     if master is not None:
         builder = builder.master(master)

@@ -45,6 +45,8 @@ def write_csv(
         **csv_options(dialect),
         "ignoreLeadingWhiteSpace": "false",
         "emptyValue": "",
+        # A lone empty field must be quoted, or its row would be a blank line.
+        "quoteAll": str(len(rows.columns) == 1).lower(),
         "lineSep": "\n",
         "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
         "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",

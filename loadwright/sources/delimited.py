@@ -15,9 +15,8 @@ from loadwright.frames import column, evaluate_once, small_frame
 from loadwright.functions.delimited import (
     STANDARD_CSV,
     CsvDialect,
-    cell_text,
     first_record,
-    split_cells,
+    record_fields,
     split_records,
 )
 from loadwright.functions.numbers import parse_decimal, parse_integer
@@ -45,10 +44,10 @@ def split_fields(
     record = column(line)
     if dict(lines.dtypes)[line] == "binary":
         record = decode_bytes(record, dialect.encoding)
-    split = evaluate_once(lines, {"_cells": split_cells(record, dialect)})
+    split = _with_cells(lines.withColumn("_record", record), dialect)
     found = F.coalesce(F.array_size("_cells"), F.lit(0))
     miscount = F.concat(F.lit(f"expected {len(names)} fields, found "), found.cast("string"))
-    fields = {name: _field(F.lit(place), dialect) for place, name in enumerate(names)}
+    fields = {name: _field(place) for place, name in enumerate(names)}
     reason = F.when(found != len(names), miscount)
     return split.withColumns({**fields, REJECT_REASON: reason}).drop("_cells")
 
@@ -72,7 +71,7 @@ def records_by_position(
 
 def header_names(objects: DataFrame, dialect: CsvDialect = STANDARD_CSV) -> list[str]:
     """List the names in the files' headers, by their mean position."""
-    named = objects.select(F.posexplode(_header(dialect)).alias("place", "name"))
+    named = _with_header(objects, dialect).select(F.posexplode("_header").alias("place", "name"))
     places = named.where(F.col("name") != "").groupBy("name").agg(F.avg("place").alias("place"))
     names = [row.name for row in places.orderBy("place", "name").take(MAX_COLUMNS + 1)]
     if len(names) > MAX_COLUMNS:
@@ -93,16 +92,15 @@ def records_by_header(
         f"_place_{n}": (F.array_position("_header", name) - 1).cast("int")
         for n, name in enumerate(names)
     }
-    files = objects.select("object_key", "file_bytes", _header(dialect).alias("_header"))
     numbered = F.posexplode(split_records(object_text(dialect.encoding), dialect))
     records = (
-        files.withColumns(places)
+        _with_header(objects, dialect)
+        .withColumns(places)
         .select("object_key", *places, numbered.alias("_record_no", "_record"))
         .where(F.col("_record_no") > 0)
     )
-    split = evaluate_once(records, {"_cells": split_cells(F.col("_record"), dialect)})
-    fields = [_field(F.col(place), dialect).alias(name) for place, name in zip(places, names)]
-    return split.select("object_key", *fields)
+    fields = [_field(F.col(place)).alias(name) for place, name in zip(places, names)]
+    return _with_cells(records, dialect).select("object_key", *fields)
 
 
 def profile_columns(records: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -141,10 +139,15 @@ def with_inferred_types(records: DataFrame, names: Sequence[str]) -> DataFrame:
     return records.withColumns({name: column(name).cast(FIELD_TYPES[kind]) for name, kind in kinds})
 
 
-def _header(dialect: CsvDialect) -> Column:
-    cells = split_cells(first_record(object_text(dialect.encoding), dialect), dialect)
-    return F.transform(cells, lambda cell: cell_text(cell, dialect))
+def _with_header(objects: DataFrame, dialect: CsvDialect) -> DataFrame:
+    files = objects.withColumn("_header", first_record(object_text(dialect.encoding), dialect))
+    return files.withColumn("_header", record_fields(F.col("_header"), dialect))
 
 
-def _field(place: Column, dialect: CsvDialect) -> Column:
-    return empty_to_null(cell_text(F.get("_cells", place), dialect))
+def _with_cells(records: DataFrame, dialect: CsvDialect) -> DataFrame:
+    cells = record_fields(F.col("_record"), dialect)
+    return evaluate_once(records, {"_cells": cells}).drop("_record")
+
+
+def _field(place: Column | int) -> Column:
+    return empty_to_null(F.get("_cells", place))

@@ -19,8 +19,6 @@ FILE_FORMATS = ("csv", "json", "avro")
 Paths = str | Sequence[str]
 
 _MALFORMED = "malformed_text"
-# Naming the line end stops the parser from rewriting the line breaks inside quoted fields.
-_MULTILINE = {"multiLine": "true", "lineSep": "\n"}
 
 
 def csv_options(dialect: CsvDialect) -> dict[str, str]:
@@ -40,7 +38,7 @@ def read_csv(
     spark: SparkSession, paths: Paths, schema: StructType, dialect: CsvDialect = STANDARD_CSV
 ) -> DataFrame:
     """Read back what `write_csv` wrote. A malformed record fails the job."""
-    options = {**csv_options(dialect), **_MULTILINE, "mode": "FAILFAST"}
+    options = {**csv_options(dialect), "multiLine": "true", "mode": "FAILFAST"}
     return spark.read.schema(schema).options(**options).csv(_listed(paths))
 
 
@@ -72,7 +70,7 @@ def read_checked(
 
     options = {"columnNameOfCorruptRecord": _MALFORMED, "timeZone": "UTC"}
     if file_format == "csv":
-        options |= csv_options(dialect) | (_MULTILINE if multiline else {})
+        options |= csv_options(dialect) | {"multiLine": str(multiline).lower()}
     with_malformed = StructType([*schema, StructField(_MALFORMED, StringType())])
     records = spark.read.load(_listed(paths), file_format, with_malformed, **options)
     reason = F.when(F.col(_MALFORMED).isNotNull(), "malformed record").alias(REJECT_REASON)

@@ -57,19 +57,25 @@ def history_rows(deliveries: DataFrame) -> DataFrame:
     `rejected_payload`, unless the payload is a complete JSON object. An unreadable value is null.
     """
     text_fields = ", ".join(f"{name} string" for name in HISTORY_COLUMNS)
-    parsed = evaluate_once(deliveries, {"_fields": parse_object(F.col("payload"), text_fields)})
-    readers = {"string": lambda text: text, "bigint": parse_integer, "timestamp": parse_utc_time}
-
-    def merged(name: str) -> Column:
-        overridden = F.map_contains_key("attrs", name)
-        return F.when(overridden, _attribute(name)).otherwise(F.col("_fields")[name])
+    parsed = deliveries.withColumn("_payload", parse_object(F.col("payload"), text_fields))
+    merged = F.zip_with(
+        F.lit(list(HISTORY_COLUMNS)),
+        F.array(*[f"_payload.{name}" for name in HISTORY_COLUMNS]),
+        lambda name, text: F.when(_has_attribute(name), _attribute(name)).otherwise(text),
+    )
+    unusable = F.col("_payload").isNull()
+    rows = evaluate_once(parsed, {"_merged": merged, "_unusable": unusable})
 
-    unusable = F.col("_fields").isNull()
-    return parsed.select(
+    readers = {"string": lambda text: text, "bigint": parse_integer, "timestamp": parse_utc_time}
+    typed = [
+        readers[kind](F.get("_merged", place)).alias(name)
+        for place, (name, kind) in enumerate(HISTORY_COLUMNS.items())
+    ]
+    return rows.select(
         "message_id",
-        *[readers[kind](merged(name)).alias(name) for name, kind in HISTORY_COLUMNS.items()],
-        F.when(unusable, F.col("payload")).alias("rejected_payload"),
-        F.when(unusable, "the payload is not a JSON object").alias(REJECT_REASON),
+        *typed,
+        F.when(F.col("_unusable"), F.col("payload")).alias("rejected_payload"),
+        F.when(F.col("_unusable"), "the payload is not a JSON object").alias(REJECT_REASON),
     )
 
 
@@ -84,9 +90,13 @@ def storage_events(deliveries: DataFrame) -> DataFrame:
         parse_utc_time(_attribute("eventTime"), "timestamp_ntz").alias("event_time"),
         parse_integer(_attribute("objectGeneration")).alias("generation"),
         parse_integer(_attribute("overwroteGeneration")).alias("overwrote_generation"),
-        F.map_contains_key("attrs", "overwroteGeneration").alias("is_overwrite"),
+        _has_attribute("overwroteGeneration").alias("is_overwrite"),
     )
 
 
-def _attribute(name: str) -> Column:
+def _has_attribute(name: Column | str) -> Column:
+    return F.array_contains(F.map_keys("attrs"), name)
+
+
+def _attribute(name: Column | str) -> Column:
     return F.try_element_at("attrs", F.lit(name))

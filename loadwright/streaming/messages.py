@@ -6,15 +6,19 @@ A folder stands in for the message service.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from loadwright.functions.text import sequence_label
 from loadwright.operators.joins import join_lookup
-from loadwright.operators.ordering import SortKeys, number_rows
+from loadwright.operators.ordering import SortKeys, number_rows, sort_rows
 from loadwright.storage import exists
 
 _PUBLISH_NO = "publish_no"
@@ -53,20 +57,18 @@ def numbered_messages(
 
 
 def in_batches(messages: DataFrame, limits: BatchLimits) -> DataFrame:
-    """Sort messages by key and `seq`, and add `batch_start`, which names a message's batch.
+    """Sort messages by key and `seq`, and add `batch_start`, the first `seq` of their batch.
 
-    A key is cut into runs of `max_messages`, and a run into as many equal batches as its largest
-    message demands. No run depends on another, so a busy key is batched by many tasks.
+    Each stretch of the sorted messages is packed by itself, so many tasks share a busy key.
     """
-    seq = F.col("seq")
-    place_in_run = seq % limits.max_messages
-    runs = messages.withColumn("_run", seq - place_in_run)
-    ordered = runs.repartitionByRange("ordering_key", "_run")
-    ordered = ordered.sortWithinPartitions("ordering_key", "_run", "seq")
-    largest = F.max(F.length("data")).over(Window.partitionBy("ordering_key", "_run"))
-    fitting = F.floor(F.lit(limits.max_bytes) / F.greatest(largest, F.lit(1)))
-    batch_start = seq - place_in_run % F.greatest(fitting, F.lit(1))
-    return ordered.withColumn("batch_start", batch_start).drop("_run")
+
+    def pack(stretches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in stretches:
+            starts = stretch["seq"].take(_first_rows(stretch, limits))
+            yield stretch.append_column("batch_start", starts)
+
+    schema = StructType([*messages.schema, StructField("batch_start", LongType())])
+    return sort_rows(messages, ["ordering_key", "seq"]).mapInArrow(pack, schema)
 
 
 def publish_ordered(messages: DataFrame, folder: str, limits: BatchLimits | None = None) -> None:
@@ -94,3 +96,22 @@ def read_messages(spark: SparkSession, folder: str, *other_columns: str) -> Data
     Taken by `publish_no` and then by name, the files hold each key's messages in `seq` order.
     """
     return spark.read.schema(", ".join([*other_columns, _STORED_COLUMNS])).parquet(folder)
+
+
+def _first_rows(messages: pa.RecordBatch, limits: BatchLimits) -> np.ndarray:
+    """Fill batches greedily, and give each message the row at which its batch begins."""
+    rows = np.arange(len(messages))
+    sizes = pc.binary_length(messages["data"]).fill_null(0).to_numpy()
+    total = np.cumsum(sizes, dtype=np.int64)
+    key_ends = pc.run_end_encode(messages["ordering_key"]).run_ends.to_numpy()
+
+    # Where a batch would have to end if it began at each row.
+    by_bytes = np.searchsorted(total, total - sizes + limits.max_bytes, side="right")
+    by_key = key_ends[np.searchsorted(key_ends, rows, side="right")]
+    ends = np.clip(np.minimum(by_bytes, by_key), rows + 1, rows + limits.max_messages)
+
+    first_rows, row = np.empty_like(rows), 0
+    while row < len(rows):
+        first_rows[row : ends[row]] = row
+        row = ends[row]
+    return first_rows

@@ -109,12 +109,11 @@ class DocumentCollection:
         checked = pin(documents.check_new_documents(new, stored, self.id_field))
         accepted = good_rows(checked)
         inserted = accepted.count()
-        if inserted:
-            merged = stored.unionByName(accepted, allowMissingColumns=True)
-            if self._accommodate(merged.schema):
-                self.table.append(ensure_columns(accepted, merged.schema))
-            else:
-                self.table.replace(merged, schema=merged.schema)
+        merged = stored.unionByName(accepted, allowMissingColumns=True)
+        if not self._accommodate(merged.schema):
+            self.table.replace(merged, schema=merged.schema)
+        elif inserted:
+            self.table.append(ensure_columns(accepted, merged.schema))
         return InsertReport(inserted, bad_rows(checked))
 
     def _accommodate(self, schema: StructType) -> bool:

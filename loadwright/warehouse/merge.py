@@ -72,6 +72,7 @@ def rewrite_partitions(
 
 def finish_pending_rewrite(table: Table) -> None:
     """Apply a rewrite that was completely saved, and discard one that was not."""
+    table.restore()
     pending = _pending(table)
     if not pending.exists():
         return

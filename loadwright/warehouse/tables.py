@@ -61,7 +61,7 @@ class Table:
         properties: Mapping[str, str] | None = None,
     ) -> Table:
         """Create the table if it is missing. An existing one is left exactly as it is."""
-        if self.exists() or self._restore_retired():
+        if self.restore():
             return self
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
@@ -77,10 +77,23 @@ class Table:
         self.spark.sql(" ".join(clauses))
         return self
 
+    def restore(self) -> bool:
+        """Undo a replacement that stopped between its two renames, and say if the table exists."""
+        if self.exists():
+            return True
+        retired = self._retired()
+        if not retired.exists():
+            return False
+        logger.warning("restoring %s after an interrupted replacement", self.name)
+        retired._rename_to(self)
+        return True
+
     def drop(self) -> None:
         """Drop the table. A missing one is no error."""
-        if self.exists():
-            self.spark.sql(f"DROP TABLE {self._quoted}")
+        # Rows that an interrupted replacement left aside go too, or they would be restored.
+        for table in (self._retired(), self):
+            if table.exists():
+                self.spark.sql(f"DROP TABLE {table._quoted}")
 
     def add_columns(self, columns: StructType) -> None:
         """Add columns, which are null in the stored rows. No file is rewritten."""
@@ -256,15 +269,6 @@ class Table:
     def _retired(self) -> Table:
         return self.sibling("__retired")
 
-    def _restore_retired(self) -> bool:
-        """Bring back the earlier rows if a replacement stopped between its two renames."""
-        retired = self._retired()
-        if not retired.exists():
-            return False
-        logger.warning("restoring %s after an interrupted replacement", self.name)
-        retired._rename_to(self)
-        return True
-
 
 def store(
     rows: DataFrame, name: str, layout: Layout = UNPARTITIONED, description: str | None = None

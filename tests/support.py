@@ -5,14 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import io
 import math
+import zipfile
 from collections import Counter
-from collections.abc import Iterable, Mapping
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
+from itertools import count
 from pathlib import Path
 from typing import Any
 from urllib.parse import unquote, urlparse
 
 import duckdb
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from loadwright.frames import small_frame
@@ -71,6 +74,38 @@ def objects_of(
     return small_frame(spark, rows, OBJECT_COLUMNS)
 
 
+def write_files(folder: Path, files: Mapping[str, bytes]) -> str:
+    """Write files below a folder and give the folder's path."""
+    for name, data in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(data)
+    return str(folder)
+
+
+def zipped(members: Mapping[str, bytes]) -> bytes:
+    """Make a zip archive."""
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for name, data in members.items():
+            archive.writestr(name, data)
+    return buffer.getvalue()
+
+
+@contextmanager
+def failing_on_call(owner: type, method: str, number: int) -> Iterator[None]:
+    """Stop the job in the block by making one call of a method, counted from 1, fail."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stopping(*args: Any, **kwargs: Any) -> Any:
+        if next(calls) == number:
+            raise OSError("stopped by the test")
+        return original(*args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(owner, method, stopping)
+        yield
+
+
 def plan_of(frame: DataFrame) -> str:
     """Give the formatted physical plan."""
     with redirect_stdout(io.StringIO()) as text:
@@ -78,12 +113,26 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def largest_share(frame: DataFrame) -> float:
+    """Give the share of the rows that lies in the largest partition."""
+    sizes = Counter(row[0] for row in rows_of(frame.selectExpr("spark_partition_id()", "*")))
+    return max(sizes.values()) / sizes.total()
+
+
 def files_of(frame: DataFrame) -> set[Path]:
     """Give the files from which a frame's rows come."""
     names = frame.selectExpr("input_file_name()").distinct().collect()
     return {Path(unquote(urlparse(name).path)) for (name,) in names}
 
 
+def files_scanned(frame: DataFrame) -> int:
+    """Run a frame and give the number of files that its scan selected."""
+    frame = frame.select("*")
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numFiles").value()
+
+
 def part_files(folder: Path) -> list[Path]:
     """List the data files below a folder, in name order."""
     return sorted(folder.rglob("part-*"))
