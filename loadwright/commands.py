@@ -25,6 +25,7 @@ from loadwright.jobs import (
 from loadwright.operators.metrics import TAX_RATE
 from loadwright.plans import all_queries, table_path
 from loadwright.schema import read_field_list
+from loadwright.sources.folders import read_file_lines
 from loadwright.sources.jdbc import DatabaseProfile, read_query
 from loadwright.sources.lines import read_job_logs
 from loadwright.sources.objects import list_objects, read_objects, select_objects
@@ -104,15 +105,14 @@ def cost_means(
 
 def rank_films(spark: SparkSession, root: str, output: str, *, mode: FileMode = "error") -> None:
     """Clean the film files below a folder and write them by falling earnings."""
-    films.write_film_ranking(select_objects(read_objects(spark, root), "", ".csv"), output, mode)
+    films.write_film_ranking(spark, root, "**.csv", output, mode)
 
 
 def convert_people(
     spark: SparkSession, root: str, output: str, *, quarantine: str | None = None
 ) -> None:
     """Append the people in JSON Lines files to a folder of semicolon-separated files."""
-    files = select_objects(read_objects(spark, root), "", ".jsonl")
-    people.append_people(files, output, quarantine)
+    people.append_people(read_file_lines(spark, root, "**.jsonl"), output, quarantine)
 
 
 def mean_subtotal(spark: SparkSession, feed: str) -> DataFrame:

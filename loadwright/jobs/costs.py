@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +12,9 @@ from loadwright.operators.usercode import typed_transform
 from loadwright.schema import from_field_list
 from loadwright.sinks.files import write_text
 from loadwright.sinks.quarantine import set_aside
-from loadwright.sources.delimited import records_by_header, split_fields
+from loadwright.sources.delimited import split_fields
+from loadwright.sources.folders import Patterns, read_file_lines, read_file_records
 from loadwright.sources.lines import skip_headers
-from loadwright.sources.objects import match_patterns, object_lines, read_objects
 from loadwright.workspace import cached, pin
 
 COST_FIELDS = ("id", "name", "cost")
@@ -32,7 +30,7 @@ _USABLE_COST = from_field_list(
 def write_taxed_means(
     spark: SparkSession,
     root: str,
-    patterns: str | Sequence[str],
+    patterns: Patterns,
     output: str,
     *,
     rate: float = TAX_RATE,
@@ -43,8 +41,7 @@ def write_taxed_means(
 
     Returns `id`, `n` and `taxed_mean`. Unusable records go to `quarantine` with their file's key.
     """
-    files = match_patterns(read_objects(spark, root), patterns)
-    records = records_by_header(files, names=_USABLE_COST.names)
+    records = read_file_records(spark, root, patterns, names=_USABLE_COST.names)
     records = records.withColumns({"id_text": F.col("id"), "cost_text": F.col("cost")})
     with cached(check_text(records, _USABLE_COST)) as checked:
         means = cost_means(set_aside(checked, quarantine), ["id"], rate=rate)
@@ -56,14 +53,14 @@ def write_taxed_means(
 def positional_cost_means(
     spark: SparkSession,
     root: str,
-    patterns: str | Sequence[str],
+    patterns: Patterns,
     *,
     rate: float = TAX_RATE,
     quarantine: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Split the lines after each file's first at every comma, and give each id its mean costs."""
-    lines = skip_headers(object_lines(match_patterns(read_objects(spark, root), patterns)))
+    lines = skip_headers(read_file_lines(spark, root, patterns))
     fields = split_fields(lines, "line", COST_FIELDS, CsvDialect(quote=None))
     good = set_aside(check_text(fields, _USABLE_COST), quarantine, strict=strict)
     return cost_means(good, ["id"], rate=rate)

@@ -9,7 +9,6 @@ from loadwright.frames import column
 from loadwright.functions.delimited import STANDARD_CSV, CsvDialect
 from loadwright.sinks.archives import zip_files
 from loadwright.sinks.files import write_csv
-from loadwright.sources.archives import unpack_objects
 from loadwright.sources.delimited import records_by_header
 from loadwright.sources.objects import read_objects
 from loadwright.warehouse.tables import Table
@@ -38,6 +37,5 @@ def read_zipped(
     spark: SparkSession, folder: str, schema: StructType, dialect: CsvDialect = STANDARD_CSV
 ) -> DataFrame:
     """Read a delivery of zipped CSV files. A broken archive fails the job."""
-    files = unpack_objects(read_objects(spark, folder), "zip", strict=True)
-    records = records_by_header(files, dialect, schema.names)
+    records = records_by_header(read_objects(spark, folder), dialect, schema.names, "zip")
     return records.select(*[column(field.name).cast(field.dataType) for field in schema])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.delimited import CsvDialect
@@ -10,7 +10,7 @@ from loadwright.functions.numbers import in_millions, parse_decimal, parse_integ
 from loadwright.operators.conform import ensure_columns
 from loadwright.operators.ordering import number_rows
 from loadwright.sinks.files import write_csv
-from loadwright.sources.delimited import records_by_header
+from loadwright.sources.folders import Patterns, read_file_records
 
 FILM_DIALECT = CsvDialect(encoding="latin-1")
 FIRST_YEAR = 1990
@@ -40,12 +40,14 @@ def clean_films(records: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
     )
 
 
-def write_film_ranking(files: DataFrame, output: str, mode: str = "error") -> DataFrame:
+def write_film_ranking(
+    spark: SparkSession, root: str, patterns: Patterns, output: str, mode: str = "error"
+) -> DataFrame:
     """Write the cleaned films as CSV by falling earnings, and return them with `row_no` from 0.
 
     The files, taken in name order, continue one another.
     """
-    films = clean_films(records_by_header(files, FILM_DIALECT).drop("object_key"))
+    films = clean_films(read_file_records(spark, root, patterns, FILM_DIALECT).drop("object_key"))
     ranked = number_rows(films, [F.desc("earnings"), "title"], "row_no", start=0)
     write_csv(ranked.drop("row_no"), output, mode=mode)
     return ranked

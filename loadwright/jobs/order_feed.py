@@ -36,12 +36,14 @@ PRICE_TOLERANCE = 0.005
 
 Feed = str | DataFrame
 
+_UNQUOTED = CsvDialect(quote=None, encoding="ascii")
 _BY_ORDER_DATE = Layout(ByTime("order_date", "day"))
 
 
 def check_orders(lines: DataFrame, schema: StructType = FEED_SCHEMA) -> DataFrame:
     """Read lines as checked orders: one valid or empty field for each column of the schema."""
-    return check_text(split_fields(lines, "raw_line", schema.names, FEED_DIALECT), schema)
+    fields = split_fields(lines, "raw_line", schema.names, FEED_DIALECT)
+    return _without_good_lines(check_text(fields, schema))
 
 
 def replace_orders(
@@ -110,9 +112,9 @@ def load_taxed_orders(
         ]
     )
     lines = skip_headers(_lines(table.spark, feed))
-    fields = split_fields(lines, "raw_line", FEED_SCHEMA.names, CsvDialect(quote=None, encoding="ascii"))
+    fields = split_fields(lines, "raw_line", FEED_SCHEMA.names, _UNQUOTED)
     trimmed = fields.withColumns({name: empty_to_null(F.trim(name)) for name in typed.names})
-    with cached(check_text(trimmed.fillna({"brand": ""}), typed)) as checked:
+    with cached(_without_good_lines(check_text(trimmed.fillna({"brand": ""}), typed))) as checked:
         orders = set_aside(checked, quarantine, strict=strict).select(*FEED_SCHEMA.names)
         taxed = add_tax(orders, "subtotal", "subtotal_after_tax", rate)
         banded = taxed.withColumn("band", threshold_band(F.col("subtotal_after_tax"), threshold))
@@ -158,5 +160,11 @@ def _require(lines: DataFrame, *names: str) -> DataFrame:
     return check_text(split_fields(lines, "raw_line", FEED_SCHEMA.names, FEED_DIALECT), required)
 
 
+def _without_good_lines(checked: DataFrame) -> DataFrame:
+    """Keep the raw bytes of rejected lines only, which halves what a load has to hold."""
+    is_rejected = F.col(REJECT_REASON).isNotNull()
+    return checked.withColumn("raw_line", F.when(is_rejected, F.col("raw_line")))
+
+
 def _marked(orders: DataFrame, load_no: int) -> DataFrame:
     return orders.select(*FEED_SCHEMA.names, F.lit(load_no).alias("load_no"))

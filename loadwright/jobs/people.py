@@ -19,14 +19,14 @@ _OUTPUT_COLUMNS = "double_id bigint, name string, age_plus_5 bigint"
 _OUTPUT_DIALECT = CsvDialect(delimiter=";")
 
 
-def check_people(files: DataFrame) -> DataFrame:
+def check_people(lines: DataFrame) -> DataFrame:
     """Read the lines of people files as checked rows."""
-    return json_line_records(files, StructType.fromDDL(PERSON_COLUMNS))
+    return json_line_records(lines, StructType.fromDDL(PERSON_COLUMNS))
 
 
-def append_people(files: DataFrame, output: str, quarantine: str | None = None) -> None:
+def append_people(lines: DataFrame, output: str, quarantine: str | None = None) -> None:
     """Append each person's doubled id, name and age in five years. An overflow gives null."""
-    with cached(check_people(files)) as checked:
+    with cached(check_people(lines)) as checked:
         derived = set_aside(checked, quarantine).select(
             F.try_multiply("id", F.lit(2)).alias("double_id"),
             "name",

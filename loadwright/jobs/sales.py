@@ -20,7 +20,7 @@ from loadwright.functions.temporal import (
 )
 from loadwright.operators.calendar import fill_missing_days, with_fiscal_calendar
 from loadwright.operators.grouping import latest_versions
-from loadwright.operators.joins import join_lookup
+from loadwright.operators.joins import join_lookup, narrow_to_keys
 from loadwright.operators.metrics import TAX_RATE, classify_by_mean
 from loadwright.sources.stores import store_zones
 from loadwright.warehouse.layout import ByTime, Layout
@@ -31,6 +31,7 @@ CURRENT_ORDER_COLUMNS = (
     "order_id bigint, brand string, customer_id bigint, store_id bigint, channel_id bigint, "
     "order_ts timestamp_ntz, subtotal double, updated_ts timestamp_ntz"
 )
+DAILY_SALES_COLUMNS = "business_date date, run_no int, orders bigint, subtotal_sum double"
 
 
 def current_orders(extracts: DataFrame, *columns: str) -> DataFrame:
@@ -134,11 +135,16 @@ def refresh_daily_sales(
     stale. Without `rollback`, all days are loaded.
     """
     seen = extracts.where(F.col("updated_ts") < wall_clock(run_time))
-    run = F.lit(run_no).alias("run_no")
-    days = daily_sales(seen).select("business_date", run, "orders", "subtotal_sum")
-    table.create(days.schema, Layout(ByTime("business_date", "day")))
+    table.create(DAILY_SALES_COLUMNS, Layout(ByTime("business_date", "day")))
+
+    def days_of(versions: DataFrame) -> DataFrame:
+        return daily_sales(versions).withColumn("run_no", F.lit(run_no))
+
     if rollback is None:
-        table.replace(days)
+        table.replace(days_of(seen))
         return
     window = [run_time.date() + dt.timedelta(days=offset - back) for back in range(rollback + 1)]
+    # An order matters only if some version of it falls into the window, but then all versions do.
+    in_window = seen.where(F.col("order_ts").cast("date").isin(window))
+    days = days_of(narrow_to_keys(seen, in_window, ["order_id"]))
     table.replace_partitions(days, [day.isoformat() for day in window])

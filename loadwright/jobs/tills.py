@@ -78,7 +78,7 @@ def ingest_status(table: Table) -> DataFrame:
 def _load_run(files: DataFrame, table: Table, run_no: int) -> None:
     run = F.lit(run_no).alias("run_no")
     status = F.when(F.col("unpack_error").isNull(), "loaded").otherwise("unreadable")
-    with cached(unpack_objects(files)) as unpacked:
+    with cached(unpack_objects(files).withColumn("size_bytes", F.length("file_bytes"))) as unpacked:
         lines = object_lines(unpacked, TILL_DIALECT.encoding).where(~is_blank(F.col("line")))
         table.overwrite(lines.select("*", run), in_place=True)
         handled = unpacked.select("object_key", status.alias("status"), run)

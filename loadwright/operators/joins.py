@@ -1,10 +1,10 @@
-"""Joins of large fact tables to lookups, for keys that may be very unevenly used."""
+"""Joins of large tables to smaller ones, for keys that may be very unevenly used."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.frames import column
@@ -56,12 +56,37 @@ def join_lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def narrow_to_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rule out, without a shuffle, stored rows whose keys are not in a batch. Others may remain.
+
+    The batch's range of an integer key reaches the scan and skips files. If its keys are within the
+    broadcast limit they filter exactly. The join that follows then grows with the batch, not with
+    the table.
+    """
+    wanted, first = batch.select(*map(column, keys)), column(keys[0])
+    size, low, high = wanted.agg(_total_bytes(wanted), F.min(first), F.max(first)).first()
+    if isinstance(low, int):
+        stored = stored.where(first.between(low, high))
+    if size > _broadcast_limit(wanted):
+        return stored
+    return stored.join(F.broadcast(wanted), list(keys), "left_semi")
+
+
 def _sized(rows: DataFrame) -> tuple[DataFrame, bool]:
     """Say whether a frame may be broadcast. It comes back pinned if it had to be measured."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = _broadcast_limit(rows)
     estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     if limit < 0 or estimate <= limit:
         return rows, estimate <= limit
     rows = pin(rows)
+    return rows, rows.agg(_total_bytes(rows)).first()[0] <= limit
+
+
+def _total_bytes(rows: DataFrame) -> Column:
+    """Aggregate to the size of the rows: a slot for every column, plus the values as text."""
     width = F.octet_length(F.struct("*").cast("string")) + 8 * len(rows.columns)
-    return rows, (rows.agg(F.sum(width)).first()[0] or 0) <= limit
+    return F.coalesce(F.sum(width), F.lit(0))
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.temporal import wall_clock
-from loadwright.jobs import costs, films, people, tills
+from loadwright.jobs import audits, costs, films, people, tills
 from loadwright.operators.conform import ensure_columns
 from loadwright.plans import landing_files, table_path
 from loadwright.sources import json_objects
 from loadwright.sources.delimited import header_names, profile_columns, records_by_header
-from loadwright.sources.objects import list_objects, match_patterns
+from loadwright.sources.folders import read_file_lines, read_file_records
+from loadwright.sources.objects import list_objects
 from loadwright.warehouse.tables import Table
 from loadwright.workspace import Workspace
 
@@ -28,23 +29,22 @@ def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_glob_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the cost files, then their corrections once more, each under its own header."""
-    files = match_patterns(landing_files(spark, data_dir), ["costs/*/*.csv", "costs/*/*_fix.csv"])
-    wanted = ["object_key", *costs.COST_FIELDS, "note"]
-    return ensure_columns(records_by_header(files), wanted, match=True)
+    records = read_file_records(spark, _root(data_dir), ["costs/*/*.csv", "costs/*/*_fix.csv"])
+    return ensure_columns(records, ["object_key", *costs.COST_FIELDS, "note"], match=True)
 
 
 def taxed_mean_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each id its mean taxed cost, whatever the column order of the files that hold it."""
-    space, root = Workspace(spark, "costs"), table_path(data_dir, "landing_files")
+    space = Workspace(spark, "costs")
     return costs.write_taxed_means(
-        spark, root, _COST_FILES, space.path("means"), quarantine=space.path("rejected")
+        spark, _root(data_dir), _COST_FILES, space.path("means"), quarantine=space.path("rejected")
     )
 
 
 def cost_total_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each id its mean cost before and after tax, reading the cost lines by position."""
-    root, quarantine = table_path(data_dir, "landing_files"), Workspace(spark, "costs").path("bad")
-    return costs.positional_cost_means(spark, root, _COST_FILES, quarantine=quarantine)
+    quarantine = Workspace(spark, "costs").path("rejected")
+    return costs.positional_cost_means(spark, _root(data_dir), _COST_FILES, quarantine=quarantine)
 
 
 def csv_infer_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,15 +56,15 @@ def csv_infer_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def film_clean_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the films since 1990 by their earnings in millions."""
-    files = landing_files(spark, data_dir, "films/", ".csv")
-    return films.write_film_ranking(files, Workspace(spark, "films").path("ranking"))
+    output = Workspace(spark, "films").path("ranking")
+    return films.write_film_ranking(spark, _root(data_dir), "films/**.csv", output)
 
 
 def people_jsonl_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the people files to semicolon-separated ones and read those back."""
     space = Workspace(spark, "people")
-    files = landing_files(spark, data_dir, "people/", ".jsonl")
-    people.append_people(files, space.path("people"), space.path("rejected"))
+    lines = read_file_lines(spark, _root(data_dir), "people/**.jsonl")
+    people.append_people(lines, space.path("people"), space.path("rejected"))
     return people.read_people(spark, space.path("people"))
 
 
@@ -92,3 +92,12 @@ def schema_spec_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields of all stored field lists with the Spark types that they stand for."""
     files = landing_files(spark, data_dir, "schemas/", ".json")
     return json_objects.field_list_entries(files).drop("declared_type")
+
+
+def landing_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the landed files that a reader skips in whole or in part, and why."""
+    return audits.landing_problems(landing_files(spark, data_dir))
+
+
+def _root(data_dir: str) -> str:
+    return table_path(data_dir, "landing_files")

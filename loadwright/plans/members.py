@@ -14,6 +14,7 @@ from loadwright.operators.documents import DESCENDING, find, find_one
 from loadwright.plans import landing_files, read_table
 from loadwright.sinks.files import write_json_lines
 from loadwright.sources.files import read_json_lines
+from loadwright.sources.objects import object_lines
 from loadwright.warehouse.documents import DocumentCollection
 from loadwright.workspace import Workspace
 
@@ -66,7 +67,8 @@ def doc_update_one(spark: SparkSession, data_dir: str) -> DataFrame:
 def doc_insert_many(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrol the people from the landing files whose ids are still free."""
     members = _stored_members(spark, data_dir)
-    people = good_rows(check_people(landing_files(spark, data_dir, "people/", ".jsonl")))
+    lines = object_lines(landing_files(spark, data_dir, "people/", ".jsonl"))
+    people = good_rows(check_people(lines))
     renamed = people.withColumnsRenamed({"id": "member_id", "name": "member_name"})
     members.insert_many(renamed.select("member_id", "member_name", "age", "city"))
     return members.read().select("member_id", "member_name", "age", "city", "loyalty.tier")

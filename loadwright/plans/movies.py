@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loadwright.frames import union_all
 from loadwright.jobs.movie_model import MODEL, define_rating_view, load_model
 from loadwright.models.ratings import HIGHEST_RATING, LOWEST_RATING, fit_rating_model
-from loadwright.operators.constraints import count_violations, missing_parents
+from loadwright.operators.constraints import count_violations, missing_parents, violating_rows
 from loadwright.operators.grouping import cogroup
 from loadwright.operators.ordering import number_rows
 from loadwright.operators.usercode import expand_rows
@@ -30,6 +30,18 @@ def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(count_violations(tables[rules.name], rules) for rules in _RULES)
 
 
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the keys of the rows that `constraint_check` counts, so that they can be repaired."""
+    tables = _tables(spark, data_dir)
+    listed = (
+        violating_rows(tables[rules.name], rules).select(
+            F.lit(rules.name).alias("table_name"), "column_name", "rule", *rules.primary_key
+        )
+        for rules in _RULES
+    )
+    return union_all(listed, ragged=True)
+
+
 def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the movies and members that reviews and purchases name but that do not exist."""
     tables = _tables(spark, data_dir)

@@ -1,16 +1,15 @@
 """The results of `loadwright.plans.movies`, stated in DuckDB's SQL."""
 
-_CHILD_KEYS = [(child, key) for child in ("reviews", "movie_guests") for key in ("mid", "member_id")]
-_SINGLE_KEYS = [("members", "member_id"), ("movies", "mid"), ("reviews", "review_id")]
-_TEXTS = [("members", "member_name"), ("movies", "title"), ("reviews", "review")]
+_PRIMARY_KEYS = {
+    "members": "member_id",
+    "movies": "mid",
+    "reviews": "review_id",
+    "movie_guests": "mid,member_id",
+}
 _PARENTS = {"mid": "movies", "member_id": "members"}
-
-
-def _violations(table: str, name: str, rule: str, condition: str) -> str:
-    return f"""
-    SELECT '{table}' AS table_name, '{name}' AS column_name, '{rule}' AS rule,
-           count(*) FILTER (broken) AS violations
-    FROM (SELECT {condition} AS broken FROM {table})"""
+_CHILD_KEYS = [(child, key) for child in ("reviews", "movie_guests") for key in _PARENTS]
+_REQUIRED = [("members", "member_id"), ("movies", "mid"), ("reviews", "review_id"), *_CHILD_KEYS]
+_TEXTS = [("members", "member_name"), ("movies", "title"), ("reviews", "review")]
 
 
 def _is_shared(key: str) -> str:
@@ -18,14 +17,27 @@ def _is_shared(key: str) -> str:
     return f"{present} AND count(*) OVER (PARTITION BY {key}) > 1"
 
 
+_CHECKS = [
+    *((table, key, "unique", _is_shared(key)) for table, key in _PRIMARY_KEYS.items()),
+    *((table, key, "not_null", f"{key} IS NULL") for table, key in _REQUIRED),
+    *((table, text, "max_length", f"length({text}) > 45") for table, text in _TEXTS),
+    ("movies", "price", "range", "abs(price) > 99"),
+]
+
 VIOLATION_COUNTS = " UNION ALL ".join(
-    [
-        *(_violations(table, key, "unique", _is_shared(key)) for table, key in _SINGLE_KEYS),
-        _violations("movie_guests", "mid,member_id", "unique", _is_shared("mid,member_id")),
-        *(_violations(t, key, "not_null", f"{key} IS NULL") for t, key in _SINGLE_KEYS + _CHILD_KEYS),
-        *(_violations(table, text, "max_length", f"length({text}) > 45") for table, text in _TEXTS),
-        _violations("movies", "price", "range", "abs(price) > 99"),
-    ]
+    f"""
+    SELECT '{table}' AS table_name, '{name}' AS column_name, '{rule}' AS rule,
+           count(*) FILTER (broken) AS violations
+    FROM (SELECT {condition} AS broken FROM {table})"""
+    for table, name, rule, condition in _CHECKS
+)
+
+VIOLATING_KEYS = " UNION ALL BY NAME ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{name}' AS column_name, '{rule}' AS rule,
+           {_PRIMARY_KEYS[table]}
+    FROM (SELECT *, {condition} AS broken FROM {table}) WHERE broken"""
+    for table, name, rule, condition in _CHECKS
 )
 
 MISSING_PARENTS = " UNION ALL ".join(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.frames import small_frame
-from loadwright.jobs import order_feed
+from loadwright.jobs import audits, order_feed
 from loadwright.operators.conform import bad_rows
 from loadwright.plans import read_table, table_path
 from loadwright.sources.lines import read_lines, skip_headers
@@ -33,6 +33,11 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_feed.reconcile(table_path(data_dir, "order_feed"), orders)
 
 
+def order_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell each partner file how many of its lines a load rejects, why, and where to look first."""
+    return audits.feed_rejects(read_lines(spark, table_path(data_dir, "order_feed")))
+
+
 def order_table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the order table twice over; the second load replaces the first instead of adding."""
     space = Workspace(spark, "order_load")

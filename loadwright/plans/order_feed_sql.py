@@ -51,6 +51,19 @@ SELECT order_id, coalesce(lines, 0) AS feed_lines, feed_subtotal, db_subtotal,
 FROM sent FULL JOIN kept USING (order_id)
 """
 
+REJECTS_BY_FILE = f"""{_FEED}
+SELECT file_name,
+       CASE WHEN len(split.f) <> 6 THEN 'expected 6 fields, found ' || len(split.f)
+            WHEN split.f[2] IS NOT NULL AND customer_id IS NULL THEN 'invalid customer_id'
+            WHEN split.f[3] IS NOT NULL AND order_id IS NULL THEN 'invalid order_id'
+            WHEN split.f[4] IS NOT NULL AND order_date IS NULL THEN 'invalid order_date'
+            WHEN split.f[5] IS NOT NULL AND channel_id IS NULL THEN 'invalid channel_id'
+            ELSE 'invalid subtotal' END AS reject_reason,
+       count(*) AS lines, min(line_no) AS first_line_no
+FROM split ANTI JOIN good USING (file_name, line_no) LEFT JOIN parsed USING (file_name, line_no)
+WHERE line_no > 1 GROUP BY ALL
+"""
+
 GOOD_ORDERS = f"""{_FEED}
 SELECT brand, customer_id, order_id, order_date, channel_id, subtotal FROM good
 """

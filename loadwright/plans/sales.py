@@ -59,6 +59,12 @@ def group_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.withColumn("n", F.size("receipts").cast("bigint"))
 
 
+def customer_receipt_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the same lists in pages, which also works where a whole list outgrows one row."""
+    pages = grouping.value_pages(_extracts(spark, data_dir), ["customer_id"], "receipt_no")
+    return pages.withColumnRenamed("values", "receipts")
+
+
 def population_max_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate a store's highest receipt number from the receipts of each of its tills."""
     extracts = _extracts(spark, data_dir)

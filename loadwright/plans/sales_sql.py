@@ -75,6 +75,11 @@ SELECT customer_id, list(receipt_no ORDER BY receipt_no NULLS FIRST) AS receipts
 FROM store_orders GROUP BY customer_id
 """
 
+CUSTOMER_RECEIPT_PAGES = """
+SELECT customer_id, receipt_no // 65536 AS page, list(receipt_no ORDER BY receipt_no) AS receipts
+FROM store_orders GROUP BY ALL
+"""
+
 _ESTIMATE = "max(receipt_no) + (max(receipt_no) - count(*)) / count(*)"
 
 TILL_ESTIMATES = f"""

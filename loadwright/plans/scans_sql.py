@@ -54,3 +54,10 @@ FROM ({WORD_ROWS})
 WHERE level = 5 AND COLUMNS('_num$|conf') IS NOT NULL AND regexp_matches(text, '[^ ]')
 GROUP BY ALL
 """
+
+PAGE_TEXTS = f"""
+SELECT object_key, page_num,
+       string_agg(line_text, chr(10) ORDER BY block_num, par_num, line_num) AS page_text,
+       sum(words)::BIGINT AS words, weighted_avg(mean_conf, words) AS mean_conf
+FROM ({PRINTED_LINES}) GROUP BY object_key, page_num
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadwright.jobs import storage_history
+from loadwright.jobs import audits, storage_history
 from loadwright.plans import read_table, stream_table, stream_target
 from loadwright.streaming import notifications
 
@@ -38,6 +38,11 @@ def notification_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage_history.field_profile(read_table(spark, data_dir, "bucket_messages"))
 
 
+def notification_lost_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the values that never reach the history table, being unknown or unreadable."""
+    return audits.lost_notification_values(read_table(spark, data_dir, "bucket_messages"))
+
+
 def object_version_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each version of an object back to the earliest known one."""
     return storage_history.version_lineage(read_table(spark, data_dir, "bucket_messages"))

@@ -70,6 +70,21 @@ SELECT field_name, count(*) AS messages, count(*) FILTER (field_name IN p) AS in
 FROM (SELECT *, unnest(list_distinct(p || a)) AS field_name FROM messages) GROUP BY field_name
 """
 
+LOST_VALUES = f"""
+WITH fields AS (
+    SELECT field_name, (MAP {HISTORY_COLUMNS})[field_name] AS kind,
+           CASE WHEN map_contains(attrs, field_name) THEN attrs[field_name]
+                ELSE j ->> field_name END AS text
+    FROM (SELECT *, unnest(list_distinct(list_concat(json_keys(j), map_keys(attrs)))) AS field_name
+          FROM ({_USABLE}))
+)
+SELECT field_name, coalesce('not a ' || kind, 'no such column') AS reason, count(*) AS deliveries
+FROM fields
+WHERE text IS NOT NULL AND (kind IS NULL OR kind = 'bigint' AND {sql.integer("text")} IS NULL
+                            OR kind = 'timestamp' AND {sql.utc_time("text")} IS NULL)
+GROUP BY ALL
+"""
+
 VERSION_ROOTS = f"""
 WITH RECURSIVE {_EVENTS}, uploads AS (
     SELECT * FROM events WHERE event_type = 'OBJECT_FINALIZE'

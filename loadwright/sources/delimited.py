@@ -24,7 +24,7 @@ from loadwright.functions.text import decode_bytes, empty_to_null, is_blank
 from loadwright.operators.conform import REJECT_REASON, parse_as
 from loadwright.schema import FIELD_TYPES, SchemaError
 from loadwright.sources.archives import unpack_objects
-from loadwright.sources.objects import object_lines, object_text
+from loadwright.sources.objects import object_lines, object_rows, object_text
 
 # More header names than this mean that the files have no headers.
 MAX_COLUMNS = 10_000
@@ -47,7 +47,7 @@ def split_fields(
     split = _with_cells(lines.withColumn("_record", record), dialect)
     found = F.coalesce(F.array_size("_cells"), F.lit(0))
     miscount = F.concat(F.lit(f"expected {len(names)} fields, found "), found.cast("string"))
-    fields = {name: _field(place) for place, name in enumerate(names)}
+    fields = {name: empty_to_null(F.get("_cells", place)) for place, name in enumerate(names)}
     reason = F.when(found != len(names), miscount)
     return split.withColumns({**fields, REJECT_REASON: reason}).drop("_cells")
 
@@ -63,7 +63,7 @@ def records_by_position(
     An unreadable field is null and extra fields are dropped. A file that cannot be unpacked gives
     no rows; `unreadable_objects` lists those.
     """
-    lines = object_lines(unpack_objects(objects, compression), dialect.encoding)
+    lines = object_lines(objects, dialect.encoding, compression)
     records = split_fields(lines.where(~is_blank(F.col("line"))), "line", schema.names, dialect)
     typed = [parse_as(column(field.name), field.dataType).alias(field.name) for field in schema]
     return records.select("object_key", *typed)
@@ -79,28 +79,46 @@ def header_names(objects: DataFrame, dialect: CsvDialect = STANDARD_CSV) -> list
     return names
 
 
+def header_places(objects: DataFrame, names: Sequence[str], dialect: CsvDialect) -> DataFrame:
+    """Add `places`: where each name stands in the file's header, from 1, or 0 if it is absent."""
+    places = F.array(*[F.array_position("_header", name) for name in names]).cast("array<int>")
+    return _with_header(objects, dialect).withColumn("places", places).drop("_header")
+
+
+def fields_by_place(cells: Column, names: Sequence[str]) -> list[Column]:
+    """Pick each name's field from a record's cells by the `places` of its file."""
+    return [
+        empty_to_null(F.get(cells, F.get("places", number) - 1)).alias(name)
+        for number, name in enumerate(names)
+    ]
+
+
 def records_by_header(
-    objects: DataFrame, dialect: CsvDialect = STANDARD_CSV, names: Sequence[str] | None = None
+    objects: DataFrame,
+    dialect: CsvDialect = STANDARD_CSV,
+    names: Sequence[str] | None = None,
+    compression: str | None = None,
 ) -> DataFrame:
     """Read each file under its own header, as `object_key` and one text column per name.
 
     Spark's CSV reader would apply one file's header to all, by position. Without `names`, a first
-    pass finds the columns. Quoted fields may span lines, and blank lines are skipped.
+    pass finds the columns. Quoted fields may span lines, and blank lines are skipped. A file that
+    cannot be unpacked fails the job.
     """
-    names = header_names(objects, dialect) if names is None else names
-    places = {
-        f"_place_{n}": (F.array_position("_header", name) - 1).cast("int")
-        for n, name in enumerate(names)
-    }
-    numbered = F.posexplode(split_records(object_text(dialect.encoding), dialect))
-    records = (
-        _with_header(objects, dialect)
-        .withColumns(places)
-        .select("object_key", *places, numbered.alias("_record_no", "_record"))
-        .where(F.col("_record_no") > 0)
-    )
-    fields = [_field(F.col(place)).alias(name) for place, name in zip(places, names)]
-    return _with_cells(records, dialect).select("object_key", *fields)
+
+    def unpacked(files: DataFrame) -> DataFrame:
+        return unpack_objects(files, compression, strict=True)
+
+    def to_records(files: DataFrame) -> DataFrame:
+        numbered = F.posexplode(split_records(object_text(dialect.encoding), dialect))
+        placed = header_places(unpacked(files), names, dialect)
+        records = placed.select("object_key", "places", numbered.alias("_record_no", "_record"))
+        return records.where(F.col("_record_no") > 0)
+
+    if names is None:
+        names = header_names(unpacked(objects), dialect)
+    records = _with_cells(object_rows(objects, to_records), dialect)
+    return records.select("object_key", *fields_by_place(F.col("_cells"), names))
 
 
 def profile_columns(records: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -147,7 +165,3 @@ def _with_header(objects: DataFrame, dialect: CsvDialect) -> DataFrame:
 def _with_cells(records: DataFrame, dialect: CsvDialect) -> DataFrame:
     cells = record_fields(F.col("_record"), dialect)
     return evaluate_once(records, {"_cells": cells}).drop("_record")
-
-
-def _field(place: Column | int) -> Column:
-    return empty_to_null(F.get("_cells", place))

@@ -15,7 +15,6 @@ from loadwright.functions.numbers import parse_integer
 from loadwright.functions.text import is_blank
 from loadwright.operators.conform import REJECT_REASON
 from loadwright.schema import FIELD_TYPES, SchemaError
-from loadwright.sources.objects import object_lines
 from loadwright.sqltext import quote_name
 
 # The fields of a fiscal week as the calendar service names them.
@@ -23,13 +22,13 @@ _WEEK_NUMBERS = ("year", "week", "quarter", "period")
 _WEEK = "weekStart string, weekEnd string, year string, week string, quarter string, period string"
 
 
-def json_line_records(objects: DataFrame, schema: StructType) -> DataFrame:
-    """Read JSON Lines as checked rows: `object_key`, `line_no`, `line` and the schema's fields.
+def json_line_records(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add the schema's fields from the JSON in each `line`, giving checked rows.
 
     Blank lines are skipped and other lines that are not one complete object are rejected. The
     fields are integers or text; one that is absent or of another JSON type is null.
     """
-    lines = object_lines(objects).where(~is_blank(F.col("line")))
+    lines = lines.where(~is_blank(F.col("line")))
     variants = ", ".join(f"{quote_name(name)} variant" for name in schema.names)
     parsed = evaluate_once(lines, {"_object": parse_object(F.col("line"), variants)})
     reason = F.when(F.col("_object").isNull(), "not a JSON object").alias(REJECT_REASON)

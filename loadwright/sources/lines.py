@@ -6,7 +6,7 @@ which the lines were already packed, the usual way to keep very many small files
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadwright.functions.text import decode_bytes
@@ -27,19 +27,23 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read `file_name`, `line_no` (from 1) and `raw_line`, the bytes without the LF or CRLF.
-
-    Large files are read in parallel splits. The lines are pinned, and each takes its place in its
-    split plus the lines of the file's earlier splits.
-    """
+    """Read `file_name`, `line_no` (from 1) and `raw_line`, the bytes without the LF or CRLF."""
     if is_packed(path):
         return spark.read.parquet(path).select("file_name", "line_no", "raw_line")
+    return number_lines(spark.read.text(path, lineSep="\n"), F.col("_metadata.file_path"))
+
 
+def number_lines(scan: DataFrame, file_name: Column) -> DataFrame:
+    """Number the lines of a text scan within their files, although tasks share a large file.
+
+    The lines are pinned, and each takes its place in its split plus the lines of the file's
+    earlier splits.
+    """
     data = F.col("value").cast("binary")
     length = F.length(data) - F.endswith(data, F.lit(b"\r")).cast("int")
     lines = pin(
-        spark.read.text(path, lineSep="\n").select(
-            F.col("_metadata.file_path").alias("file_name"),
+        scan.select(
+            file_name.alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("slot"),
             F.substr(data, F.lit(1), length).alias("raw_line"),

@@ -48,6 +48,7 @@ HISTORY_COLUMNS = {
     "bucketId": "string",
     "overwrittenByGeneration": "bigint",
 }
+READERS = {"string": lambda text: text, "bigint": parse_integer, "timestamp": parse_utc_time}
 
 
 def history_rows(deliveries: DataFrame) -> DataFrame:
@@ -66,9 +67,8 @@ def history_rows(deliveries: DataFrame) -> DataFrame:
     unusable = F.col("_payload").isNull()
     rows = evaluate_once(parsed, {"_merged": merged, "_unusable": unusable})
 
-    readers = {"string": lambda text: text, "bigint": parse_integer, "timestamp": parse_utc_time}
     typed = [
-        readers[kind](F.get("_merged", place)).alias(name)
+        READERS[kind](F.get("_merged", place)).alias(name)
         for place, (name, kind) in enumerate(HISTORY_COLUMNS.items())
     ]
     return rows.select(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -20,9 +20,13 @@ from loadwright.frames import union_all
 from loadwright.functions.delimited import split_lines
 from loadwright.functions.temporal import utc_wall_clock, wall_clock
 from loadwright.functions.text import decode_bytes
+from loadwright.sources.archives import unpack_objects
 from loadwright.sources.lines import is_packed
 from loadwright.storage import path_of, qualified_uri
 
+# An object below this size is never worth a shuffle.
+MIN_SHARED_OBJECT_BYTES = 1 << 20
+
 
 def read_objects(spark: SparkSession, root: str) -> DataFrame:
     """Read the files below a folder, keyed by their path from it, or a packed `.parquet` table.
@@ -32,18 +36,22 @@ def read_objects(spark: SparkSession, root: str) -> DataFrame:
     if is_packed(root):
         return spark.read.parquet(root)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    # Filters on `_metadata` are applied to the listing, before any file is opened.
-    uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    path = F.regexp_replace(uri, r"\A[^/]*+(?://[^/]*+)?", "")
-    folder = path_of(qualified_uri(spark, root)).rstrip("/") + "/"
     return files.select(
-        F.substr(path, F.lit(len(folder) + 1)).alias("object_key"),
+        object_key(spark, root),
         F.col("_metadata.file_size").alias("size_bytes"),
         utc_wall_clock(F.col("_metadata.file_modification_time")).alias("last_modified"),
         F.col("content").alias("file_bytes"),
     )
 
 
+def object_key(spark: SparkSession, root: str) -> Column:
+    """Give a scanned file's path from `root`. A filter on it applies before any file is opened."""
+    uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(uri, r"\A[^/]*+(?://[^/]*+)?", "")
+    folder = path_of(qualified_uri(spark, root)).rstrip("/") + "/"
+    return F.substr(path, F.lit(len(folder) + 1)).alias("object_key")
+
+
 def select_objects(
     objects: DataFrame, prefix: str = "", suffixes: str | Sequence[str] = ""
 ) -> DataFrame:
@@ -59,7 +67,13 @@ def match_patterns(objects: DataFrame, patterns: str | Sequence[str]) -> DataFra
     `*` stands for any characters but a slash, `**` for any at all and `?` for one.
     """
     patterns = [patterns] if isinstance(patterns, str) else patterns
-    return union_all(objects.where(_matches(pattern)) for pattern in patterns)
+    return union_all(objects.where(_matches(F.col("object_key"), pattern)) for pattern in patterns)
+
+
+def matches_any(key: Column, patterns: str | Sequence[str]) -> Column:
+    """Say whether a key matches at least one of the patterns."""
+    patterns = [patterns] if isinstance(patterns, str) else patterns
+    return reduce(or_, (_matches(key, pattern) for pattern in patterns))
 
 
 def list_objects(
@@ -86,17 +100,39 @@ def object_text(encoding: str = "utf-8") -> Column:
     return decode_bytes(F.col("file_bytes"), encoding)
 
 
-def object_lines(objects: DataFrame, encoding: str = "utf-8") -> DataFrame:
-    """Give `object_key`, `line_no` (from 1) and `line` for every line of every object."""
-    lines = F.posexplode(split_lines(object_text(encoding))).alias("place", "line")
-    line_no = (F.col("place") + 1).alias("line_no")
-    return objects.select("object_key", lines).select("object_key", line_no, "line")
+def object_rows(objects: DataFrame, to_rows: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Cut objects into rows, sharing out the rows of any object that is too much for one core.
 
+    That is an object larger than a core's fair share of them all. Its task only cuts it up, and all
+    cores do the work that follows. The rows of the other objects are not shuffled.
+    """
+    cores = objects.sparkSession.sparkContext.defaultParallelism
+    total, largest = objects.agg(F.sum("size_bytes"), F.max("size_bytes")).first()
+    fair_share = max((total or 0) // cores, MIN_SHARED_OBJECT_BYTES)
+    if (largest or 0) <= fair_share:
+        return to_rows(objects)
+    is_large = F.col("size_bytes") > fair_share
+    shared = to_rows(objects.where(is_large)).repartition(cores)
+    return to_rows(objects.where(~is_large)).unionByName(shared)
+
+
+def object_lines(
+    objects: DataFrame, encoding: str = "utf-8", compression: str | None = None
+) -> DataFrame:
+    """Give `object_key`, `line_no` (from 1) and `line` for every line of every object.
 
-def _matches(pattern: str) -> Column:
+    An object that cannot be unpacked by `compression` gives no lines.
+    """
+    numbered = F.posexplode(split_lines(object_text(encoding))).alias("place", "line")
+    lines = object_rows(
+        objects, lambda files: unpack_objects(files, compression).select("object_key", numbered)
+    )
+    return lines.select("object_key", (F.col("place") + 1).alias("line_no"), "line")
+
+
+def _matches(key: Column, pattern: str) -> Column:
     wildcards = {"**": ".*", "*": "[^/]*", "?": "[^/]"}
     pieces = re.split(r"(\*\*|\*|\?)", pattern)
     expression = "".join(wildcards.get(piece) or re.escape(piece) for piece in pieces)
-    key = F.col("object_key")
     # The literal start is stated separately because Parquet can skip row groups by it.
     return key.startswith(pieces[0]) & key.rlike(rf"(?s)\A{expression}\z")

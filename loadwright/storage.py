@@ -38,6 +38,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is still free."""
+    filesystem, source_path = _hadoop_path(spark, source)
+    if exists(spark, target) or not filesystem.rename(source_path, _hadoop_path(spark, target)[1]):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
 def _hadoop_path(spark: SparkSession, location: str) -> tuple:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

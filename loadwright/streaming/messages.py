@@ -6,6 +6,7 @@ A folder stands in for the message service.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from loadwright.functions.text import sequence_label
 from loadwright.operators.joins import join_lookup
 from loadwright.operators.ordering import SortKeys, number_rows, sort_rows
-from loadwright.storage import exists
+from loadwright.storage import exists, rename
 
 _PUBLISH_NO = "publish_no"
 _STORED_COLUMNS = (
@@ -84,10 +85,10 @@ def publish_ordered(messages: DataFrame, folder: str, limits: BatchLimits | None
         marks = published.groupBy("ordering_key").agg(F.max("seq").alias("_published_to"))
         is_new = F.col("seq") > F.coalesce("_published_to", F.lit(-1))
         messages = join_lookup(messages, marks, ["ordering_key"]).where(is_new).drop("_published_to")
-    batched = in_batches(messages, limits or BatchLimits())
-    # Dynamic overwrite writes to a hidden folder and renames it into place at the end.
-    writer = batched.withColumn(_PUBLISH_NO, F.lit(publish_no)).write.partitionBy(_PUBLISH_NO)
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(folder)
+    # Readers skip folders whose names start with an underscore.
+    unfinished = f"{folder}/_publishing-{uuid.uuid4().hex}"
+    in_batches(messages, limits or BatchLimits()).write.parquet(unfinished)
+    rename(spark, unfinished, f"{folder}/{_PUBLISH_NO}={publish_no}")
 
 
 def read_messages(spark: SparkSession, folder: str, *other_columns: str) -> DataFrame:

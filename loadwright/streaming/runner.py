@@ -15,7 +15,7 @@ from loadwright.session import temporary_settings
 from loadwright.sources.lines import is_packed
 from loadwright.workspace import is_single_machine
 
-DEFAULT_BATCH_BYTES = 64 << 30
+BATCH_BYTES_PER_CORE = 256 << 20
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_DEFAULTS = {
@@ -56,15 +56,18 @@ def read_folder_stream(
     schema: StructType | str | None = None,
     *,
     max_files: int | None = None,
-    max_bytes: int = DEFAULT_BATCH_BYTES,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Read Parquet files as they arrive, in batches of at most `max_files` or else `max_bytes`.
 
-    Without a `schema`, the files that are already there supply it.
+    By default a batch grows with the cluster. Without a `schema`, the waiting files supply it.
     """
     reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
+    # Left alone, the source ignores a file that is a week older than the newest one it has seen.
+    reader = reader.option("maxFileAge", "36500d")
     if max_files is None:
-        reader = reader.option("maxBytesPerTrigger", max_bytes)
+        default_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", max_bytes or default_bytes)
     else:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # The source refuses the path of a single file, but takes a pattern that matches only that.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from loadwright.operators.grouping import latest_versions
+from loadwright.operators.joins import narrow_to_keys
 from loadwright.sqltext import quote_name, quote_table
 from loadwright.streaming.runner import StreamRun
 from loadwright.warehouse.layout import Layout, Partitioning
@@ -90,11 +91,12 @@ class KeyedTable:
         return self._spark.table(quote_table(self._name))
 
     def before(self, batch_id: int, wanted: DataFrame) -> DataFrame:
-        """Give the whole rows that the keys in `wanted` had before a batch, hidden ones included."""
+        """Give the whole rows, as they were before a batch, of at least the keys in `wanted`."""
         earlier = [str(batch) for batch in self.changes.batch_ids() if batch < batch_id]
         rows = self.changes.table.read_partitions(earlier)
-        found = rows.join(wanted.select(*self._keys), self._keys, "left_semi")
-        return latest_versions(found, self._keys, BATCH_ID).drop(BATCH_ID)
+        if earlier:
+            rows = narrow_to_keys(rows, wanted, self._keys)
+        return latest_versions(rows, self._keys, BATCH_ID).drop(BATCH_ID)
 
     def _fold_before(self, batch_id: int) -> None:
         """Move the live rows of finished batches into the last one. Repeating this is harmless."""
@@ -106,7 +108,8 @@ class KeyedTable:
         last, table = batch_id - 1, self.changes.table
         older = [str(n) for n in self.changes.batch_ids() if batch_id - span <= n < last]
         live = latest_versions(table.read_partitions([*older, str(last)]), self._keys, BATCH_ID)
-        table.append(live.where(F.col(BATCH_ID) < last).withColumn(BATCH_ID, F.lit(last)), in_place=True)
+        moved = live.where(F.col(BATCH_ID) < last).withColumn(BATCH_ID, F.lit(last))
+        table.append(moved, in_place=True)
         table.drop_partitions(older)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from loadwright.frames import column
 from loadwright.operators.grouping import latest_versions
+from loadwright.operators.joins import broadcast_if_small, narrow_to_keys
 from loadwright.warehouse.layout import PARTITION_KEY
 from loadwright.warehouse.tables import Table
 from loadwright.workspace import cached
@@ -35,7 +36,7 @@ def upsert(table: Table, batch: DataFrame, keys: Sequence[str], version: str) ->
     destination = table.partition_key() if is_partitioned else F.lit("")
     names = table.schema().names
 
-    stored = table.read(with_partition_key=True).select(
+    stored = narrow_to_keys(table.read(with_partition_key=True), batch, keys).select(
         *map(column, keys), column(version).alias("_stored_version"), home.alias("_home")
     )
     is_newer = F.col("_stored_version").isNull() | (column(version) > F.col("_stored_version"))
@@ -48,7 +49,8 @@ def upsert(table: Table, batch: DataFrame, keys: Sequence[str], version: str) ->
         if homes:
             touched = {*homes, *destinations}
             current = table.read_partitions(touched) if is_partitioned else table.read()
-            kept = current.join(changes.select(*map(column, keys)), list(keys), "left_anti")
+            replaced = changes.where(F.col("_home").isNotNull()).select(*map(column, keys))
+            kept = current.join(broadcast_if_small(replaced), list(keys), "left_anti")
             rewrite_partitions(table, kept.unionByName(new_rows), touched)
         elif changed:
             table.append(new_rows)

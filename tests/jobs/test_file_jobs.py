@@ -7,7 +7,8 @@ from datetime import datetime
 
 import pytest
 
-from loadwright.jobs import costs, films, people, recognition, tills
+from loadwright.jobs import audits, costs, films, people, recognition, tills
+from loadwright.sources.objects import object_lines
 from loadwright.warehouse.tables import Table
 from tests.support import (
     assert_same_rows,
@@ -46,8 +47,8 @@ def test_films_are_deduplicated_before_the_subject_is_dropped(spark, tmp_path, a
         "a": header + "Été,1990,2675000,x,\nÉté,1990,2675000,y,\nOld,1989,9,x,A\nLow,2000,25000,x,A\n",
         "b": header + "Été,1990,2675000.0,x,\nUnsold,2000,,x,A\nMid,2000,125000,x,A\n",
     }
-    files = objects_of(spark, {key: text.encode("latin-1") for key, text in texts.items()})
-    ranked = films.write_film_ranking(files, str(tmp_path / "ranking"))
+    root = write_files(tmp_path / "in", {key: text.encode("latin-1") for key, text in texts.items()})
+    ranked = films.write_film_ranking(spark, root, "*", str(tmp_path / "ranking"))
     expected = [("Été", 2.67, False), ("Été", 2.67, False), ("Mid", 0.12, True), ("Low", 0.03, True)]
     found = rows_of(ranked.select("row_no", "title", "earnings", "lead_actor_actress_known"))
     assert found == [(place, *film) for place, film in enumerate(expected)]
@@ -60,7 +61,7 @@ def test_people_are_appended_and_overflows_are_null(spark, tmp_path):
     lines = b'{"id": 9223372036854775807, "name": " a;\\"b\\" ", "age": 1}\n{"id": 2, "name": ""}\n{\n'
     output, rejected = str(tmp_path / "people"), str(tmp_path / "rejected")
     for _ in range(2):
-        people.append_people(objects_of(spark, {"a.jsonl": lines}), output, rejected)
+        people.append_people(object_lines(objects_of(spark, {"a.jsonl": lines})), output, rejected)
     assert_same_rows(people.read_people(spark, output), [(None, ' a;"b" ', 6), (4, None, None)] * 2)
     assert rows_of(spark.read.parquet(rejected).select("line")) == [("{",)] * 2
 
@@ -87,6 +88,23 @@ def test_an_ingest_that_stops_before_its_ledger_loads_no_file_twice(spark, table
     )
 
 
+def test_the_audit_names_every_file_that_a_reader_cannot_use(spark):
+    files = {
+        "pos/1/fine.csv.gz": gzip.compress(b"1"),
+        "pos/1/cut.csv.gz": gzip.compress(b"1")[:-1],
+        "calendar/reply.json": b"{}",
+        "schemas/cut.json": b"[",
+        "people/a.jsonl": b"{}\n{\n[]\n",
+    }
+    problems = {key: rest for key, *rest in rows_of(audits.landing_problems(objects_of(spark, files)))}
+    assert problems.pop("pos/1/cut.csv.gz")[0].startswith("EOFError")
+    assert problems == {
+        "calendar/reply.json": ["no weeks in the reply", 1],
+        "schemas/cut.json": ["not a complete JSON list", 1],
+        "people/a.jsonl": ["not a JSON object", 2],
+    }
+
+
 # A made-up engine: it gives back its input in capitals, and fails or hangs when told to.
 ENGINE = """
 import sys, time

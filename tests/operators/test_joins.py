@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from loadwright.operators.joins import join_lookup
+from loadwright.operators.joins import join_lookup, narrow_to_keys
 from loadwright.session import temporary_settings
 from tests.support import assert_same_rows, largest_share, plan_of, rows_of
 
@@ -34,3 +34,14 @@ def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
         plan = plan_of(join_lookup(facts, lookup.where(F.col("k") < kept), ["k"]))
     assert ("BroadcastHashJoin" in plan) == is_broadcast
+
+
+@pytest.mark.parametrize(("limit", "kept"), [("10MB", [10, 12]), ("-1", [10, 11, 12])])
+def test_narrowing_reaches_the_scan_and_never_shuffles(spark, tmp_path, limit, kept):
+    spark.range(100).write.parquet(str(tmp_path / "stored"))
+    stored = spark.read.parquet(str(tmp_path / "stored"))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        narrowed = narrow_to_keys(stored, spark.range(10, 13, 2), ["id"])
+        assert_same_rows(narrowed, zip(kept))
+        assert "GreaterThanOrEqual(id,10)" in plan_of(narrowed)
+        assert "hashpartitioning" not in plan_of(narrowed)

@@ -66,6 +66,12 @@ def test_each_till_export_is_handled_by_the_first_run_that_sees_it(spark, data_d
     assert_same_rows(landing.pos_incremental_ingest(spark, data_dir), expected)
 
 
+def test_the_landing_audit_lists_exactly_the_damaged_till_exports(spark, data_dir, till_files):
+    listed = landing.landing_problems(spark, data_dir).where("object_key LIKE 'pos/%'")
+    damaged = [(key,) for key, _, lines in till_files if lines is None]
+    assert_same_rows(listed.select("object_key"), damaged)
+
+
 def test_films_are_numbered_without_gaps_by_falling_earnings(spark, data_dir, database):
     ranked = landing.film_clean_rank(spark, data_dir)
     assert_matches_sql(ranked.drop("row_no"), database, landing_sql.CLEANED_FILMS)

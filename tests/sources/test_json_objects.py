@@ -3,13 +3,14 @@
 from pyspark.sql.types import StructType
 
 from loadwright.sources import json_objects
+from loadwright.sources.objects import object_lines
 from tests.support import assert_same_rows, objects_of
 
 
 def test_a_mistyped_field_spoils_no_other(spark):
     lines = b'{"id": 1, "name": 5}\n\n{"id": "2", "name": "b"}\r\n{"id": 3\n[]\n{}'
     schema = StructType.fromDDL("id bigint, name string")
-    records = json_objects.json_line_records(objects_of(spark, {"a": lines}), schema)
+    records = json_objects.json_line_records(object_lines(objects_of(spark, {"a": lines})), schema)
     broken = (None, None, "not a JSON object")
     assert_same_rows(
         records.drop("object_key", "line"),
