@@ -24,7 +24,7 @@ from loadwright.jobs import (
 )
 from loadwright.operators.metrics import TAX_RATE
 from loadwright.plans import all_queries, table_path
-from loadwright.schema import read_field_list
+from loadwright.schema import read_field_list, write_field_list
 from loadwright.sources.folders import read_file_lines
 from loadwright.sources.jdbc import DatabaseProfile, read_query
 from loadwright.sources.lines import read_job_logs
@@ -129,7 +129,7 @@ def replace_orders(
     quarantine: str | None = None,
 ) -> None:
     """Replace a table's rows by the good lines of order files."""
-    schema = read_field_list(spark, field_list) if field_list else order_feed.FEED_SCHEMA
+    schema = read_field_list(field_list) if field_list else order_feed.FEED_SCHEMA
     order_feed.replace_orders(feed, Table(spark, table), schema=schema, quarantine=quarantine)
 
 
@@ -223,7 +223,7 @@ def load_extract(
     database = DatabaseProfile.load(profiles, profile)
     extracts.conform_and_load(
         read_query(spark, database, sql, split_by=split_by, ranges=ranges),
-        read_field_list(spark, field_list),
+        read_field_list(field_list),
         Table(spark, table),
         staging,
         layout=Layout(ByTime(by_month_of, "month") if by_month_of else None, cluster_by),
@@ -246,7 +246,7 @@ def load_files(
     """Load files into a table under a field list, unless too many rows are bad."""
     loads.load_files(
         paths,
-        read_field_list(spark, field_list),
+        read_field_list(field_list),
         Table(spark, table),
         file_format=file_format,
         mode=mode,
@@ -280,9 +280,12 @@ def export_table(
         exports.export_zipped(source.read(), folder, zip_to, dialect)
 
 
-def describe_table(spark: SparkSession, table: str) -> DataFrame:
-    """Show a table's columns, description and size."""
-    return Table(spark, table).describe()
+def describe_table(spark: SparkSession, table: str, *, field_list: str | None = None) -> DataFrame:
+    """Show a table's columns, description and size, and optionally save its field list."""
+    described = Table(spark, table)
+    if field_list is not None:
+        write_field_list(described.schema(), field_list)
+    return described.describe()
 
 
 def copy_table(spark: SparkSession, source: str, destination: str) -> None:

@@ -79,7 +79,8 @@ def _unquote(cell: Column, quote_mark: str) -> Column:
     quote = _literal(quote_mark)
     # A match is a run of plain text, then either a doubled quote or the closing one and the rest.
     piece = rf"(?s)(?:\A{quote}|\G(?!\A))([^{quote}]*+)(?:{quote}({quote})|{quote}?(.*+))"
-    return F.when(cell.startswith(quote_mark), F.regexp_replace(cell, piece, "$1$2$3")).otherwise(cell)
+    unquoted = F.regexp_replace(cell, piece, "$1$2$3")
+    return F.when(cell.startswith(quote_mark), unquoted).otherwise(cell)
 
 
 def _spaces(dialect: CsvDialect) -> str:

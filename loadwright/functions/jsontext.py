@@ -1,11 +1,13 @@
 """Strict JSON decoding and ASCII-safe encoding.
 
 Left to itself, `from_json` accepts single quotes and NaN, ignores text after the first value and
-returns parts of broken documents. These expressions accept one complete JSON value and nothing else.
+returns parts of broken documents. These expressions accept only one complete JSON value.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
@@ -65,14 +67,14 @@ def merge_maps(base: Column, overrides: Column) -> Column:
     """Merge two maps of text, where null is an empty map. `overrides` wins a clash."""
     empty = F.create_map().cast("map<string,string>")
     base, overrides = F.coalesce(base, empty), F.coalesce(overrides, empty)
-    return F.map_zip_with(
-        base,
-        overrides,
-        lambda key, old, new: F.when(F.array_contains(F.map_keys(overrides), key), new).otherwise(old),
-    )
+
+    def choose(key: Column, old: Column, new: Column) -> Column:
+        return F.when(F.array_contains(F.map_keys(overrides), key), new).otherwise(old)
+
+    return F.map_zip_with(base, overrides, choose)
 
 
-def _only_value(data: Column, item_type: DataType, is_end) -> Column:
+def _only_value(data: Column, item_type: DataType, is_end: Callable[[Column], Column]) -> Column:
     text = F.try_validate_utf8(data.cast("string"))
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_KEY}":1}}]}}'))
     schema = StructType(

@@ -34,7 +34,7 @@ def read_rule_file(spark: SparkSession, path: str | None) -> DataFrame:
 def build_digests(lines: DataFrame, rules: DataFrame) -> DataFrame:
     """Give each run with flagged lines its `digest`, and whether a rule has it `suppressed`.
 
-    A rule is tested on all of a run's flagged lines together, so its terms may be on different ones.
+    A rule is tested on a run's flagged lines together, so its terms may be on different lines.
     """
     runs = mark_suppressed(flagged_text(lines), "text", rules, ["log_file", "job_name"])
     quoted = F.replace(F.col("text"), F.lit("\n"), F.lit("\n" + QUOTE_MARK))

@@ -12,7 +12,7 @@ from loadwright.jobs.people import check_people
 from loadwright.jobs.tills import TILL_SUFFIXES
 from loadwright.operators.conform import REJECT_REASON, bad_rows
 from loadwright.sources.archives import unreadable_objects
-from loadwright.sources.json_objects import calendar_problems, field_list_problems
+from loadwright.sources.json_objects import calendar_problems, field_list_schemas
 from loadwright.sources.lines import skip_headers
 from loadwright.sources.notifications import HISTORY_COLUMNS, READERS
 from loadwright.sources.objects import object_lines, select_objects
@@ -24,7 +24,7 @@ def landing_problems(objects: DataFrame) -> DataFrame:
     findings = [
         unreadable_objects(select_objects(objects, "pos/", TILL_SUFFIXES)),
         calendar_problems(select_objects(objects, "calendar/", ".json")),
-        field_list_problems(select_objects(objects, "schemas/", ".json")),
+        field_list_schemas(select_objects(objects, "schemas/", ".json")).drop("ddl").dropna(),
         bad_rows(people).select("object_key", REJECT_REASON),
     ]
     problems = union_all(rows.toDF("object_key", "problem") for rows in findings)

@@ -6,9 +6,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from loadwright.frames import union_all
-from loadwright.operators.constraints import LOADED, VERDICT, TableRules, judge_rows
+from loadwright.frames import small_frame, union_all
+from loadwright.operators.constraints import (
+    LOADED,
+    VERDICT,
+    TableRules,
+    judge_rows,
+    list_checks,
+    violating_rows,
+)
 from loadwright.sqltext import quote_table
 from loadwright.warehouse.tables import Table, store
 from loadwright.workspace import cached
@@ -93,6 +101,29 @@ def define_rating_view(spark: SparkSession, dataset: str) -> DataFrame:
     return spark.table(view)
 
 
+def check_model(spark: SparkSession, inputs: Mapping[str, DataFrame], folder: str) -> DataFrame:
+    """Save the rows that break a rule, as JSON, in a new folder, and count them for every check."""
+    given = [rules for rules in MODEL if rules.name in inputs]
+    violations = union_all(
+        violating_rows(inputs[rules.name].select(_column_names(rules)), rules).select(
+            F.lit(rules.name).alias("table_name"),
+            "column_name",
+            "rule",
+            F.to_json(F.struct(*_column_names(rules))).alias("violating_row"),
+        )
+        for rules in given
+    )
+    violations.write.parquet(folder)
+    found = spark.read.schema(violations.schema).parquet(folder)
+    every_check = small_frame(
+        spark,
+        [(rules.name, *check) for rules in given for check in list_checks(rules)],
+        "table_name string, column_name string, rule string",
+    )
+    per_check = union_all([found, every_check], ragged=True).groupBy(*every_check.columns)
+    return per_check.agg(F.count("violating_row").alias("violations"))
+
+
 def load_model(spark: SparkSession, inputs: Mapping[str, DataFrame], dataset: str) -> DataFrame:
     """Recreate the model's tables in a dataset and load the rows that keep every constraint.
 
@@ -110,7 +141,7 @@ def load_model(spark: SparkSession, inputs: Mapping[str, DataFrame], dataset: st
         rejected.drop()
         table.create(rules.columns)
         if rules.name in inputs:
-            rows = inputs[rules.name].select(*table.schema().names)
+            rows = inputs[rules.name].select(_column_names(rules))
             with cached(judge_rows(rows, rules, loaded)) as judged:
                 table.append(judged.where(F.col(VERDICT) == LOADED))
                 store(judged.where(F.col(VERDICT) != LOADED), rejected.name)
@@ -120,3 +151,7 @@ def load_model(spark: SparkSession, inputs: Mapping[str, DataFrame], dataset: st
         loaded[rules.name] = table.read()
     define_rating_view(spark, dataset)
     return union_all(verdicts).groupBy("table_name", VERDICT).agg(F.count("*").alias("n"))
+
+
+def _column_names(rules: TableRules) -> list[str]:
+    return StructType.fromDDL(rules.columns).names

@@ -24,6 +24,7 @@ from loadwright.sinks.quarantine import set_aside
 from loadwright.sources.delimited import split_fields
 from loadwright.sources.lines import read_lines, skip_headers
 from loadwright.warehouse.layout import ByTime, Layout
+from loadwright.warehouse.loads import LoadReport, load_checked
 from loadwright.warehouse.tables import Table
 from loadwright.workspace import cached
 
@@ -54,6 +55,22 @@ def replace_orders(
         table.replace(set_aside(checked, quarantine), schema=schema)
 
 
+def bulk_load(
+    feed: Feed,
+    table: Table,
+    *,
+    schema: StructType = FEED_SCHEMA,
+    mode: str = "append",
+    max_bad_rows: int = 0,
+    quarantine: str | None = None,
+) -> LoadReport:
+    """Append or replace by the lines after each header, unless too many of them are bad."""
+    checked = check_orders(skip_headers(_lines(table.spark, feed)), schema)
+    return load_checked(
+        checked, schema, table, mode=mode, max_bad_rows=max_bad_rows, quarantine=quarantine
+    )
+
+
 def load_all_dates(feed: Feed, table: Table, load_no: int, quarantine: str | None = None) -> None:
     """Fill a table that is partitioned by order date, marking the rows with `load_no`."""
     with cached(check_orders(_lines(table.spark, feed))) as checked:

@@ -65,5 +65,6 @@ def _run_engine(command: Sequence[str], image: bytes, timeout: float) -> dict:
     except subprocess.TimeoutExpired:
         return {"error": f"no result within {timeout} seconds"}
     if done.returncode:
-        return {"error": f"status {done.returncode}: {done.stderr.decode(errors='replace').strip()}"}
+        complaint = done.stderr.decode(errors="replace").strip()
+        return {"error": f"status {done.returncode}: {complaint}"}
     return {"file_bytes": done.stdout}

@@ -1,0 +1,34 @@
+"""Scans of landed files whose shape is not known beforehand, each leaving a record of it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from loadwright.functions.delimited import STANDARD_CSV, CsvDialect
+from loadwright.sinks.quarantine import append_report
+from loadwright.sources import json_objects
+from loadwright.sources.delimited import profile_columns, records_by_header, with_inferred_types
+from loadwright.workspace import cached, pin
+
+
+def scan_calendar_replies(files: DataFrame, report: str) -> DataFrame:
+    """Give the weeks of saved calendar replies, and report the error replies and broken files."""
+    append_report(json_objects.calendar_problems(files), report)
+    return json_objects.calendar_weeks(files)
+
+
+def scan_field_lists(files: DataFrame, report: str) -> DataFrame:
+    """Give the fields of all field lists, and report each file's schema or else its problem."""
+    append_report(json_objects.field_list_schemas(files), report)
+    return json_objects.field_list_entries(files).drop("declared_type")
+
+
+def save_with_inferred_types(
+    files: DataFrame, output: str, dialect: CsvDialect = STANDARD_CSV
+) -> DataFrame:
+    """Save CSV records to a new Parquet folder under inferred types, and describe the columns."""
+    with cached(records_by_header(files, dialect).drop("object_key")) as records:
+        profile = pin(profile_columns(records, records.columns))
+        if records.columns:
+            with_inferred_types(records, profile).write.parquet(output)
+    return profile

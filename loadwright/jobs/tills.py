@@ -13,7 +13,8 @@ from loadwright.functions.delimited import CsvDialect
 from loadwright.functions.temporal import wall_clock
 from loadwright.functions.text import is_blank
 from loadwright.operators.joins import broadcast_if_small
-from loadwright.sources.archives import unpack_objects
+from loadwright.sinks.quarantine import append_report
+from loadwright.sources.archives import COMPRESSION_BY_SUFFIX, unpack_objects, unreadable_objects
 from loadwright.sources.delimited import records_by_position
 from loadwright.sources.objects import list_objects, object_lines, select_objects
 from loadwright.warehouse.layout import Layout, Partitioning
@@ -29,8 +30,11 @@ TILL_COLUMNS = "store_id bigint, check_no bigint, dish string, quantity bigint,
 _BY_RUN = Layout(Partitioning("run_no"))
 
 
-def read_till_exports(files: DataFrame) -> DataFrame:
-    """Read till exports as typed rows."""
+def read_till_exports(files: DataFrame, report: str | None = None) -> DataFrame:
+    """Read till exports as typed rows, and report the files that cannot be unpacked."""
+    if report is not None:
+        compressed = select_objects(files, suffixes=list(COMPRESSION_BY_SUFFIX))
+        append_report(unreadable_objects(compressed), report)
     return records_by_position(files, StructType.fromDDL(TILL_COLUMNS), TILL_DIALECT)
 
 

@@ -31,7 +31,8 @@ class OrderValueModel:
     def score(self, orders: DataFrame) -> DataFrame:
         """Add `p_high`. Only the features are read, never the subtotal."""
         scored = self.classifier.transform(_hashed(orders.withColumns(_features())))
-        return scored.select(*orders.columns, vector_to_array(F.col("probability"))[1].alias("p_high"))
+        p_high = vector_to_array(F.col("probability"))[1]
+        return scored.select(*orders.columns, p_high.alias("p_high"))
 
 
 def fit_order_value_model(orders: DataFrame, max_iterations: int = 25) -> OrderValueModel | None:

@@ -46,4 +46,5 @@ def fit_rating_model(ratings: DataFrame, damping: float = 2.0) -> RatingModel:
     offset = F.col("rating") - mean
     movies = effects(ratings, "mid", offset)
     with_movies = join_lookup(ratings, movies, ["mid"])
-    return RatingModel(mean, movies, effects(with_movies, "member_id", offset - F.col("mid_effect")))
+    members = effects(with_movies, "member_id", offset - F.col("mid_effect"))
+    return RatingModel(mean, movies, members)

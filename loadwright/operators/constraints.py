@@ -34,37 +34,21 @@ class TableRules:
     ranges: Mapping[str, tuple[float, float]] = field(default_factory=dict)
 
 
-class _RowCheck(NamedTuple):
+class _Check(NamedTuple):
     column_name: str
     rule: str
     broken: Column
 
 
-def count_violations(rows: DataFrame, rules: TableRules) -> DataFrame:
-    """Count the rows that break each rule but the foreign keys, in one pass and one shuffle."""
-    checks = _row_checks(rules)
-    per_key = rows.groupBy(*map(column, rules.primary_key)).agg(
-        F.count("*").alias("_rows"),
-        *[F.count_if(check.broken).alias(f"_broken_{n}") for n, check in enumerate(checks)],
-    )
-    has_null = reduce(or_, (column(name).isNull() for name in rules.primary_key))
-    shared = F.when(~has_null & (F.col("_rows") > 1), F.col("_rows"))
-    counts = [(",".join(rules.primary_key), "unique", shared)]
-    counts += [(c.column_name, c.rule, F.col(f"_broken_{n}")) for n, c in enumerate(checks)]
-    results = [
-        _label(name, rule).withField("violations", F.coalesce(F.sum(count), F.lit(0)))
-        for name, rule, count in counts
-    ]
-    totals = per_key.agg(F.array(*results).alias("results"))
-    return totals.select(F.lit(rules.name).alias("table_name"), F.inline("results"))
+def list_checks(rules: TableRules) -> list[tuple[str, str]]:
+    """Name the checks of a table but its foreign keys, each by its columns and its rule."""
+    return [(check.column_name, check.rule) for check in _checks(rules)]
 
 
 def violating_rows(rows: DataFrame, rules: TableRules) -> DataFrame:
-    """Give the rows that `count_violations` counts, once per `column_name` and `rule` broken."""
-    unique = _RowCheck(",".join(rules.primary_key), "unique", F.col("_shared"))
-    checks = [unique, *_row_checks(rules)]
-    labels = [F.when(check.broken, _label(check.column_name, check.rule)) for check in checks]
-    marked = _mark_shared_keys(rows, rules)
+    """Give each row once for every check that it breaks, with its `column_name` and `rule`."""
+    labels = [F.when(check.broken, _label(check)) for check in _checks(rules)]
+    marked = _mark_shared_keys(rows, rules).where(_breaks(rules))
     return marked.select(*map(column, rows.columns), F.inline(F.array_compact(F.array(*labels))))
 
 
@@ -94,33 +78,35 @@ def judge_rows(rows: DataFrame, rules: TableRules, parents: Mapping[str, DataFra
         orphans = _orphan_keys(rows, parents[parent], key).select(key, F.lit(True).alias(flag))
         marked = join_lookup(marked, orphans, [key], keys_from=rows)
         is_orphan = is_orphan | column(flag)
-
-    def breaks(*kinds: str) -> Column:
-        chosen = (check.broken for check in _row_checks(rules) if check.rule in kinds)
-        return reduce(or_, chosen, F.lit(False))
-
     verdict = (
-        F.when(breaks("not_null"), "null_key")
-        .when(breaks("max_length", "range"), "bad_value")
-        .when(F.col("_shared"), "duplicate_key")
+        F.when(_breaks(rules, "not_null"), "null_key")
+        .when(_breaks(rules, "max_length", "range"), "bad_value")
+        .when(_breaks(rules, "unique"), "duplicate_key")
         .when(is_orphan, "orphan")
         .otherwise(LOADED)
     )
     return marked.select(*map(column, rows.columns), verdict.alias(VERDICT))
 
 
-def _row_checks(rules: TableRules) -> list[_RowCheck]:
-    required = dict.fromkeys([*rules.primary_key, *rules.foreign_keys])
-    checks = [_RowCheck(name, "not_null", column(name).isNull()) for name in required]
+def _checks(rules: TableRules) -> list[_Check]:
+    """List the conditions, over rows from `_mark_shared_keys`, under which a rule is broken."""
+    checks = [_Check(",".join(rules.primary_key), "unique", F.col("_shared"))]
+    for name in dict.fromkeys([*rules.primary_key, *rules.foreign_keys]):
+        checks.append(_Check(name, "not_null", column(name).isNull()))
     for name, longest in rules.max_lengths.items():
-        checks.append(_RowCheck(name, "max_length", F.length(column(name)) > longest))
+        checks.append(_Check(name, "max_length", F.length(column(name)) > longest))
     for name, (low, high) in rules.ranges.items():
-        checks.append(_RowCheck(name, "range", ~column(name).between(low, high)))
+        checks.append(_Check(name, "range", ~column(name).between(low, high)))
     return checks
 
 
-def _label(column_name: str, rule: str) -> Column:
-    return F.struct(F.lit(column_name).alias("column_name"), F.lit(rule).alias("rule"))
+def _breaks(rules: TableRules, *kinds: str) -> Column:
+    chosen = (check.broken for check in _checks(rules) if not kinds or check.rule in kinds)
+    return reduce(or_, chosen, F.lit(False))
+
+
+def _label(check: _Check) -> Column:
+    return F.struct(F.lit(check.column_name).alias("column_name"), F.lit(check.rule).alias("rule"))
 
 
 def _mark_shared_keys(rows: DataFrame, rules: TableRules) -> DataFrame:

@@ -18,10 +18,10 @@ def where_equals(rows: DataFrame, field: str, value: Any) -> DataFrame:
     return rows.where(column(field).eqNullSafe(value))
 
 
-def check_time_text(rows: DataFrame, field: str, output: str) -> DataFrame:
-    """Read `field` as `yyyy-MM-dd HH:mm:ss` into `output`, rejecting nulls and any other form."""
-    timed = rows.withColumn(output, parse_datetime(column(field)))
-    return timed.withColumn(REJECT_REASON, F.when(column(output).isNull(), f"invalid {field}"))
+def check_time_text(rows: DataFrame, field: str) -> DataFrame:
+    """Reject the rows whose `field` is not a real `yyyy-MM-dd HH:mm:ss`, giving checked rows."""
+    is_invalid = parse_datetime(column(field)).isNull()
+    return rows.withColumn(REJECT_REASON, F.when(is_invalid, f"invalid {field}"))
 
 
 def where_day(
@@ -33,10 +33,12 @@ def where_day(
     the job. The lenient form reaches the scan as a prefix filter, so other days are never parsed.
     """
     on_day = column(field).startswith(f"{day.isoformat()} ")
-    if not strict:
-        return good_rows(check_time_text(rows.where(on_day), field, output))
-    checked = check_time_text(rows, field, output)
-    return good_rows_or_fail(checked.where(on_day | F.col(REJECT_REASON).isNotNull()))
+    if strict:
+        checked = check_time_text(rows, field)
+        kept = good_rows_or_fail(checked.where(on_day | F.col(REJECT_REASON).isNotNull()))
+    else:
+        kept = good_rows(check_time_text(rows.where(on_day), field))
+    return kept.withColumn(output, parse_datetime(column(field)))
 
 
 def threshold_band(amount: Column, threshold: float) -> Column:

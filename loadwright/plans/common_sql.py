@@ -57,12 +57,12 @@ def csv_fields(record: str, spaces: str = "") -> str:
 
 
 def object_lines(pattern: str) -> str:
-    """Select `object_key`, `line_no` and `line` of the UTF-8 objects whose key is like a pattern."""
+    """Select `object_key`, `line_no` and `line` of the UTF-8 objects that match a LIKE pattern."""
     return f"""
     SELECT object_key, generate_subscripts(lines, 1)::INTEGER AS line_no, unnest(lines) AS line
     FROM (SELECT object_key,
-                 regexp_split_to_array(regexp_replace(decode(file_bytes), '\\r?\\n$', ''), '\\r?\\n')
-                     AS lines
+                 regexp_split_to_array(regexp_replace(decode(file_bytes), '\\r?\\n$', ''),
+                                       '\\r?\\n') AS lines
           FROM landing_files WHERE object_key LIKE '{pattern}' AND octet_length(file_bytes) > 0)
     """
 

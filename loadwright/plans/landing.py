@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.temporal import wall_clock
-from loadwright.jobs import audits, costs, films, people, tills
+from loadwright.jobs import audits, costs, films, people, scans, tills
 from loadwright.operators.conform import ensure_columns
 from loadwright.plans import landing_files, table_path
-from loadwright.sources import json_objects
-from loadwright.sources.delimited import header_names, profile_columns, records_by_header
 from loadwright.sources.folders import read_file_lines, read_file_records
 from loadwright.sources.objects import list_objects
 from loadwright.warehouse.tables import Table
@@ -50,8 +48,8 @@ def cost_total_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_infer_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of each column of the film files from all of its values."""
     files = landing_files(spark, data_dir, "films/", ".csv")
-    names = header_names(files, films.FILM_DIALECT)
-    return profile_columns(records_by_header(files, films.FILM_DIALECT, names), names)
+    output = Workspace(spark, "films").path("typed")
+    return scans.save_with_inferred_types(files, output, films.FILM_DIALECT)
 
 
 def film_clean_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +68,8 @@ def people_jsonl_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_dialect_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all till exports as typed rows, however they are compressed."""
-    return tills.read_till_exports(landing_files(spark, data_dir, "pos/", *tills.TILL_SUFFIXES))
+    files = landing_files(spark, data_dir, "pos/", *tills.TILL_SUFFIXES)
+    return tills.read_till_exports(files, Workspace(spark, "tills").path("unreadable"))
 
 
 def pos_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,13 +84,14 @@ def pos_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fiscal_calendar_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fiscal weeks in the saved replies of the calendar service."""
-    return json_objects.calendar_weeks(landing_files(spark, data_dir, "calendar/", ".json"))
+    files = landing_files(spark, data_dir, "calendar/", ".json")
+    return scans.scan_calendar_replies(files, Workspace(spark, "calendar").path("report"))
 
 
 def schema_spec_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields of all stored field lists with the Spark types that they stand for."""
     files = landing_files(spark, data_dir, "schemas/", ".json")
-    return json_objects.field_list_entries(files).drop("declared_type")
+    return scans.scan_field_lists(files, Workspace(spark, "schemas").path("report"))
 
 
 def landing_problems(spark: SparkSession, data_dir: str) -> DataFrame:

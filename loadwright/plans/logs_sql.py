@@ -7,8 +7,9 @@ _IS_FLAGGED = "regexp_matches(log_line, 'ERROR|WARNING|CRITICAL')"
 
 def _is_suppressed(text: str) -> str:
     return f"""EXISTS (
-        SELECT 1 FROM (SELECT object_key, line_no AS rule_no, unnest(string_split(line, ',')) AS term
-                       FROM ({sql.object_lines("rules/%")}) WHERE regexp_matches(line, '\\S'))
+        SELECT 1
+        FROM (SELECT object_key, line_no AS rule_no, unnest(string_split(line, ',')) AS term
+              FROM ({sql.object_lines("rules/%")}) WHERE regexp_matches(line, '\\S'))
         GROUP BY object_key, rule_no HAVING bool_and(contains({text}, term))
     )"""
 

@@ -13,6 +13,7 @@ from loadwright.operators.conform import good_rows
 from loadwright.operators.documents import DESCENDING, find, find_one
 from loadwright.plans import landing_files, read_table
 from loadwright.sinks.files import write_json_lines
+from loadwright.sinks.quarantine import append_report
 from loadwright.sources.files import read_json_lines
 from loadwright.sources.objects import object_lines
 from loadwright.warehouse.documents import DocumentCollection
@@ -33,7 +34,9 @@ def doc_find(spark: SparkSession, data_dir: str) -> DataFrame:
 def doc_find_one(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the first member of 40 or more whose phone was seen in 2024 or later."""
     new_year = wall_clock(dt.datetime(2024, 1, 1))
-    uses_phone = F.exists("devices", lambda d: (d["kind"] == "phone") & (d["last_seen"] >= new_year))
+    uses_phone = F.exists(
+        "devices", lambda device: (device["kind"] == "phone") & (device["last_seen"] >= new_year)
+    )
     return find_one(
         read_table(spark, data_dir, "members"),
         "member_id",
@@ -65,12 +68,13 @@ def doc_update_one(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def doc_insert_many(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrol the people from the landing files whose ids are still free."""
+    """Enrol the people from the landing files whose ids are still free, and report the others."""
     members = _stored_members(spark, data_dir)
     lines = object_lines(landing_files(spark, data_dir, "people/", ".jsonl"))
     people = good_rows(check_people(lines))
     renamed = people.withColumnsRenamed({"id": "member_id", "name": "member_name"})
-    members.insert_many(renamed.select("member_id", "member_name", "age", "city"))
+    report = members.insert_many(renamed.select("member_id", "member_name", "age", "city"))
+    append_report(report.rejected, Workspace(spark, "enrolment").path("rejected"))
     return members.read().select("member_id", "member_name", "age", "city", "loyalty.tier")
 
 

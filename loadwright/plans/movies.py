@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.frames import union_all
-from loadwright.jobs.movie_model import MODEL, define_rating_view, load_model
+from loadwright.jobs.movie_model import MODEL, check_model, define_rating_view, load_model
 from loadwright.models.ratings import HIGHEST_RATING, LOWEST_RATING, fit_rating_model
-from loadwright.operators.constraints import count_violations, missing_parents, violating_rows
+from loadwright.operators.constraints import missing_parents, violating_rows
 from loadwright.operators.grouping import cogroup
 from loadwright.operators.ordering import number_rows
 from loadwright.operators.usercode import expand_rows
@@ -26,8 +26,8 @@ _HOLDOUT_EVERY = 5
 
 def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that would break each key, presence, length and range rule of the model."""
-    tables = _tables(spark, data_dir)
-    return union_all(count_violations(tables[rules.name], rules) for rules in _RULES)
+    folder = Workspace(spark, "movies").path("violations")
+    return check_model(spark, _tables(spark, data_dir), folder)
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +92,8 @@ def user_function_expand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from four fifths of the rated reviews and predict the rating of all the others."""
-    reviews = read_table(spark, data_dir, "reviews").select("review_id", "mid", "member_id", "rating")
-    reviews = pin(reviews.dropna(subset=["mid", "member_id"]).distinct())
+    reviews = read_table(spark, data_dir, "reviews").dropna(subset=["mid", "member_id"])
+    reviews = pin(reviews.select("review_id", "mid", "member_id", "rating").distinct())
     is_rated = F.col("rating").between(LOWEST_RATING, HIGHEST_RATING).eqNullSafe(True)
     is_training = is_rated & (F.col("review_id") % _HOLDOUT_EVERY != 0)
     return fit_rating_model(reviews.where(is_training)).predict(reviews.where(~is_training))

@@ -12,7 +12,7 @@ from loadwright.jobs import audits, order_feed
 from loadwright.operators.conform import bad_rows
 from loadwright.plans import read_table, table_path
 from loadwright.sources.lines import read_lines, skip_headers
-from loadwright.warehouse.loads import TooManyBadRows, load_checked
+from loadwright.warehouse.loads import TooManyBadRows
 from loadwright.warehouse.tables import Table
 from loadwright.workspace import Workspace, cached
 
@@ -54,7 +54,7 @@ def order_partition_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     table, quarantine = Table(spark, space.table("orders")), space.path("rejected")
     lines = read_lines(spark, table_path(data_dir, "order_feed"))
     order_feed.load_all_dates(lines, table, 1, quarantine)
-    order_feed.reload_date(lines, dt.date(2024, 1, 13), table, 2)
+    order_feed.reload_date(lines, dt.date(2024, 1, 13), table, 2, quarantine)
     order_feed.reload_date(lines.where(F.lit(False)), dt.date(2024, 1, 14), table, 3)
     loads = table.read().groupBy("order_date", "load_no")
     return loads.agg(F.count("*").alias("n"), F.sum("subtotal").alias("subtotal_sum"))
@@ -64,23 +64,25 @@ def order_tax_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the orders with tax, and file them as over or below the threshold."""
     space = Workspace(spark, "order_tax")
     table, feed = Table(spark, space.table("taxed_orders")), table_path(data_dir, "order_feed")
-    order_feed.load_taxed_orders(feed, table, space.path("bands"), quarantine=space.path("rejected"))
+    order_feed.load_taxed_orders(
+        feed, table, space.path("bands"), quarantine=space.path("rejected")
+    )
     return table.read()
 
 
 def bulk_load_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append twice, replace with too small a budget, then with enough, and report each attempt."""
     table = Table(spark, Workspace(spark, "bulk_load").table("orders"))
-    lines = skip_headers(read_lines(spark, table_path(data_dir, "order_feed")))
+    lines = read_lines(spark, table_path(data_dir, "order_feed"))
     outcomes = []
-    with cached(order_feed.check_orders(lines).drop(*lines.columns)) as checked:
+    # The loads build the same plan as this one, so all of them share its one parse.
+    with cached(order_feed.check_orders(skip_headers(lines))) as checked:
         bad = bad_rows(checked).count()
-        attempts = [("append", bad), ("append", bad), ("replace", max(bad - 1, 0)), ("replace", bad)]
+        too_few = max(bad - 1, 0)
+        attempts = [("append", bad), ("append", bad), ("replace", too_few), ("replace", bad)]
         for attempt, (mode, budget) in enumerate(attempts, 1):
             try:
-                report = load_checked(
-                    checked, order_feed.FEED_SCHEMA, table, mode=mode, max_bad_rows=budget
-                )
+                report = order_feed.bulk_load(lines, table, mode=mode, max_bad_rows=budget)
                 outcome = (True, report.rejected, report.loaded)
             except TooManyBadRows as refusal:
                 outcome = (False, refusal.rejected, 0)

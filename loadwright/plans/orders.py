@@ -13,11 +13,13 @@ from loadwright.functions import temporal
 from loadwright.functions.numbers import sum_integers
 from loadwright.jobs.costs import priced_items
 from loadwright.jobs.sales import with_local_times
-from loadwright.operators.filters import where_day, where_equals
+from loadwright.operators.conform import bad_rows
+from loadwright.operators.filters import check_time_text, where_day, where_equals
 from loadwright.operators.metrics import TAX_RATE
 from loadwright.operators.ordering import top_rows
 from loadwright.operators.usercode import map_rows
 from loadwright.plans import attach_table, read_table
+from loadwright.sinks.quarantine import append_report
 from loadwright.sources.stores import read_store_dimension
 from loadwright.workspace import Workspace
 
@@ -35,8 +37,10 @@ def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_business_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick the orders whose business time, held as text, falls on 13 January 2024."""
+    """Pick the orders of 13 January 2024 by their business time, and set invalid times aside."""
     orders = read_table(spark, data_dir, "store_orders")
+    invalid = bad_rows(check_time_text(orders.select(*_VERSION, "business_date"), "business_date"))
+    append_report(invalid, Workspace(spark, "business_day").path("invalid"))
     kept = where_day(orders, "business_date", dt.date(2024, 1, 13), output="business_ts")
     return kept.select(*_VERSION, "business_ts", "subtotal")
 

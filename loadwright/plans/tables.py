@@ -12,6 +12,7 @@ from loadwright.functions.numbers import finite
 from loadwright.jobs import bundled_schema, exports
 from loadwright.jobs.extracts import conform_and_load
 from loadwright.plans import read_table
+from loadwright.schema import write_field_list
 from loadwright.sources.files import read_csv
 from loadwright.warehouse.layout import PARTITION_KEY, TIME_UNITS, ByRange, ByTime, Layout
 from loadwright.warehouse.tables import Table, TableExistsError, TableMissingError, store
@@ -91,10 +92,12 @@ def table_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the order extracts and report the table's columns, description and size."""
-    name = Workspace(spark, "described").table("orders")
-    store(read_table(spark, data_dir, "store_orders"), name, description="order extracts")
-    return Table(spark, name).describe()
+    """Store the order extracts, save the table's field list and report what the table holds."""
+    orders, space = read_table(spark, data_dir, "store_orders"), Workspace(spark, "described")
+    store(orders, space.table("orders"), description="order extracts")
+    table = Table(spark, space.table("orders"))
+    write_field_list(table.schema(), space.path("orders.json"))
+    return table.describe()
 
 
 def table_copy_and_drop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +125,8 @@ def table_copy_and_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(
         spark,
         outcomes,
-        "step_no int, succeeded boolean, source_rows bigint, copy_rows bigint, copy_quantity bigint",
+        "step_no int, succeeded boolean, source_rows bigint, "
+        "copy_rows bigint, copy_quantity bigint",
     )
 
 

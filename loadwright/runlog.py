@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from loadwright.storage import open_filesystem
+from loadwright.storage import write_small_text
 
 # The format of a log record and the messages that open and close a run.
 LINE_FORMAT = "%(asctime)s [%(levelname)s] : <%(module)s.%(funcName)s> : %(message)s"
@@ -40,10 +40,8 @@ class RunLog(logging.Handler):
 
     def save(self, folder: str) -> None:
         """Write the run's log file into `folder`."""
-        filesystem, path = open_filesystem(folder)
-        filesystem.create_dir(path)
-        with filesystem.open_output_stream(f"{path}/{self.file_name}") as stream:
-            stream.write("".join(f"{record}\n" for record in self.records).encode())
+        text = "".join(f"{record}\n" for record in self.records)
+        write_small_text(f"{folder}/{self.file_name}", text)
 
 
 @contextmanager

@@ -6,9 +6,10 @@ import json
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
+from loadwright.storage import read_small_text, write_small_text
+
 # The scalar field types and the Spark types they stand for.
 FIELD_TYPES: dict[str, T.DataType] = {
     "STRING": T.StringType(),
@@ -59,12 +60,14 @@ def to_field_list(schema: T.StructType) -> list[dict[str, Any]]:
     return described
 
 
-def read_field_list(spark: SparkSession, path: str) -> T.StructType:
-    """Load one field list from any file system that Spark can read."""
-    files = spark.read.text(path, wholetext=True).take(2)
-    if len(files) != 1:
-        raise SchemaError(f"{path} must name exactly one non-empty file")
-    return from_field_list(files[0].value)
+def read_field_list(path: str) -> T.StructType:
+    """Load the schema in a field list file."""
+    return from_field_list(read_small_text(path))
+
+
+def write_field_list(schema: T.StructType, path: str) -> None:
+    """Save a schema as a field list file."""
+    write_small_text(path, json.dumps(to_field_list(schema), indent=2))
 
 
 def _spark_field(field: Any) -> T.StructField:

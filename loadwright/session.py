@@ -29,7 +29,7 @@ def get_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start a session, or return the active one as it is. Without `master`, the launcher decides."""
+    """Return the active session as it is, or start one. By default the launcher picks a master."""
     if active := SparkSession.getActiveSession():
         return active
     builder = SparkSession.builder.appName(app_name)

@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from loadwright.operators.conform import bad_rows, good_rows, good_rows_or_fail
 
 
+def append_report(findings: DataFrame, folder: str) -> None:
+    """Append rows to a Parquet folder, stamped with `reported_at` to tell the runs apart."""
+    findings.withColumn("reported_at", F.current_timestamp()).write.mode("append").parquet(folder)
+
+
 def set_aside(checked: DataFrame, folder: str | None, *, strict: bool = False) -> DataFrame:
-    """Append the rejected rows to a Parquet folder, if one is given, and return the good rows.
+    """Report the rejected rows with their reason, if there is a folder, and return the good rows.
 
-    Each keeps its columns and its reason and gains `rejected_at`. When `strict`, nothing is set
-    aside and the first rejected row fails the job that uses the result.
+    When `strict`, nothing is set aside and the first rejected row fails the job that reads on.
     """
     if strict:
         return good_rows_or_fail(checked)
     if folder is not None:
-        rejected = bad_rows(checked).withColumn("rejected_at", F.current_timestamp())
-        rejected.write.mode("append").parquet(folder)
+        append_report(bad_rows(checked), folder)
     return good_rows(checked)

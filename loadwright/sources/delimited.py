@@ -151,9 +151,9 @@ def profile_columns(records: DataFrame, names: Sequence[str]) -> DataFrame:
     return profiles.select(F.inline("profiles"))
 
 
-def with_inferred_types(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Convert the named text columns to the types that `profile_columns` infers."""
-    kinds = profile_columns(records, names).select("column_name", "inferred_type").collect()
+def with_inferred_types(records: DataFrame, profile: DataFrame) -> DataFrame:
+    """Convert text columns to the types that `profile_columns` gave them, one row per column."""
+    kinds = profile.select("column_name", "inferred_type").collect()
     return records.withColumns({name: column(name).cast(FIELD_TYPES[kind]) for name, kind in kinds})
 
 

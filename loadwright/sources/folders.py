@@ -45,7 +45,8 @@ def read_file_lines(
     """Give `object_key`, `line_no` (from 1) and `line` for every line of the matching files."""
     if is_packed(root):
         return object_lines(match_patterns(read_objects(spark, root), patterns), encoding)
-    scan, key = spark.read.text(root, lineSep="\n", recursiveFileLookup=True), object_key(spark, root)
+    scan = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
+    key = object_key(spark, root)
     lines = number_lines(scan.where(matches_any(key, patterns)), key).select(
         F.col("file_name").alias("object_key"),
         "line_no",

@@ -21,6 +21,8 @@ from loadwright.sqltext import quote_name
 _WEEK_NUMBERS = ("year", "week", "quarter", "period")
 _WEEK = "weekStart string, weekEnd string, year string, week string, quarter string, period string"
 
+_DECLARED_FIELD = "struct<name: string, type: string, mode: string>"
+
 
 def json_line_records(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add the schema's fields from the JSON in each `line`, giving checked rows.
@@ -68,30 +70,29 @@ def calendar_problems(objects: DataFrame) -> DataFrame:
 
 def field_list_entries(objects: DataFrame) -> DataFrame:
     """List the fields of many field lists. `data_type` is null unless it is a known scalar type."""
-    listed = F.posexplode(_list_elements()).alias("field_pos", "element")
-    field = F.from_json("element", "name string, type string, mode string")
-    fields = json_documents(objects).select("object_key", listed).withColumn("field", field)
-    spark_types = F.map_from_arrays(
-        F.lit(list(FIELD_TYPES)), F.lit([known.simpleString() for known in FIELD_TYPES.values()])
-    )
-    return fields.select(
-        "object_key",
-        "field_pos",
-        F.col("field.name").alias("field_name"),
-        F.col("field.type").alias("declared_type"),
-        F.try_element_at(spark_types, F.upper("field.type")).alias("data_type"),
-        (~F.upper("field.mode").eqNullSafe("REQUIRED")).alias("nullable"),
-    )
+    listed = _field_lists(objects).select("object_key", F.posexplode("fields"))
+    return listed.select("object_key", F.col("pos").alias("field_pos"), "col.*")
 
 
-def field_list_problems(objects: DataFrame) -> DataFrame:
-    """List the broken files and the fields of unknown type, with the `problem`."""
-    broken = json_documents(objects).where(_list_elements().isNull())
-    unknown = field_list_entries(objects).where(F.col("data_type").isNull())
-    complaint = F.format_string("%s has the unknown type %s", "field_name", "declared_type")
-    return broken.select("object_key", F.lit("not a complete JSON list").alias("problem")).union(
-        unknown.select("object_key", complaint)
-    )
+def field_list_schemas(objects: DataFrame) -> DataFrame:
+    """Give each field list either its `ddl`, which any Spark reader accepts, or its `problem`."""
+
+    def definition(field: Column) -> Column:
+        name = F.replace(field["field_name"], F.lit("`"), F.lit("``"))
+        constraint = F.when(field["nullable"], "").otherwise(" NOT NULL")
+        return F.concat(F.lit("`"), name, F.lit("` "), field["data_type"], constraint)
+
+    def complaint(field: Column) -> Column:
+        name, declared = field["field_name"], field["declared_type"]
+        unknown = F.format_string("%s has the unknown type %s", name, declared)
+        nameless = F.when(name.isNull(), "a field has no name")
+        return nameless.when(field["data_type"].isNull(), unknown)
+
+    first = F.get(F.array_compact(F.transform("fields", complaint)), 0)
+    problem = F.when(F.col("fields").isNull(), "not a complete JSON list").otherwise(first)
+    ddl = F.when(F.col("problem").isNull(), F.array_join(F.transform("fields", definition), ", "))
+    judged = _field_lists(objects).withColumn("problem", problem)
+    return judged.select("object_key", ddl.alias("ddl"), "problem")
 
 
 def _typed_member(field: StructField) -> Column:
@@ -111,6 +112,22 @@ def _reply_weeks() -> Column:
     return F.from_json(chosen, f"array<struct<{_WEEK}>>")
 
 
-def _list_elements() -> Column:
-    document = F.col("document")
-    return F.from_json(F.when(document.startswith("["), document), "array<string>")
+def _field_lists(objects: DataFrame) -> DataFrame:
+    """Give each object's described `fields`, or null if it is not a complete JSON list."""
+    spark_types = F.map_from_arrays(
+        F.lit(list(FIELD_TYPES)), F.lit([known.simpleString() for known in FIELD_TYPES.values()])
+    )
+
+    def describe(field: Column) -> Column:
+        return F.struct(
+            field["name"].alias("field_name"),
+            field["type"].alias("declared_type"),
+            F.try_element_at(spark_types, F.upper(field["type"])).alias("data_type"),
+            (~F.upper(field["mode"]).eqNullSafe("REQUIRED")).alias("nullable"),
+        )
+
+    listed, field = F.when(F.col("document").startswith("["), F.col("document")), _DECLARED_FIELD
+    # An element that is not an object fails the whole list, which is then read element by element.
+    one_by_one = F.transform(F.from_json(listed, "array<string>"), lambda e: F.from_json(e, field))
+    fields = F.transform(F.coalesce(F.from_json(listed, f"array<{field}>"), one_by_one), describe)
+    return evaluate_once(json_documents(objects), {"fields": fields})

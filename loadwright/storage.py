@@ -1,8 +1,9 @@
-"""Byte-level access to shared storage, for the outputs that Spark has no writer for."""
+"""Direct access to shared storage, for the little that Spark has no reader or writer for."""
 
 from __future__ import annotations
 
 import os
+import posixpath
 import re
 from urllib.parse import quote
 
@@ -32,6 +33,21 @@ def open_filesystem(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{scheme}://{parts['host'] or ''}{quote(parts['path'])}")
 
 
+def read_small_text(location: str) -> str:
+    """Read a small UTF-8 file, such as a configuration."""
+    filesystem, path = open_filesystem(location)
+    with filesystem.open_input_stream(path) as stream:
+        return stream.read().decode()
+
+
+def write_small_text(location: str, text: str) -> None:
+    """Write a small UTF-8 file, creating its folder if need be."""
+    filesystem, path = open_filesystem(location)
+    filesystem.create_dir(posixpath.dirname(path))
+    with filesystem.open_output_stream(path) as stream:
+        stream.write(text.encode())
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Say whether there is a file or folder at a location."""
     filesystem, path = _hadoop_path(spark, location)

@@ -84,7 +84,8 @@ def publish_ordered(messages: DataFrame, folder: str, limits: BatchLimits | None
         publish_no = published.agg(F.coalesce(F.max(_PUBLISH_NO) + 1, F.lit(0))).first()[0]
         marks = published.groupBy("ordering_key").agg(F.max("seq").alias("_published_to"))
         is_new = F.col("seq") > F.coalesce("_published_to", F.lit(-1))
-        messages = join_lookup(messages, marks, ["ordering_key"]).where(is_new).drop("_published_to")
+        marked = join_lookup(messages, marks, ["ordering_key"])
+        messages = marked.where(is_new).drop("_published_to")
     # Readers skip folders whose names start with an underscore.
     unfinished = f"{folder}/_publishing-{uuid.uuid4().hex}"
     in_batches(messages, limits or BatchLimits()).write.parquet(unfinished)

@@ -106,23 +106,24 @@ def append_overwrite_pairs(
     that its gap reaches. Messages that are far apart in time are therefore never compared.
     """
     events, time, slot_length = storage_events(deliveries), F.col("publish_time"), 2 * max_gap
+    version = [*_OBJECT, "old_generation"]
 
     def side(name: str, kinds: tuple[str, ...], generation: str) -> DataFrame:
-        chosen = events.where(F.col("event_type").isin(*kinds)).select(
-            F.col("message_id").alias(name), *_OBJECT, F.col(generation).alias("old_generation"), time
-        )
-        return drop_redeliveries(chosen.dropna(), name)
+        chosen = events.where(F.col("event_type").isin(*kinds))
+        named = chosen.withColumnsRenamed({"message_id": name, generation: "old_generation"})
+        return drop_redeliveries(named.select(name, *version, time).dropna(), name)
 
-    reach = F.array(floor_time(time - max_gap, slot_length), floor_time(time + max_gap, slot_length))
+    reach = F.array(*[floor_time(edge, slot_length) for edge in (time - max_gap, time + max_gap)])
     uploads = side("upload_id", (UPLOAD,), "overwrote_generation")
-    uploads = uploads.withColumn("slot", F.explode(reach)).withColumnRenamed("publish_time", "uploaded")
+    uploads = uploads.withColumn("slot", F.explode(reach))
+    uploads = uploads.withColumnRenamed("publish_time", "uploaded")
     removals = side("removal_id", REMOVALS, "generation")
     removals = removals.withColumn("slot", floor_time(time, slot_length))
 
     gap = micros_between(F.col("uploaded"), time)
     pairs = (
-        uploads.join(removals, [*_OBJECT, "old_generation", "slot"])
+        uploads.join(removals, [*version, "slot"])
         .where(F.abs(gap) <= max_gap // dt.timedelta(microseconds=1))
-        .select("upload_id", "removal_id", *_OBJECT, "old_generation", gap.alias("gap_micros"))
+        .select("upload_id", "removal_id", *version, gap.alias("gap_micros"))
     )
     return append_stream(pairs, table, run)

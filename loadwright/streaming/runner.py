@@ -90,7 +90,7 @@ def drop_redeliveries(stream: DataFrame, id_column: str) -> DataFrame:
 
 
 def _unset_defaults(spark: SparkSession) -> dict[str, str]:
-    """Choose state settings where the session has none of its own. A stream copies them at start."""
+    """Choose state settings where the session has none. A stream copies them at start."""
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     defaults = {**_STATE_DEFAULTS, **(partitions if is_single_machine(spark) else {})}
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -55,10 +55,10 @@ def keep_store_sales(
         known = versions.before(batch_id, incoming).select("order_id", F.struct("*").alias("old"))
         is_newer = F.col("old").isNull() | (F.col("updated_ts") > F.col("old.updated_ts"))
         with cached(incoming.join(known, "order_id", "left").where(is_newer)) as changes:
-            versions.save(changes, batch_id)
             moves = _moves(changes)
             earlier = totals.before(batch_id, moves).select(*moves.columns)
             totals.save(_with_means(_add_up(moves.unionByName(earlier)), stores, rate), batch_id)
+            versions.save(changes, batch_id)
 
     run.execute(spark, orders.writeStream.foreachBatch(apply))
     return totals.read()
@@ -73,7 +73,8 @@ def _moves(changes: DataFrame) -> DataFrame:
     both = F.array(move("store_id", "subtotal", 1), move("old.store_id", "old.subtotal", -1))
     amount, sign = F.col("subtotal") * F.col("sign"), F.col("sign")
     exact = amount.try_cast(_EXACT_AMOUNT)
-    counted = changes.select(F.inline(both)).where(F.col("store_id").isNotNull() & is_finite(amount))
+    counts = F.col("store_id").isNotNull() & is_finite(amount)
+    counted = changes.select(F.inline(both)).where(counts)
     return _add_up(
         counted.select(
             "store_id",

@@ -92,6 +92,8 @@ class KeyedTable:
 
     def before(self, batch_id: int, wanted: DataFrame) -> DataFrame:
         """Give the whole rows, as they were before a batch, of at least the keys in `wanted`."""
+        # Folding now keeps `save` from removing files that the returned frame still has to read.
+        self._fold_before(batch_id)
         earlier = [str(batch) for batch in self.changes.batch_ids() if batch < batch_id]
         rows = self.changes.table.read_partitions(earlier)
         if earlier:
@@ -103,10 +105,11 @@ class KeyedTable:
         span = 1
         while batch_id and batch_id % (span * BATCHES_PER_FOLD) == 0:
             span *= BATCHES_PER_FOLD
-        if span == 1:
-            return
         last, table = batch_id - 1, self.changes.table
-        older = [str(n) for n in self.changes.batch_ids() if batch_id - span <= n < last]
+        stored = self.changes.batch_ids() if span > 1 else []
+        older = [str(batch) for batch in stored if batch_id - span <= batch < last]
+        if not older:
+            return
         live = latest_versions(table.read_partitions([*older, str(last)]), self._keys, BATCH_ID)
         moved = live.where(F.col(BATCH_ID) < last).withColumn(BATCH_ID, F.lit(last))
         table.append(moved, in_place=True)

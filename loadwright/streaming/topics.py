@@ -45,7 +45,11 @@ def publish(
     """
     partition = F.pmod(F.hash(F.coalesce("key_bytes", "value_bytes")), F.lit(partitions))
     if address.startswith(_KAFKA):
-        named = records.select("key_bytes", "value_bytes", partition).toDF("key", "value", "partition")
+        named = records.select(
+            F.col("key_bytes").alias("key"),
+            F.col("value_bytes").alias("value"),
+            partition.alias("partition"),
+        )
         writer = named.writeStream.format("kafka").options(topic=topic, **_brokers(address))
     else:
         named = records.select(
@@ -89,7 +93,8 @@ def with_record_line(records: DataFrame) -> DataFrame:
         for name in ("key_bytes", "value_bytes")
     )
     position = F.concat_ws(":", "topic", "partition_no", "offset_no")
-    return records.withColumn("line", F.concat(position, F.lit(": key="), key, F.lit(" value="), value))
+    line = F.concat(position, F.lit(": key="), key, F.lit(" value="), value)
+    return records.withColumn("line", line)
 
 
 def decode_values(records: DataFrame, fields: str) -> DataFrame:

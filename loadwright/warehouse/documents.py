@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -12,12 +13,14 @@ from pyspark.sql.types import StructType
 
 from loadwright.frames import column
 from loadwright.operators import documents
-from loadwright.operators.conform import bad_rows, ensure_columns, good_rows
+from loadwright.operators.conform import REJECT_REASON, bad_rows, ensure_columns, good_rows
 from loadwright.warehouse.layout import PARTITION_KEY, ByHash, Layout
 from loadwright.warehouse.merge import finish_pending_rewrite, rewrite_partitions
 from loadwright.warehouse.tables import Table, store
 from loadwright.workspace import pin
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class InsertReport:
@@ -76,6 +79,7 @@ class DocumentCollection:
         stored = self.read()
         matching = self.table.read(with_partition_key=True).where(documents.matches(where))
         matched, buckets = matching.agg(F.count("*"), F.collect_set(PARTITION_KEY)).first()
+        logger.info("%d documents of %s match the update", matched, self.table.name)
         if not matched:
             return 0
 
@@ -108,7 +112,10 @@ class DocumentCollection:
         # Pinned, because the append changes the ids against which the documents were checked.
         checked = pin(documents.check_new_documents(new, stored, self.id_field))
         accepted = good_rows(checked)
-        inserted = accepted.count()
+        total, rejected = checked.agg(F.count("*"), F.count(REJECT_REASON)).first()
+        inserted = total - rejected
+        if rejected:
+            logger.warning("rejected %d of %d documents for %s", rejected, total, self.table.name)
         merged = stored.unionByName(accepted, allowMissingColumns=True)
         if not self._accommodate(merged.schema):
             self.table.replace(merged, schema=merged.schema)

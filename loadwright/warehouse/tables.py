@@ -91,9 +91,8 @@ class Table:
     def drop(self) -> None:
         """Drop the table. A missing one is no error."""
         # Rows that an interrupted replacement left aside go too, or they would be restored.
-        for table in (self._retired(), self):
-            if table.exists():
-                self.spark.sql(f"DROP TABLE {table._quoted}")
+        self._retired()._drop_if_exists()
+        self._drop_if_exists()
 
     def add_columns(self, columns: StructType) -> None:
         """Add columns, which are null in the stored rows. No file is rewritten."""
@@ -200,10 +199,10 @@ class Table:
         self.create(schema or rows.schema)
         staged = self._stage_beside(self, rows, schema or self.schema(), in_place)
         retired = self._retired()
-        retired.drop()
+        retired._drop_if_exists()
         self._rename_to(retired)
         staged._rename_to(self)
-        retired.drop()
+        retired._drop_if_exists()
         logger.info("replaced the rows of %s", self.name)
         return self
 
@@ -263,6 +262,10 @@ class Table:
             staged.drop()
             raise
 
+    def _drop_if_exists(self) -> None:
+        if self.exists():
+            self.spark.sql(f"DROP TABLE {self._quoted}")
+
     def _rename_to(self, other: Table) -> None:
         self.spark.sql(f"ALTER TABLE {self._quoted} RENAME TO {other._quoted}")
 

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from loadwright.sqltext import quote_name, quote_text
@@ -48,9 +49,9 @@ def pin(rows: DataFrame) -> DataFrame:
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share one computation of `rows` between the actions of a block.
 
-    Lost partitions are recomputed from the source. A cache that the caller made is left alone.
+    Lost partitions are recomputed from the source. A cache of the same plan is used and kept.
     """
-    if rows.is_cached:
+    if rows.storageLevel != StorageLevel.NONE:
         yield rows
         return
     rows.persist()

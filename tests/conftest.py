@@ -9,6 +9,7 @@ from hypothesis import HealthCheck, Phase, settings
 from loadwright.session import get_session, temporary_settings
 from loadwright.warehouse.tables import Table
 from loadwright.workspace import Workspace
+from tests.extreme_rows import copy_with_extreme_rows
 from tests.support import open_database
 
 # Every example costs a Spark job, so a property gets few examples that each hold many values.
@@ -42,11 +43,13 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    """The tables that TEST_TABLES names; by default the dirtiest ones available."""
+def data_dir(tmp_path_factory):
+    """The folder that TEST_TABLES names, or else the dirtiest tables plus extreme rows."""
     root = Path(os.environ["TEST_DATA_DIR"])
-    default = "odd" if (root / "odd").is_dir() else "sf0.01"
-    return str(root / os.environ.get("TEST_TABLES", default))
+    if "TEST_TABLES" in os.environ:
+        return str(root / os.environ["TEST_TABLES"])
+    dirtiest = root / "odd" if (root / "odd").is_dir() else root / "sf0.01"
+    return str(copy_with_extreme_rows(dirtiest, tmp_path_factory.mktemp("tables")))
 
 
 @pytest.fixture

@@ -27,7 +27,9 @@ def test_any_line_splits_as_in_python(spark, dialect, lines):
     assert found == [next(csv.reader([line], **options)) for line in lines]
 
 
-@given(st.lists(st.lists(st.sampled_from(["a", ",", '"', "\n", "\r\n"])), min_size=100, max_size=100))
+@given(
+    st.lists(st.lists(st.sampled_from(["a", ",", '"', "\n", "\r\n"])), min_size=100, max_size=100)
+)
 def test_any_file_splits_as_in_python(spark, pieces):
     files, dialect = ["".join(piece) for piece in pieces], CsvDialect()
     records = F.transform(split_records(F.col("x")), lambda record: record_fields(record, dialect))
@@ -36,7 +38,7 @@ def test_any_file_splits_as_in_python(spark, pieces):
 
 
 def test_a_byte_order_mark_and_blank_lines_are_not_records(spark):
-    found = evaluate(spark, split_records(F.col("x")), "string", ["﻿a,b\n \t\r\n\n 1,2\n  "])
+    found = evaluate(spark, split_records(F.col("x")), "string", ["\ufeffa,b\n \t\r\n\n 1,2\n  "])
     assert found == [["a,b", " 1,2"]]
 
 

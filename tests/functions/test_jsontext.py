@@ -27,7 +27,9 @@ NOT_JSON = [
 
 def test_only_one_complete_object_is_accepted(spark):
     refused = [*NOT_JSON, b"[]", b'[{"a": 1}]', b'"a"', b"null", None]
-    for parsed in (jsontext.parse_object(F.col("x"), "a string"), jsontext.parse_entries(F.col("x"))):
+    for parsed in (
+        jsontext.parse_object(F.col("x"), "a string"), jsontext.parse_entries(F.col("x"))
+    ):
         found = evaluate(spark, parsed.isNotNull(), "binary", [b" {} ", b'{"z": [1]}', *refused])
         assert found == [True, True] + [False] * len(refused)
 

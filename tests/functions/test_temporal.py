@@ -93,7 +93,9 @@ def test_the_length_of_an_epoch_gives_its_unit(spark):
 
 def test_epochs_can_be_taken_in_another_zone(spark):
     local = temporal.epoch_to_time(F.col("x"), "Asia/Kolkata")
-    both = F.struct(local.alias("time"), temporal.time_to_epoch(local, "Asia/Kolkata").alias("back"))
+    both = F.struct(
+        local.alias("time"), temporal.time_to_epoch(local, "Asia/Kolkata").alias("back")
+    )
     assert evaluate(spark, both, "int", [1_700_000_000]) == [
         {"time": datetime(2023, 11, 15, 3, 43, 20), "back": 1_700_000_000}
     ]

@@ -31,7 +31,9 @@ def test_costs_are_read_by_header_and_unusable_ones_name_their_file(spark, tmp_p
     means = costs.write_taxed_means(spark, root, "*.csv", output, rate=2.0, quarantine=rejected)
     assert rows_of(means) == [(7, 3, 40.0)]
     assert rows_of(spark.read.text(output)) == [("7: 40.0",)]
-    assert rows_of(spark.read.parquet(rejected).select("object_key", "id_text")) == [("a.csv", "#8")]
+    assert rows_of(
+        spark.read.parquet(rejected).select("object_key", "id_text")
+    ) == [("a.csv", "#8")]
 
 
 def test_costs_read_by_position_ignore_headers_and_quotes(spark, tmp_path):
@@ -44,12 +46,17 @@ def test_costs_read_by_position_ignore_headers_and_quotes(spark, tmp_path):
 def test_films_are_deduplicated_before_the_subject_is_dropped(spark, tmp_path, as_if_large):
     header = "title,year_release,box_office,subject,lead_actor_actress\n"
     texts = {
-        "a": header + "Été,1990,2675000,x,\nÉté,1990,2675000,y,\nOld,1989,9,x,A\nLow,2000,25000,x,A\n",
+        "a": header + "Été,1990,2675000,x,\nÉté,1990,2675000,y,\nOld,1989,9,x,A\n",
+        "c": header + "Low,2000,25000,x,A\n",
         "b": header + "Été,1990,2675000.0,x,\nUnsold,2000,,x,A\nMid,2000,125000,x,A\n",
     }
-    root = write_files(tmp_path / "in", {key: text.encode("latin-1") for key, text in texts.items()})
+    root = write_files(
+        tmp_path / "in", {key: text.encode("latin-1") for key, text in texts.items()}
+    )
     ranked = films.write_film_ranking(spark, root, "*", str(tmp_path / "ranking"))
-    expected = [("Été", 2.67, False), ("Été", 2.67, False), ("Mid", 0.12, True), ("Low", 0.03, True)]
+    expected = [
+        ("Été", 2.67, False), ("Été", 2.67, False), ("Mid", 0.12, True), ("Low", 0.03, True)
+    ]
     found = rows_of(ranked.select("row_no", "title", "earnings", "lead_actor_actress_known"))
     assert found == [(place, *film) for place, film in enumerate(expected)]
     shards = [path.read_text(encoding="utf-8").splitlines() for path in part_files(tmp_path)]
@@ -58,7 +65,8 @@ def test_films_are_deduplicated_before_the_subject_is_dropped(spark, tmp_path, a
 
 
 def test_people_are_appended_and_overflows_are_null(spark, tmp_path):
-    lines = b'{"id": 9223372036854775807, "name": " a;\\"b\\" ", "age": 1}\n{"id": 2, "name": ""}\n{\n'
+    lines = b'{"id": 9223372036854775807, "name": " a;\\"b\\" ", "age": 1}\n'
+    lines += b'{"id": 2, "name": ""}\n{\n'
     output, rejected = str(tmp_path / "people"), str(tmp_path / "rejected")
     for _ in range(2):
         people.append_people(object_lines(objects_of(spark, {"a.jsonl": lines})), output, rejected)
@@ -96,7 +104,9 @@ def test_the_audit_names_every_file_that_a_reader_cannot_use(spark):
         "schemas/cut.json": b"[",
         "people/a.jsonl": b"{}\n{\n[]\n",
     }
-    problems = {key: rest for key, *rest in rows_of(audits.landing_problems(objects_of(spark, files)))}
+    problems = {
+        key: rest for key, *rest in rows_of(audits.landing_problems(objects_of(spark, files)))
+    }
     assert problems.pop("pos/1/cut.csv.gz")[0].startswith("EOFError")
     assert problems == {
         "calendar/reply.json": ["no weeks in the reply", 1],

@@ -61,7 +61,10 @@ def test_each_taxed_order_lands_in_one_band(spark, feed, table, tmp_path):
     order_feed.load_taxed_orders(feed, table, str(tmp_path), rate=2.0, threshold=10.0)
     assert_same_rows(
         table.read().select("brand", "order_date", "subtotal_after_tax", "band"),
-        [("Caf ", datetime(2024, 1, 13), 60.0, "over"), ("", datetime(2024, 1, 13, 10), 10.0, "below")],
+        [
+            ("Caf ", datetime(2024, 1, 13), 60.0, "over"),
+            ("", datetime(2024, 1, 13, 10), 10.0, "below"),
+        ],
     )
     for band, order_id in (("over", 10), ("below", 12)):
         assert rows_of(spark.read.json(str(tmp_path / band)).select("order_id")) == [(order_id,)]
@@ -77,5 +80,11 @@ def test_reconciliation_gives_the_first_status_that_applies(spark):
     orders = small_frame(spark, stored, "order_id bigint, updated_ts int, subtotal double")
     assert_same_rows(
         order_feed.reconcile(lines, orders).select("order_id", "feed_lines", "status"),
-        [(1, 3, "matches"), (2, 1, "differs"), (3, 1, "unpriced"), (4, 1, "feed_only"), (5, 0, "db_only")],
+        [
+            (1, 3, "matches"),
+            (2, 1, "differs"),
+            (3, 1, "unpriced"),
+            (4, 1, "feed_only"),
+            (5, 0, "db_only"),
+        ],
     )

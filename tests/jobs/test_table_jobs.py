@@ -35,11 +35,17 @@ def test_only_unsuppressed_digests_reach_the_outbox(spark, tmp_path):
     # The log lines are made up for the test.
     lines = small_frame(
         spark,
-        [("a", 2, "50%", "WARNING two"), ("a", 1, "50%", "ERROR one"), ("b", 1, "sync", "ERROR one")],
+        [
+            ("a", 2, "50%", "WARNING two"),
+            ("a", 1, "50%", "ERROR one"),
+            ("b", 1, "sync", "ERROR one"),
+        ],
         "log_file string, line_no bigint, job_name string, log_line string",
     )
     (tmp_path / "rules.txt").write_text("two,one\n")
-    rules, outbox = alerts.read_rule_file(spark, str(tmp_path / "rules.txt")), str(tmp_path / "outbox")
+    rules, outbox = alerts.read_rule_file(
+        spark, str(tmp_path / "rules.txt")
+    ), str(tmp_path / "outbox")
     digests = alerts.send_digests(lines, rules, outbox).select("suppressed", "digest")
     sent = "*`[sync]`*\n>ERROR one\n>"
     assert_same_rows(digests, [(True, "*`[50%]`*\n>ERROR one\n>WARNING two\n>"), (False, sent)])

@@ -20,7 +20,9 @@ def test_held_out_ratings_follow_movie_and_member(spark):
     grid = [(m, u, 1 + 2 * (m % 2) + 2 * (u % 2)) for m in range(30) for u in range(30)]
     random.Random(1).shuffle(grid)
     model = fit_rating_model(small_frame(spark, grid[100:], RATING_COLUMNS))
-    predicted = rows_of(model.predict(small_frame(spark, [*grid[:100], (99, 99, 3)], RATING_COLUMNS)))
+    predicted = rows_of(
+        model.predict(small_frame(spark, [*grid[:100], (99, 99, 3)], RATING_COLUMNS))
+    )
     errors = [abs(rating - estimate) for *_, rating, estimate in predicted]
     assert len(errors) == 101 and sum(errors) / len(errors) < 0.3
 
@@ -33,9 +35,13 @@ def test_without_training_rows_the_middle_of_the_scale_is_predicted(spark):
 def test_the_score_follows_the_party_size_and_ignores_the_subtotal(spark):
     training = [("A", 1, 1, NOON, str(1 + n % 4), 10.0 * (1 + n % 4)) for n in range(200)]
     model = fit_order_value_model(small_frame(spark, training, ORDER_COLUMNS))
-    later = [(" a", 1, 1, NOON, guests, subtotal) for guests in ("1", "4.0") for subtotal in (0.0, 99.0)]
+    later = [
+        (" a", 1, 1, NOON, guests, subtotal) for guests in ("1", "4.0") for subtotal in (0.0, 99.0)
+    ]
     unseen = [(None,) * 6, ("new", 9, 9, NOON, "n/a", 1.0)]
-    scores = [row[-1] for row in rows_of(model.score(small_frame(spark, later + unseen, ORDER_COLUMNS)))]
+    scores = [
+        row[-1] for row in rows_of(model.score(small_frame(spark, later + unseen, ORDER_COLUMNS)))
+    ]
     assert model.mean_subtotal == 25.0
     assert scores[0] == scores[1] < 0.1 and scores[2] == scores[3] > 0.9
     assert all(0 < score < 1 for score in scores[4:])

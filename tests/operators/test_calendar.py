@@ -32,7 +32,12 @@ def test_the_first_valid_week_wins_by_an_equality_join(spark, weeks):
     days = with_fiscal_calendar(date_spine(spark, january(1), january(4)), weeks)
     assert_same_rows(
         days.select("business_date", "fiscal_year", "fiscal_week"),
-        [(january(1), None, 1), (january(2), None, 1), (january(3), 2024, 2), (january(4), None, None)],
+        [
+            (january(1), None, 1),
+            (january(2), None, 1),
+            (january(3), 2024, 2),
+            (january(4), None, None),
+        ],
     )
     assert "NestedLoop" not in plan_of(days)
 

@@ -55,7 +55,9 @@ def test_the_filter_and_the_values_see_the_old_document(people):
     age = F.col("profile.age")
     changed = documents.update(people, age == 30, {"profile.age": 31, "profile.was.age": age})
     picked = changed.select("id", age, "profile.was", F.col("profile").isNull())
-    assert rows_of(picked) == [(3, 31, {"age": 30}, False), (1, None, None, True), (2, 50, None, False)]
+    assert rows_of(picked) == [
+        (3, 31, {"age": 30}, False), (1, None, None, True), (2, 50, None, False)
+    ]
 
 
 def test_changes_to_a_field_and_its_parent_conflict(people):

@@ -13,7 +13,9 @@ def test_the_latest_version_wins_with_its_nulls(spark):
 
 def test_lists_keep_repeats_and_put_nulls_first(spark):
     values = [10**12, -1, None, 3, 3, -(10**6), None, 0, 70_000]
-    rows = small_frame(spark, [(None, 1), *(("a", value) for value in values)], "k string, v bigint")
+    rows = small_frame(
+        spark, [(None, 1), *(("a", value) for value in values)], "k string, v bigint"
+    )
     expected = [None, None, -(10**6), -1, 0, 3, 3, 70_000, 10**12]
     assert_same_rows(grouping.group_values(rows, ["k"], "v", "all"), [(None, [1]), ("a", expected)])
 
@@ -21,7 +23,9 @@ def test_lists_keep_repeats_and_put_nulls_first(spark):
 def test_pages_bound_the_rows_of_a_long_list(spark):
     rows = spark.range(1000).selectExpr("'hot' AS k", "id")
     pages = rows_of(grouping.value_pages(rows, ["k"], "id", width=100).orderBy("page"))
-    assert [values for *_, values in pages] == [list(range(n, n + 100)) for n in range(0, 1000, 100)]
+    assert [values for *_, values in pages] == [
+        list(range(n, n + 100)) for n in range(0, 1000, 100)
+    ]
 
 
 def test_cogroup_shares_the_null_key_and_gives_empty_lists(spark):
@@ -58,3 +62,11 @@ def test_empty_pools_and_unnamed_samples_are_left_out(spark):
     summary = estimates.pooled_estimates(rows, ["k"], "till", "serial", [1, 2, 3])
     first, second, both = 19.0, 29.0, 20 + 17 / 3
     assert_same_rows(summary, [("a", 6, (first + second + both) / 3, both)])
+
+
+def test_three_samples_give_seven_pools(spark):
+    maxima = {1: 532, 2: 469, 3: 421}
+    serials = [("a", till, n) for till, top in maxima.items() for n in (top, 189, 3, 2, 1)]
+    rows = small_frame(spark, serials, "k string, till int, serial bigint")
+    ((_, *summary),) = rows_of(estimates.pooled_estimates(rows, ["k"], "till", "serial", [1, 2, 3]))
+    assert summary == pytest.approx([7, 564.7381, 566.4667], abs=1e-4)

@@ -22,7 +22,9 @@ def log_table(spark, **files):
         for name, lines in files.items()
         for place, line in enumerate(lines, 1)
     ]
-    return small_frame(spark, rows, "log_file string, line_no bigint, job_name string, log_line string")
+    return small_frame(
+        spark, rows, "log_file string, line_no bigint, job_name string, log_line string"
+    )
 
 
 def test_flagged_lines_are_split_only_if_they_are_records(spark):
@@ -47,7 +49,9 @@ def test_records_do_not_depend_on_where_the_bands_are_cut(spark, lines_per_band)
     traceback = [f"frame {n}" if n % 3 else "" for n in range(9)]
     table = log_table(
         spark,
-        a=["before the first record", record("one"), *traceback, record(""), record("three"), "end"],
+        a=[
+            "before the first record", record("one"), *traceback, record(""), record("three"), "end"
+        ],
         b=["only noise", "more noise"],
     )
     records = logs.assemble_records(table, lines_per_band).select("line_no", "lines", "message")
@@ -57,7 +61,9 @@ def test_records_do_not_depend_on_where_the_bands_are_cut(spark, lines_per_band)
 
 def test_flagged_text_keeps_file_order_across_bands(spark):
     lines = [f"ERROR {n}" if n % 2 else "fine" for n in range(40, 0, -1)]
-    text = logs.flagged_text(log_table(spark, a=lines, b=["fine"]).repartition(4), lines_per_band=10)
+    text = logs.flagged_text(
+        log_table(spark, a=lines, b=["fine"]).repartition(4), lines_per_band=10
+    )
     expected = "".join(f"{line}\n" for line in lines if line != "fine")
     assert rows_of(text) == [("a", "job", 20, expected)]
 

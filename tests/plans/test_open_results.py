@@ -1,4 +1,4 @@
-"""Queries whose result SQL cannot state in full: checked by brute force, by bounds or by accuracy."""
+"""Queries whose result SQL cannot state in full, checked by brute force, bounds or accuracy."""
 
 import bz2
 import csv
@@ -41,7 +41,8 @@ def till_files(database):
 
 def test_till_rows_equal_those_of_pythons_csv_reader(spark, data_dir, till_files):
     def typed(line):
-        store, check, dish, quantity, amount, *_ = [*next(csv.reader([line], quotechar="'")), *[""] * 5]
+        fields = next(csv.reader([line], quotechar="'"))
+        store, check, dish, quantity, amount, *_ = fields + [""] * 5
         store, check, quantity = (
             int(text) if re.fullmatch(r"[+-]?[0-9]+", text) else None
             for text in (store, check, quantity)
@@ -107,7 +108,9 @@ def test_distinct_customers_are_within_five_percent(spark, data_dir, database):
               FROM store_orders)
         WHERE COLUMNS(*) IS NOT NULL GROUP BY CUBE (store_id, month)"""
     ).fetchall()
-    estimates = {row[:-1]: row[-1] for row in rows_of(sales.approx_distinct_customers(spark, data_dir))}
+    estimates = {
+        row[:-1]: row[-1] for row in rows_of(sales.approx_distinct_customers(spark, data_dir))
+    }
     assert set(estimates) == {row[:-1] for row in exact}
     assert all(abs(estimates[row[:-1]] - row[-1]) <= max(2, 0.05 * row[-1]) for row in exact)
 
@@ -140,12 +143,15 @@ def test_predicted_ratings_beat_the_movie_mean(spark, large_data_dir, large_data
         """SELECT avg((rating - predicted) ** 2),
                   avg((rating - coalesce(mean, (SELECT avg(rating) FROM split WHERE trains))) ** 2)
         FROM result
-        LEFT JOIN (SELECT mid, avg(rating) AS mean FROM split WHERE trains GROUP BY 1) USING (mid)"""
+        LEFT JOIN (SELECT mid, avg(rating) AS mean FROM split WHERE trains GROUP BY 1) USING (mid)
+        """
     ).fetchall()
     assert model_error < baseline_error
 
 
-def test_predicted_labels_beat_the_share_by_brand_and_channel(spark, large_data_dir, large_database):
+def test_predicted_labels_beat_the_share_by_brand_and_channel(
+    spark, large_data_dir, large_database
+):
     large_database.register("result", sales.ltv_label_prediction(spark, large_data_dir).toArrow())
     scored = large_database.sql(
         f"""WITH kept AS (

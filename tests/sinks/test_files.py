@@ -17,11 +17,15 @@ from loadwright.sinks.files import write_ascii_text, write_csv, write_json_lines
 from loadwright.sources.files import read_csv, read_json_lines
 from tests.support import assert_same_rows, part_files
 
-AWKWARD = ["", " ", '"', '""', "a\r\nb", "\r", "\n", "\\", '\\"', "#", "null", " é🍜 ", "a\x00b", None]
+AWKWARD = [
+    "", " ", '"', '""', "a\r\nb", "\r", "\n", "\\", '\\"', "#", "null", " é🍜 ", "a\x00b", None
+]
 TEXTS = st.lists(st.text("a,;\"'\\ \t\r\n#é", max_size=6), min_size=150, max_size=150)
 
 
-@pytest.mark.parametrize("dialect", [CsvDialect(), CsvDialect(";", "'")], ids=["commas", "semicolons"])
+@pytest.mark.parametrize(
+    "dialect", [CsvDialect(), CsvDialect(";", "'")], ids=["commas", "semicolons"]
+)
 @given(texts=TEXTS)
 @example(texts=AWKWARD)
 def test_any_text_survives_csv_for_spark_and_for_python(spark, tmp_path_factory, dialect, texts):
@@ -34,7 +38,9 @@ def test_any_text_survives_csv_for_spark_and_for_python(spark, tmp_path_factory,
     parsed = []
     for path in part_files(folder):
         with open(path, newline="", encoding="utf-8") as file:
-            header, *records = csv.reader(file, delimiter=dialect.delimiter, quotechar=dialect.quote)
+            header, *records = csv.reader(
+                file, delimiter=dialect.delimiter, quotechar=dialect.quote
+            )
         assert header == ["a", "n", "z"]
         parsed += [(first or None, int(n), last or None) for first, n, last in records]
     assert_same_rows(parsed, expected)

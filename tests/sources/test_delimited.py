@@ -46,8 +46,9 @@ def test_types_are_inferred_from_all_files(spark):
     files = {"a": b"n,x,s,none\n1,2,3,\n", "b": b"x,n,s\n2.5,-4,1e3\n99999999999999999999,,\n"}
     records = delimited.records_by_header(objects_of(spark, files))
     names = ["n", "x", "s", "none"]
+    profile = delimited.profile_columns(records, names)
     assert_same_rows(
-        delimited.profile_columns(records, names),
+        profile,
         [
             ("n", "INTEGER", 2, 1, -3.0),
             ("x", "FLOAT", 3, 0, 1e20),
@@ -55,7 +56,7 @@ def test_types_are_inferred_from_all_files(spark):
             ("none", "STRING", 0, 3, None),
         ],
     )
-    typed = delimited.with_inferred_types(records, names).select(names)
+    typed = delimited.with_inferred_types(records, profile).select(names)
     assert [kind for _, kind in typed.dtypes] == ["bigint", "double", "string", "string"]
     assert (-4, 2.5, "1e3", None) in rows_of(typed)
 

@@ -34,7 +34,9 @@ def test_objects_are_keyed_by_their_path_below_the_root(spark, tmp_path):
 
 
 def test_a_listing_filters_by_age_without_reading_contents(spark, tmp_path):
-    root = write_files(tmp_path, {"old.csv": b"1", "edge.csv": b"1", "new.csv": b"1", "new.tmp": b"1"})
+    root = write_files(
+        tmp_path, {"old.csv": b"1", "edge.csv": b"1", "new.csv": b"1", "new.tmp": b"1"}
+    )
     now = datetime(2024, 4, 1, tzinfo=timezone.utc)
     for name, age in {"old.csv": 7200, "edge.csv": 3600, "new.csv": 3599}.items():
         os.utime(tmp_path / name, (now.timestamp() - age,) * 2)
@@ -57,4 +59,6 @@ def test_a_listing_filters_by_age_without_reading_contents(spark, tmp_path):
 )
 def test_patterns_match_in_turn(spark, patterns, keys):
     store = dict.fromkeys(["a/x_fix.csv", "a/[1].csv", "a/b/y.csv", "a/zxcsv"], b"")
-    assert_same_rows(match_patterns(objects_of(spark, store), patterns).select("object_key"), zip(keys))
+    assert_same_rows(
+        match_patterns(objects_of(spark, store), patterns).select("object_key"), zip(keys)
+    )

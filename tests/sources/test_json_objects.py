@@ -4,7 +4,7 @@ from pyspark.sql.types import StructType
 
 from loadwright.sources import json_objects
 from loadwright.sources.objects import object_lines
-from tests.support import assert_same_rows, objects_of
+from tests.support import assert_same_rows, objects_of, rows_of
 
 
 def test_a_mistyped_field_spoils_no_other(spark):
@@ -14,7 +14,13 @@ def test_a_mistyped_field_spoils_no_other(spark):
     broken = (None, None, "not a JSON object")
     assert_same_rows(
         records.drop("object_key", "line"),
-        [(1, 1, None, None), (3, None, "b", None), (4, *broken), (5, *broken), (6, None, None, None)],
+        [
+            (1, 1, None, None),
+            (3, None, "b", None),
+            (4, *broken),
+            (5, *broken),
+            (6, None, None, None),
+        ],
     )
 
 
@@ -31,7 +37,8 @@ def test_calendar_replies_give_weeks_or_a_problem(spark):
     )
     weeks = json_objects.calendar_weeks(replies).drop("week_end", "fiscal_quarter", "fiscal_period")
     assert_same_rows(
-        weeks, [("list", 0, "s", None, 1), ("list", 1, None, None, None), ("one", 0, None, 2024, None)]
+        weeks,
+        [("list", 0, "s", None, 1), ("list", 1, None, None, None), ("one", 0, None, 2024, None)],
     )
     assert_same_rows(
         json_objects.calendar_problems(replies),
@@ -39,21 +46,28 @@ def test_calendar_replies_give_weeks_or_a_problem(spark):
     )
 
 
-def test_field_lists_give_fields_or_a_problem(spark):
+def test_field_lists_give_a_schema_that_readers_accept_or_a_problem(spark):
     lists = objects_of(
         spark,
         {
-            "good": b'[{"name": "a", "type": "float", "mode": "required"},'
-            b' {"name": "b", "type": "MONEY"}]',
+            "good": b'[{"name": "a `b`", "type": "float", "mode": "required"}]',
+            "unknown": b'[{"name": "c", "type": "MONEY"}, 5]',
             "object": b'{"name": "a", "type": "DATE"}',
             "cut": b'[{"name": "a", "type": "DATE"}',
         },
     )
     assert_same_rows(
         json_objects.field_list_entries(lists),
-        [("good", 0, "a", "float", "double", False), ("good", 1, "b", "MONEY", None, True)],
-    )
-    broken = [(key, "not a complete JSON list") for key in ("object", "cut")]
-    assert_same_rows(
-        json_objects.field_list_problems(lists), [("good", "b has the unknown type MONEY"), *broken]
+        [
+            ("good", 0, "a `b`", "float", "double", False),
+            ("unknown", 0, "c", "MONEY", None, True),
+            ("unknown", 1, None, None, None, True),
+        ],
     )
+    judged = {key: verdict for key, *verdict in rows_of(json_objects.field_list_schemas(lists))}
+    assert StructType.fromDDL(judged.pop("good")[0]) == StructType().add("a `b`", "double", False)
+    assert judged == {
+        "unknown": [None, "c has the unknown type MONEY"],
+        "object": [None, "not a complete JSON list"],
+        "cut": [None, "not a complete JSON list"],
+    }

@@ -13,7 +13,9 @@ class Inbox:
 
     def arrive(self, columns, *batches):
         for rows in batches:
-            small_frame(self.spark, rows, columns).coalesce(1).write.mode("append").parquet(self.path)
+            small_frame(
+                self.spark, rows, columns
+            ).coalesce(1).write.mode("append").parquet(self.path)
         return read_folder_stream(self.spark, self.path, columns, max_files=1)
 
 

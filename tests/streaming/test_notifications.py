@@ -89,7 +89,9 @@ def test_pairs_form_once_within_an_hour_whichever_side_comes_first(inbox, table,
 
 def test_a_lost_message_breaks_a_chain_in_two(spark):
     links = [(1, 0), (2, 1), (3, 1), (3, 2), (3, 6), (5, 4), (6, 5), (6, 6)]
-    uploads = [message(n, generation=new, overwroteGeneration=old) for n, (new, old) in enumerate(links)]
+    uploads = [
+        message(n, generation=new, overwroteGeneration=old) for n, (new, old) in enumerate(links)
+    ]
     lineage = version_lineage(small_frame(spark, [*uploads, message(9, "DELETE", 4)], COLUMNS))
     expected = [(1, 1, 0), (2, 1, 1), (3, 1, 2), (5, 5, 0), (6, 5, 1)]
     assert_same_rows(lineage.select("generation", "root_generation", "depth"), expected)

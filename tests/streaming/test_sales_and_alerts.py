@@ -14,13 +14,24 @@ def version(order_id, day, store_id, subtotal):
     return order_id, datetime(2024, 1, day), store_id, subtotal
 
 
-def test_a_newer_version_takes_back_what_the_older_one_added(spark, inbox, table, run):
+def test_a_newer_version_takes_back_what_the_older_one_added(spark, inbox, table, run, monkeypatch):
+    monkeypatch.setattr("loadwright.streaming.tables.BATCHES_PER_FOLD", 2)
     brands = [(1, "B"), (1, "A"), (1, None)]
     stores = small_frame(spark, brands, "source_location_id bigint, brand_short_name string")
     stream = inbox.arrive(
         ORDER_COLUMNS,
-        [version(1, 2, 1, 1e300), version(2, 2, 1, 0.1), version(3, 2, 2, 5.0), version(4, 2, 1, 9.0)],
-        [version(1, 3, 1, 0.3), version(2, 1, 1, 99.0), version(3, 3, 3, 5.0), version(2, 2, 1, 0.1)],
+        [
+            version(1, 2, 1, 1e300),
+            version(2, 2, 1, 0.1),
+            version(3, 2, 2, 5.0),
+            version(4, 2, 1, 9.0),
+        ],
+        [
+            version(1, 3, 1, 0.3),
+            version(2, 1, 1, 99.0),
+            version(3, 3, 3, 5.0),
+            version(2, 2, 1, 0.1),
+        ],
         [version(4, 3, 1, math.nan), version(5, 1, None, 1.0), version(1, 3, 1, 0.3)],
     )
     with failing_on_call(Table, "refresh", 4):
@@ -39,4 +50,6 @@ def test_a_late_warning_raises_an_alert(inbox, table, run):
     assert keep_log_alerts(inbox.arrive(columns, early), table.name, run).count() == 0
     late = [line("a", 11, "WARNING"), line("b", 10, "CRITICAL"), ("c", "ERROR")]
     alerts = keep_log_alerts(inbox.arrive(columns, late), table.name, run)
-    assert_same_rows(alerts, [("a", window, 3, 0, window.replace(minute=11)), ("b", window, 0, 1, window)])
+    assert_same_rows(
+        alerts, [("a", window, 3, 0, window.replace(minute=11)), ("b", window, 0, 1, window)]
+    )

@@ -34,7 +34,9 @@ def test_a_watching_stream_stops_at_its_timeout_and_leaves_no_settings(spark, in
 def test_folding_keeps_the_current_rows_even_if_it_is_interrupted(spark, table, monkeypatch):
     monkeypatch.setattr(tables, "BATCHES_PER_FOLD", 2)
     columns = "k int, v int"
-    keyed = tables.KeyedTable(spark, table.name, StructType.fromDDL(columns), ["k"], visible="v > 0")
+    keyed = tables.KeyedTable(
+        spark, table.name, StructType.fromDDL(columns), ["k"], visible="v > 0"
+    )
     batches = [[(1, 1), (2, 1), (3, 1)], [], [(1, 2)], [(2, 0)], [(4, 1)]]
     for batch_id, rows in enumerate(batches):
         if batch_id == 4:

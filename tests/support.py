@@ -101,9 +101,10 @@ def failing_on_call(owner: type, method: str, number: int) -> Iterator[None]:
             raise OSError("stopped by the test")
         return original(*args, **kwargs)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(owner, method, stopping)
-        yield
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
 
 
 def plan_of(frame: DataFrame) -> str:

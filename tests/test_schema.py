@@ -3,22 +3,23 @@ import json
 import pytest
 from pyspark.sql.types import StructType
 
-from loadwright.schema import SchemaError, from_field_list, read_field_list, to_field_list
+from loadwright.schema import SchemaError, from_field_list, read_field_list, write_field_list
 
 
 def test_case_does_not_matter_and_the_default_mode_is_nullable(spark, tmp_path):
     fields = [{"name": "id", "type": "integer", "mode": "required"}, {"name": "x", "type": "FLOAT"}]
     path = tmp_path / "fields.json"
     path.write_text(json.dumps(fields, indent=2))
-    assert read_field_list(spark, str(path)) == StructType.fromDDL("id bigint not null, x double")
+    assert read_field_list(str(path)) == StructType.fromDDL("id bigint not null, x double")
 
 
-def test_a_nested_schema_survives_its_field_list(spark):
+def test_a_nested_schema_survives_its_field_list(spark, tmp_path):
     schema = StructType.fromDDL(
         "id bigint not null, price decimal(4,0), data binary, at timestamp, "
         "devices array<struct<kind: string, seen: timestamp_ntz>>"
     )
-    assert from_field_list(json.dumps(to_field_list(schema))) == schema
+    write_field_list(schema, f"file:{tmp_path}/new folder/fields.json")
+    assert read_field_list(str(tmp_path / "new folder" / "fields.json")) == schema
 
 
 @pytest.mark.parametrize(

@@ -61,7 +61,9 @@ def test_a_filter_does_not_copy_a_costly_expression(spark):
 
 
 def test_a_ragged_union_fills_in_nulls(spark):
-    frames = [small_frame(spark, [(1, "a")], "x int, y string"), small_frame(spark, [(1,)], "x int")]
+    frames = [
+        small_frame(spark, [(1, "a")], "x int, y string"), small_frame(spark, [(1,)], "x int")
+    ]
     assert_same_rows(union_all(frames, ragged=True), [(1, "a"), (1, None)])
 
 

@@ -16,7 +16,9 @@ def members(spark, table):
 
 def test_updating_one_document_rewrites_one_bucket(members):
     before = files_of(members.read())
-    assert members.update_one(F.col("loyalty.tier") == "basic", {"loyalty.tier": "x", "note": "new"})
+    assert members.update_one(
+        F.col("loyalty.tier") == "basic", {"loyalty.tier": "x", "note": "new"}
+    )
     assert rows_of(members.read().where("note IS NOT NULL")) == [(1, {"tier": "x"}, "new")]
     assert len(before - files_of(members.read())) == 1
 

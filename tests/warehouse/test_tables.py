@@ -29,7 +29,9 @@ def test_creating_again_changes_nothing_and_later_loads_follow_the_layout(spark,
 
 def test_a_time_range_reads_only_its_utc_partitions(spark, table):
     instants = [(datetime(2024, 1, day, 1, tzinfo=timezone.utc),) for day in range(1, 6)]
-    store(small_frame(spark, [*instants, (None,)], "at timestamp"), table.name, Layout(ByTime("at")))
+    store(
+        small_frame(spark, [*instants, (None,)], "at timestamp"), table.name, Layout(ByTime("at"))
+    )
     rows = table.read_between(datetime(2024, 1, 2, 2), datetime(2024, 1, 3, 1))
     assert rows_of(rows) == [(datetime(2024, 1, 3, 1),)]
     assert files_scanned(rows) == 2
@@ -37,7 +39,9 @@ def test_a_time_range_reads_only_its_utc_partitions(spark, table):
 
 def test_a_value_range_reads_only_its_partitions(spark, table):
     values = [None, -(2**63), -11, -10, -1, 0, 9, 10, 14, 15, 2**63 - 1]
-    store(small_frame(spark, zip(values), "n bigint"), table.name, Layout(ByRange("n", -10, 15, 10)))
+    store(
+        small_frame(spark, zip(values), "n bigint"), table.name, Layout(ByRange("n", -10, 15, 10))
+    )
     assert table.partitions() == {"null", "outside", "-10", "0", "10"}
     for low, high, files in [(0, 9, 1), (-1, 0, 2), (14, 15, 2), (16, 99, 1)]:
         rows = table.read_between(low, high)
@@ -45,11 +49,15 @@ def test_a_value_range_reads_only_its_partitions(spark, table):
         assert files_scanned(rows) == files
 
 
-@pytest.mark.parametrize("partitioning", [None, ByRange("part", 0, 2, 1)], ids=["plain", "partitioned"])
+@pytest.mark.parametrize(
+    "partitioning", [None, ByRange("part", 0, 2, 1)], ids=["plain", "partitioned"]
+)
 def test_clustered_files_are_sorted_and_meet_only_at_their_ends(
     spark, table, as_if_large, partitioning
 ):
-    customer = F.when(F.col("id") % 3 == 0, 50).otherwise(F.col("id") * 7919 % 100).alias("customer")
+    customer = F.when(
+        F.col("id") % 3 == 0, 50
+    ).otherwise(F.col("id") * 7919 % 100).alias("customer")
     rows = spark.range(6000, numPartitions=8).select(customer, (F.col("id") % 2).alias("part"))
     store(rows, table.name, Layout(partitioning, cluster_by="customer"))
     spans = []
