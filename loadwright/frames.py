@@ -38,6 +38,11 @@ def union_all(frames: Iterable[DataFrame], *, ragged: bool = False) -> DataFrame
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=ragged), frames)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Give Spark's estimate of a frame's size, which starts from file sizes and runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits. Large inputs are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

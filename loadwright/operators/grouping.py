@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from loadwright.frames import column, union_all
 
+PAGE_WIDTH = 65_536
+
 
 def latest_versions(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """Keep one row per key: the one with the greatest `version`, nulls and all.
@@ -32,24 +34,30 @@ def collect_in_order(position: Column | str, value: Column | str) -> Column:
     return F.sort_array(pairs)["value"]
 
 
-def value_pages(rows: DataFrame, keys: Sequence[str], value: str, width: int = 65_536) -> DataFrame:
-    """Gather each key's integer values into sorted pages, with repeats and nulls kept.
-
-    One row per key and `page`, which covers `width` consecutive values; the nulls form a page of
-    their own, numbered null. Use this form where a key's whole list would not fit into one row.
-    """
+def group_values(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Give each key the rising list of all its integer values, repeats included, nulls first."""
     number = column(value)
-    page = F.call_function("div", number.cast("bigint"), F.lit(width)).alias("page")
     nulls = F.array_repeat(F.lit(None), F.count_if(number.isNull()).cast("int"))
-    values = F.concat(nulls, F.sort_array(F.collect_list(number)))
-    return rows.groupBy(*map(column, keys), page).agg(values.alias("values"))
+    piece = F.concat(nulls, F.sort_array(F.collect_list(number))).alias("piece")
+    pieces = rows.groupBy(*map(column, keys), _page(number, PAGE_WIDTH)).agg(piece)
+    whole = F.flatten(collect_in_order("page", "piece"))
+    return pieces.groupBy(*map(column, keys)).agg(whole.alias(name))
 
 
-def group_values(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Give each key the whole list of its integer values, rising, with nulls first."""
-    pages = value_pages(rows, keys, value)
-    whole = F.flatten(collect_in_order("page", "values"))
-    return pages.groupBy(*map(column, keys)).agg(whole.alias(name))
+def value_pages(
+    rows: DataFrame, keys: Sequence[str], value: str, width: int = PAGE_WIDTH
+) -> DataFrame:
+    """Give what `group_values` does in rows of bounded size, however large a key is.
+
+    A `page` covers `width` consecutive integers, and lists the `values` that occur with their
+    `counts`. The nulls form a page of their own, numbered null.
+    """
+    number = column(value)
+    counted = rows.groupBy(*map(column, keys), number).count()
+    return counted.groupBy(*map(column, keys), _page(number, width)).agg(
+        collect_in_order(number, number).alias("values"),
+        collect_in_order(number, "count").alias("counts"),
+    )
 
 
 def cogroup(inputs: Mapping[str, tuple[DataFrame, str]], keys: Sequence[str]) -> DataFrame:
@@ -75,3 +83,7 @@ def cogroup(inputs: Mapping[str, tuple[DataFrame, str]], keys: Sequence[str]) ->
 
     lists = [values_of(side, name).alias(name) for side, name in enumerate(inputs)]
     return counted.groupBy(*key_columns).agg(*lists)
+
+
+def _page(number: Column, width: int) -> Column:
+    return F.call_function("div", number.cast("bigint"), F.lit(width)).alias("page")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.frames import column
+from loadwright.frames import column, estimated_bytes
 from loadwright.workspace import pin
 
 # A key is hot if it may hold this share of the rows, so there are at most 1 / share hot keys.
@@ -74,8 +74,7 @@ def narrow_to_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
 
 def _sized(rows: DataFrame) -> tuple[DataFrame, bool]:
     """Say whether a frame may be broadcast. It comes back pinned if it had to be measured."""
-    limit = _broadcast_limit(rows)
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    limit, estimate = _broadcast_limit(rows), estimated_bytes(rows)
     if limit < 0 or estimate <= limit:
         return rows, estimate <= limit
     rows = pin(rows)

@@ -7,6 +7,7 @@ table, so work that depends on line order goes band by band instead of file by f
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -24,6 +25,7 @@ ERROR_LEVELS = ("ERROR", "CRITICAL")
 
 LINES_PER_BAND = 16_384
 
+_HEADING = ("logged_at", "level", "source")
 _SOURCE_END = "> : "
 _RECORD_LINE = rf"(?s)\A{DATETIME_PATTERN} \[[A-Z]++\] : <.*?{_SOURCE_END}"
 _LEVEL_AT = len("yyyy-MM-dd HH:mm:ss [") + 1
@@ -84,72 +86,73 @@ def summarize_runs(lines: DataFrame) -> DataFrame:
 
 def flagged_text(lines: DataFrame, lines_per_band: int = LINES_PER_BAND) -> DataFrame:
     """Give each run that has flagged lines their number and their `text`, in file order."""
-    run = ["log_file", "job_name"]
-    ended_line = F.concat("log_line", F.lit("\n"))
-    bands = (
-        lines.where(is_flagged(F.col("log_line")))
-        .groupBy(*run, _band(lines_per_band).alias("band"))
-        .agg(
-            F.count("*").alias("lines"),
-            F.array_join(collect_in_order("line_no", ended_line), "").alias("text"),
-        )
-    )
-    return bands.groupBy(*run).agg(
-        F.sum("lines").alias("flagged_lines"),
-        F.array_join(collect_in_order("band", "text"), "").alias("text"),
-    )
+    flagged = _with_band(lines.where(is_flagged(F.col("log_line"))), lines_per_band)
+    ended = flagged.withColumn("text", F.concat("log_line", F.lit("\n")))
+    runs = _join_lines(ended, ["log_file", "job_name"], separator="")
+    return runs.withColumnRenamed("lines", "flagged_lines")
 
 
 def assemble_records(lines: DataFrame, lines_per_band: int = LINES_PER_BAND) -> DataFrame:
     """Give one row per record, with its continuation lines appended to the `message`.
 
-    Lines before a file's first record are dropped. Each band of a file is assembled by itself.
-    Only its edges, the lines before its first record and its last record, are shuffled again.
+    Lines before a file's first record are dropped. A record that is directly followed by another
+    one in its band is complete after the first shuffle, which settles nearly all lines.
     """
-    pieces = _band_pieces(lines, lines_per_band)
-    is_complete = F.coalesce(F.col("line_no") < F.col("last_record"), F.lit(False))
-
-    across_bands = Window.partitionBy("log_file").orderBy("first_line")
-    owner = F.max("line_no").over(across_bands.rowsBetween(Window.unboundedPreceding, 0))
-    stitched = (
-        pieces.where(~is_complete)
-        .withColumn("line_no", owner)
-        .where(F.col("line_no").isNotNull())
-        .groupBy("log_file", "line_no")
-        .agg(
-            F.max("heading").alias("heading"),
-            F.sum("lines").alias("lines"),
-            F.array_join(collect_in_order("first_line", "message"), "\n").alias("message"),
-        )
-    )
-    records = pieces.where(is_complete).select(*stitched.columns).unionByName(stitched)
-    return records.select("log_file", "line_no", "heading.*", "lines", "message")
-
-
-def _band_pieces(lines: DataFrame, lines_per_band: int) -> DataFrame:
-    """Group each band's lines under the record that they follow; `line_no` is null for none."""
     is_record = F.col("logged_at").isNotNull()
-    parsed = parse_log_lines(lines).select(
+    parsed = _with_band(parse_log_lines(lines), lines_per_band).select(
         "log_file",
-        _band(lines_per_band).alias("band"),
-        F.col("line_no").alias("place"),
-        F.when(is_record, F.struct("logged_at", "level", "source")).alias("heading"),
+        "band",
+        "line_no",
+        *_HEADING,
+        F.when(is_record, F.col("line_no")).alias("record_no"),
         F.coalesce("message", "log_line").alias("text"),
     )
-    latest_record = F.max(F.when(F.col("heading").isNotNull(), F.col("place")))
-    band = Window.partitionBy("log_file", "band").orderBy("place")
-    so_far = band.rowsBetween(Window.unboundedPreceding, 0)
-    whole = band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    owned = parsed.withColumns(
-        {"line_no": latest_record.over(so_far), "last_record": latest_record.over(whole)}
+    band = Window.partitionBy("log_file", "band").orderBy("line_no")
+    placed = parsed.withColumns(
+        {
+            "owner": F.max("record_no").over(band.rowsBetween(Window.unboundedPreceding, 0)),
+            "is_whole": is_record & F.lead("record_no").over(band).isNotNull(),
+        }
+    )
+    whole = placed.where("is_whole").withColumn("lines", F.lit(1).cast("bigint"))
+    pieces = (
+        placed.where(~F.col("is_whole"))
+        .join(_records_before_bands(parsed), ["log_file", "band"], "left")
+        .withColumn("owner", F.coalesce("owner", "record_before"))
+        .where(F.col("owner").isNotNull())
     )
-    return owned.groupBy("log_file", "band", "last_record", "line_no").agg(
-        F.min("place").alias("first_line"),
-        F.max("heading").alias("heading"),
-        F.count("*").alias("lines"),
-        F.array_join(collect_in_order("place", "text"), "\n").alias("message"),
+    joined = _join_lines(pieces, ["log_file", "owner"], separator="\n", carried=_HEADING)
+    records = joined.unionByName(whole.select(*joined.columns))
+    return records.select(
+        "log_file",
+        F.col("owner").alias("line_no"),
+        *_HEADING,
+        "lines",
+        F.col("text").alias("message"),
     )
 
 
-def _band(lines_per_band: int) -> Column:
-    return F.call_function("div", F.col("line_no"), F.lit(lines_per_band))
+def _records_before_bands(parsed: DataFrame) -> DataFrame:
+    """Give each band the last record before it, by a window over just one number per band."""
+    bands = parsed.groupBy("log_file", "band").agg(F.max("record_no").alias("last_record"))
+    earlier = Window.partitionBy("log_file").orderBy("band")
+    record_before = F.max("last_record").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    return bands.select("log_file", "band", record_before.alias("record_before")).dropna()
+
+
+def _join_lines(
+    lines: DataFrame, keys: Sequence[str], separator: str, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Count each key's `lines` and join their `text`: first within bands, then band to band."""
+
+    def merge(rows: DataFrame, groups: Sequence[str], order: str, count: Column) -> DataFrame:
+        text = F.array_join(collect_in_order(order, "text"), separator)
+        kept = [F.max(name).alias(name) for name in carried]
+        return rows.groupBy(*groups).agg(count.alias("lines"), text.alias("text"), *kept)
+
+    bands = merge(lines, [*keys, "band"], "line_no", F.count("*"))
+    return merge(bands, keys, "band", F.sum("lines"))
+
+
+def _with_band(lines: DataFrame, lines_per_band: int) -> DataFrame:
+    return lines.withColumn("band", F.call_function("div", F.col("line_no"), F.lit(lines_per_band)))

@@ -60,7 +60,7 @@ def group_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_receipt_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the same lists in pages, which also works where a whole list outgrows one row."""
+    """Give the same lists as counted pages, which also works where a list outgrows one row."""
     pages = grouping.value_pages(_extracts(spark, data_dir), ["customer_id"], "receipt_no")
     return pages.withColumnRenamed("values", "receipts")
 

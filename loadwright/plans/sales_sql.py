@@ -76,8 +76,9 @@ FROM store_orders GROUP BY customer_id
 """
 
 CUSTOMER_RECEIPT_PAGES = """
-SELECT customer_id, receipt_no // 65536 AS page, list(receipt_no ORDER BY receipt_no) AS receipts
-FROM store_orders GROUP BY ALL
+SELECT customer_id, receipt_no // 65536 AS page, list(receipt_no ORDER BY receipt_no) AS receipts,
+       list(n ORDER BY receipt_no) AS counts
+FROM (SELECT customer_id, receipt_no, count(*) AS n FROM store_orders GROUP BY ALL) GROUP BY ALL
 """
 
 _ESTIMATE = "max(receipt_no) + (max(receipt_no) - count(*)) / count(*)"

@@ -7,7 +7,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import (
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from loadwright.functions.delimited import STANDARD_CSV, CsvDialect
 from loadwright.operators.conform import REJECT_REASON, check_typed
@@ -65,8 +73,7 @@ def read_checked(
         raise ValueError(f"the format must be one of {FILE_FORMATS}")
     file_name = F.col("_metadata.file_path").alias("file_name")
     if file_format == "avro":
-        records = spark.read.format(AVRO_FORMAT).load(_listed(paths))
-        return check_typed(records.select("*", file_name), schema)
+        return check_typed(_read_avro(spark, paths, schema).select("*", file_name), schema)
 
     options = {"columnNameOfCorruptRecord": _MALFORMED, "timeZone": "UTC"}
     if file_format == "csv":
@@ -77,6 +84,18 @@ def read_checked(
     return check_typed(records.select("*", file_name, reason), schema)
 
 
+def _read_avro(spark: SparkSession, paths: Paths, schema: StructType) -> DataFrame:
+    """Ask every file for the declared fields; Spark alone would go by the fields of one file."""
+    sampled = spark.read.load(_listed(paths), AVRO_FORMAT).schema
+    stored = {field.name.lower(): field.dataType for field in sampled}
+    widest = {IntegerType(): LongType(), FloatType(): DoubleType()}
+    wanted = StructType()
+    for field in schema:
+        data_type = stored.get(field.name.lower(), field.dataType)
+        wanted.add(field.name, widest.get(data_type, data_type))
+    return spark.read.load(_listed(paths), AVRO_FORMAT, wanted)
+
+
 def _listed(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 

@@ -28,8 +28,9 @@ class Partitioning:
     column: str
 
     def key(self, value: Column) -> Column:
-        """Give the partition of a value that is not null."""
-        return value.cast("string")
+        """Give the partition of a value that is not null. A folder's name cannot be empty."""
+        text = value.cast("string")
+        return F.when(text == "", NULL_PARTITION).otherwise(text)
 
     def may_hold(self, low: Column, high: Column) -> Column:
         """Select the partitions in which values from `low` to `high`, inclusive, can lie."""

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType, TimestampType
 
-from loadwright.frames import column, small_frame
+from loadwright.frames import column, estimated_bytes, small_frame
 from loadwright.functions.temporal import utc_instant, utc_wall_clock, wall_clock
 from loadwright.operators.ordering import sort_rows
 from loadwright.schema import to_field_list
@@ -23,6 +23,10 @@ from loadwright.workspace import cached
 
 logger = logging.getLogger(__name__)
 
+# A smaller input is shuffled in any case, and a larger one if it would give too many files.
+MIN_BYTES_TO_AVOID_SHUFFLE = 64 << 20
+MAX_FILES_PER_TASK = 8
+
 _PROPERTY_PREFIX = "loadwright."
 
 
@@ -114,7 +118,7 @@ class Table:
         """Give the settings that this library keeps with the table."""
         stored = self.spark.sql(f"SHOW TBLPROPERTIES {self._quoted}").collect()
         own = (row for row in stored if row.key.startswith(_PROPERTY_PREFIX))
-        return {row.key.removeprefix(_PROPERTY_PREFIX): row.value for row in own}
+        return {key.removeprefix(_PROPERTY_PREFIX): bytes.fromhex(v).decode() for key, v in own}
 
     def set_properties(self, **properties: str) -> None:
         """Keep settings with the table."""
@@ -276,8 +280,24 @@ class Table:
 def store(
     rows: DataFrame, name: str, layout: Layout = UNPARTITIONED, description: str | None = None
 ) -> Table:
-    """Append rows to a table, creating it with their schema if it is missing."""
-    return Table(rows.sparkSession, name).create(rows.schema, layout, description).append(rows)
+    """Append rows to a table, creating it with their schema if it is missing.
+
+    Large inputs often arrive in time order, so that each task holds few partitions. A pass over the
+    partitioning column alone finds out, and such an input is written without a shuffle.
+    """
+    table = Table(rows.sparkSession, name).create(rows.schema, layout, description)
+    worth_checking = layout.partitioning and not layout.cluster_by
+    if worth_checking and estimated_bytes(rows) >= MIN_BYTES_TO_AVOID_SHUFFLE:
+        return table.append(rows, in_place=_is_grouped(rows, table.partition_key()))
+    return table.append(rows)
+
+
+def _is_grouped(rows: DataFrame, key: Column) -> bool:
+    files = rows.select(F.spark_partition_id().alias("task"), key.alias("key")).distinct()
+    count, tasks, keys = files.agg(
+        F.count("*"), F.count_distinct("task"), F.count_distinct("key")
+    ).first()
+    return count <= MAX_FILES_PER_TASK * tasks + keys
 
 
 def _partition_key(layout: Layout, schema: StructType) -> Column:
@@ -302,8 +322,9 @@ def _nullable(schema: StructType) -> StructType:
 
 
 def _properties_clause(properties: Mapping[str, str]) -> str:
+    """Write values in hex, as Spark blanks out any that holds a word like `url` or `token`."""
     pairs = (
-        f"{quote_text(_PROPERTY_PREFIX + key)} = {quote_text(value)}"
+        f"{quote_text(_PROPERTY_PREFIX + key)} = {quote_text(value.encode().hex())}"
         for key, value in properties.items()
     )
     return f"TBLPROPERTIES ({', '.join(pairs)})"

@@ -20,12 +20,12 @@ def test_lists_keep_repeats_and_put_nulls_first(spark):
     assert_same_rows(grouping.group_values(rows, ["k"], "v", "all"), [(None, [1]), ("a", expected)])
 
 
-def test_pages_bound_the_rows_of_a_long_list(spark):
-    rows = spark.range(1000).selectExpr("'hot' AS k", "id")
-    pages = rows_of(grouping.value_pages(rows, ["k"], "id", width=100).orderBy("page"))
-    assert [values for *_, values in pages] == [
-        list(range(n, n + 100)) for n in range(0, 1000, 100)
-    ]
+def test_pages_stay_small_however_often_a_value_repeats(spark):
+    rows = spark.range(3000).selectExpr("'hot' AS k", "nullif(id % 6, 5) AS v")
+    assert_same_rows(
+        grouping.value_pages(rows, ["k"], "v", width=3).drop("k"),
+        [(None, [None], [500]), (0, [0, 1, 2], [500] * 3), (1, [3, 4], [500] * 2)],
+    )
 
 
 def test_cogroup_shares_the_null_key_and_gives_empty_lists(spark):

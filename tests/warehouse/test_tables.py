@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadwright.frames import small_frame
-from loadwright.warehouse.layout import ByRange, ByTime, Layout
+from loadwright.warehouse.layout import ByRange, ByTime, Layout, Partitioning
 from loadwright.warehouse.tables import Table, TableExistsError, TableMissingError, store
 from tests.support import assert_same_rows, failing_on_call, files_of, files_scanned, rows_of
 
@@ -117,3 +117,21 @@ def test_a_snapshot_is_named_by_its_time_and_ignores_later_changes(table, days):
     table.replace(days.where("false"))
     assert snapshot.name == f"{table.name}_20240401_063005"
     assert (snapshot.read().count(), table.read().count()) == (3, 0)
+
+
+def test_awkward_column_names_and_partition_values_survive(spark, table):
+    values = [("",), (None,), ("a/b=c%20'd",)]
+    layout = Layout(Partitioning("token.url"))
+    store(small_frame(spark, values, "`token.url` string"), table.name, layout)
+    assert table.layout() == layout
+    assert_same_rows(table.read_partitions(table.partitions()), values)
+    assert rows_of(table.read_between("", "")) == [("",)]
+
+
+@pytest.mark.parametrize(("value", "files"), [("id div 50 * 2 + id % 2", 8), ("id % 40", 40)])
+def test_only_scattered_input_is_shuffled(spark, table, monkeypatch, value, files):
+    monkeypatch.setattr("loadwright.warehouse.tables.MIN_BYTES_TO_AVOID_SHUFFLE", 0)
+    rows = spark.range(100, numPartitions=4).selectExpr(f"{value} AS n")
+    store(rows, table.name, Layout(Partitioning("n")))
+    assert len(files_of(table.read())) == files
+    assert_same_rows(table.read(), rows.collect())
