@@ -31,6 +31,7 @@ from loadwright.sources.lines import read_job_logs
 from loadwright.sources.objects import list_objects, read_objects, select_objects
 from loadwright.storage import exists
 from loadwright.streaming import notifications, topics
+from loadwright.streaming.alerts import keep_log_alerts
 from loadwright.streaming.runner import StreamRun, read_folder_stream
 from loadwright.streaming.sales import order_records
 from loadwright.streaming.tables import append_stream
@@ -326,6 +327,36 @@ def load_notifications(
     notifications.load_history(deliveries, table, StreamRun(checkpoint, timeout), mode)
 
 
+def drain_subscription(
+    spark: SparkSession,
+    subscription: str,
+    table: str,
+    checkpoint: str,
+    *,
+    max_files: int | None = None,
+    timeout: float | None = None,
+) -> DataFrame:
+    """Save every delivery that waits in a folder, in bounded batches, then stop."""
+    deliveries = read_folder_stream(spark, subscription, max_files=max_files)
+    return notifications.drain_subscription(deliveries, table, StreamRun(checkpoint, timeout))
+
+
+def watch_objects(
+    spark: SparkSession, subscription: str, table: str, checkpoint: str, *, every: str | None = None
+) -> DataFrame:
+    """Keep each stored object's current version from a folder of notifications."""
+    run = StreamRun(checkpoint, every=every)
+    return notifications.keep_object_state(read_folder_stream(spark, subscription), table, run)
+
+
+def watch_logs(
+    spark: SparkSession, logs: str, table: str, checkpoint: str, *, every: str | None = None
+) -> DataFrame:
+    """Keep a table of alerts from a folder of packed log lines."""
+    run = StreamRun(checkpoint, every=every)
+    return keep_log_alerts(read_folder_stream(spark, logs), table, run)
+
+
 def publish_orders(
     spark: SparkSession,
     orders: str,

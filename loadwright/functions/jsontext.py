@@ -80,11 +80,13 @@ def _only_value(data: Column, item_type: DataType, is_end: Callable[[Column], Co
     schema = StructType(
         [StructField("items", ArrayType(item_type)), StructField("broken", StringType())]
     )
+    is_struct = isinstance(item_type, StructType)
 
     def checked(parsed: Column) -> Column:
         items = parsed["items"]
         complete = parsed["broken"].isNull() & (F.size(items) == 2) & is_end(F.get(items, 1))
-        return F.when(complete, F.get(items, 0))
+        value = F.get(items, 0)
+        return F.when(complete, value.dropFields(_END_KEY) if is_struct else value)
 
     # Binding the result to a lambda variable keeps it to one parse per row.
     return F.get(F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), checked), 0)

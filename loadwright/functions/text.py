@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A word is a run of Unicode letters, Unicode numbers, underscores and ASCII apostrophes.
-WORD_PATTERN = r"[\p{L}\p{N}_']+"
+WORD_CHARACTERS = r"\p{L}\p{N}_'"
 
 # Python's codec names and the charsets that Spark knows them by.
 _WIDE_CHARSETS = {
@@ -70,7 +70,7 @@ def is_blank(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """List the words of a text in order, with their case kept."""
-    return F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
+    return F.regexp_extract_all(text, F.lit(f"[{WORD_CHARACTERS}]+"), 0)
 
 
 def sequence_label(number: Column, width: int = 4) -> Column:

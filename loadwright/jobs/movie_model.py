@@ -18,7 +18,7 @@ from loadwright.operators.constraints import (
     violating_rows,
 )
 from loadwright.sqltext import quote_table
-from loadwright.warehouse.tables import Table, store
+from loadwright.warehouse.tables import Table, save_table
 from loadwright.workspace import cached
 
 # The longest name or text that the model stores, and the range of its two-digit price.
@@ -144,7 +144,7 @@ def load_model(spark: SparkSession, inputs: Mapping[str, DataFrame], dataset: st
             rows = inputs[rules.name].select(_column_names(rules))
             with cached(judge_rows(rows, rules, loaded)) as judged:
                 table.append(judged.where(F.col(VERDICT) == LOADED))
-                store(judged.where(F.col(VERDICT) != LOADED), rejected.name)
+                save_table(judged.where(F.col(VERDICT) != LOADED), rejected.name)
             name = F.lit(rules.name).alias("table_name")
             verdicts.append(table.read().select(name, F.lit(LOADED).alias(VERDICT)))
             verdicts.append(rejected.read().select(name, VERDICT))

@@ -18,7 +18,7 @@ from loadwright.sources.archives import COMPRESSION_BY_SUFFIX, unpack_objects, u
 from loadwright.sources.delimited import records_by_position
 from loadwright.sources.objects import list_objects, object_lines, select_objects
 from loadwright.warehouse.layout import Layout, Partitioning
-from loadwright.warehouse.tables import Table
+from loadwright.warehouse.tables import Table, TableMissingError
 from loadwright.workspace import cached
 
 logger = logging.getLogger(__name__)
@@ -44,18 +44,25 @@ def ledger_of(table: Table) -> Table:
 
 
 def ingest_new_files(
-    objects: DataFrame, table: Table, prefix: str, suffixes: Sequence[str] = TILL_SUFFIXES
+    objects: DataFrame,
+    table: Table,
+    prefix: str,
+    suffixes: Sequence[str] = TILL_SUFFIXES,
+    run_no: int = 1,
 ) -> int | None:
     """Append the non-blank lines of every file that no earlier run handled.
 
-    Returns the run's number, or None if nothing was new. A run writes one partition of lines and
-    then one partition of the ledger, which is what completes it. A restart after a stop gets the
-    same number and replaces the lines, so no file is loaded twice or in part.
+    Returns the run's number, which is `run_no` or else the next free one, or None if nothing was
+    new. A run writes a partition of lines and then a partition of the ledger, which completes it.
+    The lines of a run that stopped in between are discarded, so no file is loaded twice or in part.
     """
     table.create("object_key string, line_no int, line string, run_no int", _BY_RUN)
-    ledger = ledger_of(table).create("object_key string, status string, run_no int", _BY_RUN)
-    run_no = max(map(int, ledger.partitions()), default=0) + 1
-    table.drop_partitions([str(run_no)])
+    ledger = ledger_of(table)
+    if table.partitions() and not ledger.exists():
+        raise TableMissingError(f"{table.name} has rows, but its ledger {ledger.name} is gone")
+    completed = ledger.create("object_key string, status string, run_no int", _BY_RUN).partitions()
+    table.drop_partitions(table.partitions() - completed)
+    run_no = max([run_no, *(int(earlier) + 1 for earlier in completed)])
 
     listing = list_objects(objects, prefix, suffixes).select("object_key", "last_modified")
     with cached(listing.join(ledger.read(), "object_key", "left_anti")) as new:

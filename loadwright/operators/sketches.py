@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loadwright.frames import column
 from loadwright.functions.numbers import is_finite
-from loadwright.functions.text import words
+from loadwright.functions.text import WORD_CHARACTERS
 from loadwright.workspace import pin
 
 
@@ -69,22 +69,29 @@ def frequent_words(rows: DataFrame, text: str, share: float, error: float) -> Da
         layout = pa.schema([("word", pa.string()), ("estimate", pa.int64())])
         summary, total = layout.empty_table(), 0
         for batch in batches:
-            found = pc.list_flatten(batch.column(0))
-            total += len(found)
-            counts = pa.table(pc.value_counts(found).flatten(), schema=layout)
+            counts = pa.table(_count_words(batch.column(0)), schema=layout)
+            total += pc.sum(counts["estimate"], min_count=0).as_py()
             summary = _shrink(pa.concat_tables([summary, counts]), capacity)
         yield from summary.to_batches()
         # The task's number of words travels as the count of the null word.
         yield pa.record_batch([[None], [total]], schema=layout)
 
-    listed = rows.select(words(column(text)).alias("words"))
-    summaries = listed.mapInArrow(summarize, "word string, estimate bigint")
+    summaries = rows.select(column(text)).mapInArrow(summarize, "word string, estimate bigint")
     merged = pin(summaries.groupBy("word").agg(F.sum("estimate").alias("estimate")))
     total = merged.where(F.col("word").isNull()).select("estimate").scalar()
     counted = merged.where(F.col("word").isNotNull()).withColumn("total_words", total)
     return counted.where(F.col("estimate") >= F.col("total_words") * (share - error))
 
 
+def _count_words(texts: pa.Array) -> list[pa.Array]:
+    """Give words and partial counts. Only distinct stretches between spaces meet the pattern."""
+    stretches, counts = pc.value_counts(pc.ascii_split_whitespace(texts).flatten()).flatten()
+    pieces = pc.split_pattern_regex(stretches, f"[^{WORD_CHARACTERS}]+")
+    words, counts = pieces.flatten(), counts.take(pc.list_parent_indices(pieces))
+    is_word = pc.not_equal(words, "")
+    return [words.filter(is_word), counts.filter(is_word)]
+
+
 def _shrink(counts: pa.Table, capacity: int) -> pa.Table:
     """Add up equal words, then lower all counts until at most `capacity` stay above zero."""
     merged = counts.group_by("word", use_threads=False).aggregate([("estimate", "sum")])

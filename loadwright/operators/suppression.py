@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from loadwright.frames import column
 from loadwright.functions.text import is_blank
+from loadwright.operators.joins import join_lookup
+from loadwright.workspace import pin
 
 # Rule sets up to this size become part of the plan, so that the texts need no join at all.
 MAX_INLINE_TERMS = 200
@@ -64,15 +66,28 @@ def _matches_any(text: Column, rules: list[list[str]]) -> Column:
 
 
 def _matching_ids(rows: DataFrame, text: str, rules: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """Test a text only against the rules whose anchor, the start of the longest term, is in it."""
-    longest = F.array_max(F.transform("terms", lambda t: F.struct(F.length(t), t.alias("term"))))
-    anchor = F.left(longest["term"], F.lit(_ANCHOR_LENGTH))
-    anchored = rules.distinct().withColumn("_anchor", anchor)
+    """Test a text only against the rules whose anchor occurs in it."""
+    anchored = pin(_with_anchors(rules))
     lengths = anchored.agg(F.collect_set(F.length("_anchor"))).first()[0] or [_ANCHOR_LENGTH]
 
     texts = rows.select(*map(column, ids), column(text).alias("_text"))
-    pieces = [F.regexp_extract_all("_text", F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in lengths]
-    substrings = F.explode(F.array_distinct(F.concat(*pieces))).alias("_anchor")
-    candidates = texts.select(*map(column, ids), substrings).join(anchored, "_anchor")
+    pieces = F.array_distinct(F.concat(*[_substrings("_text", length) for length in lengths]))
+    probes = texts.select(*map(column, ids), F.explode(pieces).alias("_anchor"))
+    candidates = join_lookup(probes, anchored, ["_anchor"], "inner")
     holds_all = F.forall("terms", lambda term: F.contains(F.col("_text"), term))
     return candidates.join(texts, list(ids)).where(holds_all).select(*map(column, ids)).distinct()
+
+
+def _with_anchors(rules: DataFrame) -> DataFrame:
+    """Anchor each rule at the piece of a term that fewest rules share, preferring long ones."""
+    terms = rules.distinct().withColumn("term", F.explode("terms"))
+    is_short = F.length("term") < _ANCHOR_LENGTH
+    choices = F.when(is_short, F.array("term")).otherwise(_substrings("term", _ANCHOR_LENGTH))
+    pieces = terms.select("terms", F.explode(choices).alias("piece"))
+    counted = join_lookup(pieces, pieces.groupBy("piece").count(), ["piece"])
+    best = F.min_by("piece", F.struct("count", -F.length("piece"), "piece"))
+    return counted.groupBy("terms").agg(best.alias("_anchor"))
+
+
+def _substrings(text: str, length: int) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))"), 1)

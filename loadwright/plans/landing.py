@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.temporal import wall_clock
-from loadwright.jobs import audits, costs, films, people, scans, tills
+from loadwright.jobs import audits, costs, discovery, films, people, tills
 from loadwright.operators.conform import ensure_columns
 from loadwright.plans import landing_files, table_path
 from loadwright.sources.folders import read_file_lines, read_file_records
@@ -49,7 +49,7 @@ def csv_infer_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of each column of the film files from all of its values."""
     files = landing_files(spark, data_dir, "films/", ".csv")
     output = Workspace(spark, "films").path("typed")
-    return scans.save_with_inferred_types(files, output, films.FILM_DIALECT)
+    return discovery.save_with_inferred_types(files, output, films.FILM_DIALECT)
 
 
 def film_clean_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,21 +77,21 @@ def pos_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Table(spark, Workspace(spark, "tills").table("till_lines"))
     objects = landing_files(spark, data_dir)
     before_march = objects.where(F.col("last_modified") < wall_clock(dt.datetime(2024, 3, 1)))
-    for landed in (before_march, objects, objects):
-        tills.ingest_new_files(landed, table, "pos/")
+    for run_no, landed in enumerate([before_march, objects, objects], 1):
+        tills.ingest_new_files(landed, table, "pos/", run_no=run_no)
     return tills.ingest_status(table)
 
 
 def fiscal_calendar_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fiscal weeks in the saved replies of the calendar service."""
     files = landing_files(spark, data_dir, "calendar/", ".json")
-    return scans.scan_calendar_replies(files, Workspace(spark, "calendar").path("report"))
+    return discovery.scan_calendar_replies(files, Workspace(spark, "calendar").path("report"))
 
 
 def schema_spec_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields of all stored field lists with the Spark types that they stand for."""
     files = landing_files(spark, data_dir, "schemas/", ".json")
-    return scans.scan_field_lists(files, Workspace(spark, "schemas").path("report"))
+    return discovery.scan_field_lists(files, Workspace(spark, "schemas").path("report"))
 
 
 def landing_problems(spark: SparkSession, data_dir: str) -> DataFrame:

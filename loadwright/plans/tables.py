@@ -15,7 +15,7 @@ from loadwright.plans import read_table
 from loadwright.schema import write_field_list
 from loadwright.sources.files import read_csv
 from loadwright.warehouse.layout import PARTITION_KEY, TIME_UNITS, ByRange, ByTime, Layout
-from loadwright.warehouse.tables import Table, TableExistsError, TableMissingError, store
+from loadwright.warehouse.tables import Table, TableExistsError, TableMissingError, save_table
 from loadwright.workspace import Workspace
 
 
@@ -41,7 +41,7 @@ def table_time_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def partitions_by(unit: str) -> DataFrame:
         layout = Layout(ByTime("order_ts", unit))
-        table = store(orders, space.table(f"orders_by_{unit}"), layout)
+        table = save_table(orders, space.table(f"orders_by_{unit}"), layout)
         table.create(orders.schema, layout)
         start = F.col(PARTITION_KEY).try_cast("date").alias("partition_start")
         rows = table.read(with_partition_key=True)
@@ -62,7 +62,7 @@ def table_range_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the orders in ranges of receipt numbers, and show what each partition holds."""
     layout = Layout(ByRange("receipt_no", start=1000, end=490_000, interval=20_000))
     name = Workspace(spark, "by_range").table("orders")
-    table = store(read_table(spark, data_dir, "store_orders"), name, layout)
+    table = save_table(read_table(spark, data_dir, "store_orders"), name, layout)
     range_start = F.col(PARTITION_KEY).try_cast("bigint")
     kind = F.when(range_start.isNull(), F.col(PARTITION_KEY)).otherwise("range")
     return (
@@ -83,7 +83,7 @@ def table_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the orders by month, clustered on the customer, and total each customer's months."""
     layout = Layout(ByTime("order_ts", "month"), cluster_by="customer_id")
     name = Workspace(spark, "clustered").table("orders")
-    table = store(read_table(spark, data_dir, "store_orders"), name, layout)
+    table = save_table(read_table(spark, data_dir, "store_orders"), name, layout)
     return (
         table.read(with_partition_key=True)
         .groupBy(F.col(PARTITION_KEY).try_cast("date").alias("order_month"), "customer_id")
@@ -94,7 +94,7 @@ def table_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the order extracts, save the table's field list and report what the table holds."""
     orders, space = read_table(spark, data_dir, "store_orders"), Workspace(spark, "described")
-    store(orders, space.table("orders"), description="order extracts")
+    save_table(orders, space.table("orders"), description="order extracts")
     table = Table(spark, space.table("orders"))
     write_field_list(table.schema(), space.path("orders.json"))
     return table.describe()
@@ -103,7 +103,7 @@ def table_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_copy_and_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the purchases and drop the original, and show which steps can be repeated."""
     space, purchases = Workspace(spark, "archive"), read_table(spark, data_dir, "movie_guests")
-    source = store(purchases, space.table("purchases"), Layout(ByTime("create_ts", "month")))
+    source = save_table(purchases, space.table("purchases"), Layout(ByTime("create_ts", "month")))
     copy = Table(spark, space.table("purchases", dataset="archive"))
     steps: list[Callable[[], object]] = [
         lambda: source.copy_to(copy.name),
@@ -137,7 +137,7 @@ def table_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         *("subtotal", "guest_count", "order_note", "updated_ts"),
     )
     space = Workspace(spark, "csv_export")
-    exports.export_table(store(orders, space.table("orders")), space.path("export"))
+    exports.export_table(save_table(orders, space.table("orders")), space.path("export"))
     return read_csv(spark, space.path("export"), orders.schema)
 
 

@@ -96,6 +96,8 @@ def _file_heads(listing: DataFrame, root: str) -> DataFrame:
             for key in batch["object_key"].to_pylist():
                 with filesystem.open_input_stream(f"{folder}/{key}") as file:
                     head = file.read(MAX_HEADER_BYTES)
+                if len(head) == MAX_HEADER_BYTES and b"\n" not in head.lstrip():
+                    raise ValueError(f"the header of {key} is over {MAX_HEADER_BYTES} bytes long")
                 yield pa.record_batch({"object_key": [key], "file_bytes": [head]})
 
     return listing.mapInArrow(fetch, "object_key string, file_bytes binary")

@@ -17,6 +17,7 @@ from loadwright.workspace import is_single_machine
 
 BATCH_BYTES_PER_CORE = 256 << 20
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_DEFAULTS = {
     _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -42,7 +43,7 @@ class StreamRun:
     def execute(self, spark: SparkSession, writer: DataStreamWriter) -> bool:
         """Run the stream, and say whether it ended by itself rather than by the timeout."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with temporary_settings(spark, _unset_defaults(spark)):
+        with temporary_settings(spark, _state_settings(spark)):
             query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
         try:
             return query.awaitTermination(self.timeout) is not False
@@ -89,8 +90,14 @@ def drop_redeliveries(stream: DataFrame, id_column: str) -> DataFrame:
     return stream.mapInArrow(first_copies, stream.schema).dropDuplicates([id_column])
 
 
-def _unset_defaults(spark: SparkSession) -> dict[str, str]:
-    """Choose state settings where the session has none. A stream copies them at start."""
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    defaults = {**_STATE_DEFAULTS, **(partitions if is_single_machine(spark) else {})}
-    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Choose state settings where the session has none. A stream copies them when it starts."""
+    settings = {k: v for k, v in _STATE_DEFAULTS.items() if spark.conf.get(k, None) is None}
+    if _STATE_PROVIDER in settings:
+        # This format, which needs RocksDB, keeps a join's state in one store instead of four.
+        settings["spark.sql.streaming.join.stateFormatVersion"] = "3"
+    if is_single_machine(spark):
+        # Every partition has stores of its own, and one machine gains nothing from more than cores.
+        partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+        settings[_PARTITIONS] = str(partitions)
+    return settings

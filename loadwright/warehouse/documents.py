@@ -16,7 +16,7 @@ from loadwright.operators import documents
 from loadwright.operators.conform import REJECT_REASON, bad_rows, ensure_columns, good_rows
 from loadwright.warehouse.layout import PARTITION_KEY, ByHash, Layout
 from loadwright.warehouse.merge import finish_pending_rewrite, rewrite_partitions
-from loadwright.warehouse.tables import Table, store
+from loadwright.warehouse.tables import Table, TableExistsError, save_table
 from loadwright.workspace import pin
 
 logger = logging.getLogger(__name__)
@@ -43,7 +43,9 @@ class DocumentCollection:
         cls, initial: DataFrame, name: str, id_field: str, buckets: int = 8
     ) -> DocumentCollection:
         """Store documents whose ids are unique. Choose `buckets` so that each holds a few GB."""
-        store(initial, name, Layout(ByHash(id_field, buckets)))
+        if Table(initial.sparkSession, name).restore():
+            raise TableExistsError(f"{name} already exists; use insert_many to add to it")
+        save_table(initial, name, Layout(ByHash(id_field, buckets)))
         return cls(initial.sparkSession, name)
 
     def read(self) -> DataFrame:

@@ -24,18 +24,18 @@ from loadwright.workspace import cached
 logger = logging.getLogger(__name__)
 
 # A smaller input is shuffled in any case, and a larger one if it would give too many files.
-MIN_BYTES_TO_AVOID_SHUFFLE = 64 << 20
+MIN_BYTES_TO_AVOID_SHUFFLE = 16 << 20
 MAX_FILES_PER_TASK = 8
 
 _PROPERTY_PREFIX = "loadwright."
 
 
 class TableExistsError(RuntimeError):
-    """The destination of a copy is already there."""
+    """A table that must be new, such as the destination of a copy, is already there."""
 
 
 class TableMissingError(RuntimeError):
-    """The source of a copy is not there."""
+    """A table that is needed, such as the source of a copy, is not there."""
 
 
 class Table:
@@ -277,7 +277,7 @@ class Table:
         return self.sibling("__retired")
 
 
-def store(
+def save_table(
     rows: DataFrame, name: str, layout: Layout = UNPARTITIONED, description: str | None = None
 ) -> Table:
     """Append rows to a table, creating it with their schema if it is missing.

@@ -11,6 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from loadwright.sqltext import quote_name, quote_text
+from loadwright.storage import qualified_uri
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -68,7 +69,7 @@ class Workspace:
         self._spark = spark
         self._name = f"{label}_{uuid.uuid4().hex[:12]}"
         self._datasets: set[str] = set()
-        self.root = f"{shared_folder(spark)}/loadwright/{self._name}"
+        self.root = qualified_uri(spark, f"{shared_folder(spark)}/loadwright/{self._name}")
 
     def path(self, name: str) -> str:
         """Return the path of a folder inside the workspace."""

@@ -34,6 +34,11 @@ def test_only_one_complete_object_is_accepted(spark):
         assert found == [True, True] + [False] * len(refused)
 
 
+def test_an_object_has_exactly_the_declared_fields(spark):
+    parsed = jsontext.parse_object(F.col("x"), "a string, b bigint")
+    assert evaluate(spark, parsed, "string", ['{"z": 0, "a": [1]}']) == [{"a": "[1]", "b": None}]
+
+
 def test_any_complete_value_is_accepted(spark):
     values = [b'"\\u00e9\\n"', b'""', b"[1, 2]", b" true ", *NOT_JSON]
     found = evaluate(spark, jsontext.parse_value(F.col("x")), "binary", values)

@@ -9,7 +9,7 @@ import pytest
 
 from loadwright.jobs import audits, costs, films, people, recognition, tills
 from loadwright.sources.objects import object_lines
-from loadwright.warehouse.tables import Table
+from loadwright.warehouse.tables import Table, TableMissingError
 from tests.support import (
     assert_same_rows,
     failing_on_call,
@@ -96,6 +96,16 @@ def test_an_ingest_that_stops_before_its_ledger_loads_no_file_twice(spark, table
     )
 
 
+def test_a_run_keeps_its_number_and_a_lost_ledger_is_noticed(spark, table):
+    landed = objects_of(spark, {"pos/a.csv": b"x\n"})
+    assert tills.ingest_new_files(landed, table, "elsewhere/", run_no=1) is None
+    assert tills.ingest_new_files(landed, table, "pos/", run_no=2) == 2
+    tills.ledger_of(table).drop()
+    with pytest.raises(TableMissingError, match="ledger"):
+        tills.ingest_new_files(landed, table, "pos/")
+    assert table.read().count() == 1
+
+
 def test_the_audit_names_every_file_that_a_reader_cannot_use(spark):
     files = {
         "pos/1/fine.csv.gz": gzip.compress(b"1"),

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from loadwright.frames import small_frame
 from loadwright.warehouse.documents import DocumentCollection
+from loadwright.warehouse.tables import TableExistsError
 from tests.support import assert_same_rows, files_of, rows_of
 
 STORED = [(n, {"tier": "basic" if n % 2 else "gold"}) for n in range(12)]
@@ -55,3 +56,8 @@ def test_inserts_keep_ids_unique_and_say_why(spark, members):
 def test_new_fields_join_the_schema_even_if_every_document_is_rejected(spark, members):
     members.insert_many(small_frame(spark, [(3, 4)], "id bigint, age int"))
     assert members.read().columns == ["id", "loyalty", "age"]
+
+
+def test_creating_twice_cannot_repeat_ids(members):
+    with pytest.raises(TableExistsError):
+        DocumentCollection.create(members.read(), members.table.name, "id")

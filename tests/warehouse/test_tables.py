@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadwright.frames import small_frame
 from loadwright.warehouse.layout import ByRange, ByTime, Layout, Partitioning
-from loadwright.warehouse.tables import Table, TableExistsError, TableMissingError, store
+from loadwright.warehouse.tables import Table, TableExistsError, TableMissingError, save_table
 from tests.support import assert_same_rows, failing_on_call, files_of, files_scanned, rows_of
 
 BY_DAY = Layout(ByTime("day"))
@@ -29,7 +29,7 @@ def test_creating_again_changes_nothing_and_later_loads_follow_the_layout(spark,
 
 def test_a_time_range_reads_only_its_utc_partitions(spark, table):
     instants = [(datetime(2024, 1, day, 1, tzinfo=timezone.utc),) for day in range(1, 6)]
-    store(
+    save_table(
         small_frame(spark, [*instants, (None,)], "at timestamp"), table.name, Layout(ByTime("at"))
     )
     rows = table.read_between(datetime(2024, 1, 2, 2), datetime(2024, 1, 3, 1))
@@ -39,7 +39,7 @@ def test_a_time_range_reads_only_its_utc_partitions(spark, table):
 
 def test_a_value_range_reads_only_its_partitions(spark, table):
     values = [None, -(2**63), -11, -10, -1, 0, 9, 10, 14, 15, 2**63 - 1]
-    store(
+    save_table(
         small_frame(spark, zip(values), "n bigint"), table.name, Layout(ByRange("n", -10, 15, 10))
     )
     assert table.partitions() == {"null", "outside", "-10", "0", "10"}
@@ -59,7 +59,7 @@ def test_clustered_files_are_sorted_and_meet_only_at_their_ends(
         F.col("id") % 3 == 0, 50
     ).otherwise(F.col("id") * 7919 % 100).alias("customer")
     rows = spark.range(6000, numPartitions=8).select(customer, (F.col("id") % 2).alias("part"))
-    store(rows, table.name, Layout(partitioning, cluster_by="customer"))
+    save_table(rows, table.name, Layout(partitioning, cluster_by="customer"))
     spans = []
     for path in files_of(table.read()):
         customers = pq.ParquetFile(path).read()["customer"].to_pylist()
@@ -70,7 +70,7 @@ def test_clustered_files_are_sorted_and_meet_only_at_their_ends(
 
 
 def test_named_partitions_are_replaced_or_emptied_and_others_keep_their_files(spark, table, days):
-    store(days, table.name, BY_DAY)
+    save_table(days, table.name, BY_DAY)
     untouched = files_of(table.read_partitions(["null"]))
     reload = small_frame(spark, [(FIRST, 10), (None, 30)], "day date, n int")
     for _ in range(2):
@@ -80,7 +80,7 @@ def test_named_partitions_are_replaced_or_emptied_and_others_keep_their_files(sp
 
 
 def test_a_failed_replacement_leaves_the_earlier_rows_and_no_litter(spark, space, table, days):
-    store(days, table.name, BY_DAY)
+    save_table(days, table.name, BY_DAY)
     with pytest.raises(Exception, match="lost"):
         table.replace(table.read().withColumn("n", F.raise_error("lost").cast("int")))
     assert_same_rows(table.read(), days.collect())
@@ -88,20 +88,20 @@ def test_a_failed_replacement_leaves_the_earlier_rows_and_no_litter(spark, space
 
 
 def test_a_replacement_stopped_between_its_renames_is_undone(table, days):
-    store(days, table.name, BY_DAY)
+    save_table(days, table.name, BY_DAY)
     with failing_on_call(Table, "_rename_to", 2):
         table.replace(days.where("n = 1"))
     assert_same_rows(table.create(days.schema).read(), days.collect())
 
 
 def test_a_table_can_be_replaced_from_itself_and_keeps_its_layout(table, days):
-    store(days, table.name, BY_DAY).replace(table.read().where("n > 1"))
+    save_table(days, table.name, BY_DAY).replace(table.read().where("n > 1"))
     assert table.partitions() == {"2024-01-02", "null"}
     assert table.layout() == BY_DAY
 
 
 def test_a_copy_keeps_the_layout_and_outlives_its_source(space, table, days):
-    copy = store(days, table.name, BY_DAY).copy_to(space.table("kept", dataset="archive"))
+    copy = save_table(days, table.name, BY_DAY).copy_to(space.table("kept", dataset="archive"))
     with pytest.raises(TableExistsError):
         table.copy_to(copy.name)
     table.drop()
@@ -113,7 +113,7 @@ def test_a_copy_keeps_the_layout_and_outlives_its_source(space, table, days):
 
 
 def test_a_snapshot_is_named_by_its_time_and_ignores_later_changes(table, days):
-    snapshot = store(days, table.name).snapshot(datetime(2024, 4, 1, 6, 30, 5))
+    snapshot = save_table(days, table.name).snapshot(datetime(2024, 4, 1, 6, 30, 5))
     table.replace(days.where("false"))
     assert snapshot.name == f"{table.name}_20240401_063005"
     assert (snapshot.read().count(), table.read().count()) == (3, 0)
@@ -122,7 +122,7 @@ def test_a_snapshot_is_named_by_its_time_and_ignores_later_changes(table, days):
 def test_awkward_column_names_and_partition_values_survive(spark, table):
     values = [("",), (None,), ("a/b=c%20'd",)]
     layout = Layout(Partitioning("token.url"))
-    store(small_frame(spark, values, "`token.url` string"), table.name, layout)
+    save_table(small_frame(spark, values, "`token.url` string"), table.name, layout)
     assert table.layout() == layout
     assert_same_rows(table.read_partitions(table.partitions()), values)
     assert rows_of(table.read_between("", "")) == [("",)]
@@ -132,6 +132,6 @@ def test_awkward_column_names_and_partition_values_survive(spark, table):
 def test_only_scattered_input_is_shuffled(spark, table, monkeypatch, value, files):
     monkeypatch.setattr("loadwright.warehouse.tables.MIN_BYTES_TO_AVOID_SHUFFLE", 0)
     rows = spark.range(100, numPartitions=4).selectExpr(f"{value} AS n")
-    store(rows, table.name, Layout(Partitioning("n")))
+    save_table(rows, table.name, Layout(Partitioning("n")))
     assert len(files_of(table.read())) == files
     assert_same_rows(table.read(), rows.collect())
