@@ -141,7 +141,9 @@ def refresh_daily_sales(
         return daily_sales(versions).withColumn("run_no", F.lit(run_no))
 
     if rollback is None:
-        table.replace(days_of(seen))
+        # So few rows would go to one task, which would create every day's file in turn.
+        cores = extracts.sparkSession.sparkContext.defaultParallelism
+        table.replace(days_of(seen).repartition(cores, "business_date"), in_place=True)
         return
     window = [run_time.date() + dt.timedelta(days=offset - back) for back in range(rollback + 1)]
     # An order matters only if some version of it falls into the window, but then all versions do.

@@ -143,7 +143,8 @@ def keep_latest_values(records: DataFrame, table: str, run: StreamRun) -> DataFr
     Deletions stay in the state, so an older record that arrives late cannot revive a key.
     """
     keys = ["topic", "partition_no", "key_bytes"]
-    newest = F.max_by(F.struct("offset_no", "record_ts", "value_bytes"), "offset_no")
+    offset = F.coalesce("offset_no", F.raise_error("records without offsets have no order"))
+    newest = F.max_by(F.struct("offset_no", "record_ts", "value_bytes"), offset)
     keyed = records.where(F.col("key_bytes").isNotNull())
     latest = keyed.groupBy(*keys).agg(newest.alias("newest")).select(*keys, "newest.*")
     return upsert_stream(latest, table, keys, run, visible="value_bytes IS NOT NULL")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadwright.frames import column
+from loadwright.frames import column, estimated_bytes
 from loadwright.operators import documents
 from loadwright.operators.conform import REJECT_REASON, bad_rows, ensure_columns, good_rows
 from loadwright.warehouse.layout import PARTITION_KEY, ByHash, Layout
@@ -21,6 +21,9 @@ from loadwright.workspace import pin
 
 logger = logging.getLogger(__name__)
 
+BYTES_PER_BUCKET = 2 << 30
+MIN_BUCKETS, MAX_BUCKETS = 8, 100_000
+
 
 @dataclass(frozen=True)
 class InsertReport:
@@ -40,11 +43,14 @@ class DocumentCollection:
 
     @classmethod
     def create(
-        cls, initial: DataFrame, name: str, id_field: str, buckets: int = 8
+        cls, initial: DataFrame, name: str, id_field: str, buckets: int | None = None
     ) -> DocumentCollection:
-        """Store documents whose ids are unique. Choose `buckets` so that each holds a few GB."""
+        """Store documents whose ids are unique. By default the buckets follow their size."""
         if Table(initial.sparkSession, name).restore():
             raise TableExistsError(f"{name} already exists; use insert_many to add to it")
+        by_size = estimated_bytes(initial) // BYTES_PER_BUCKET
+        # Spark estimates a frame of unknown size as all but infinite.
+        buckets = buckets or (by_size if MIN_BUCKETS < by_size <= MAX_BUCKETS else MIN_BUCKETS)
         save_table(initial, name, Layout(ByHash(id_field, buckets)))
         return cls(initial.sparkSession, name)
 

@@ -66,7 +66,7 @@ def rewrite_partitions(
     if layout.partitioning is None or table.partitions() <= set(keys):
         table.replace(rows, in_place=in_place)
         return
-    pending = _pending(table).create(table.schema(), layout)
+    pending = table.pending().create(table.schema(), layout)
     pending.append(rows, in_place=in_place)
     pending.set_properties(replaces=json.dumps(sorted(keys)))
     finish_pending_rewrite(table)
@@ -75,7 +75,7 @@ def rewrite_partitions(
 def finish_pending_rewrite(table: Table) -> None:
     """Apply a rewrite that was completely saved, and discard one that was not."""
     table.restore()
-    pending = _pending(table)
+    pending = table.pending()
     if not pending.exists():
         return
     replaces = pending.properties().get("replaces")
@@ -83,7 +83,3 @@ def finish_pending_rewrite(table: Table) -> None:
         table.overwrite(pending.read(), in_place=True)
         table.drop_partitions(set(json.loads(replaces)) - pending.partitions())
     pending.drop()
-
-
-def _pending(table: Table) -> Table:
-    return table.sibling("__pending")

@@ -23,8 +23,8 @@ from loadwright.workspace import cached
 
 logger = logging.getLogger(__name__)
 
-# A smaller input is shuffled in any case, and a larger one if it would give too many files.
-MIN_BYTES_TO_AVOID_SHUFFLE = 16 << 20
+# A small input is shuffled in any case, and a larger one if it would give too many files.
+SMALL_INPUT_BYTES = 16 << 20
 MAX_FILES_PER_TASK = 8
 
 _PROPERTY_PREFIX = "loadwright."
@@ -53,6 +53,10 @@ class Table:
         """Give the table in the same dataset whose name is this one's plus `suffix`."""
         return Table(self.spark, self.name + suffix)
 
+    def pending(self) -> Table:
+        """Give the side table in which a merge saves new partitions before they are copied in."""
+        return self.sibling("__pending")
+
     def exists(self) -> bool:
         """Say whether the catalog has the table."""
         return self.spark.catalog.tableExists(self._quoted)
@@ -94,9 +98,9 @@ class Table:
 
     def drop(self) -> None:
         """Drop the table. A missing one is no error."""
-        # Rows that an interrupted replacement left aside go too, or they would be restored.
-        self._retired()._drop_if_exists()
-        self._drop_if_exists()
+        # What an interrupted change left aside goes too, or a later one would bring it back.
+        for table in (self.pending(), self._retired(), self):
+            table._drop_if_exists()
 
     def add_columns(self, columns: StructType) -> None:
         """Add columns, which are null in the stored rows. No file is rewritten."""
@@ -206,6 +210,7 @@ class Table:
         retired._drop_if_exists()
         self._rename_to(retired)
         staged._rename_to(self)
+        self.pending()._drop_if_exists()
         retired._drop_if_exists()
         logger.info("replaced the rows of %s", self.name)
         return self
@@ -249,8 +254,7 @@ class Table:
         if layout.cluster_by:
             rows = sort_rows(rows, [*partition, column(layout.cluster_by)])
         elif partition and not in_place:
-            # Unlike `repartition`, a rebalance splits a large partition over many tasks.
-            rows = rows.hint("rebalance", *partition)
+            rows = _grouped_by_partition(rows)
         rows.write.insertInto(self._quoted, overwrite=overwrite)
         return self
 
@@ -287,11 +291,18 @@ def save_table(
     """
     table = Table(rows.sparkSession, name).create(rows.schema, layout, description)
     worth_checking = layout.partitioning and not layout.cluster_by
-    if worth_checking and estimated_bytes(rows) >= MIN_BYTES_TO_AVOID_SHUFFLE:
+    if worth_checking and estimated_bytes(rows) >= SMALL_INPUT_BYTES:
         return table.append(rows, in_place=_is_grouped(rows, table.partition_key()))
     return table.append(rows)
 
 
+def _grouped_by_partition(rows: DataFrame) -> DataFrame:
+    """A rebalance splits large partitions over tasks, but gives a small input to just one task."""
+    if estimated_bytes(rows) < SMALL_INPUT_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, PARTITION_KEY)
+    return rows.hint("rebalance", PARTITION_KEY)
+
+
 def _is_grouped(rows: DataFrame, key: Column) -> bool:
     files = rows.select(F.spark_partition_id().alias("task"), key.alias("key")).distinct()
     count, tasks, keys = files.agg(

@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pytest
 
-from loadwright.jobs import audits, costs, films, people, recognition, tills
+from loadwright.jobs import audits, costs, discovery, films, people, recognition, tills
 from loadwright.sources.objects import object_lines
 from loadwright.warehouse.tables import Table, TableMissingError
 from tests.support import (
@@ -106,6 +106,17 @@ def test_a_run_keeps_its_number_and_a_lost_ledger_is_noticed(spark, table):
     assert table.read().count() == 1
 
 
+def test_scans_leave_their_reports_and_typed_records(spark, tmp_path):
+    folders = [str(tmp_path / name) for name in ("tills", "calendar", "schemas", "typed")]
+    broken = objects_of(spark, {"cut.gz": b"{"})
+    scans = [tills.read_till_exports, discovery.scan_calendar_replies, discovery.scan_field_lists]
+    for scan, report in zip(scans, folders):
+        assert scan(broken, report).count() == 0
+        assert rows_of(spark.read.parquet(report).select("object_key")) == [("cut.gz",)]
+    discovery.save_with_inferred_types(objects_of(spark, {"a": b"n,x\n1,2.5\n"}), folders[-1])
+    assert spark.read.parquet(folders[-1]).dtypes == [("n", "bigint"), ("x", "double")]
+
+
 def test_the_audit_names_every_file_that_a_reader_cannot_use(spark):
     files = {
         "pos/1/fine.csv.gz": gzip.compress(b"1"),

@@ -94,3 +94,12 @@ def test_a_window_reload_drops_emptied_days_and_leaves_stale_ones(spark, table):
         sales.refresh_daily_sales(extracts, table, march(7), run_no=2, rollback=2)
     assert_same_rows(table.read(), [(date(2024, 3, 1), 1, 1, 1.0), (date(2024, 3, 5), 2, 1, None)])
     assert stale < files_of(table.read())
+
+
+def test_the_rows_behind_each_violation_count_are_saved(spark, tmp_path):
+    movies = small_frame(spark, [(1, "Dear", 100)], "mid bigint, title string, price int")
+    counts = movie_model.check_model(spark, {"movies": movies}, str(tmp_path / "violations"))
+    expected = {"unique": 0, "not_null": 0, "max_length": 0, "range": 1}
+    assert dict(rows_of(counts.select("rule", "violations"))) == expected
+    saved = rows_of(spark.read.parquet(str(tmp_path / "violations")))
+    assert saved == [("movies", "price", "range", '{"mid":1,"title":"Dear","price":100}')]

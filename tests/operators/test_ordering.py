@@ -26,6 +26,14 @@ def test_a_hot_key_is_numbered_by_several_tasks(spark, as_if_large):
     assert_same_rows(numbered, expected)
 
 
+def test_numbers_survive_the_loss_of_all_shuffle_output(spark, as_if_large):
+    numbered = number_rows(spark.range(2000).selectExpr("id % 3 AS tie", "id"), ["tie"], "place")
+    before = rows_of(numbered)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows_of(numbered.select("*")) == before
+
+
 def test_an_empty_table_gets_no_numbers(spark):
     assert number_rows(spark.range(0), ["id"], "place").count() == 0
 

@@ -1,6 +1,9 @@
 import json
 from datetime import datetime
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from loadwright.frames import small_frame
 from loadwright.streaming import topics
 from loadwright.streaming.runner import StreamRun
@@ -66,3 +69,9 @@ def test_a_late_record_neither_overwrites_nor_revives_a_key(inbox, table, run):
     older = [record(1, b"", b"old"), record(2, b"gone", b"old")]
     latest = topics.keep_latest_values(inbox.arrive(topics.RECORD_COLUMNS, older), table.name, run)
     assert rows_of(latest.select("key_bytes", "offset_no", "value_bytes")) == [(b"", 5, b"new")]
+
+
+def test_records_without_offsets_cannot_be_compacted(inbox, table, run):
+    stream = inbox.arrive(topics.RECORD_COLUMNS, [("orders", 0, None, None, b"key", b"value")])
+    with pytest.raises(StreamingQueryException, match="without offsets"):
+        topics.keep_latest_values(stream, table.name, run)

@@ -54,3 +54,16 @@ def test_a_merge_that_stopped_while_swapping_the_whole_table_can_be_run_again(ta
         merge(table, BATCH)
     merge(table, BATCH)
     assert_same_rows(table.read(), MERGED)
+
+
+@pytest.mark.parametrize("start_over", ["drop", "replace"])
+def test_starting_over_discards_an_unfinished_merge(table, start_over):
+    merge(table.create(COLUMNS, BY_PLACE), STORED)
+    with failing_on_call(Table, "overwrite", 1):
+        merge(table, BATCH)
+    if start_over == "drop":
+        table.drop()
+    else:
+        table.replace(table.read().where("false"))
+    merge(table.create(COLUMNS, BY_PLACE), STORED)
+    assert_same_rows(table.read(), STORED)

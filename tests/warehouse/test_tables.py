@@ -130,7 +130,7 @@ def test_awkward_column_names_and_partition_values_survive(spark, table):
 
 @pytest.mark.parametrize(("value", "files"), [("id div 50 * 2 + id % 2", 8), ("id % 40", 40)])
 def test_only_scattered_input_is_shuffled(spark, table, monkeypatch, value, files):
-    monkeypatch.setattr("loadwright.warehouse.tables.MIN_BYTES_TO_AVOID_SHUFFLE", 0)
+    monkeypatch.setattr("loadwright.warehouse.tables.SMALL_INPUT_BYTES", 0)
     rows = spark.range(100, numPartitions=4).selectExpr(f"{value} AS n")
     save_table(rows, table.name, Layout(Partitioning("n")))
     assert len(files_of(table.read())) == files
