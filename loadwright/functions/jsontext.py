@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -22,29 +22,42 @@ _ASCII_WITH_NULLS = {"writeNonAsciiCharacterAsCodePoint": "true", "ignoreNullFie
 # The text is parsed as the first of two list items. The parser reaches this key in the second
 # item only if the text held exactly one value.
 _END_KEY = "end_of_json_text"
+_END_ITEM = f'{{"{_END_KEY}":1}}'
 
 
 def parse_object(data: Column, fields: str) -> Column:
     """Read the `fields` (DDL) of a complete UTF-8 JSON object; anything else gives null.
 
-    Keys are case-sensitive and the last of a repeated key wins. A `string` field takes any value
-    as its JSON text. Declare a field as `variant` to check its type with `json_string` or
-    `json_integer`, so that one mistyped value spoils no other.
+    Keys are case-sensitive, the last of a repeated key wins, and a value that does not fit its
+    field is null. A `string` field takes any value as its JSON text. To tell `"5"` from `5`,
+    declare the field as `variant` and read it with `json_string` or `json_integer`.
     """
-    wanted = StructType.fromDDL(fields)
-    item_type = StructType([*wanted.fields, StructField(_END_KEY, StringType())])
-    return _only_value(data, item_type, lambda item: item[_END_KEY] == "1")
+    item_type = StructType.fromDDL(fields).add(_END_KEY, StringType())
+
+    def unwrap(item: Column, end: Column, is_clean: Column) -> Column:
+        # The parser also complains of a value that does not fit; then the syntax is tested alone.
+        is_json = F.when(end[_END_KEY] == "1", is_clean | parse_value(data).startswith("{"))
+        return F.when(is_json, item.dropFields(_END_KEY))
+
+    return _parse_wrapped(data, item_type, unwrap)
 
 
 def parse_entries(data: Column) -> Column:
     """Read a complete JSON object with unknown keys as a map to the text of each value."""
-    item_type = MapType(StringType(), StringType())
-    return _only_value(data, item_type, lambda item: F.map_contains_key(item, _END_KEY))
+
+    def unwrap(item: Column, end: Column, is_clean: Column) -> Column:
+        return F.when(is_clean & F.map_contains_key(end, _END_KEY), item)
+
+    return _parse_wrapped(data, MapType(StringType(), StringType()), unwrap)
 
 
 def parse_value(data: Column) -> Column:
     """Read any complete JSON value but `null`: a string is decoded, others stay JSON text."""
-    return _only_value(data, StringType(), lambda item: item == f'{{"{_END_KEY}":1}}')
+
+    def unwrap(item: Column, end: Column, is_clean: Column) -> Column:
+        return F.when(is_clean & (end == _END_ITEM), item)
+
+    return _parse_wrapped(data, StringType(), unwrap)
 
 
 def json_string(value: Column) -> Column:
@@ -74,19 +87,15 @@ def merge_maps(base: Column, overrides: Column) -> Column:
     return F.map_zip_with(base, overrides, choose)
 
 
-def _only_value(data: Column, item_type: DataType, is_end: Callable[[Column], Column]) -> Column:
+def _parse_wrapped(data: Column, item_type: DataType, unwrap: Callable[..., Column]) -> Column:
+    """Give `unwrap` the parsed text, the parsed end item, and whether there was no complaint."""
     text = F.try_validate_utf8(data.cast("string"))
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_KEY}":1}}]}}'))
-    schema = StructType(
-        [StructField("items", ArrayType(item_type)), StructField("broken", StringType())]
-    )
-    is_struct = isinstance(item_type, StructType)
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f",{_END_ITEM}]}}"))
+    schema = StructType().add("items", ArrayType(item_type)).add("broken", StringType())
 
     def checked(parsed: Column) -> Column:
-        items = parsed["items"]
-        complete = parsed["broken"].isNull() & (F.size(items) == 2) & is_end(F.get(items, 1))
-        value = F.get(items, 0)
-        return F.when(complete, value.dropFields(_END_KEY) if is_struct else value)
+        items, is_clean = parsed["items"], parsed["broken"].isNull()
+        return F.when(F.size(items) == 2, unwrap(F.get(items, 0), F.get(items, 1), is_clean))
 
     # Binding the result to a lambda variable keeps it to one parse per row.
     return F.get(F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), checked), 0)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _PLAIN_DECIMAL = r"\A[+-]?[0-9]++(?:\.[0-9]++)?\z"
 _ANY_NUMBER = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
+# Casting such a number would first write out its power of ten, and stall the task.
+_VAST_EXPONENT = r"[eE][+-]?0*+[0-9]{5}"
 
 _EXACT_INTEGER_LIMIT = 2.0**53
 # Multiplying by 2**27 + 1 splits a double into two halves of 26 bits (Dekker, 1971).
@@ -26,9 +28,15 @@ def parse_decimal(text: Column, data_type: str = "double") -> Column:
 
 def whole_number(text: Column, data_type: str = "bigint") -> Column:
     """Read a number as people type it and keep it if it is whole: `2.0` is 2 and `1e1` is 10."""
-    nearest = F.when(text.rlike(_ANY_NUMBER), text.try_cast("decimal(20,0)").try_cast(data_type))
+    significant = _significant_digits(text)
+    nearest = (
+        F.when(~text.rlike(_ANY_NUMBER), None)
+        .when(significant == "", 0)
+        .when(~text.rlike(_VAST_EXPONENT), text.try_cast("decimal(20,0)"))
+        .try_cast(data_type)
+    )
     # The cast goes to the nearest integer, which keeps the significant digits only if it is exact.
-    is_exact = _significant_digits(text) == _significant_digits(nearest.cast("string"))
+    is_exact = significant == _significant_digits(nearest.cast("string"))
     return F.coalesce(parse_integer(text, data_type), F.when(is_exact, nearest))
 
 

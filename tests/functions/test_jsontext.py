@@ -39,6 +39,12 @@ def test_an_object_has_exactly_the_declared_fields(spark):
     assert evaluate(spark, parsed, "string", ['{"z": 0, "a": [1]}']) == [{"a": "[1]", "b": None}]
 
 
+def test_a_value_that_does_not_fit_spoils_no_other(spark):
+    parsed = jsontext.parse_object(F.col("x"), "a variant, b bigint, c string")["c"]
+    texts = ['{"a": {"k": 1, "k": 2}, "c": "kept"}', '{"b": "text", "c": "kept"}']
+    assert evaluate(spark, parsed, "string", texts) == ["kept", "kept"]
+
+
 def test_any_complete_value_is_accepted(spark):
     values = [b'"\\u00e9\\n"', b'""', b"[1, 2]", b" true ", *NOT_JSON]
     found = evaluate(spark, jsontext.parse_value(F.col("x")), "binary", values)

@@ -28,6 +28,8 @@ def test_plain_decimals_have_no_exponent_or_padding(spark):
 def test_whole_numbers_are_read_exactly(spark):
     valid = {" 2 ": 2, "2.0": 2, "1e1": 10, "250e-1": 25, "-0.0": 0, "3.": 3, f"{MAX}.0": MAX}
     invalid = ["2.5", "n/a", "1+", "", "1e19", "1e-30", "2.00000000000000000001", "1e999999999"]
+    valid |= {"0e999999999": 0, "1e000001": 10}
+    invalid += ["1e-99999999"]
     found = evaluate(spark, numbers.whole_number(F.col("x")), "string", [*valid, *invalid])
     assert found == [*valid.values(), *[None] * len(invalid)]
 
