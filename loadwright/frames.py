@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from loadwright.sqltext import quote_name
 
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def column(name: str) -> Column:
     """Refer to a top-level column by its exact name, even one with dots in it."""
@@ -44,9 +46,10 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. Large inputs are not shuffled."""
+    """Give every core a share of an input too small to have enough splits. Others stay put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    is_small = estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES
+    return rows.repartition(cores) if is_small else rows
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

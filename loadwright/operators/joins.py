@@ -14,13 +14,22 @@ from loadwright.workspace import pin
 HOT_KEY_SHARE = 0.005
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast, but only if it is within the session's broadcast limit.
+def measure_for_broadcast(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Say whether a frame is within the session's broadcast limit, and give the frame to use.
 
     Spark judges an aggregate by the size of its input, and learns better only after shuffling the
-    other side as well. A side that looks too large is therefore computed and measured first.
+    other side of a join as well. A frame that looks too large is therefore pinned and measured.
     """
-    rows, is_small = _sized(rows)
+    limit, estimate = _broadcast_limit(rows), estimated_bytes(rows)
+    if limit < 0 or estimate <= limit:
+        return rows, estimate <= limit
+    rows = pin(rows)
+    return rows, rows.agg(_total_bytes(rows)).first()[0] <= limit
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a join side for broadcast, but only if it is within the limit."""
+    rows, is_small = measure_for_broadcast(rows)
     return F.broadcast(rows) if is_small else rows
 
 
@@ -40,7 +49,7 @@ def join_lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be of type {how}")
-    lookup, is_small = _sized(lookup)
+    lookup, is_small = measure_for_broadcast(lookup)
     if is_small:
         return facts.join(F.broadcast(lookup), list(keys), how)
 
@@ -72,15 +81,6 @@ def narrow_to_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     return stored.join(F.broadcast(wanted), list(keys), "left_semi")
 
 
-def _sized(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """Say whether a frame may be broadcast. It comes back pinned if it had to be measured."""
-    limit, estimate = _broadcast_limit(rows), estimated_bytes(rows)
-    if limit < 0 or estimate <= limit:
-        return rows, estimate <= limit
-    rows = pin(rows)
-    return rows, rows.agg(_total_bytes(rows)).first()[0] <= limit
-
-
 def _total_bytes(rows: DataFrame) -> Column:
     """Aggregate to the size of the rows: a slot for every column, plus the values as text."""
     width = F.octet_length(F.struct("*").cast("string")) + 8 * len(rows.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.frames import column
-from loadwright.operators.joins import broadcast_if_small
+from loadwright.operators.joins import measure_for_broadcast
 from loadwright.workspace import pin
 
 SortKeys = Sequence[Column | str]
@@ -38,7 +38,7 @@ def number_rows(
 
     This is `row_number` for a whole table or for keys of any size. The rows are range-sorted and
     pinned, so the partitions cannot shift, and each takes its place in its partition plus the
-    size of the partitions before it. Without `within`, the result stays in order.
+    size of the partitions before it. The result is sorted by key and number.
     """
     ordered = sort_rows(rows, [*map(column, within), *order])
     placed = pin(ordered.withColumn("_slot", F.monotonically_increasing_id()))
@@ -88,4 +88,7 @@ def _shift_within_keys(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
     rows_so_far = F.sum("size").over(Window.partitionBy("_key").orderBy("_block"))
     shift = rows_so_far - F.col("size") - F.col("first_slot")
     shifts = slices.select("_key", "_block", shift.alias("_shift"))
-    return keyed.join(broadcast_if_small(shifts), ["_key", "_block"])
+    shifts, is_small = measure_for_broadcast(shifts)
+    if is_small:
+        return keyed.join(F.broadcast(shifts), ["_key", "_block"])
+    return sort_rows(keyed.join(shifts, ["_key", "_block"]), ["_slot"])

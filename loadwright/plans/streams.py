@@ -61,7 +61,7 @@ def message_publish_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
         attributes={"format": "String", "order_by": "datetime"},
     )
     folder = Workspace(spark, "announce").path("messages")
-    messages.publish_ordered(numbered.drop("updated_ts", "store_id"), folder)
+    messages.publish_ordered(numbered.drop("updated_ts", "store_id"), folder, is_sorted=True)
     return messages.read_messages(spark, folder, "order_id bigint").select(
         "ordering_key",
         "seq",

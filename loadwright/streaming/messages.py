@@ -46,7 +46,7 @@ def numbered_messages(
 ) -> DataFrame:
     """Turn each row into the message `NNNN message: <text>`, numbered within its key by `order`.
 
-    A null key is the empty ordering key. The rows keep their own columns.
+    A null key is the empty ordering key. The rows keep their own columns and come out sorted.
     """
     keyed = rows.withColumn("ordering_key", F.coalesce(key.cast("string"), F.lit("")))
     numbered = number_rows(keyed, order, "seq", within=["ordering_key"], start=0)
@@ -58,9 +58,9 @@ def numbered_messages(
 
 
 def in_batches(messages: DataFrame, limits: BatchLimits) -> DataFrame:
-    """Sort messages by key and `seq`, and add `batch_start`, the first `seq` of their batch.
+    """Add `batch_start`, the first `seq` of each one's batch, to sorted messages.
 
-    Each stretch of the sorted messages is packed by itself, so many tasks share a busy key.
+    Each stretch of the messages is packed by itself, so many tasks share a busy key.
     """
 
     def pack(stretches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,14 +69,17 @@ def in_batches(messages: DataFrame, limits: BatchLimits) -> DataFrame:
             yield stretch.append_column("batch_start", starts)
 
     schema = StructType([*messages.schema, StructField("batch_start", LongType())])
-    return sort_rows(messages, ["ordering_key", "seq"]).mapInArrow(pack, schema)
+    return messages.mapInArrow(pack, schema)
 
 
-def publish_ordered(messages: DataFrame, folder: str, limits: BatchLimits | None = None) -> None:
+def publish_ordered(
+    messages: DataFrame, folder: str, limits: BatchLimits | None = None, *, is_sorted: bool = False
+) -> None:
     """Publish the messages that follow each key's last published one.
 
     A publish becomes visible as a whole or not at all. After a failure, publish the same messages
-    again: every key resumes where it stopped, without a gap or a repeat.
+    again: every key resumes where it stopped, without a gap or a repeat. Pass `is_sorted` for
+    messages that come straight from `numbered_messages`, to save a shuffle.
     """
     spark, publish_no = messages.sparkSession, 0
     if exists(spark, folder):
@@ -85,7 +88,9 @@ def publish_ordered(messages: DataFrame, folder: str, limits: BatchLimits | None
         marks = published.groupBy("ordering_key").agg(F.max("seq").alias("_published_to"))
         is_new = F.col("seq") > F.coalesce("_published_to", F.lit(-1))
         marked = join_lookup(messages, marks, ["ordering_key"])
-        messages = marked.where(is_new).drop("_published_to")
+        messages, is_sorted = marked.where(is_new).drop("_published_to"), False
+    if not is_sorted:
+        messages = sort_rows(messages, ["ordering_key", "seq"])
     # Readers skip folders whose names start with an underscore.
     unfinished = f"{folder}/_publishing-{uuid.uuid4().hex}"
     in_batches(messages, limits or BatchLimits()).write.parquet(unfinished)

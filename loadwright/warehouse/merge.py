@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loadwright.frames import column
 from loadwright.operators.grouping import latest_versions
-from loadwright.operators.joins import broadcast_if_small, narrow_to_keys
+from loadwright.operators.joins import measure_for_broadcast, narrow_to_keys
 from loadwright.warehouse.layout import PARTITION_KEY
 from loadwright.warehouse.tables import Table
 from loadwright.workspace import cached
@@ -45,15 +45,12 @@ def upsert(table: Table, batch: DataFrame, keys: Sequence[str], version: str) ->
         changed, homes, destinations = changes.agg(
             F.count("*"), F.collect_set("_home"), F.collect_set(destination)
         ).first()
-        new_rows = changes.select(*map(column, names))
         if homes:
-            touched = {*homes, *destinations}
-            current = table.read_partitions(touched) if is_partitioned else table.read()
-            replaced = changes.where(F.col("_home").isNotNull()).select(*map(column, keys))
-            kept = current.join(broadcast_if_small(replaced), list(keys), "left_anti")
-            rewrite_partitions(table, kept.unionByName(new_rows), touched)
+            _replace_rows(table, changes, keys, {*homes, *destinations})
         elif changed:
-            table.append(new_rows)
+            # A rerun would miss, and so repeat, files in a partition that the catalog lacks.
+            table.add_partitions(destinations if is_partitioned else [])
+            table.append(changes)
     logger.info("merged %d new or changed rows into %s", changed, table.name)
     return changed
 
@@ -78,8 +75,25 @@ def finish_pending_rewrite(table: Table) -> None:
     pending = table.pending()
     if not pending.exists():
         return
-    replaces = pending.properties().get("replaces")
-    if replaces is not None:
+    if replaces := pending.properties().get("replaces"):
         table.overwrite(pending.read(), in_place=True)
         table.drop_partitions(set(json.loads(replaces)) - pending.partitions())
+        # Cleared first, so that a side table which was only half dropped is never applied.
+        pending.set_properties(replaces="")
     pending.drop()
+
+
+def _replace_rows(
+    table: Table, changes: DataFrame, keys: Sequence[str], touched: Collection[str]
+) -> None:
+    """Rewrite the touched partitions. If few rows are replaced, the others are not shuffled."""
+    current = table.read()
+    new_rows = changes.select(*map(column, current.columns))
+    if table.layout().partitioning is not None:
+        current = table.read_partitions(touched)
+        keyed = new_rows.withColumn(PARTITION_KEY, table.partition_key())
+        new_rows = keyed.hint("rebalance", PARTITION_KEY).drop(PARTITION_KEY)
+    replaced = changes.where(F.col("_home").isNotNull()).select(*map(column, keys))
+    replaced, are_few = measure_for_broadcast(replaced)
+    kept = current.join(F.broadcast(replaced) if are_few else replaced, list(keys), "left_anti")
+    rewrite_partitions(table, kept.unionByName(new_rows), touched, in_place=are_few)

@@ -190,11 +190,13 @@ class Table:
         self.drop_partitions(set(keys) - set(filled))
         return self
 
+    def add_partitions(self, keys: Collection[str]) -> None:
+        """Make the named partitions known to the catalog. Existing ones are no error."""
+        self._alter_partitions("ADD IF NOT EXISTS", keys, separator=" ")
+
     def drop_partitions(self, keys: Collection[str]) -> None:
         """Drop the named partitions. Missing ones are no error."""
-        if keys:
-            named = ", ".join(f"PARTITION ({PARTITION_KEY} = {quote_text(key)})" for key in keys)
-            self.spark.sql(f"ALTER TABLE {self._quoted} DROP IF EXISTS {named}")
+        self._alter_partitions("DROP IF EXISTS", keys, separator=", ")
 
     def replace(
         self, rows: DataFrame, *, schema: StructType | None = None, in_place: bool = False
@@ -270,6 +272,11 @@ class Table:
             staged.drop()
             raise
 
+    def _alter_partitions(self, action: str, keys: Collection[str], separator: str) -> None:
+        named = [f"PARTITION ({PARTITION_KEY} = {quote_text(key)})" for key in keys]
+        if named:
+            self.spark.sql(f"ALTER TABLE {self._quoted} {action} {separator.join(named)}")
+
     def _drop_if_exists(self) -> None:
         if self.exists():
             self.spark.sql(f"DROP TABLE {self._quoted}")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadwright.frames import small_frame
 from loadwright.operators.ordering import number_rows, sort_rows, top_rows
-from tests.support import assert_same_rows, largest_share, plan_of, rows_of
+from tests.support import largest_share, plan_of, rows_of
 
 
 def test_numbers_follow_the_sort_across_partitions(spark, as_if_large):
@@ -17,13 +17,15 @@ def test_numbers_follow_the_sort_across_partitions(spark, as_if_large):
     assert "Window" not in plan_of(numbered)
 
 
-def test_a_hot_key_is_numbered_by_several_tasks(spark, as_if_large):
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10MB"])
+def test_a_hot_key_is_numbered_by_several_tasks(spark, as_if_large, broadcast_limit):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     keys = [None, "hot", "hot", "hot", "rare"]
     data = [(keys[n % 5], n) for n in range(500)]
     numbered = number_rows(small_frame(spark, data, "k string, x int"), ["x"], "id", within=["k"])
     seen = Counter()
     expected = [(seen.update([key]) or seen[key], key, value) for key, value in data]
-    assert_same_rows(numbered, expected)
+    assert rows_of(numbered) == sorted(expected, key=lambda row: (row[1] or "", row[0]))
 
 
 def test_numbers_survive_the_loss_of_all_shuffle_output(spark, as_if_large):

@@ -67,3 +67,18 @@ def test_starting_over_discards_an_unfinished_merge(table, start_over):
         table.replace(table.read().where("false"))
     merge(table.create(COLUMNS, BY_PLACE), STORED)
     assert_same_rows(table.read(), STORED)
+
+
+def test_a_half_dropped_side_table_is_not_applied_again(table):
+    merge(table.create(COLUMNS, BY_PLACE), STORED)
+    with failing_on_call(Table, "drop", 1):
+        merge(table, BATCH)
+    table.pending().drop_partitions(["b"])
+    merge(table, BATCH)
+    assert_same_rows(table.read(), MERGED)
+
+
+def test_a_batch_too_large_to_broadcast_gives_the_same_table(table, as_if_large):
+    for batch in (STORED, BATCH):
+        merge(table.create(COLUMNS, BY_PLACE), batch)
+    assert_same_rows(table.read(), MERGED)
