@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +24,8 @@ from loadwright.jobs import (
 from loadwright.operators.metrics import TAX_RATE
 from loadwright.plans import all_queries, table_path
 from loadwright.schema import read_field_list, write_field_list
+from loadwright.sinks.files import FileMode
+from loadwright.sources.files import FileFormat
 from loadwright.sources.folders import read_file_lines
 from loadwright.sources.jdbc import DatabaseProfile, read_query
 from loadwright.sources.lines import read_job_logs
@@ -39,9 +40,6 @@ from loadwright.warehouse import loads
 from loadwright.warehouse.layout import ByTime, Layout
 from loadwright.warehouse.tables import Table
 
-FileMode = Literal["error", "append", "overwrite"]
-LoadMode = Literal["append", "replace"]
-
 
 def query(spark: SparkSession, name: str, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Run a ready-made query on a folder of tables, optionally saving its result as Parquet."""
@@ -238,8 +236,8 @@ def load_files(
     table: str,
     paths: list[str],
     *,
-    file_format: Literal["csv", "json", "avro"] = "csv",
-    mode: LoadMode = "append",
+    file_format: FileFormat = "csv",
+    mode: loads.LoadMode = "append",
     max_bad_rows: int = 0,
     multiline: bool = False,
     quarantine: str | None = None,
@@ -318,7 +316,7 @@ def load_notifications(
     table: str,
     checkpoint: str,
     *,
-    mode: LoadMode = "append",
+    mode: loads.LoadMode = "append",
     max_files: int | None = None,
     timeout: float | None = None,
 ) -> None:

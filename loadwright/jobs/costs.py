@@ -10,7 +10,7 @@ from loadwright.operators.conform import check_text, ensure_columns, nan_to_null
 from loadwright.operators.metrics import TAX_RATE, add_tax, cost_means
 from loadwright.operators.usercode import typed_transform
 from loadwright.schema import from_field_list
-from loadwright.sinks.files import write_text
+from loadwright.sinks.files import FileMode, write_text
 from loadwright.sinks.quarantine import set_aside
 from loadwright.sources.delimited import split_fields
 from loadwright.sources.folders import Patterns, read_file_lines, read_file_records
@@ -35,7 +35,7 @@ def write_taxed_means(
     *,
     rate: float = TAX_RATE,
     quarantine: str | None = None,
-    mode: str = "error",
+    mode: FileMode = "error",
 ) -> DataFrame:
     """Read each file under its own header and write a line of `id: mean taxed cost` per id.
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from loadwright.frames import column
 from loadwright.functions.delimited import STANDARD_CSV, CsvDialect
 from loadwright.sinks.archives import zip_files
-from loadwright.sinks.files import write_csv
+from loadwright.sinks.files import FileMode, write_csv
 from loadwright.sources.delimited import records_by_header
 from loadwright.sources.objects import read_objects
 from loadwright.warehouse.tables import Table
@@ -18,7 +18,7 @@ def export_table(
     table: Table,
     folder: str,
     dialect: CsvDialect = STANDARD_CSV,
-    mode: str = "error",
+    mode: FileMode = "error",
     compression: str = "none",
 ) -> None:
     """Write a whole table as sharded CSV files with headers."""

@@ -9,7 +9,7 @@ from loadwright.functions.delimited import CsvDialect
 from loadwright.functions.numbers import in_millions, parse_decimal, parse_integer
 from loadwright.operators.conform import ensure_columns
 from loadwright.operators.ordering import number_rows
-from loadwright.sinks.files import write_csv
+from loadwright.sinks.files import FileMode, write_csv
 from loadwright.sources.folders import Patterns, read_file_records
 
 FILM_DIALECT = CsvDialect(encoding="latin-1")
@@ -41,7 +41,7 @@ def clean_films(records: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
 
 
 def write_film_ranking(
-    spark: SparkSession, root: str, patterns: Patterns, output: str, mode: str = "error"
+    spark: SparkSession, root: str, patterns: Patterns, output: str, mode: FileMode = "error"
 ) -> DataFrame:
     """Write the cleaned films as CSV by falling earnings, and return them with `row_no` from 0.
 

@@ -19,12 +19,12 @@ from loadwright.jobs import bundled_schema
 from loadwright.operators.conform import REJECT_REASON, check_text, good_rows
 from loadwright.operators.filters import threshold_band
 from loadwright.operators.metrics import TAX_RATE, add_tax, classify_by_mean
-from loadwright.sinks.files import write_json_lines
+from loadwright.sinks.files import FileMode, write_json_lines
 from loadwright.sinks.quarantine import set_aside
 from loadwright.sources.delimited import split_fields
 from loadwright.sources.lines import read_lines, skip_headers
 from loadwright.warehouse.layout import ByTime, Layout
-from loadwright.warehouse.loads import LoadReport, load_checked
+from loadwright.warehouse.loads import LoadMode, LoadReport, load_checked
 from loadwright.warehouse.tables import Table
 from loadwright.workspace import cached
 
@@ -60,7 +60,7 @@ def bulk_load(
     table: Table,
     *,
     schema: StructType = FEED_SCHEMA,
-    mode: str = "append",
+    mode: LoadMode = "append",
     max_bad_rows: int = 0,
     quarantine: str | None = None,
 ) -> LoadReport:
@@ -114,7 +114,7 @@ def load_taxed_orders(
     threshold: float = BAND_THRESHOLD,
     quarantine: str | None = None,
     strict: bool = False,
-    mode: str = "error",
+    mode: FileMode = "error",
 ) -> None:
     """Replace the taxed order table, and write its rows to `<output>/over` and `<output>/below`.
 

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from loadwright.frames import spread
 from loadwright.operators.metrics import count_words
-from loadwright.sinks.files import write_text
+from loadwright.sinks.files import FileMode, write_text
 from loadwright.sources.lines import read_text
 
 _SEPARATOR = ": "
 
 
-def write_word_counts(spark: SparkSession, source: str, output: str, mode: str = "error") -> None:
+def write_word_counts(
+    spark: SparkSession, source: str, output: str, mode: FileMode = "error"
+) -> None:
     """Count the words of the text files at `source` and write sharded lines below `output`."""
     counts = count_words(spread(read_text(spark, source)), "text")
     write_text(counts, F.concat_ws(_SEPARATOR, "word", "count"), output, mode)

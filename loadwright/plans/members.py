@@ -82,7 +82,7 @@ def json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the members as JSON Lines and read them back unchanged."""
     members = read_table(spark, data_dir, "members")
     folder = Workspace(spark, "members").path("export")
-    write_json_lines(members, folder, mode="overwrite")
+    write_json_lines(members, folder, mode="replace")
     return read_json_lines(spark, folder, members.schema)
 
 

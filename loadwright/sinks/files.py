@@ -1,29 +1,37 @@
 """Sharded text, CSV and JSON Lines files.
 
-By default a writer refuses a folder that exists. Pass `mode="append"` or `mode="overwrite"` to add
-to it or replace it.
+`mode` says what happens to a folder that exists: `error` refuses it, `append` adds to it, and
+`replace` puts the new files in its place once they are complete. Nothing is deleted. A replaced
+folder stays beside the new one, hidden from readers as `_<name>.replaced-<id>`.
 """
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+from typing import Literal, get_args
+
 from pyspark.sql import Column, DataFrame
 
 from loadwright.functions.delimited import STANDARD_CSV, CsvDialect
 from loadwright.functions.text import add_prefix, mask_non_ascii, single_line
 from loadwright.operators.conform import nan_to_null
 from loadwright.sources.files import csv_options
+from loadwright.storage import exists, qualified_uri, rename
+
+FileMode = Literal["error", "append", "replace"]
 
 # A CSV file with line breaks in its fields cannot be split for reading, so shards stay moderate.
 CSV_ROWS_PER_FILE = 1_000_000
 
 
-def write_text(rows: DataFrame, line: Column | str, folder: str, mode: str = "error") -> None:
+def write_text(rows: DataFrame, line: Column | str, folder: str, mode: FileMode = "error") -> None:
     """Write one line of UTF-8 text per row."""
-    rows.select(line).write.mode(mode).text(folder)
+    _save(rows.select(line), "text", folder, mode, {})
 
 
 def write_ascii_text(
-    rows: DataFrame, line: Column, folder: str, prefix: str = "", mode: str = "error"
+    rows: DataFrame, line: Column, folder: str, prefix: str = "", mode: FileMode = "error"
 ) -> None:
     """Write each text after `prefix` as one line of ASCII, with `?` for every other character."""
     write_text(rows, mask_non_ascii(single_line(add_prefix(line, prefix))), folder, mode)
@@ -33,7 +41,7 @@ def write_csv(
     rows: DataFrame,
     folder: str,
     dialect: CsvDialect = STANDARD_CSV,
-    mode: str = "error",
+    mode: FileMode = "error",
     compression: str = "none",
 ) -> None:
     """Write CSV with a header in every file, in the form that other tools expect.
@@ -54,14 +62,33 @@ def write_csv(
         "compression": compression,
         "maxRecordsPerFile": str(CSV_ROWS_PER_FILE),
     }
-    nan_to_null(rows).write.mode(mode).options(**options).csv(folder)
+    _save(nan_to_null(rows), "csv", folder, mode, options)
 
 
-def write_json_lines(rows: DataFrame, folder: str, mode: str = "error") -> None:
+def write_json_lines(rows: DataFrame, folder: str, mode: FileMode = "error") -> None:
     """Write one JSON object per row, with nulls spelled out and times to the microsecond."""
-    rows.write.mode(mode).options(
-        ignoreNullFields="false",
-        timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-        timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-        timeZone="UTC",
-    ).json(folder)
+    options = {
+        "ignoreNullFields": "false",
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+        "timeZone": "UTC",
+    }
+    _save(rows, "json", folder, mode, options)
+
+
+def _save(
+    rows: DataFrame, file_format: str, folder: str, mode: FileMode, options: dict[str, str]
+) -> None:
+    if mode not in get_args(FileMode):
+        raise ValueError(f"the mode must be one of {get_args(FileMode)}")
+    spark, writer = rows.sparkSession, rows.write.format(file_format).options(**options)
+    if mode != "replace":
+        writer.mode(mode).save(folder)
+        return
+    parent, name = posixpath.split(qualified_uri(spark, folder))
+    attempt = uuid.uuid4().hex[:12]
+    unfinished = f"{parent}/_{name}.writing-{attempt}"
+    writer.save(unfinished)
+    if exists(spark, folder):
+        rename(spark, folder, f"{parent}/_{name}.replaced-{attempt}")
+    rename(spark, unfinished, folder)

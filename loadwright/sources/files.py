@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import codecs
 from collections.abc import Sequence
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,8 @@ from loadwright.operators.conform import REJECT_REASON, check_typed
 
 # The class name works whether or not the short name `avro` is registered.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
-FILE_FORMATS = ("csv", "json", "avro")
 
+FileFormat = Literal["csv", "json", "avro"]
 Paths = str | Sequence[str]
 
 _MALFORMED = "malformed_text"
@@ -59,7 +60,7 @@ def read_checked(
     spark: SparkSession,
     paths: Paths,
     schema: StructType,
-    file_format: str = "csv",
+    file_format: FileFormat = "csv",
     dialect: CsvDialect = STANDARD_CSV,
     *,
     multiline: bool = False,
@@ -69,8 +70,8 @@ def read_checked(
     CSV fields go by position after one header line; Avro and JSON fields go by name. `multiline`
     allows line breaks inside quoted CSV fields, at the price of reading each file in one task.
     """
-    if file_format not in FILE_FORMATS:
-        raise ValueError(f"the format must be one of {FILE_FORMATS}")
+    if file_format not in get_args(FileFormat):
+        raise ValueError(f"the format must be one of {get_args(FileFormat)}")
     file_name = F.col("_metadata.file_path").alias("file_name")
     if file_format == "avro":
         return check_typed(_read_avro(spark, paths, schema).select("*", file_name), schema)

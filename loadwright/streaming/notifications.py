@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from typing import get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from loadwright.sources.notifications import (
 )
 from loadwright.streaming.runner import StreamRun, drop_redeliveries
 from loadwright.streaming.tables import BatchTable, append_stream, upsert_stream
-from loadwright.warehouse.loads import LOAD_MODES
+from loadwright.warehouse.loads import LoadMode
 from loadwright.workspace import cached
 
 _OBJECT = ["bucket_id", "object_id"]
@@ -35,15 +36,15 @@ def drain_subscription(deliveries: DataFrame, table: str, run: StreamRun) -> Dat
 
 
 def load_history(
-    deliveries: DataFrame, table: str, run: StreamRun, mode: str = "append"
+    deliveries: DataFrame, table: str, run: StreamRun, mode: LoadMode = "append"
 ) -> DataFrame:
     """Load one history row per usable delivery; the others go to the table `<table>_rejected`.
 
     In `replace` mode, the batches of earlier runs are dropped once this run has saved its own.
     A run that failed and its restart count as one run.
     """
-    if mode not in LOAD_MODES:
-        raise ValueError(f"the mode must be one of {LOAD_MODES}")
+    if mode not in get_args(LoadMode):
+        raise ValueError(f"the mode must be one of {get_args(LoadMode)}")
     spark, checked = deliveries.sparkSession, history_rows(deliveries)
     history = BatchTable(spark, table, checked.select(*HISTORY_COLUMNS).schema)
     rejected_columns = checked.select("message_id", "rejected_payload", REJECT_REASON).schema

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +13,13 @@ from pyspark.sql.types import StructType
 from loadwright.functions.delimited import STANDARD_CSV, CsvDialect
 from loadwright.operators.conform import REJECT_REASON
 from loadwright.sinks.quarantine import set_aside
-from loadwright.sources.files import Paths, read_checked
+from loadwright.sources.files import FileFormat, Paths, read_checked
 from loadwright.warehouse.tables import Table
 from loadwright.workspace import cached
 
 logger = logging.getLogger(__name__)
 
-LOAD_MODES = ("append", "replace")
+LoadMode = Literal["append", "replace"]
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ def load_checked(
     schema: StructType,
     table: Table,
     *,
-    mode: str = "append",
+    mode: LoadMode = "append",
     max_bad_rows: int = 0,
     quarantine: str | None = None,
 ) -> LoadReport:
@@ -51,8 +52,8 @@ def load_checked(
     The budget is checked before the table is touched. Bad rows go to `quarantine` either way, so
     that a refused load can be looked into.
     """
-    if mode not in LOAD_MODES:
-        raise ValueError(f"the mode must be one of {LOAD_MODES}")
+    if mode not in get_args(LoadMode):
+        raise ValueError(f"the mode must be one of {get_args(LoadMode)}")
     with cached(checked) as rows:
         total, rejected = rows.agg(F.count("*"), F.count(REJECT_REASON)).first()
         good = set_aside(rows, quarantine if rejected else None)
@@ -73,8 +74,8 @@ def load_files(
     schema: StructType,
     table: Table,
     *,
-    file_format: str = "csv",
-    mode: str = "append",
+    file_format: FileFormat = "csv",
+    mode: LoadMode = "append",
     max_bad_rows: int = 0,
     quarantine: str | None = None,
     dialect: CsvDialect = STANDARD_CSV,

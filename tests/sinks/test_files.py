@@ -66,8 +66,14 @@ def test_an_existing_folder_is_replaced_only_on_request(spark, tmp_path):
     write_json_lines(spark.range(5), folder)
     with pytest.raises(AnalysisException, match="already exists"):
         write_json_lines(spark.range(1), folder)
-    write_json_lines(spark.range(1), folder, mode="overwrite")
+    with pytest.raises(Exception, match="lost"):
+        write_json_lines(spark.range(1).where(F.raise_error("lost").isNull()), folder, "replace")
+    assert read_json_lines(spark, folder, schema).count() == 5
+
+    write_json_lines(spark.range(1), folder, mode="replace")
     assert_same_rows(read_json_lines(spark, folder, schema), [(0,)])
+    (kept,) = tmp_path.glob("_out.replaced-*")
+    assert sum(len(path.read_text().splitlines()) for path in part_files(kept)) == 5
 
 
 def test_json_keeps_null_apart_from_empty(spark, tmp_path):
