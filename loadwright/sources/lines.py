@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.text import decode_bytes
 from loadwright.operators.joins import broadcast_if_small
-from loadwright.workspace import pin
 
 
 def is_packed(path: str) -> bool:
@@ -36,12 +35,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def number_lines(scan: DataFrame, file_name: Column) -> DataFrame:
     """Number the lines of a text scan within their files, although tasks share a large file.
 
-    The lines are pinned, and each takes its place in its split plus the lines of the file's
-    earlier splits.
+    One pass counts the lines of each split. A line then takes its place in its split plus the lines
+    of the file's earlier splits, so the text itself is neither shuffled nor stored.
     """
     data = F.col("value").cast("binary")
     length = F.length(data) - F.endswith(data, F.lit(b"\r")).cast("int")
-    lines = pin(
+    lines = _with_fixed_splits(
         scan.select(
             file_name.alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
@@ -75,3 +74,13 @@ def read_job_logs(spark: SparkSession, path: str) -> DataFrame:
         F.regexp_replace(base_name, r"(?:_[0-9]{8}-[0-9]{6}.*)?\.log\z", "").alias("job_name"),
         decode_bytes(F.col("raw_line")).alias("log_line"),
     )
+
+
+def _with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """Plan a scan once, so that every pass and every retry gives each task the same splits.
+
+    Spark would otherwise plan them anew for each action, by the number of cores at that moment.
+    """
+    spark = scan.sparkSession
+    planned = spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema())
+    return DataFrame(planned, spark)

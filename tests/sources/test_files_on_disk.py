@@ -13,11 +13,14 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     lines = [b"" if n % 7 == 0 else b"caf\xe9 %d" % n for n in range(1, 3001)]
     root = write_files(tmp_path, {"big.csv": b"\r\n".join(lines), "small.csv": b"head\na\rb\n"})
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
-        found = rows_of(read_lines(spark, root))
+        numbered = read_lines(spark, root)
+    # The files would now be split differently, as they would after the cluster changed size.
+    found = rows_of(numbered)
     expected = [("big.csv", *line) for line in enumerate(lines, 1)]
     expected += [("small.csv", 1, b"head"), ("small.csv", 2, b"a\rb")]
     assert_same_rows([(os.path.basename(name), *rest) for name, *rest in found], expected)
-    assert skip_headers(read_lines(spark, root)).count() == len(expected) - 2
+    assert skip_headers(numbered).count() == len(expected) - 2
+    assert rows_of(numbered.where(numbered.raw_line == lines[-1]).select("line_no")) == [(3000,)]
 
 
 def test_a_log_file_names_its_job(spark, tmp_path):
