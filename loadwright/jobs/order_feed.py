@@ -85,7 +85,8 @@ def reload_date(
     is_needed = (F.col("order_date") == day) | F.col(REJECT_REASON).isNotNull()
     with cached(check_orders(_lines(table.spark, feed)).where(is_needed)) as checked:
         orders = _marked(set_aside(checked, quarantine), load_no)
-        table.create(orders.schema, _BY_ORDER_DATE).replace_partitions(orders, [day.isoformat()])
+        table.create_or_verify(orders.schema, _BY_ORDER_DATE)
+        table.replace_partitions(orders, [day.isoformat()])
 
 
 def mean_subtotal(spark: SparkSession, feed: Feed) -> DataFrame:

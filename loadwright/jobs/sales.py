@@ -135,7 +135,7 @@ def refresh_daily_sales(
     stale. Without `rollback`, all days are loaded.
     """
     seen = extracts.where(F.col("updated_ts") < wall_clock(run_time))
-    table.create(DAILY_SALES_COLUMNS, Layout(ByTime("business_date", "day")))
+    table.create_or_verify(DAILY_SALES_COLUMNS, Layout(ByTime("business_date", "day")))
 
     def days_of(versions: DataFrame) -> DataFrame:
         return daily_sales(versions).withColumn("run_no", F.lit(run_no))

@@ -56,7 +56,7 @@ def ingest_new_files(
     new. A run writes a partition of lines and then a partition of the ledger, which completes it.
     The lines of a run that stopped in between are discarded, so no file is loaded twice or in part.
     """
-    table.create("object_key string, line_no int, line string, run_no int", _BY_RUN)
+    table.create_or_verify("object_key string, line_no int, line string, run_no int", _BY_RUN)
     ledger = ledger_of(table)
     if table.partitions() and not ledger.exists():
         raise TableMissingError(f"{table.name} has rows, but its ledger {ledger.name} is gone")

@@ -57,6 +57,17 @@ def find_one(
     return first.select(*(project or ["*"]))
 
 
+def without_fields(documents: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """Project by exclusion: drop the named fields, at any depth, and keep all others."""
+    for path in paths:
+        top, _, inner = path.partition(".")
+        if not inner:
+            documents = documents.drop(top)
+        elif _type_at(documents.schema, path) is not None:
+            documents = documents.withColumn(top, column(top).dropFields(inner))
+    return documents
+
+
 def matches(where: Column | None) -> Column:
     """Give the filter itself, or one that matches everything if there is none."""
     return F.lit(True) if where is None else where

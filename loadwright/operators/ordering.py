@@ -48,6 +48,20 @@ def number_rows(
     return shifted.select(number.alias(name), *map(column, rows.columns))
 
 
+def surrogate_keys(
+    rows: DataFrame, natural_key: Sequence[str], name: str, known: DataFrame | None = None
+) -> DataFrame:
+    """Give each distinct, complete natural key the next free id, as an auto-increment column would.
+
+    Keys that `known` already holds are left out, and the new ids follow its greatest one.
+    """
+    keys, start = rows.select(*map(column, natural_key)).dropna().distinct(), 1
+    if known is not None:
+        keys = keys.join(known, list(natural_key), "left_anti")
+        start += known.agg(F.max(column(name))).first()[0] or 0
+    return number_rows(keys, [column(key) for key in natural_key], name, start=start)
+
+
 def top_rows(
     rows: DataFrame, order: SortKeys, limit: int, name: str = "place", *, distinct: bool = False
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from loadwright.plans import common_sql as sql
 
 _COST_RECORDS = sql.csv_records("costs/%.csv", "decode(file_bytes)")
-_FILM_RECORDS = sql.csv_records("films/%.csv", sql.latin1("file_bytes"))
+FILM_RECORDS = sql.csv_records("films/%.csv", sql.latin1("file_bytes"))
 
 RECENT_TILL_EXPORTS = """
 SELECT object_key, size_bytes, last_modified, etag, storage_class FROM landing_files
@@ -37,7 +37,7 @@ WHERE id IS NOT NULL AND cost IS NOT NULL GROUP BY id
 """
 
 FILM_COLUMN_TYPES = f"""
-WITH records AS MATERIALIZED ({_FILM_RECORDS}), cells AS (
+WITH records AS MATERIALIZED ({FILM_RECORDS}), cells AS (
     SELECT unnest(header) AS column_name, unnest(CASE WHEN record_no > 0 THEN fields END) AS cell
     FROM records
 )
@@ -63,7 +63,7 @@ FROM (SELECT DISTINCT {sql.by_header("title")} AS title, {sql.by_header("country
              {sql.by_header("subject")} AS subject,
              {sql.by_header("type_of_subject")} AS type_of_subject,
              {sql.by_header("lead_actor_actress")} AS lead_actor_actress
-      FROM ({_FILM_RECORDS}) WHERE record_no > 0)
+      FROM ({FILM_RECORDS}) WHERE record_no > 0)
 WHERE box_office IS NOT NULL AND year_release >= 1990
 """
 

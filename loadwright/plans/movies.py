@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.frames import union_all
+from loadwright.jobs.film_catalog import CREDIT_COLUMNS, model_inputs
+from loadwright.jobs.films import FILM_DIALECT
 from loadwright.jobs.movie_model import MODEL, check_model, define_rating_view, load_model
 from loadwright.models.ratings import HIGHEST_RATING, LOWEST_RATING, fit_rating_model
 from loadwright.operators.constraints import missing_parents, violating_rows
 from loadwright.operators.grouping import cogroup
+from loadwright.operators.joins import join_lookup
 from loadwright.operators.ordering import number_rows
 from loadwright.operators.usercode import expand_rows
-from loadwright.plans import attach_table, read_table
+from loadwright.plans import attach_table, read_table, table_path
+from loadwright.sources.folders import read_file_records
 from loadwright.workspace import Workspace, pin
 
 _INPUTS = ("members", "movies", "reviews", "movie_guests")
@@ -53,6 +57,19 @@ def movie_model_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_model(spark, _tables(spark, data_dir), Workspace(spark, "movies").dataset())
 
 
+def film_cast_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the film files' titles and leads into the model, and list who was linked to what."""
+    root, dataset = table_path(data_dir, "landing_files"), Workspace(spark, "films").dataset()
+    records = read_file_records(spark, root, "films/**.csv", FILM_DIALECT, CREDIT_COLUMNS)
+    load_model(spark, model_inputs(records), dataset)
+    links = spark.table(f"{dataset}.movie_actors")
+    titled = join_lookup(links, spark.table(f"{dataset}.movies"), ["mid"])
+    named = join_lookup(
+        titled, spark.table(f"{dataset}.cast_members"), ["cast_id"], keys_from=links
+    )
+    return named.select("mid", "title", "cast_id", "cast_name")
+
+
 def movie_rating_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each reviewed and purchased movie its mean rating and its revenue."""
     dataset = Workspace(spark, "movies").dataset()

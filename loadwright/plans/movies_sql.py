@@ -1,5 +1,8 @@
 """The results of `loadwright.plans.movies`, stated in DuckDB's SQL."""
 
+from loadwright.plans import common_sql as sql
+from loadwright.plans.landing_sql import FILM_RECORDS
+
 _PRIMARY_KEYS = {
     "members": "member_id",
     "movies": "mid",
@@ -84,6 +87,17 @@ SELECT table_name, verdict, count(*) AS n FROM (
 ) GROUP BY ALL
 """
 
+LEAD_ROLES = f"""
+SELECT * FROM (
+    SELECT dense_rank() OVER (ORDER BY title) AS mid, title,
+           dense_rank() OVER (ORDER BY cast_name NULLS LAST) AS cast_id, cast_name
+    FROM (SELECT DISTINCT {sql.by_header("title")} AS title,
+                 {sql.by_header("lead_actor_actress")} AS cast_name
+          FROM ({FILM_RECORDS}) WHERE record_no > 0)
+    WHERE title IS NOT NULL
+) WHERE length(title) <= 45 AND length(cast_name) <= 45
+"""
+
 MOVIE_RATINGS = """
 SELECT m.mid, m.title, avg(r.rating) AS avg_rating,
        ((SELECT sum(quantity) FROM movie_guests WHERE mid = m.mid) * m.price)::DECIMAL(38,0)

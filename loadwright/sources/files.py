@@ -56,6 +56,11 @@ def read_json_lines(spark: SparkSession, paths: Paths, schema: StructType) -> Da
     return spark.read.schema(schema).option("mode", "FAILFAST").json(_listed(paths))
 
 
+def read_json_documents(spark: SparkSession, paths: Paths, schema: StructType) -> DataFrame:
+    """Read files that are one JSON document each: an object is a row, and a list is many."""
+    return spark.read.schema(schema).options(mode="FAILFAST", multiLine=True).json(_listed(paths))
+
+
 def read_checked(
     spark: SparkSession,
     paths: Paths,

@@ -24,7 +24,7 @@ class BatchTable:
 
     def __init__(self, spark: SparkSession, name: str, schema: StructType):
         columns = StructType([*schema, StructField(BATCH_ID, LongType())])
-        self.table = Table(spark, name).create(columns, Layout(Partitioning(BATCH_ID)))
+        self.table = Table(spark, name).create_or_verify(columns, Layout(Partitioning(BATCH_ID)))
 
     def save(self, rows: DataFrame, batch_id: int) -> None:
         """Save a batch, in place of anything that an earlier attempt at it left."""
@@ -76,7 +76,7 @@ class KeyedTable:
         latest = ", ".join(f"max_by({value}, {BATCH_ID}) AS {value}" for value in values)
         shown = ", ".join(quote_name(column) for column in schema.names if column not in hidden)
         spark.sql(
-            f"CREATE VIEW IF NOT EXISTS {quote_table(name)} AS SELECT {shown} FROM ("
+            f"CREATE OR REPLACE VIEW {quote_table(name)} AS SELECT {shown} FROM ("
             f"SELECT {key_list}, {latest} FROM {quote_table(self.changes.table.name)} "
             f"GROUP BY {key_list}) WHERE {visible}"
         )

@@ -43,18 +43,16 @@ def publish(
     Unkeyed records are spread by their value, so a replay puts them where they were. A folder takes
     each record exactly once and leaves its offset null; a broker takes it at least once.
     """
-    partition = F.pmod(F.hash(F.coalesce("key_bytes", "value_bytes")), F.lit(partitions))
+    placed = records.withColumn(
+        "partition_no", F.pmod(F.hash(F.coalesce("key_bytes", "value_bytes")), F.lit(partitions))
+    )
     if address.startswith(_KAFKA):
-        named = records.select(
-            F.col("key_bytes").alias("key"),
-            F.col("value_bytes").alias("value"),
-            partition.alias("partition"),
-        )
+        named = to_kafka_columns(placed)
         writer = named.writeStream.format("kafka").options(topic=topic, **_brokers(address))
     else:
-        named = records.select(
+        named = placed.select(
             F.lit(topic).alias("topic"),
-            partition.alias("partition_no"),
+            "partition_no",
             utc_wall_clock(F.current_timestamp()).alias("record_ts"),
             "key_bytes",
             "value_bytes",
@@ -150,6 +148,25 @@ def keep_latest_values(records: DataFrame, table: str, run: StreamRun) -> DataFr
     return upsert_stream(latest, table, keys, run, visible="value_bytes IS NOT NULL")
 
 
+def to_kafka_columns(records: DataFrame) -> DataFrame:
+    """Name a record's columns as Spark's Kafka sink expects them."""
+    return records.select(
+        "key_bytes", "value_bytes", "partition_no"
+    ).toDF("key", "value", "partition")
+
+
+def from_kafka_columns(records: DataFrame) -> DataFrame:
+    """Bring the rows of Spark's Kafka source to `RECORD_COLUMNS`."""
+    return records.select(
+        "topic",
+        F.col("partition").alias("partition_no"),
+        F.col("offset").alias("offset_no"),
+        utc_wall_clock(F.col("timestamp")).alias("record_ts"),
+        F.col("key").alias("key_bytes"),
+        F.col("value").alias("value_bytes"),
+    )
+
+
 def _brokers(address: str) -> dict[str, str]:
     return {"kafka.bootstrap.servers": address.removeprefix(_KAFKA)}
 
@@ -165,12 +182,4 @@ def _kafka_records(
     options |= {"subscribe": ",".join(topics)} if topics else {"subscribePattern": pattern or ".*"}
     if batch_limit is not None:
         options["maxOffsetsPerTrigger"] = str(batch_limit)
-    records = spark.readStream.format("kafka").options(**options).load()
-    return records.select(
-        "topic",
-        F.col("partition").alias("partition_no"),
-        F.col("offset").alias("offset_no"),
-        utc_wall_clock(F.col("timestamp")).alias("record_ts"),
-        F.col("key").alias("key_bytes"),
-        F.col("value").alias("value_bytes"),
-    )
+    return from_kafka_columns(spark.readStream.format("kafka").options(**options).load())

@@ -75,6 +75,8 @@ class Table:
             schema = StructType.fromDDL(schema)
         if unknown := layout.columns() - set(schema.names):
             raise ValueError(f"the layout of {self.name} names unknown columns: {sorted(unknown)}")
+        if PARTITION_KEY in map(str.lower, schema.names):
+            raise ValueError(f"the column name {PARTITION_KEY} is reserved")
         clauses = [
             f"CREATE TABLE {self._quoted} ({_nullable(schema).toDDL()}) USING parquet",
             "OPTIONS (partitionOverwriteMode 'dynamic')",
@@ -85,6 +87,13 @@ class Table:
         self.spark.sql(" ".join(clauses))
         return self
 
+    def create_or_verify(self, schema: StructType | str, layout: Layout) -> Table:
+        """Like `create`, for jobs that name partitions and so depend on the partitioning."""
+        found = self.create(schema, layout).layout().partitioning
+        if found != layout.partitioning:
+            raise ValueError(f"{self.name} is partitioned by {found}, not {layout.partitioning}")
+        return self
+
     def restore(self) -> bool:
         """Undo a replacement that stopped between its two renames, and say if the table exists."""
         if self.exists():
@@ -206,7 +215,8 @@ class Table:
         The rows go to a table of their own, which takes over the name only when it is complete.
         They may therefore come from this table, and a failure leaves the earlier rows in place.
         """
-        self.create(schema or rows.schema)
+        if "layout" not in self.create(schema or rows.schema).properties():
+            raise ValueError(f"{self.name} was made elsewhere, and would lose its format and place")
         staged = self._stage_beside(self, rows, schema or self.schema(), in_place)
         retired = self._retired()
         retired._drop_if_exists()

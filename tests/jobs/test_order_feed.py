@@ -6,6 +6,7 @@ import pytest
 
 from loadwright.frames import small_frame
 from loadwright.jobs import order_feed
+from loadwright.warehouse.layout import ByTime, Layout
 from tests.support import assert_same_rows, files_of, rows_of, write_files
 
 LINES = [
@@ -51,6 +52,14 @@ def test_a_reload_creates_the_table_and_touches_one_date(feed, table):
     assert first_load < files_of(table.read())
 
 
+def test_a_reload_of_one_day_cannot_wipe_out_a_month(feed, table):
+    table.create(order_feed.FEED_SCHEMA, Layout(ByTime("order_date", "month")))
+    order_feed.replace_orders(feed, table)
+    with pytest.raises(ValueError, match="is partitioned by"):
+        order_feed.reload_date(feed, date(2024, 1, 1), table, load_no=2)
+    assert table.read().count() == 3
+
+
 def test_the_mean_needs_only_a_subtotal_and_gives_no_row_without_one(spark, feed, tmp_path):
     assert rows_of(order_feed.mean_subtotal(spark, feed)) == [(2, 4, 20.0)]
     headers_only = write_files(tmp_path / "empty", {"orders.csv": LINES[1]})

@@ -32,6 +32,11 @@ def test_find_one_gives_the_lowest_id_or_nothing(people):
     assert rows_of(documents.find_one(people, "id", F.col("profile.age") > 99)) == []
 
 
+def test_fields_can_be_excluded_at_any_depth(people):
+    slim = documents.without_fields(people, ["id", "profile.contact", "never.there"])
+    assert rows_of(slim) == [({"age": 30},), (None,), ({"age": 50},)]
+
+
 def test_setting_creates_absent_parents(people):
     changed = documents.update(people, F.col("id") < 3, {"profile.contact.opt_in": False})
     contact = {"phone": None, "opt_in": False}

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadwright.frames import small_frame
-from loadwright.operators.ordering import number_rows, sort_rows, top_rows
+from loadwright.operators.ordering import number_rows, sort_rows, surrogate_keys, top_rows
 from tests.support import largest_share, plan_of, rows_of
 
 
@@ -36,6 +36,12 @@ def test_numbers_survive_the_loss_of_all_shuffle_output(spark, as_if_large):
     assert rows_of(numbered.select("*")) == before
 
 
+def test_new_natural_keys_continue_after_the_known_ids(spark):
+    names = small_frame(spark, zip(["c", "a", None, "b", "c"]), "name string")
+    known = small_frame(spark, [(7, "b")], "id bigint, name string")
+    assert rows_of(surrogate_keys(names, ["name"], "id", known)) == [(8, "a"), (9, "c")]
+
+
 def test_an_empty_table_gets_no_numbers(spark):
     assert number_rows(spark.range(0), ["id"], "place").count() == 0
 

@@ -2,8 +2,10 @@ import os
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql.types import StructType
 
 from loadwright.session import temporary_settings
+from loadwright.sources.files import read_json_documents
 from loadwright.sources.lines import read_job_logs, read_lines, skip_headers
 from loadwright.sources.objects import list_objects, match_patterns, read_objects, select_objects
 from tests.support import assert_same_rows, objects_of, plan_of, rows_of, write_files
@@ -29,6 +31,12 @@ def test_a_log_file_names_its_job(spark, tmp_path):
     assert_same_rows(found, [("till_load", "one"), ("adhoc", "two")])
 
 
+def test_a_json_document_is_one_object_or_a_list_of_them(spark, tmp_path):
+    root = write_files(tmp_path, {"one.json": b'{\n"n": 1\n}', "many.json": b'[{"n": 2},\n{}]'})
+    documents = read_json_documents(spark, root, StructType.fromDDL("n int"))
+    assert_same_rows(documents, [(1,), (2,), (None,)])
+
+
 def test_objects_are_keyed_by_their_path_below_the_root(spark, tmp_path):
     files = {"pos/a b+c%20é.csv": b"1", "pos/deep/er/x.csv": b"22", "other.csv": b"333"}
     objects = read_objects(spark, write_files(tmp_path / "the root", files))

@@ -53,3 +53,5 @@ def test_a_late_warning_raises_an_alert(inbox, table, run):
     assert_same_rows(
         alerts, [("a", window, 3, 0, window.replace(minute=11)), ("b", window, 0, 1, window)]
     )
+    laxer = keep_log_alerts(inbox.arrive(columns), table.name, run, min_warnings=1)
+    assert laxer.count() == 3

@@ -1,5 +1,5 @@
 import json
-from datetime import datetime
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -75,3 +75,17 @@ def test_records_without_offsets_cannot_be_compacted(inbox, table, run):
     stream = inbox.arrive(topics.RECORD_COLUMNS, [("orders", 0, None, None, b"key", b"value")])
     with pytest.raises(StreamingQueryException, match="without offsets"):
         topics.keep_latest_values(stream, table.name, run)
+
+
+def test_broker_rows_map_to_records_and_back(spark):
+    sent_at = datetime(2022, 3, 13, 2, 30)
+    from_broker = small_frame(
+        spark,
+        [(b"k", b"v", "orders", 3, 9, sent_at.replace(tzinfo=timezone.utc))],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp",
+    )
+    records = topics.from_kafka_columns(from_broker)
+    assert records.dtypes == small_frame(spark, [], topics.RECORD_COLUMNS).dtypes
+    assert rows_of(records) == [("orders", 3, 9, sent_at, b"k", b"v")]
+    back = topics.to_kafka_columns(records)
+    assert back.collect() == from_broker.select(*back.columns).collect()

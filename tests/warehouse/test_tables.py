@@ -135,3 +135,18 @@ def test_only_scattered_input_is_shuffled(spark, table, monkeypatch, value, file
     save_table(rows, table.name, Layout(Partitioning("n")))
     assert len(files_of(table.read())) == files
     assert_same_rows(table.read(), rows.collect())
+
+
+def test_a_table_made_elsewhere_can_be_copied_but_not_replaced(space, table, days):
+    days.write.saveAsTable(table.name, format="json")
+    assert_same_rows(table.copy_to(space.table("copy")).read(), days.collect())
+    with pytest.raises(ValueError, match="made elsewhere"):
+        table.replace(days)
+
+
+@pytest.mark.parametrize(
+    ("columns", "complaint"), [("n int", "unknown"), ("day date, Partition_Key int", "reserved")]
+)
+def test_an_impossible_table_is_refused(table, columns, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        table.create(columns, BY_DAY)
