@@ -89,7 +89,7 @@ def fields_by_place(cells: Column, names: Sequence[str]) -> list[Column]:
     """Pick each name's field from a record's cells by the `places` of its file."""
     return [
         empty_to_null(F.get(cells, F.get("places", number) - 1)).alias(name)
-        for number, name in enumerate(names)
+        for number, name in enumerate(_column_names(names))
     ]
 
 
@@ -157,6 +157,17 @@ def with_inferred_types(records: DataFrame, profile: DataFrame) -> DataFrame:
     return records.withColumns({name: column(name).cast(FIELD_TYPES[kind]) for name, kind in kinds})
 
 
+def _column_names(names: Sequence[str]) -> list[str]:
+    """Spark ignores case, so `ID` beside `id` becomes `ID_`. The lower-case spelling stays."""
+    taken, chosen = {"object_key"}, {}
+    for name in sorted(names, key=lambda name: name != name.lower()):
+        chosen[name] = name
+        while chosen[name].lower() in taken:
+            chosen[name] += "_"
+        taken.add(chosen[name].lower())
+    return [chosen[name] for name in names]
+
+
 def _with_header(objects: DataFrame, dialect: CsvDialect) -> DataFrame:
     files = objects.withColumn("_header", first_record(object_text(dialect.encoding), dialect))
     return files.withColumn("_header", record_fields(F.col("_header"), dialect))

@@ -42,6 +42,13 @@ def test_each_file_is_read_under_its_own_header(spark):
     )
 
 
+def test_names_that_spark_cannot_tell_apart_stay_separate_columns(spark):
+    files = {"a": b"ID,object_key\n1,x\n", "b": b"places,other,id\n2,3,4\n"}
+    records = delimited.records_by_header(objects_of(spark, files))
+    picked = records.select("object_key", "ID_", "object_key_", "places", "id")
+    assert_same_rows(picked, [("a", "1", "x", None, None), ("b", None, None, "2", "4")])
+
+
 def test_types_are_inferred_from_all_files(spark):
     files = {"a": b"n,x,s,none\n1,2,3,\n", "b": b"x,n,s\n2.5,-4,1e3\n99999999999999999999,,\n"}
     records = delimited.records_by_header(objects_of(spark, files))
