@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loadwright.frames import column, estimated_bytes
 from loadwright.workspace import pin
@@ -13,6 +14,8 @@ from loadwright.workspace import pin
 # A key is hot if it may hold this share of the rows, so there are at most 1 / share hot keys.
 HOT_KEY_SHARE = 0.005
 
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
 
 def measure_for_broadcast(rows: DataFrame) -> tuple[DataFrame, bool]:
     """Say whether a frame is within the session's broadcast limit, and give the frame to use.
@@ -82,8 +85,11 @@ def narrow_to_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
 
 
 def _total_bytes(rows: DataFrame) -> Column:
-    """Aggregate to the size of the rows: a slot for every column, plus the values as text."""
-    width = F.octet_length(F.struct("*").cast("string")) + 8 * len(rows.columns)
+    """Aggregate to the size of the rows: two words per column, plus any value of varying length."""
+    varying = [field.name for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
+    width = F.lit(16 * len(rows.columns))
+    if varying:
+        width += F.octet_length(F.struct(*map(column, varying)).cast("string"))
     return F.coalesce(F.sum(width), F.lit(0))
 
 
