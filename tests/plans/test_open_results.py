@@ -11,6 +11,7 @@ from datetime import datetime
 
 import pytest
 
+from loadwright.frames import small_frame
 from loadwright.plans import common_sql, landing, landing_sql, movies, sales, streams, streams_sql
 from loadwright.plans.text import approx_frequent_words
 from loadwright.plans.text_sql import WORD_COUNTS
@@ -149,6 +150,24 @@ def test_predicted_ratings_beat_the_movie_mean(spark, large_data_dir, large_data
     assert model_error < baseline_error
 
 
+def test_held_out_ratings_do_not_influence_predictions(spark, tmp_path):
+    training = [(1, 1, 1, 5), (1, 1, 1, 5), (2, 2, 1, 1), (3, None, 1, 1)]
+    columns = "review_id bigint, mid bigint, member_id bigint, rating int"
+    predictions = []
+    for held_out in (1, 5):
+        others = [
+            (5, 1, 1, held_out), (10, 9, 9, held_out), (6, 1, 1, None), (7, 2, 1, 9 * held_out)
+        ]
+        folder = tmp_path / str(held_out)
+        small_frame(
+            spark, training + others, columns
+        ).write.parquet(str(folder / "reviews.parquet"))
+        result = movies.rating_prediction(spark, str(folder))
+        predictions.append(dict(rows_of(result.select("review_id", "predicted"))))
+    assert predictions[0] == predictions[1]
+    assert predictions[0][5] == predictions[0][6] > predictions[0][10] > predictions[0][7]
+
+
 def test_predicted_labels_beat_the_share_by_brand_and_channel(
     spark, large_data_dir, large_database
 ):

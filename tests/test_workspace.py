@@ -31,6 +31,12 @@ def test_a_cluster_never_gets_a_machine_local_folder():
         shared_folder(session_on("yarn", {}))
 
 
+def test_a_single_machine_gets_one_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    session = session_on("local[2]", {})
+    assert shared_folder(session) == shared_folder(session) == str(next(tmp_path.iterdir()))
+
+
 def test_workspaces_do_not_share_names(spark):
     first, second = Workspace(spark, "job"), Workspace(spark, "job")
     assert first.path("out") != second.path("out")
