@@ -57,3 +57,16 @@ def apply_kernel(make_kernel: Callable[[], Kernel], values: Column, result_type:
 
     # The mark keeps Spark from copying the call into filters, which would run it twice.
     return F.arrow_udf(map_slices, result_type).asNondeterministic()(values)
+
+
+def bounded_sample(rows: DataFrame, key: Column, size: int, seed: int = 0) -> DataFrame:
+    """Pick at most `size` rows by a hash of their key, whatever the partitioning."""
+    draw = uniform_draw(key, seed)
+    # Thinning first keeps every task from handing in `size` rows of its own.
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(draw < share).orderBy(draw, key).limit(size)
+
+
+def uniform_draw(key: Column, seed: int) -> Column:
+    """Hash a key to a number from 0 up to 1."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / float(1 << 53)

@@ -14,8 +14,14 @@ from pyspark.sql import functions as F
 from loadwright.frames import spread
 from loadwright.llm import bpe
 from loadwright.llm.chunks import TOKEN_ID, tokenizer_file
+from loadwright.llm.embedding_duplicates import embedding_duplicate_groups
 from loadwright.llm.extraction import extract_main_text
+from loadwright.llm.language import LanguageFilters
+from loadwright.llm.minhash import MinHash
 from loadwright.llm.mixing import mix_sources
+from loadwright.llm.near_duplicates import near_duplicate_groups
+from loadwright.llm.neighbours import nearest_neighbours
+from loadwright.llm.quality import score_quality
 from loadwright.llm.token_files import read_documents, write_token_files
 from loadwright.llm.urls import ALLOW, BLOCK, judge_urls, rule_table
 from loadwright.plans import read_table
@@ -42,12 +48,33 @@ def source_weights(sources: list[str | None]) -> list[int]:
     return list(itertools.islice(itertools.cycle((5, 2, 1)), len(sources)))
 
 
+def document_sites() -> dict[str, Column]:
+    """Documents carry no URL: the source is their host, and its language editions are its paths."""
+    return {"host": F.col("source"), "path": F.col("lang")}
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all embeddings that are connected by cosines of 0.95 or more."""
+    return embedding_duplicate_groups(read_table(spark, data_dir, "embeddings"), 0.95)
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the chance that every document is good, from its text and from where it was found."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return score_quality(docs, labels, **document_sites())
+
+
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the article of every page, and its length in code points."""
     pages = extract_main_text(spread(read_table(spark, data_dir, "pages")))
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
+def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents that are connected by sharing 85% of their five-word shingles."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), MinHash(0.85))
+
+
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and give the place and checksum of each as read back."""
     folder = Workspace(spark, "token_files").root
@@ -77,6 +104,12 @@ def byte_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, among all embeddings, the five nearest to each whose id is a multiple of 50."""
+    rows = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(rows, rows.where(F.col("vec_id") % 50 == 0), 5)
+
+
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
@@ -84,5 +117,13 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document, having learned from three quarters of them."""
+    is_held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", is_held_out)
+    filters = LanguageFilters.fit(docs.where(~F.col("held_out")))
+    return filters.identify(spread(docs)).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def _packed_count() -> Column:
     return (F.length("token_ids") / TOKEN_ID.itemsize).cast("bigint")
