@@ -22,7 +22,7 @@ from loadwright.llm.queries import MIX_SIZE, RANK_FILE, document_sites, source_w
 from loadwright.plans import read_table
 
 # A text is in a language if that holds at least this share of its n-grams.
-MIN_LANGUAGE_SCORE = 0.25
+MIN_LANGUAGE_SCORE = 0.5
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
