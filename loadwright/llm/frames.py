@@ -5,14 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.llm.arrays import bounded_slices
+from loadwright.llm.arrays import SLICE_BYTES, bounded_slices
 from loadwright.workspace import Workspace
 
 Kernel = Callable[[pa.Array], pa.Array]
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write rows to a new table in the shared folder and read them back.
@@ -42,6 +44,16 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python in batches of about one slice, unless the user chose a size.
+
+    A batch is copied several times outside the heap on its way. At the default of 64 MB, texts
+    take hundreds of megabytes for each core.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(SLICE_BYTES * 9 // 10))
+
+
 def apply_kernel(make_kernel: Callable[[], Kernel], values: Column, result_type: str) -> Column:
     """Map a column through a function on Arrow arrays, in slices of bounded size.
 
@@ -55,6 +67,7 @@ def apply_kernel(make_kernel: Callable[[], Kernel], values: Column, result_type:
             for rows in bounded_slices(batch):
                 yield kernel(batch[rows])
 
+    use_small_batches(SparkSession.active())
     # The mark keeps Spark from copying the call into filters, which would run it twice.
     return F.arrow_udf(map_slices, result_type).asNondeterministic()(values)
 

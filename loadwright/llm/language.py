@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 from loadwright.frames import column, spread
 from loadwright.llm.arrays import bounded_slices, from_binary, offsets_of, row_sums, to_struct
 from loadwright.llm.chunks import to_strings
-from loadwright.llm.frames import Kernel, apply_kernel, stored, uniform_draw, with_fields
+from loadwright.llm.frames import (
+    Kernel,
+    apply_kernel,
+    stored,
+    uniform_draw,
+    use_small_batches,
+    with_fields,
+)
 
 UNDETERMINED = "und"
 
@@ -72,6 +79,7 @@ class LanguageFilters:
             raise ValueError(f"more than {max_languages} languages")
         shares = {lang: docs_per_language / size for lang, size in sizes.items()}
         sample = spread(labelled.where(F.col("draw") < _by_language(shares)).drop("draw"))
+        use_small_batches(docs.sparkSession)
         counts = sample.mapInArrow(_count_ngrams, "lang string, ngram bigint, uses bigint")
         counts = stored(counts.groupBy("ngram", "lang").agg(F.sum("uses").alias("uses")))
         totals = counts.groupBy("lang").agg(F.sum("uses"), F.count("*")).orderBy("lang").collect()

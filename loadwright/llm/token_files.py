@@ -16,6 +16,7 @@ from __future__ import annotations
 import itertools
 import json
 import math
+import os
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -31,6 +32,7 @@ from tokenizers import Tokenizer
 from loadwright.frames import column
 from loadwright.llm.arrays import bounded_slices, offsets_of, to_binary, to_lists
 from loadwright.llm.chunks import TOKEN_ID, ChunkCache, to_strings
+from loadwright.llm.frames import use_small_batches
 from loadwright.storage import open_filesystem, qualified_uri, read_small_text
 
 SEQUENCES_PER_BATCH = 256
@@ -89,6 +91,7 @@ def write_token_files(
     shards = max(math.ceil(rows.count() / docs_per_shard), spark.sparkContext.defaultParallelism)
     order = [F.col("doc_id"), F.xxhash64("text")]
     ordered = rows.repartitionByRange(shards, *order).sortWithinPartitions(*order)
+    use_small_batches(spark)
     ordered.mapInArrow(write_shard, _MANIFEST).write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 
@@ -221,6 +224,8 @@ class _SequencePacker:
 
 def _text_encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """Make a function from texts to their ids and offsets."""
+    # A task has one core, and every further thread would keep a heap of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
