@@ -98,6 +98,11 @@ class _PageReader(HTMLParser):
         self.blocks: list[list[tuple[_Path, str]]] = [[]]
         self._open, self._open_tags = [self.paths[0]], Counter()
 
+    def close(self) -> None:
+        """Read the last text, but not a tag or comment that the end of the page cuts off."""
+        if not self.rawdata.startswith("<"):
+            super().close()
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in markup.FRAME:
             return
