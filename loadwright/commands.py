@@ -5,20 +5,25 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadwright.functions.delimited import CsvDialect
 from loadwright.jobs import (
     alerts,
+    audits,
     costs,
+    dish_sales,
     exports,
     extracts,
+    film_catalog,
     films,
+    member_warehouse,
     movie_model,
     order_feed,
     people,
-    recognition,
     sales,
     tills,
+    transcoding,
     words,
 )
 from loadwright.operators.metrics import TAX_RATE
@@ -26,15 +31,16 @@ from loadwright.plans import all_queries, table_path
 from loadwright.schema import read_field_list, write_field_list
 from loadwright.sinks.files import FileMode
 from loadwright.sources.files import FileFormat
-from loadwright.sources.folders import read_file_lines
+from loadwright.sources.folders import read_file_lines, read_file_records
 from loadwright.sources.jdbc import DatabaseProfile, read_query
-from loadwright.sources.lines import read_job_logs
-from loadwright.sources.objects import list_objects, read_objects, select_objects
+from loadwright.sources.lines import read_job_logs, read_lines
+from loadwright.sources.notifications import DELIVERY_COLUMNS
+from loadwright.sources.objects import list_objects, read_objects
 from loadwright.storage import exists
 from loadwright.streaming import notifications, topics
-from loadwright.streaming.alerts import keep_log_alerts
+from loadwright.streaming.alerts import LOG_COLUMNS, keep_log_alerts
 from loadwright.streaming.runner import StreamRun, read_folder_stream
-from loadwright.streaming.sales import order_records
+from loadwright.streaming.sales import PUBLISHED_COLUMNS, order_records
 from loadwright.streaming.tables import append_stream
 from loadwright.warehouse import loads
 from loadwright.warehouse.layout import ByTime, Layout
@@ -62,10 +68,15 @@ def list_files(
     within_hours: float = 0,
 ) -> DataFrame:
     """List the non-empty files below a folder, optionally only the recently changed ones."""
-    objects = read_objects(spark, root)
+    objects = read_objects(spark, root, prefix)
     return list_objects(objects, prefix, suffixes or "", within_hours=within_hours)
 
 
+def audit_landing(spark: SparkSession, root: str) -> DataFrame:
+    """List the landed files that a reader skips in whole or in part, and why."""
+    return audits.landing_problems(read_objects(spark, root))
+
+
 def word_count(spark: SparkSession, source: str, output: str, *, mode: FileMode = "error") -> None:
     """Count the words of text files."""
     words.write_word_counts(spark, source, output, mode)
@@ -80,10 +91,12 @@ def taxed_means(
     rate: float = TAX_RATE,
     quarantine: str | None = None,
     mode: FileMode = "error",
+    one_record_per_line: bool = False,
 ) -> DataFrame:
     """Write each id's mean taxed cost, reading the files below a root under their own headers."""
+    options = {"rate": rate, "quarantine": quarantine, "mode": mode}
     return costs.write_taxed_means(
-        spark, root, patterns, output, rate=rate, quarantine=quarantine, mode=mode
+        spark, root, patterns, output, multiline=not one_record_per_line, **options
     )
 
 
@@ -102,9 +115,23 @@ def cost_means(
     )
 
 
-def rank_films(spark: SparkSession, root: str, output: str, *, mode: FileMode = "error") -> None:
+def rank_films(
+    spark: SparkSession,
+    root: str,
+    output: str,
+    *,
+    mode: FileMode = "error",
+    one_record_per_line: bool = False,
+) -> None:
     """Clean the film files below a folder and write them by falling earnings."""
-    films.write_film_ranking(spark, root, "**.csv", output, mode)
+    films.write_film_ranking(spark, root, "**.csv", output, mode, multiline=not one_record_per_line)
+
+
+def load_credits(spark: SparkSession, root: str, dataset: str) -> None:
+    """Add the new titles and lead actors of the film files below a folder to the movie model."""
+    columns = film_catalog.CREDIT_COLUMNS
+    records = read_file_records(spark, root, "**.csv", films.FILM_DIALECT, columns)
+    film_catalog.load_credits(records, dataset)
 
 
 def convert_people(
@@ -119,6 +146,19 @@ def mean_subtotal(spark: SparkSession, feed: str) -> DataFrame:
     return order_feed.mean_subtotal(spark, feed)
 
 
+def transcode(
+    spark: SparkSession,
+    feed: str,
+    output: str,
+    *,
+    encodings: list[str] | None = None,
+    report: str | None = None,
+) -> None:
+    """Save the lines of files as UTF-8, reading each file in the first encoding that fits it."""
+    tried = encodings or transcoding.USUAL_ENCODINGS
+    transcoding.transcode_lines(read_lines(spark, feed), output, tried, report)
+
+
 def replace_orders(
     spark: SparkSession,
     feed: str,
@@ -199,10 +239,41 @@ def ingest_tills(
     suffixes: list[str] | None = None,
 ) -> None:
     """Append the till exports that no earlier run handled to a raw table."""
-    objects, wanted = read_objects(spark, root), suffixes or tills.TILL_SUFFIXES
+    objects, wanted = read_objects(spark, root, prefix), suffixes or tills.TILL_SUFFIXES
     tills.ingest_new_files(objects, Table(spark, table), prefix, wanted)
 
 
+def load_dish_sales(
+    spark: SparkSession,
+    root: str,
+    stores: str,
+    table: str,
+    reports: str,
+    *,
+    pattern: str = "",
+    encoding: str = tills.TILL_DIALECT.encoding,
+) -> DataFrame:
+    """Replace the table of daily sales by brand and dish, and list the till exports read."""
+    brands, target = spark.read.parquet(stores), Table(spark, table)
+    return dish_sales.load_dish_sales(root, pattern, brands, target, reports, encoding=encoding)
+
+
+def flatten_documents(
+    spark: SparkSession,
+    documents: str,
+    id_field: str,
+    table: str,
+    *,
+    where: str = "true",
+    exclude: list[str] | None = None,
+) -> None:
+    """Replace a table and its child tables by nested Parquet documents, without some fields."""
+    source, target = spark.read.parquet(documents), Table(spark, table)
+    member_warehouse.load_flat_tables(
+        source, id_field, target, where=F.expr(where), exclude=exclude or ()
+    )
+
+
 def load_extract(
     spark: SparkSession,
     profiles: str,
@@ -304,12 +375,6 @@ def send_digests(
     alerts.send_digests(read_job_logs(spark, logs), alerts.read_rule_file(spark, rules), outbox)
 
 
-def recognize_text(spark: SparkSession, root: str, output: str, engine: list[str]) -> DataFrame:
-    """Run a text recognition program over the images below a folder that have no result yet."""
-    images = select_objects(read_objects(spark, root), "", recognition.IMAGE_SUFFIXES)
-    return recognition.recognize_new_images(images, engine, output)
-
-
 def load_notifications(
     spark: SparkSession,
     subscription: str,
@@ -321,7 +386,7 @@ def load_notifications(
     timeout: float | None = None,
 ) -> None:
     """Drain a folder of storage notifications into the history table, then stop."""
-    deliveries = read_folder_stream(spark, subscription, max_files=max_files)
+    deliveries = read_folder_stream(spark, subscription, DELIVERY_COLUMNS, max_files=max_files)
     notifications.load_history(deliveries, table, StreamRun(checkpoint, timeout), mode)
 
 
@@ -335,7 +400,7 @@ def drain_subscription(
     timeout: float | None = None,
 ) -> DataFrame:
     """Save every delivery that waits in a folder, in bounded batches, then stop."""
-    deliveries = read_folder_stream(spark, subscription, max_files=max_files)
+    deliveries = read_folder_stream(spark, subscription, DELIVERY_COLUMNS, max_files=max_files)
     return notifications.drain_subscription(deliveries, table, StreamRun(checkpoint, timeout))
 
 
@@ -343,8 +408,8 @@ def watch_objects(
     spark: SparkSession, subscription: str, table: str, checkpoint: str, *, every: str | None = None
 ) -> DataFrame:
     """Keep each stored object's current version from a folder of notifications."""
-    run = StreamRun(checkpoint, every=every)
-    return notifications.keep_object_state(read_folder_stream(spark, subscription), table, run)
+    deliveries = read_folder_stream(spark, subscription, DELIVERY_COLUMNS)
+    return notifications.keep_object_state(deliveries, table, StreamRun(checkpoint, every=every))
 
 
 def watch_logs(
@@ -352,7 +417,7 @@ def watch_logs(
 ) -> DataFrame:
     """Keep a table of alerts from a folder of packed log lines."""
     run = StreamRun(checkpoint, every=every)
-    return keep_log_alerts(read_folder_stream(spark, logs), table, run)
+    return keep_log_alerts(read_folder_stream(spark, logs, LOG_COLUMNS), table, run)
 
 
 def publish_orders(
@@ -366,7 +431,7 @@ def publish_orders(
     every: str | None = None,
 ) -> None:
     """Publish a folder of orders to a topic, keyed by store."""
-    records = order_records(read_folder_stream(spark, orders))
+    records = order_records(read_folder_stream(spark, orders, PUBLISHED_COLUMNS))
     topics.publish(records, address, topic, StreamRun(checkpoint, every=every), partitions)
 
 

@@ -7,6 +7,7 @@ All quantifiers are possessive, so the work stays linear in the length of the te
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -14,7 +15,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = r"\x{FEFF}"
+_BYTE_ORDER_MARK = r"(?:\A\ufeff)?+"
 
 
 @dataclass(frozen=True)
@@ -75,6 +76,17 @@ def record_fields(record: Column, dialect: CsvDialect = STANDARD_CSV) -> Column:
     return F.when(reduce(or_, map(delimited.contains, marks)), cells).otherwise(plain)
 
 
+def whole_records_length(text: str, dialect: CsvDialect) -> int:
+    """Say how far a text, which starts with a record, consists of records that have ended."""
+    return re.match(rf"{_BYTE_ORDER_MARK}(?:{_record(dialect)}\r?\n)*+", text).end()
+
+
+def header_length(text: str, dialect: CsvDialect) -> int:
+    """Say where the first non-blank record of a text ends, or give 0 if it has none."""
+    found = re.match(_next_record(dialect, r"\Z"), text)
+    return found.end() if found else 0
+
+
 def _unquote(cell: Column, quote_mark: str) -> Column:
     quote = _literal(quote_mark)
     # A match is a run of plain text, then either a doubled quote or the closing one and the rest.
@@ -98,9 +110,18 @@ def _quoted_part(dialect: CsvDialect) -> str:
     return f"(?:{quote}[^{quote}]*+(?:{quote}{quote}[^{quote}]*+)*+{quote}?+)?+"
 
 
-def _record_pattern(dialect: CsvDialect) -> str:
+def _record(dialect: CsvDialect) -> str:
     delimiter = _literal(dialect.delimiter)
-    padding = "[" + " \t".replace(dialect.delimiter, "") + "]*+"
     cell = rf"{_spaces(dialect)}{_quoted_part(dialect)}(?:[^{delimiter}\r\n]++|\r(?!\n))*+"
-    blank_lines = rf"(?:\A{_BYTE_ORDER_MARK})?+(?:{padding}\r?\n)*+(?!{padding}\z)"
-    return rf"\G{blank_lines}({cell}(?:{delimiter}{cell})*+)(?:\r?\n)?"
+    return f"{cell}(?:{delimiter}{cell})*+"
+
+
+def _next_record(dialect: CsvDialect, end_of_text: str) -> str:
+    """Java and Python read these patterns alike, but for their sign for the end of the text."""
+    padding = "[" + " \t".replace(dialect.delimiter, "") + "]*+"
+    blank_lines = rf"{_BYTE_ORDER_MARK}(?:{padding}\r?\n)*+(?!{padding}{end_of_text})"
+    return rf"{blank_lines}({_record(dialect)})(?:\r?\n)?"
+
+
+def _record_pattern(dialect: CsvDialect) -> str:
+    return r"\G" + _next_record(dialect, r"\z")

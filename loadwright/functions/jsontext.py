@@ -6,6 +6,7 @@ returns parts of broken documents. These expressions accept only one complete JS
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -16,14 +17,19 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
+    # By default the parser takes deep nesting, long numbers and long strings for errors.
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
 }
 _ASCII_WITH_NULLS = {"writeNonAsciiCharacterAsCodePoint": "true", "ignoreNullFields": "false"}
 
 # The text is parsed as the first of two list items. The parser reaches this key in the second
-# item only if the text held exactly one value.
-_END_KEY = "end_of_json_text"
+# item only if the text held exactly one value. The key is random, so no text can supply it.
+_END_KEY = f"end_{secrets.token_hex(8)}"
 _END_ITEM = f'{{"{_END_KEY}":1}}'
 
+# Spark cannot write a value out again as text if it is nested more deeply than this.
+_DEEPEST_COPY = 1000
+
 
 def parse_object(data: Column, fields: str) -> Column:
     """Read the `fields` (DDL) of a complete UTF-8 JSON object; anything else gives null.
@@ -57,7 +63,10 @@ def parse_value(data: Column) -> Column:
     def unwrap(item: Column, end: Column, is_clean: Column) -> Column:
         return F.when(is_clean & (end == _END_ITEM), item)
 
-    return _parse_wrapped(data, StringType(), unwrap)
+    text = F.btrim(F.try_validate_utf8(data.cast("string")), F.lit(" \t\r\n"))
+    may_be_deep = (F.octet_length(data) > 2 * _DEEPEST_COPY) & F.left(text, F.lit(1)).isin("[", "{")
+    uncopied = F.when(may_be_deep & _is_one_value(text), text)
+    return F.coalesce(_parse_wrapped(data, StringType(), unwrap), uncopied)
 
 
 def json_string(value: Column) -> Column:
@@ -87,6 +96,16 @@ def merge_maps(base: Column, overrides: Column) -> Column:
     return F.map_zip_with(base, overrides, choose)
 
 
+def _is_one_value(text: Column) -> Column:
+    """Have the parser skip the text. Only a single value fits both after a key and in a list."""
+
+    def fits(before: str, after: str) -> Column:
+        wrapped = F.concat(F.lit(f'{{"":{before}'), text, F.lit(f'{after},"{_END_KEY}":1}}'))
+        return F.from_json(wrapped, f"{_END_KEY} int, broken string", _STRICT)[_END_KEY].isNotNull()
+
+    return fits("", "") & fits("[", "]")
+
+
 def _parse_wrapped(data: Column, item_type: DataType, unwrap: Callable[..., Column]) -> Column:
     """Give `unwrap` the parsed text, the parsed end item, and whether there was no complaint."""
     text = F.try_validate_utf8(data.cast("string"))

@@ -3,41 +3,64 @@
 from __future__ import annotations
 
 import codecs
+from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 # A word is a run of Unicode letters, Unicode numbers, underscores and ASCII apostrophes.
 WORD_CHARACTERS = r"\p{L}\p{N}_'"
 
-# Python's codec names and the charsets that Spark knows them by.
-_WIDE_CHARSETS = {
-    "utf-16": "UTF-16",
-    "utf-16-be": "UTF-16BE",
-    "utf-16-le": "UTF-16LE",
-    "utf-32": "UTF-32",
-}
-
 
 def decode_bytes(data: Column, encoding: str = "utf-8") -> Column:
-    """Read bytes as text.
+    """Read bytes as text, in any encoding that Python knows.
 
-    Invalid UTF-8 becomes the replacement character. `ascii` drops every non-ASCII byte, which
-    makes feeds of mixed encodings comparable.
+    Invalid bytes become the replacement character. `ascii` drops them instead, which makes feeds of
+    mixed encodings comparable. UTF-8 and all single-byte encodings are read in the JVM.
     """
     codec, as_utf8 = codecs.lookup(encoding).name, data.cast("string")
     if codec == "utf-8":
         return F.make_valid_utf8(as_utf8)
-    if codec in _WIDE_CHARSETS:
-        return F.decode(data, _WIDE_CHARSETS[codec])
-    if codec not in ("ascii", "iso8859-1"):
-        raise ValueError(f"unsupported encoding: {encoding}")
+    if (characters := _single_byte_characters(codec)) is None:
+        return _in_python(lambda value: value.decode(codec, "replace"), data, pa.string())
     text = F.decode(data, "ISO-8859-1")
+    moved = {chr(byte): found for byte, found in enumerate(characters) if found != chr(byte)}
     if codec == "ascii":
         text = F.regexp_replace(text, r"[^\x00-\x7F]+", "")
+    elif moved:
+        text = F.translate(text, "".join(moved), "".join(moved.values()))
+    if any(map(str.isascii, moved)):
+        return text
     return F.when(_is_ascii(as_utf8), as_utf8).otherwise(text)
 
 
+def is_valid_in(data: Column, encoding: str) -> Column:
+    """Say whether all bytes stand for characters in an encoding."""
+    codec = codecs.lookup(encoding).name
+
+    def decodes(value: bytes) -> bool:
+        return value.decode(codec, "ignore") == value.decode(codec, "replace")
+
+    if codec == "utf-8":
+        return F.is_valid_utf8(data.cast("string"))
+    if (characters := _single_byte_characters(codec)) is None:
+        return _in_python(decodes, data, pa.bool_())
+    unused = "".join(rf"\x{byte:02X}" for byte, found in enumerate(characters) if found == "\ufffd")
+    return ~F.decode(data, "ISO-8859-1").rlike(f"[{unused}]") if unused else F.lit(True)
+
+
+def error_handler(encoding: str) -> str:
+    """Name the handler with which Python's decoder treats invalid bytes like `decode_bytes`."""
+    return "ignore" if codecs.lookup(encoding).name == "ascii" else "replace"
+
+
+def without_byte_order_mark(text: Column) -> Column:
+    """Drop one byte order mark from the start of a text."""
+    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+
+
 def mask_non_ascii(text: Column) -> Column:
     """Replace each non-ASCII code point by one question mark."""
     return F.when(_is_ascii(text), text).otherwise(F.regexp_replace(text, r"[^\x00-\x7F]", "?"))
@@ -78,6 +101,20 @@ def sequence_label(number: Column, width: int = 4) -> Column:
     return F.right(F.concat(F.lit("0" * width), number.cast("string")), F.lit(width))
 
 
+def _single_byte_characters(codec: str) -> list[str] | None:
+    """Give the character of each byte, or None if some bytes only start a character."""
+    decoder = codecs.getincrementaldecoder(codec)
+    characters = [decoder("replace").decode(bytes([byte])) for byte in range(256)]
+    return characters if all(len(found) == 1 for found in characters) else None
+
+
+def _in_python(convert: Callable[[bytes], object], data: Column, result: pa.DataType) -> Column:
+    def convert_all(values: pa.Array) -> pa.Array:
+        return pa.array([None if v is None else convert(v) for v in values.to_pylist()], result)
+
+    return F.arrow_udf(convert_all, from_arrow_type(result))(data)
+
+
 def _is_ascii(text: Column) -> Column:
     """Most values are pure ASCII, and this test costs far less than converting them."""
     return (F.length(text) == F.octet_length(text)) & F.is_valid_utf8(text)

@@ -9,6 +9,7 @@ from loadwright.frames import small_frame
 from loadwright.operators.logs import flagged_text
 from loadwright.operators.suppression import mark_suppressed, parse_rules
 from loadwright.sinks.files import write_json_lines
+from loadwright.sources.files import read_json_lines
 from loadwright.sources.lines import read_text
 from loadwright.sources.objects import object_lines, select_objects
 from loadwright.storage import exists
@@ -43,7 +44,14 @@ def build_digests(lines: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def send_digests(lines: DataFrame, rules: DataFrame, outbox: str) -> DataFrame:
-    """Append the digests that are not suppressed to `outbox` as JSON Lines, and return all."""
+    """Append the digests that are not suppressed to `outbox` as JSON Lines, and return all.
+
+    A digest that is already there is not sent again; a run that has logged more gets a new one.
+    """
     digests = pin(build_digests(lines, rules))
-    write_json_lines(digests.where(~F.col("suppressed")).drop("suppressed"), outbox, mode="append")
+    due = digests.where(~F.col("suppressed")).drop("suppressed")
+    if exists(lines.sparkSession, outbox):
+        sent = read_json_lines(lines.sparkSession, outbox, due.schema)
+        due = due.join(sent, ["log_file", "digest"], "left_anti").select(*due.columns)
+    write_json_lines(due, outbox, mode="append")
     return digests

@@ -2,30 +2,51 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.frames import evaluate_once, union_all
 from loadwright.functions.jsontext import merge_maps, parse_entries
+from loadwright.jobs.costs import COST_FIELDS, check_costs
+from loadwright.jobs.dish_sales import check_till_lines
+from loadwright.jobs.films import FILM_DIALECT, FILM_NUMBERS
 from loadwright.jobs.order_feed import check_orders
 from loadwright.jobs.people import check_people
-from loadwright.jobs.tills import TILL_SUFFIXES
-from loadwright.operators.conform import REJECT_REASON, bad_rows
-from loadwright.sources.archives import unreadable_objects
+from loadwright.jobs.tills import TILL_DIALECT, TILL_SUFFIXES
+from loadwright.operators.conform import REJECT_REASON, bad_rows, check_text
+from loadwright.sources import ocr
+from loadwright.sources.delimited import records_by_header
 from loadwright.sources.json_objects import calendar_problems, field_list_schemas
 from loadwright.sources.lines import skip_headers
 from loadwright.sources.notifications import HISTORY_COLUMNS, READERS
-from loadwright.sources.objects import object_lines, select_objects
+from loadwright.sources.objects import object_lines, select_objects, unpack_lines
 
 
 def landing_problems(objects: DataFrame) -> DataFrame:
-    """Give each `problem` of each landed file, with its number of `occurrences` in that file."""
-    people = check_people(object_lines(select_objects(objects, "people/", ".jsonl")))
+    """Give each `problem` of each landed file, with its number of `occurrences` in that file.
+
+    Every kind of file goes through the checks of the job that reads it. Rule files are not listed,
+    as any line of theirs is a rule.
+    """
+    files = partial(select_objects, objects)
+    till_lines, damaged = unpack_lines(files("pos/", TILL_SUFFIXES), TILL_DIALECT.encoding)
+    films = records_by_header(files("films/", ".csv"), FILM_DIALECT, FILM_NUMBERS.names)
+    checked = [
+        check_costs(records_by_header(files("costs/", ".csv"), names=COST_FIELDS)),
+        check_text(films, FILM_NUMBERS),
+        check_till_lines(till_lines),
+        check_people(object_lines(files("people/", ".jsonl"))),
+        ocr.check_words(files("scans/", ".tsv")),
+        ocr.check_boxes(files("scans/", ".box")),
+        ocr.unused_orientation_lines(files("scans/", ".osd")),
+    ]
     findings = [
-        unreadable_objects(select_objects(objects, "pos/", TILL_SUFFIXES)),
-        calendar_problems(select_objects(objects, "calendar/", ".json")),
-        field_list_schemas(select_objects(objects, "schemas/", ".json")).drop("ddl").dropna(),
-        bad_rows(people).select("object_key", REJECT_REASON),
+        damaged,
+        calendar_problems(files("calendar/", ".json")),
+        field_list_schemas(files("schemas/", ".json")).drop("ddl").dropna(),
+        *(bad_rows(rows).select("object_key", REJECT_REASON) for rows in checked),
     ]
     problems = union_all(rows.toDF("object_key", "problem") for rows in findings)
     return problems.groupBy("object_key", "problem").agg(F.count("*").alias("occurrences"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.delimited import CsvDialect
-from loadwright.operators.conform import check_text, ensure_columns, nan_to_null
+from loadwright.operators.conform import REJECT_REASON, check_text, ensure_columns, nan_to_null
 from loadwright.operators.metrics import TAX_RATE, add_tax, cost_means
 from loadwright.operators.usercode import typed_transform
 from loadwright.schema import from_field_list
@@ -27,6 +27,14 @@ _USABLE_COST = from_field_list(
 )
 
 
+def check_costs(records: DataFrame) -> DataFrame:
+    """Type `id` and `cost`, giving checked rows. Only a rejected one keeps their text."""
+    texts = {f"{name}_text": F.col(name) for name in _USABLE_COST.names}
+    checked = check_text(records.withColumns(texts), _USABLE_COST)
+    is_rejected = F.col(REJECT_REASON).isNotNull()
+    return checked.withColumns({name: F.when(is_rejected, F.col(name)) for name in texts})
+
+
 def write_taxed_means(
     spark: SparkSession,
     root: str,
@@ -36,14 +44,16 @@ def write_taxed_means(
     rate: float = TAX_RATE,
     quarantine: str | None = None,
     mode: FileMode = "error",
+    multiline: bool = True,
 ) -> DataFrame:
     """Read each file under its own header and write a line of `id: mean taxed cost` per id.
 
     Returns `id`, `n` and `taxed_mean`. Unusable records go to `quarantine` with their file's key.
+    Without `multiline` no field may span lines, and several tasks can read one large file.
     """
-    records = read_file_records(spark, root, patterns, names=_USABLE_COST.names)
-    records = records.withColumns({"id_text": F.col("id"), "cost_text": F.col("cost")})
-    with cached(check_text(records, _USABLE_COST)) as checked:
+    names = _USABLE_COST.names
+    records = read_file_records(spark, root, patterns, names=names, multiline=multiline)
+    with cached(check_costs(records)) as checked:
         means = cost_means(set_aside(checked, quarantine), ["id"], rate=rate)
         means = pin(means.select("id", "n", F.col("total_mean").alias("taxed_mean")))
     write_text(means, F.concat_ws(": ", "id", "taxed_mean"), output, mode)

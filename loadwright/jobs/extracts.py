@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from loadwright.operators.conform import conform
+from loadwright.operators.conform import check_typed, conform, good_rows_or_fail
 from loadwright.runlog import job_run
 from loadwright.sinks.files import write_csv
+from loadwright.sources.files import read_csv
 from loadwright.warehouse.layout import UNPARTITIONED, Layout
-from loadwright.warehouse.loads import load_files
 from loadwright.warehouse.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -39,7 +39,8 @@ def conform_and_load(
     """Replace a table's rows by a conformed extract. The table gets `layout` if it is new.
 
     The staged CSV files, in the new folder `staging`, remain as a readable record of the load, and
-    the source is read only once. Not one bad row is allowed.
+    the source is read only once. Not one bad row is allowed: the first fails the load, and the
+    table keeps its earlier rows.
     """
     with job_run("conform_and_load", log_folder) as log:
         present = {name.lower() for name in extract.columns}
@@ -50,6 +51,8 @@ def conform_and_load(
         logger.info("staged the extract in %s", staging)
 
         staged = StructType([schema[f.name] if f.name in schema.names else f for f in rows.schema])
-        table.create(staged, layout)
-        report = load_files(staging, staged, table, mode="replace", multiline=True)
-    return ExtractReport(report.loaded, log.problems)
+        checked = check_typed(read_csv(table.spark, staging, staged), staged)
+        table.create(staged, layout).replace(good_rows_or_fail(checked), schema=staged)
+        loaded = table.read().count()
+        logger.info("loaded %d rows into %s", loaded, table.name)
+    return ExtractReport(loaded, log.problems)

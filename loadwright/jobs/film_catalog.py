@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.jobs.movie_model import extend_model, offered_rows
 from loadwright.operators.joins import join_lookup
 from loadwright.operators.ordering import surrogate_keys
 from loadwright.workspace import pin
@@ -12,19 +13,29 @@ from loadwright.workspace import pin
 CREDIT_COLUMNS = ("title", "lead_actor_actress")
 
 
-def model_inputs(records: DataFrame) -> dict[str, DataFrame]:
-    """Give each title and each lead actor an id, and link them, as inputs for `load_model`.
+def load_credits(records: DataFrame, dataset: str) -> None:
+    """Add the titles, lead actors and links between them that a dataset's model does not have.
 
-    A film without a known lead has no link, and a record without a title is left out.
+    Known titles and names keep their ids, and new ones continue after the greatest, so loading the
+    same records again changes nothing. A film without a known lead has no link, and a record
+    without a title is left out.
     """
-    named = records.select(*CREDIT_COLUMNS).toDF("title", "cast_name")
+    spark, named = records.sparkSession, records.select(*CREDIT_COLUMNS).toDF("title", "cast_name")
     roles = pin(named.dropna(subset="title").distinct())
-    movies = surrogate_keys(roles, ["title"], "mid")
-    cast = surrogate_keys(roles, ["cast_name"], "cast_id")
-    with_movies = join_lookup(roles, movies, ["title"], "inner")
-    links = join_lookup(with_movies, cast, ["cast_name"], "inner", keys_from=roles)
-    return {
+
+    def with_ids(links: DataFrame, table: str, name: str, key: str) -> tuple[DataFrame, DataFrame]:
+        known = offered_rows(spark, dataset, table).select(key, name)
+        new = surrogate_keys(roles, [name], key, known)
+        ids = known.groupBy(name).agg(F.min(key).alias(key)).unionByName(new)
+        return join_lookup(links, ids, [name], "inner", keys_from=roles), new
+
+    links, movies = with_ids(roles, "movies", "title", "mid")
+    links, cast = with_ids(links, "cast_members", "cast_name", "cast_id")
+    known_links = offered_rows(spark, dataset, "movie_actors")
+    additions = {
         "movies": movies.withColumn("price", F.lit(None).cast("decimal(2,0)")),
         "cast_members": cast,
-        "movie_actors": links.select("mid", "cast_id"),
+        # Pinned, because adding the movies changes the tables from which the links are made.
+        "movie_actors": pin(links.join(known_links, known_links.columns, "left_anti")),
     }
+    extend_model(spark, additions, dataset)

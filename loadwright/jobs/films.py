@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructType
 
 from loadwright.functions.delimited import CsvDialect
-from loadwright.functions.numbers import in_millions, parse_decimal, parse_integer
-from loadwright.operators.conform import ensure_columns
+from loadwright.functions.numbers import in_millions
+from loadwright.operators.conform import ensure_columns, parse_as
 from loadwright.operators.ordering import number_rows
 from loadwright.sinks.files import FileMode, write_csv
 from loadwright.sources.folders import Patterns, read_file_records
 
 FILM_DIALECT = CsvDialect(encoding="latin-1")
+FILM_NUMBERS = StructType().add("year_release", IntegerType()).add("box_office", DoubleType())
 FIRST_YEAR = 1990
 
 _DESCRIPTION = ("country", "type_of_subject", "lead_actor_actress")
@@ -25,10 +27,7 @@ def clean_films(records: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
     subjects stays twice.
     """
     records = ensure_columns(records, ["title", "year_release", "box_office", *_DESCRIPTION])
-    numbers = {
-        "year_release": parse_integer(F.col("year_release"), "int"),
-        "box_office": parse_decimal(F.col("box_office")),
-    }
+    numbers = {field.name: parse_as(F.col(field.name), field.dataType) for field in FILM_NUMBERS}
     recent = records.withColumns(numbers).where(F.col("year_release") >= first_year)
     films = recent.dropna(subset="box_office").distinct()
     return films.select(
@@ -41,13 +40,21 @@ def clean_films(records: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
 
 
 def write_film_ranking(
-    spark: SparkSession, root: str, patterns: Patterns, output: str, mode: FileMode = "error"
+    spark: SparkSession,
+    root: str,
+    patterns: Patterns,
+    output: str,
+    mode: FileMode = "error",
+    *,
+    multiline: bool = True,
 ) -> DataFrame:
     """Write the cleaned films as CSV by falling earnings, and return them with `row_no` from 0.
 
-    The files, taken in name order, continue one another.
+    The files, taken in name order, continue one another. Without `multiline` no field may span
+    lines, and several tasks can read one large file.
     """
-    films = clean_films(read_file_records(spark, root, patterns, FILM_DIALECT).drop("object_key"))
+    records = read_file_records(spark, root, patterns, FILM_DIALECT, multiline=multiline)
+    films = clean_films(records.drop("object_key"))
     ranked = number_rows(films, [F.desc("earnings"), "title"], "row_no", start=0)
     write_csv(ranked.drop("row_no"), output, mode=mode)
     return ranked

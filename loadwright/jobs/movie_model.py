@@ -77,6 +77,7 @@ MODEL = (
 )
 
 RATING_VIEW = "movie_ratings"
+_REJECTED = "_rejected"
 
 # Joining reviews to purchases would pair each with each. Both are reduced to one row per movie
 # first; the revenue that the pairing would give is the true one times the number of reviews.
@@ -130,21 +131,27 @@ def load_model(spark: SparkSession, inputs: Mapping[str, DataFrame], dataset: st
     Rejected rows go to `<table>_rejected` with their verdict. A table without an input stays empty.
     Returns the number of rows `n` per `table_name` and `verdict`.
     """
-    if unknown := set(inputs) - {rules.name for rules in MODEL}:
-        raise ValueError(f"the model has no tables named {sorted(unknown)}")
-    loaded: dict[str, DataFrame] = {}
-    verdicts = []
+    _refuse_unknown_tables(inputs)
     for rules in MODEL:
         table = Table(spark, f"{dataset}.{rules.name}")
-        rejected = table.sibling("_rejected")
         table.drop()
-        rejected.drop()
-        table.create(rules.columns)
+        table.sibling(_REJECTED).drop()
+    return extend_model(spark, inputs, dataset)
+
+
+def extend_model(spark: SparkSession, inputs: Mapping[str, DataFrame], dataset: str) -> DataFrame:
+    """Like `load_model`, but keep what is stored. The inputs must use keys that are still free."""
+    _refuse_unknown_tables(inputs)
+    loaded: dict[str, DataFrame] = {}
+    verdicts = []
+    for rules in MODEL:
+        table = Table(spark, f"{dataset}.{rules.name}").create(rules.columns)
         if rules.name in inputs:
             rows = inputs[rules.name].select(_column_names(rules))
             with cached(judge_rows(rows, rules, loaded)) as judged:
+                refused = judged.where(F.col(VERDICT) != LOADED)
+                rejected = save_table(refused, table.sibling(_REJECTED).name)
                 table.append(judged.where(F.col(VERDICT) == LOADED))
-                save_table(judged.where(F.col(VERDICT) != LOADED), rejected.name)
             name = F.lit(rules.name).alias("table_name")
             verdicts.append(table.read().select(name, F.lit(LOADED).alias(VERDICT)))
             verdicts.append(rejected.read().select(name, VERDICT))
@@ -153,5 +160,18 @@ def load_model(spark: SparkSession, inputs: Mapping[str, DataFrame], dataset: st
     return union_all(verdicts).groupBy("table_name", VERDICT).agg(F.count("*").alias("n"))
 
 
+def offered_rows(spark: SparkSession, dataset: str, name: str) -> DataFrame:
+    """Give all rows that a table of the model was offered so far, loaded or rejected."""
+    (rules,) = (rules for rules in MODEL if rules.name == name)
+    table = Table(spark, f"{dataset}.{name}").create(rules.columns)
+    holders = [table, *filter(Table.exists, [table.sibling(_REJECTED)])]
+    return union_all(holder.read().select(_column_names(rules)) for holder in holders)
+
+
+def _refuse_unknown_tables(inputs: Mapping[str, DataFrame]) -> None:
+    if unknown := set(inputs) - {rules.name for rules in MODEL}:
+        raise ValueError(f"the model has no tables named {sorted(unknown)}")
+
+
 def _column_names(rules: TableRules) -> list[str]:
     return StructType.fromDDL(rules.columns).names

@@ -51,8 +51,8 @@ def replace_orders(
     feed: Feed, table: Table, *, schema: StructType = FEED_SCHEMA, quarantine: str | None = None
 ) -> None:
     """Replace a table's rows by the good lines. Headers and other bad lines are set aside."""
-    with cached(check_orders(_lines(table.spark, feed), schema)) as checked:
-        table.replace(set_aside(checked, quarantine), schema=schema)
+    checked = check_orders(_lines(table.spark, feed), schema)
+    table.replace(set_aside(checked, quarantine), schema=schema)
 
 
 def bulk_load(
@@ -73,9 +73,8 @@ def bulk_load(
 
 def load_all_dates(feed: Feed, table: Table, load_no: int, quarantine: str | None = None) -> None:
     """Fill a table that is partitioned by order date, marking the rows with `load_no`."""
-    with cached(check_orders(_lines(table.spark, feed))) as checked:
-        orders = _marked(set_aside(checked, quarantine), load_no)
-        table.create(orders.schema, _BY_ORDER_DATE).replace(orders)
+    orders = _marked(set_aside(check_orders(_lines(table.spark, feed)), quarantine), load_no)
+    table.create(orders.schema, _BY_ORDER_DATE).replace(orders)
 
 
 def reload_date(
@@ -132,11 +131,11 @@ def load_taxed_orders(
     lines = skip_headers(_lines(table.spark, feed))
     fields = split_fields(lines, "raw_line", FEED_SCHEMA.names, _UNQUOTED)
     trimmed = fields.withColumns({name: empty_to_null(F.trim(name)) for name in typed.names})
-    with cached(_without_good_lines(check_text(trimmed.fillna({"brand": ""}), typed))) as checked:
-        orders = set_aside(checked, quarantine, strict=strict).select(*FEED_SCHEMA.names)
-        taxed = add_tax(orders, "subtotal", "subtotal_after_tax", rate)
-        banded = taxed.withColumn("band", threshold_band(F.col("subtotal_after_tax"), threshold))
-        table.replace(banded, schema=banded.schema)
+    checked = _without_good_lines(check_text(trimmed.fillna({"brand": ""}), typed))
+    orders = set_aside(checked, quarantine, strict=strict).select(*FEED_SCHEMA.names)
+    taxed = add_tax(orders, "subtotal", "subtotal_after_tax", rate)
+    banded = taxed.withColumn("band", threshold_band(F.col("subtotal_after_tax"), threshold))
+    table.replace(banded, schema=banded.schema)
     for band in ("over", "below"):
         write_json_lines(table.read().where(F.col("band") == band), f"{output}/{band}", mode)
 

@@ -14,9 +14,8 @@ from loadwright.functions.temporal import wall_clock
 from loadwright.functions.text import is_blank
 from loadwright.operators.joins import broadcast_if_small
 from loadwright.sinks.quarantine import append_report
-from loadwright.sources.archives import COMPRESSION_BY_SUFFIX, unpack_objects, unreadable_objects
 from loadwright.sources.delimited import records_by_position
-from loadwright.sources.objects import list_objects, object_lines, select_objects
+from loadwright.sources.objects import list_objects, select_objects, unpack_lines
 from loadwright.warehouse.layout import Layout, Partitioning
 from loadwright.warehouse.tables import Table, TableMissingError
 from loadwright.workspace import cached
@@ -30,12 +29,19 @@ TILL_COLUMNS = "store_id bigint, check_no bigint, dish string, quantity bigint,
 _BY_RUN = Layout(Partitioning("run_no"))
 
 
-def read_till_exports(files: DataFrame, report: str | None = None) -> DataFrame:
+def read_till_exports(
+    files: DataFrame,
+    report: str | None = None,
+    *,
+    columns: str = TILL_COLUMNS,
+    dialect: CsvDialect = TILL_DIALECT,
+    compression: str | None = "infer",
+) -> DataFrame:
     """Read till exports as typed rows, and report the files that cannot be unpacked."""
+    lines, unreadable = unpack_lines(files, dialect.encoding, compression)
     if report is not None:
-        compressed = select_objects(files, suffixes=list(COMPRESSION_BY_SUFFIX))
-        append_report(unreadable_objects(compressed), report)
-    return records_by_position(files, StructType.fromDDL(TILL_COLUMNS), TILL_DIALECT)
+        append_report(unreadable, report)
+    return records_by_position(lines, StructType.fromDDL(columns), dialect)
 
 
 def ledger_of(table: Table) -> Table:
@@ -56,7 +62,7 @@ def ingest_new_files(
     new. A run writes a partition of lines and then a partition of the ledger, which completes it.
     The lines of a run that stopped in between are discarded, so no file is loaded twice or in part.
     """
-    table.create_or_verify("object_key string, line_no int, line string, run_no int", _BY_RUN)
+    table.create_or_verify("object_key string, line_no bigint, line string, run_no int", _BY_RUN)
     ledger = ledger_of(table)
     if table.partitions() and not ledger.exists():
         raise TableMissingError(f"{table.name} has rows, but its ledger {ledger.name} is gone")
@@ -89,8 +95,7 @@ def ingest_status(table: Table) -> DataFrame:
 def _load_run(files: DataFrame, table: Table, run_no: int) -> None:
     run = F.lit(run_no).alias("run_no")
     status = F.when(F.col("unpack_error").isNull(), "loaded").otherwise("unreadable")
-    with cached(unpack_objects(files).withColumn("size_bytes", F.length("file_bytes"))) as unpacked:
-        lines = object_lines(unpacked, TILL_DIALECT.encoding).where(~is_blank(F.col("line")))
-        table.overwrite(lines.select("*", run), in_place=True)
-        handled = unpacked.select("object_key", status.alias("status"), run)
-        ledger_of(table).overwrite(handled, in_place=True)
+    lines, unreadable = unpack_lines(files, TILL_DIALECT.encoding)
+    table.overwrite(lines.where(~is_blank(F.col("line"))).select("*", run), in_place=True)
+    handled = files.select("object_key").join(unreadable, "object_key", "left")
+    ledger_of(table).overwrite(handled.select("*", status.alias("status"), run), in_place=True)

@@ -15,9 +15,6 @@ from loadwright.functions.text import strip_whitespace
 from loadwright.operators.metrics import bounded_mean, high_or_low
 from loadwright.workspace import pin
 
-# Larger parties are rare and share one category.
-LARGEST_PARTY = 12
-
 _HASHED_FEATURES = 1 << 13
 
 
@@ -66,7 +63,7 @@ def _features() -> dict[str, Column]:
         "_store": F.col("store_id"),
         "_channel": F.col("channel_id"),
         "_hour": F.hour("order_ts"),
-        "_party": F.when(guests > LARGEST_PARTY, LARGEST_PARTY).when(guests >= 0, guests),
+        "_party": F.when(guests >= 0, guests),
     }
     return {name: F.coalesce(value.cast("string"), F.lit("?")) for name, value in values.items()}
 

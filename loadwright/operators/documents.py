@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from loadwright.frames import column
 from loadwright.operators.conform import REJECT_REASON
@@ -27,12 +28,15 @@ def find(
     project: Sequence[str] | None = None,
     sort: Mapping[str, int] | None = None,
     limit: int = 0,
+    *,
+    exclude: Sequence[str] = (),
 ) -> DataFrame:
     """Give the matching documents, numbered in `result_pos`. A limit of 0 means all of them.
 
     `sort` maps paths to `ASCENDING` or `DESCENDING`; absent values count as the lowest, and the id
-    breaks ties. `project` lists the paths to return, each under its last name. The defaults give
-    whole documents in id order.
+    breaks ties. `project` lists the paths to return, each under its last name, and `exclude` those
+    to leave out; the filter and the sort see all fields. The defaults give whole documents in id
+    order.
     """
     directions = dict(sort or {})
     directions.setdefault(id_field, ASCENDING)
@@ -42,7 +46,9 @@ def find(
         for path, direction in directions.items()
     ]
     sort_values = [F.col(path).alias(name) for path, name in scratch.items()]
-    wanted = documents.where(matches(where)).select(*(project or ["*"]), *sort_values)
+    wanted = without_fields(documents.where(matches(where)).select("*", *sort_values), exclude)
+    if project:
+        wanted = wanted.select(*project, *scratch.values())
     return top_rows(wanted, order, limit, RESULT_POSITION).drop(*scratch.values())
 
 
@@ -51,21 +57,21 @@ def find_one(
     id_field: str,
     where: Column | None = None,
     project: Sequence[str] | None = None,
+    *,
+    exclude: Sequence[str] = (),
 ) -> DataFrame:
     """Give the matching document with the lowest id, or no row."""
     first = documents.where(matches(where)).orderBy(column(id_field)).limit(1)
-    return first.select(*(project or ["*"]))
+    return without_fields(first, exclude).select(*(project or ["*"]))
 
 
 def without_fields(documents: DataFrame, paths: Sequence[str]) -> DataFrame:
-    """Project by exclusion: drop the named fields, at any depth, and keep all others."""
-    for path in paths:
-        top, _, inner = path.partition(".")
-        if not inner:
-            documents = documents.drop(top)
-        elif _type_at(documents.schema, path) is not None:
-            documents = documents.withColumn(top, column(top).dropFields(inner))
-    return documents
+    """Project by exclusion: drop the named fields, at any depth, and keep all others.
+
+    A path through a list applies to every element. A field that is left without parts goes too.
+    """
+    steps = [path.split(".") for path in paths]
+    return documents.select(*_remaining_fields(column, documents.schema, steps))
 
 
 def matches(where: Column | None) -> Column:
@@ -124,6 +130,29 @@ def check_new_documents(new: DataFrame, stored: DataFrame, id_field: str) -> Dat
     return checked.withColumn(REJECT_REASON, F.coalesce(missing, F.col(REJECT_REASON)))
 
 
+def _remaining_fields(
+    field_of: Callable[[str], Column], fields: StructType, paths: list[list[str]]
+) -> list[Column]:
+    remaining = []
+    for field in fields:
+        below = [rest for name, *rest in paths if name.lower() == field.name.lower()]
+        kept = _without(field_of(field.name), field.dataType, below) if all(below) else None
+        if kept is not None:
+            remaining.append(kept.alias(field.name))
+    return remaining
+
+
+def _without(value: Column, data_type: DataType, paths: list[list[str]]) -> Column | None:
+    """Give what remains of a value without the paths below it, or None if nothing does."""
+    if paths and isinstance(data_type, StructType):
+        remaining = _remaining_fields(value.getField, data_type, paths)
+        return F.when(value.isNotNull(), F.struct(*remaining)) if remaining else None
+    if paths and isinstance(data_type, ArrayType):
+        trimmed = partial(_without, data_type=data_type.elementType, paths=paths)
+        return None if trimmed(value[0]) is None else F.transform(value, lambda item: trimmed(item))
+    return value
+
+
 def _apply(current: Column, data_type: DataType, change: Any) -> Column:
     """Apply a tree of changes, whose leaves are a new value or None for a removal."""
     if not isinstance(change, dict):

@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 from loadwright.frames import column
 
-# Every non-empty set of samples is a pool, so their number doubles with each sample.
-MAX_SAMPLES = 8
-
 
 def highest_serial(maximum: Column, size: Column) -> Column:
     """Add the mean gap to the greatest serial seen (Goodman, 1952). An empty sample gives null."""
@@ -32,15 +29,22 @@ def estimate_population(rows: DataFrame, keys: Sequence[str], serial: str) -> Da
 
 
 def pooled_estimates(
-    rows: DataFrame, keys: Sequence[str], sample: str, serial: str, samples: Sequence[Any]
+    rows: DataFrame,
+    keys: Sequence[str],
+    sample: str,
+    serial: str,
+    samples: Sequence[Any],
+    *,
+    max_samples: int = 8,
 ) -> DataFrame:
     """Estimate from every union of the named samples and summarize the estimates of each key.
 
     Gives `pools`, `estimate_mean` and `estimate_median`, leaving empty pools out. A pool's maximum
-    and size follow from those of its samples, so the rows are aggregated only once.
+    and size follow from those of its samples, so the rows are aggregated only once. Each sample
+    doubles the number of pools, so more than `max_samples` are taken for a mistake.
     """
-    if not 1 <= len(samples) <= MAX_SAMPLES:
-        raise ValueError(f"name from 1 to {MAX_SAMPLES} samples")
+    if not 1 <= len(samples) <= max_samples:
+        raise ValueError(f"name from 1 to {max_samples} samples")
     number, places = column(serial), range(len(samples))
     members = [F.when(column(sample) == label, number) for label in samples]
     totals = (

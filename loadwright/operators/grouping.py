@@ -6,7 +6,7 @@ into pieces that different tasks sort or count, and the second only joins the fi
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,10 +36,8 @@ def collect_in_order(position: Column | str, value: Column | str) -> Column:
 
 def group_values(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Give each key the rising list of all its integer values, repeats included, nulls first."""
-    number = column(value)
-    nulls = F.array_repeat(F.lit(None), F.count_if(number.isNull()).cast("int"))
-    piece = F.concat(nulls, F.sort_array(F.collect_list(number))).alias("piece")
-    pieces = rows.groupBy(*map(column, keys), _page(number, PAGE_WIDTH)).agg(piece)
+    repeated = F.flatten(F.zip_with("values", "counts", _repeat)).alias("piece")
+    pieces = value_pages(rows, keys, value).select(*map(column, keys), "page", repeated)
     whole = F.flatten(collect_in_order("page", "piece"))
     return pieces.groupBy(*map(column, keys)).agg(whole.alias(name))
 
@@ -66,23 +64,40 @@ def cogroup(inputs: Mapping[str, tuple[DataFrame, str]], keys: Sequence[str]) ->
     `inputs` maps the name of a list to a frame and its value column, of any sortable type. Equal
     values travel as one counted row and are repeated only at the end. Null is a key like any other.
     """
-    key_columns = [column(key) for key in keys]
-    tagged = union_all(
-        (
-            rows.select(*key_columns, F.lit(side).alias("_side"), column(value).alias(name))
-            for side, (name, (rows, value)) in enumerate(inputs.items())
-        ),
-        ragged=True,
+    runs = _counted_values(inputs, keys).groupBy(*map(column, keys)).agg(*_runs(inputs))
+    lists = {n: F.zip_with(column(n)["value"], column(n)["times"], _repeat) for n in inputs}
+    return runs.withColumns({name: F.flatten(repeats) for name, repeats in lists.items()})
+
+
+def cogroup_pages(
+    inputs: Mapping[str, tuple[DataFrame, str]], keys: Sequence[str], width: int = PAGE_WIDTH
+) -> DataFrame:
+    """Give what `cogroup` does for integer values in rows of bounded size, however large a key is.
+
+    A `page` covers `width` consecutive integers, or the nulls. Its lists hold each `value` that
+    occurs once, with how many `times` it does.
+    """
+    page = _page(F.coalesce(*map(column, inputs)), width)
+    return _counted_values(inputs, keys).groupBy(*map(column, keys), page).agg(*_runs(inputs))
+
+
+def _counted_values(inputs: Mapping[str, tuple[DataFrame, str]], keys: Sequence[str]) -> DataFrame:
+    sides = (
+        rows.select(*map(column, keys), F.lit(side).alias("_side"), column(value).alias(name))
+        for side, (name, (rows, value)) in enumerate(inputs.items())
     )
-    counted = tagged.groupBy(*map(column, tagged.columns)).agg(F.count("*").alias("_times"))
+    tagged = union_all(sides, ragged=True)
+    return tagged.groupBy(*map(column, tagged.columns)).agg(F.count("*").alias("_times"))
+
+
+def _runs(names: Iterable[str]) -> Iterator[Column]:
+    for side, name in enumerate(names):
+        run = F.struct(column(name).alias("value"), F.col("_times").alias("times"))
+        yield F.sort_array(F.collect_list(F.when(F.col("_side") == side, run))).alias(name)
 
-    def values_of(side: int, name: str) -> Column:
-        run = F.struct(column(name).alias("value"), F.col("_times").cast("int").alias("times"))
-        runs = F.sort_array(F.collect_list(F.when(F.col("_side") == side, run)))
-        return F.flatten(F.transform(runs, lambda r: F.array_repeat(r["value"], r["times"])))
 
-    lists = [values_of(side, name).alias(name) for side, name in enumerate(inputs)]
-    return counted.groupBy(*key_columns).agg(*lists)
+def _repeat(value: Column, times: Column) -> Column:
+    return F.array_repeat(value, times.cast("int"))
 
 
 def _page(number: Column, width: int) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from loadwright.workspace import pin
 # A key is hot if it may hold this share of the rows, so there are at most 1 / share hot keys.
 HOT_KEY_SHARE = 0.005
 
+# A filter of a batch's keys has at most this many 64-bit words, which take 32 MB.
+MAX_FILTER_WORDS = 1 << 22
+
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
@@ -27,7 +31,12 @@ def measure_for_broadcast(rows: DataFrame) -> tuple[DataFrame, bool]:
     if limit < 0 or estimate <= limit:
         return rows, estimate <= limit
     rows = pin(rows)
-    return rows, rows.agg(_total_bytes(rows)).first()[0] <= limit
+    return rows, measured_bytes(rows) <= limit
+
+
+def measured_bytes(rows: DataFrame) -> int:
+    """Find the size of a frame by a pass over its rows."""
+    return rows.agg(_total_bytes(rows)).first()[0]
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -72,16 +81,25 @@ def narrow_to_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     """Rule out, without a shuffle, stored rows whose keys are not in a batch. Others may remain.
 
     The batch's range of an integer key reaches the scan and skips files. If its keys are within the
-    broadcast limit they filter exactly. The join that follows then grows with the batch, not with
-    the table.
+    broadcast limit they filter exactly, and otherwise through a Bloom filter of bounded size. The
+    join that follows then grows with the batch, not with the table.
     """
     wanted, first = batch.select(*map(column, keys)), column(keys[0])
-    size, low, high = wanted.agg(_total_bytes(wanted), F.min(first), F.max(first)).first()
+    measures = _total_bytes(wanted), F.count("*"), F.min(first), F.max(first)
+    size, count, low, high = wanted.agg(*measures).first()
     if isinstance(low, int):
         stored = stored.where(first.between(low, high))
-    if size > _broadcast_limit(wanted):
-        return stored
-    return stored.join(F.broadcast(wanted), list(keys), "left_semi")
+    if size <= _broadcast_limit(wanted):
+        return stored.join(F.broadcast(wanted), list(keys), "left_semi")
+
+    key_hash = F.xxhash64(*(column(key).try_cast(stored.schema[key].dataType) for key in keys))
+    word = F.pmod(F.shiftright(key_hash, 24), F.lit(min(count // 4 + 1, MAX_FILTER_WORDS)))
+    places = [F.shiftright(key_hash, 6 * n).bitwiseAND(63).cast("int") for n in range(4)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return stored.join(F.broadcast(words), may_match, "left_semi")
 
 
 def _total_bytes(rows: DataFrame) -> Column:

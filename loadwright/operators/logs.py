@@ -87,71 +87,49 @@ def summarize_runs(lines: DataFrame) -> DataFrame:
 def flagged_text(lines: DataFrame, lines_per_band: int = LINES_PER_BAND) -> DataFrame:
     """Give each run that has flagged lines their number and their `text`, in file order."""
     flagged = _with_band(lines.where(is_flagged(F.col("log_line"))), lines_per_band)
-    ended = flagged.withColumn("text", F.concat("log_line", F.lit("\n")))
-    runs = _join_lines(ended, ["log_file", "job_name"], separator="")
-    return runs.withColumnRenamed("lines", "flagged_lines")
+    run, ended = ["log_file", "job_name"], F.concat("log_line", F.lit("\n")).alias("text")
+    texts = flagged.select(*run, "band", "line_no", ended)
+    bands = _join_texts(texts, [*run, "band"], "line_no", "")
+    return _join_texts(bands, run, "band", "").withColumnRenamed("lines", "flagged_lines")
 
 
 def assemble_records(lines: DataFrame, lines_per_band: int = LINES_PER_BAND) -> DataFrame:
     """Give one row per record, with its continuation lines appended to the `message`.
 
-    Lines before a file's first record are dropped. A record that is directly followed by another
-    one in its band is complete after the first shuffle, which settles nearly all lines.
+    Lines before a file's first record are dropped. The lines are scanned, parsed and shuffled once,
+    and joined within their bands. Only the first and last piece of a band can belong to a record
+    that crosses bands, so only those are shuffled again.
     """
-    is_record = F.col("logged_at").isNotNull()
     parsed = _with_band(parse_log_lines(lines), lines_per_band).select(
         "log_file",
         "band",
         "line_no",
         *_HEADING,
-        F.when(is_record, F.col("line_no")).alias("record_no"),
+        F.when(F.col("logged_at").isNotNull(), F.col("line_no")).alias("record_no"),
         F.coalesce("message", "log_line").alias("text"),
     )
-    band = Window.partitionBy("log_file", "band").orderBy("line_no")
-    placed = parsed.withColumns(
-        {
-            "owner": F.max("record_no").over(band.rowsBetween(Window.unboundedPreceding, 0)),
-            "is_whole": is_record & F.lead("record_no").over(band).isNotNull(),
-        }
-    )
-    whole = placed.where("is_whole").withColumn("lines", F.lit(1).cast("bigint"))
-    pieces = (
-        placed.where(~F.col("is_whole"))
-        .join(_records_before_bands(parsed), ["log_file", "band"], "left")
-        .withColumn("owner", F.coalesce("owner", "record_before"))
-        .where(F.col("owner").isNotNull())
-    )
-    joined = _join_lines(pieces, ["log_file", "owner"], separator="\n", carried=_HEADING)
-    records = joined.unionByName(whole.select(*joined.columns))
-    return records.select(
-        "log_file",
-        F.col("owner").alias("line_no"),
-        *_HEADING,
-        "lines",
-        F.col("text").alias("message"),
-    )
-
-
-def _records_before_bands(parsed: DataFrame) -> DataFrame:
-    """Give each band the last record before it, by a window over just one number per band."""
-    bands = parsed.groupBy("log_file", "band").agg(F.max("record_no").alias("last_record"))
-    earlier = Window.partitionBy("log_file").orderBy("band")
-    record_before = F.max("last_record").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    return bands.select("log_file", "band", record_before.alias("record_before")).dropna()
-
-
-def _join_lines(
-    lines: DataFrame, keys: Sequence[str], separator: str, carried: Sequence[str] = ()
+    band, latest = Window.partitionBy("log_file", "band").orderBy("line_no"), F.max("record_no")
+    whole_band = band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = parsed.withColumns({"owner": latest.over(band), "last": latest.over(whole_band)})
+    pieces = _join_texts(placed, ["log_file", "band", "owner", "last"], "line_no", "\n", _HEADING)
+
+    is_inner = F.coalesce(F.col("owner") < F.col("last"), F.lit(False))
+    in_file = Window.partitionBy("log_file").orderBy("band", "owner")
+    edges = pieces.where(~is_inner).withColumn("owner", F.max("owner").over(in_file))
+    owned = edges.dropna(subset="owner")
+    crossing = _join_texts(owned, ["log_file", "owner"], "band", "\n", _HEADING)
+    records = crossing.unionByName(pieces.where(is_inner).select(*crossing.columns))
+    return records.withColumnsRenamed({"owner": "line_no", "text": "message"})
+
+
+def _join_texts(
+    rows: DataFrame, keys: Sequence[str], order: str, separator: str, carried: Sequence[str] = ()
 ) -> DataFrame:
-    """Count each key's `lines` and join their `text`: first within bands, then band to band."""
-
-    def merge(rows: DataFrame, groups: Sequence[str], order: str, count: Column) -> DataFrame:
-        text = F.array_join(collect_in_order(order, "text"), separator)
-        kept = [F.max(name).alias(name) for name in carried]
-        return rows.groupBy(*groups).agg(count.alias("lines"), text.alias("text"), *kept)
-
-    bands = merge(lines, [*keys, "band"], "line_no", F.count("*"))
-    return merge(bands, keys, "band", F.sum("lines"))
+    """Join each key's `text` and count its `lines`, from lines or from earlier results of this."""
+    count = F.sum("lines") if "lines" in rows.columns else F.count("*")
+    text = F.array_join(collect_in_order(order, "text"), separator)
+    kept = [F.max(name).alias(name) for name in carried]
+    return rows.groupBy(*keys).agg(*kept, count.alias("lines"), text.alias("text"))
 
 
 def _with_band(lines: DataFrame, lines_per_band: int) -> DataFrame:

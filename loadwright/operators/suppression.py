@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
+import json
+import zlib
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_, or_
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.frames import column
 from loadwright.functions.text import is_blank
-from loadwright.operators.joins import join_lookup
+from loadwright.operators.joins import join_lookup, measure_for_broadcast
 from loadwright.workspace import pin
 
-# Rule sets up to this size become part of the plan, so that the texts need no join at all.
-MAX_INLINE_TERMS = 200
-MAX_INLINE_RULE_CHARACTERS = 10_000
-
+# A text is tested only against the rules whose anchor, a piece of one term, occurs in it.
+_SCANNED_ANCHOR_LENGTH = 64
 _ANCHOR_LENGTH = 8
 
 
@@ -26,22 +25,17 @@ def parse_rules(lines: DataFrame, line: str = "line") -> DataFrame:
     return lines.where(~is_blank(column(line))).select(F.split(column(line), ",").alias("terms"))
 
 
-def mark_suppressed(
-    rows: DataFrame,
-    text: str,
-    rules: DataFrame,
-    ids: Sequence[str],
-    *,
-    max_inline_terms: int = MAX_INLINE_TERMS,
-) -> DataFrame:
+def mark_suppressed(rows: DataFrame, text: str, rules: DataFrame, ids: Sequence[str]) -> DataFrame:
     """Add `suppressed`. Terms are literal and case-sensitive, and may occur in any order.
 
-    `ids` are the non-null columns that identify a row. A short rule list is tested during the
-    scan; a longer one gives the same answer through equality joins.
+    Rules within the session's broadcast limit are tested during the scan, at a cost that hardly
+    depends on their number. More give the same answer through equality joins, for which `ids` are
+    the non-null columns that identify a row.
     """
-    inline = _short_rule_list(rules, max_inline_terms)
-    if inline is not None:
-        return rows.withColumn("suppressed", _matches_any(column(text), inline))
+    rules, is_small = measure_for_broadcast(rules)
+    if is_small:
+        listed = [terms for (terms,) in rules.collect()]
+        return rows.withColumn("suppressed", _matches_any(column(text), listed))
     matched = _matching_ids(rows, text, rules, ids).withColumn("suppressed", F.lit(True))
     return rows.join(matched, list(ids), "left").fillna({"suppressed": False})
 
@@ -51,18 +45,40 @@ def drop_suppressed(rows: DataFrame, text: str, rules: DataFrame, ids: Sequence[
     return mark_suppressed(rows, text, rules, ids).where(~F.col("suppressed")).drop("suppressed")
 
 
-def _short_rule_list(rules: DataFrame, max_terms: int) -> list[list[str]] | None:
-    """Fetch the rules if all of them are within the bounds, otherwise give None."""
-    fits = F.length(F.array_join("terms", ",")) <= MAX_INLINE_RULE_CHARACTERS
-    fetched = [row[0] for row in rules.select(F.when(fits, F.col("terms"))).take(max_terms + 1)]
-    if None in fetched or sum(map(len, fetched)) > max_terms:
-        return None
-    return fetched
-
-
 def _matches_any(text: Column, rules: list[list[str]]) -> Column:
-    matches = (reduce(and_, (text.contains(term) for term in terms)) for terms in rules)
-    return F.coalesce(reduce(or_, matches, F.lit(False)), F.lit(False))
+    """Find the anchors in a text with one expression, and their rules in a hash table."""
+    if not rules:
+        return F.lit(False)
+    by_anchor = _by_anchor(rules)
+    table = [[] for _ in by_anchor]
+    for anchor, anchored in by_anchor.items():
+        table[zlib.crc32(anchor.encode()) % len(table)] += anchored
+    slots = F.from_json(F.lit(json.dumps(table)), "array<array<array<string>>>")
+
+    def has_matching_rule(anchor: Column) -> Column:
+        candidates = F.get(slots, (F.crc32(anchor) % len(table)).cast("int"))
+        return F.exists(candidates, lambda terms: F.forall(terms, lambda term: text.contains(term)))
+
+    found = F.regexp_extract_all(text, F.lit(f"(?=({_any_of(list(by_anchor))}))"), 1)
+    return F.coalesce(F.exists(F.array_distinct(found), has_matching_rule), F.lit(False))
+
+
+def _by_anchor(rules: list[list[str]]) -> dict[str, list[list[str]]]:
+    """Anchor each rule at the start of its longest term, so that no anchor starts with another."""
+    by_anchor, anchor = {}, None
+    for start, terms in sorted((max(r, key=len)[:_SCANNED_ANCHOR_LENGTH], r) for r in rules):
+        anchor = anchor if anchor is not None and start.startswith(anchor) else start
+        by_anchor.setdefault(anchor, []).append(terms)
+    return by_anchor
+
+
+def _any_of(anchors: list[str]) -> str:
+    """Write sorted anchors as a regular expression in the shape of their trie."""
+    branches = [
+        rf"\x{{{ord(first):X}}}" + _any_of([anchor[1:] for anchor in alike])
+        for first, alike in groupby(filter(None, anchors), key=lambda anchor: anchor[0])
+    ]
+    return f"(?:{'|'.join(branches)})" if len(branches) > 1 else "".join(branches)
 
 
 def _matching_ids(rows: DataFrame, text: str, rules: DataFrame, ids: Sequence[str]) -> DataFrame:

@@ -53,8 +53,8 @@ def landing_files(
     spark: SparkSession, data_dir: str, prefix: str = "", *suffixes: str
 ) -> DataFrame:
     """Read the objects of the landing store that lie under a prefix and end in a suffix."""
-    objects = read_objects(spark, table_path(data_dir, "landing_files"))
-    return select_objects(objects, prefix, suffixes)
+    objects = read_objects(spark, table_path(data_dir, "landing_files"), prefix)
+    return select_objects(objects, suffixes=suffixes)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

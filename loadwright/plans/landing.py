@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.temporal import wall_clock
-from loadwright.jobs import audits, costs, discovery, films, people, tills
+from loadwright.jobs import audits, costs, discovery, dish_sales, films, people, tills
 from loadwright.operators.conform import ensure_columns
-from loadwright.plans import landing_files, table_path
+from loadwright.plans import landing_files, read_table, table_path
 from loadwright.sources.folders import read_file_lines, read_file_records
 from loadwright.sources.objects import list_objects
 from loadwright.warehouse.tables import Table
@@ -82,6 +82,14 @@ def pos_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return tills.ingest_status(table)
 
 
+def pos_dish_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each day's checks, quantities and takings by brand and dish from the till exports."""
+    space, stores = Workspace(spark, "dishes"), read_table(spark, data_dir, "stores")
+    table = Table(spark, space.table("dish_sales"))
+    dish_sales.load_dish_sales(_root(data_dir), "pos/", stores, table, space.path("reports"))
+    return table.read()
+
+
 def fiscal_calendar_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fiscal weeks in the saved replies of the calendar service."""
     files = landing_files(spark, data_dir, "calendar/", ".json")

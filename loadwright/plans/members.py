@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadwright.frames import union_all
 from loadwright.functions.temporal import wall_clock
+from loadwright.jobs.member_warehouse import PERSONAL_FIELDS, load_flat_tables
 from loadwright.jobs.people import check_people
 from loadwright.operators.conform import good_rows
 from loadwright.operators.documents import DESCENDING, find, find_one
@@ -17,6 +19,7 @@ from loadwright.sinks.quarantine import append_report
 from loadwright.sources.files import read_json_lines
 from loadwright.sources.objects import object_lines
 from loadwright.warehouse.documents import DocumentCollection
+from loadwright.warehouse.tables import Table
 from loadwright.workspace import Workspace
 
 
@@ -86,6 +89,18 @@ def json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_json_lines(spark, folder, members.schema)
 
 
+def member_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the members, without personal fields, into flat tables, and join those up again."""
+    members = read_table(spark, data_dir, "members")
+    table = Table(spark, Workspace(spark, "warehouse").table("members"))
+    children = load_flat_tables(members, "member_id", table, exclude=PERSONAL_FIELDS)
+    elements = union_all(
+        child.read().select(F.lit(name), "*").toDF("list_name", "member_id", "list_pos", "element")
+        for name, child in children.items()
+    )
+    return table.read().join(elements, "member_id", "left")
+
+
 def _stored_members(spark: SparkSession, data_dir: str) -> DocumentCollection:
     name = Workspace(spark, "members").table("members")
     return DocumentCollection.create(read_table(spark, data_dir, "members"), name, "member_id")

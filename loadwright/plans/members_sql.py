@@ -47,3 +47,17 @@ QUALIFY count(*) OVER (PARTITION BY id) = 1
 """
 
 ALL_MEMBERS = "SELECT member_id, member_name, profile, loyalty, interests, devices FROM members"
+
+FLAT_MEMBERS = """
+WITH elements AS (
+    SELECT member_id, 'interests' AS list_name, generate_subscripts(interests, 1) - 1 AS list_pos,
+           unnest(interests) AS element
+    FROM members
+    UNION ALL
+    SELECT member_id, 'devices', generate_subscripts(devices, 1) - 1, unnest(devices).kind
+    FROM members)
+SELECT member_id, profile.age AS profile_age, profile.city AS profile_city,
+       profile.contact.opt_in AS profile_contact_opt_in, loyalty.tier AS loyalty_tier,
+       loyalty.points AS loyalty_points, list_name, list_pos::INTEGER AS list_pos, element
+FROM members LEFT JOIN elements USING (member_id)
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.frames import union_all
-from loadwright.jobs.film_catalog import CREDIT_COLUMNS, model_inputs
+from loadwright.jobs.film_catalog import CREDIT_COLUMNS, load_credits
 from loadwright.jobs.films import FILM_DIALECT
 from loadwright.jobs.movie_model import MODEL, check_model, define_rating_view, load_model
 from loadwright.models.ratings import HIGHEST_RATING, LOWEST_RATING, fit_rating_model
@@ -61,7 +61,7 @@ def film_cast_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the film files' titles and leads into the model, and list who was linked to what."""
     root, dataset = table_path(data_dir, "landing_files"), Workspace(spark, "films").dataset()
     records = read_file_records(spark, root, "films/**.csv", FILM_DIALECT, CREDIT_COLUMNS)
-    load_model(spark, model_inputs(records), dataset)
+    load_credits(records, dataset)
     links = spark.table(f"{dataset}.movie_actors")
     titled = join_lookup(links, spark.table(f"{dataset}.movies"), ["mid"])
     named = join_lookup(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loadwright.frames import small_frame
 from loadwright.jobs import audits, order_feed
+from loadwright.jobs.transcoding import transcode_lines
 from loadwright.operators.conform import bad_rows
 from loadwright.plans import read_table, table_path
 from loadwright.sources.lines import read_lines, skip_headers
@@ -38,6 +39,14 @@ def order_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.feed_rejects(read_lines(spark, table_path(data_dir, "order_feed")))
 
 
+def order_feed_transcode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert each order file from its own encoding to UTF-8, keeping every character."""
+    space = Workspace(spark, "transcode")
+    lines = read_lines(spark, table_path(data_dir, "order_feed"))
+    saved = transcode_lines(lines, space.path("lines.parquet"), report=space.path("unreadable"))
+    return saved.withColumn("line_text", F.col("raw_line").cast("string")).drop("raw_line")
+
+
 def order_table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the order table twice over; the second load replaces the first instead of adding."""
     space = Workspace(spark, "order_load")

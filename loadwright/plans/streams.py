@@ -20,7 +20,7 @@ def topic_publish_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, "publish")
     records = order_records(stream_table(spark, data_dir, "store_orders"))
     topics.publish(records, space.path("broker"), "orders", StreamRun(space.path("checkpoint")))
-    published = spark.read.schema(topics.RECORD_COLUMNS).parquet(space.path("broker"))
+    published = topics.read_published(spark, space.path("broker"))
     return topics.decode_values(published, "order_id bigint, brand string").select(
         "kind",
         F.col("key_bytes").cast("string").alias("record_key"),

@@ -1,79 +1,63 @@
-"""Unpacking compressed objects, with broken ones reported instead of failing the job."""
+"""Opening compressed objects as streams."""
 
 from __future__ import annotations
 
 import bz2
 import gzip
-import io
+import lzma
 import zipfile
 import zlib
-from collections.abc import Iterator
+from functools import reduce
+from operator import or_
+from typing import BinaryIO
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # File name endings and the compression that they stand for.
 COMPRESSION_BY_SUFFIX = {".gz": "gzip", ".bz2": "bzip2", ".zip": "zip"}
 
-_OUTPUT_BATCH_BYTES = 32 << 20
+_DAMAGE = (
+    EOFError,
+    ValueError,
+    RuntimeError,
+    gzip.BadGzipFile,
+    lzma.LZMAError,
+    zipfile.BadZipFile,
+    zlib.error,
+)
 
 
-def unpack_objects(
-    objects: DataFrame, compression: str | None = "infer", *, strict: bool = False
-) -> DataFrame:
-    """Give `object_key`, the unpacked `file_bytes` and `unpack_error`.
+def is_archive(key: Column, compression: str | None) -> Column:
+    """Say whether an object has to be unpacked.
 
-    `compression` is `gzip`, `bzip2`, `zip` (one member), None, or `infer` to go by each key's
-    ending. An object that cannot be unpacked in full has an error and no bytes, never a part;
-    when `strict`, it fails the job.
+    `compression` is `gzip`, `bzip2`, `zip` (one member), None, or `infer` to go by the key's end.
     """
-    files = objects.select("object_key", "file_bytes")
-    if compression is None:
-        return files.withColumn("unpack_error", F.lit(None).cast("string"))
-    if compression not in ("infer", *COMPRESSION_BY_SUFFIX.values()):
+    if compression not in (None, "infer", *COMPRESSION_BY_SUFFIX.values()):
         raise ValueError(f"unknown compression: {compression}")
-
-    layout = pa.schema(
-        [("object_key", pa.string()), ("file_bytes", pa.binary()), ("unpack_error", pa.string())]
-    )
-
-    def unpack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ready, size = [], 0
-        for batch in batches:
-            for key, data in zip(batch["object_key"].to_pylist(), batch["file_bytes"]):
-                ready.append(_unpack(key, data.as_py(), compression))
-                if strict and "unpack_error" in ready[-1]:
-                    raise OSError(f"cannot unpack {key}: {ready[-1]['unpack_error']}")
-                size += len(ready[-1].get("file_bytes", b"")) + len(key)
-                if size >= _OUTPUT_BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(ready, layout)
-                    ready, size = [], 0
-        yield pa.RecordBatch.from_pylist(ready, layout)
-
-    return files.mapInArrow(unpack_all, "object_key string, file_bytes binary, unpack_error string")
+    if compression == "infer":
+        return reduce(or_, map(key.endswith, COMPRESSION_BY_SUFFIX))
+    return F.lit(compression is not None)
 
 
-def unreadable_objects(objects: DataFrame, compression: str | None = "infer") -> DataFrame:
-    """List the objects that cannot be unpacked, with the error."""
-    unpacked = unpack_objects(objects, compression)
-    return unpacked.where(F.col("unpack_error").isNotNull()).drop("file_bytes")
+def open_unpacked(file: BinaryIO, key: str, compression: str | None) -> BinaryIO:
+    """Give a stream of what a seekable file unpacks to. An empty file is empty in any format."""
+    if compression == "infer":
+        compression = COMPRESSION_BY_SUFFIX.get("".join(key.rpartition(".")[1:]))
+    if compression is None or not file.read(1):
+        return file
+    file.seek(0)
+    return {"gzip": gzip.open, "bzip2": bz2.open, "zip": _only_member}[compression](file)
 
 
-def _unpack(key: str, data: bytes, compression: str | None) -> dict:
-    if compression == "infer":
-        compression = COMPRESSION_BY_SUFFIX.get("." + key.rpartition(".")[2])
-    decompress = {"gzip": gzip.decompress, "bzip2": bz2.decompress, "zip": _only_member}
-    try:
-        contents = decompress[compression](data) if compression and data else data or b""
-    except (OSError, EOFError, ValueError, RuntimeError, zlib.error, zipfile.BadZipFile) as error:
-        return {"object_key": key, "unpack_error": f"{type(error).__name__}: {error}"}
-    return {"object_key": key, "file_bytes": contents}
+def is_damage(error: Exception) -> bool:
+    """Tell a damaged archive from a failure of the store, after which a task should be retried."""
+    return isinstance(error, _DAMAGE) or str(error) == "Invalid data stream"
 
 
-def _only_member(data: bytes) -> bytes:
-    with zipfile.ZipFile(io.BytesIO(data)) as archive:
-        members = [member for member in archive.infolist() if not member.is_dir()]
-        if len(members) != 1:
-            raise ValueError(f"expected one member, found {len(members)}")
-        return archive.read(members[0])
+def _only_member(file: BinaryIO) -> BinaryIO:
+    archive = zipfile.ZipFile(file)
+    members = [member for member in archive.infolist() if not member.is_dir()]
+    if len(members) != 1:
+        raise ValueError(f"expected one member, found {len(members)}")
+    return archive.open(members[0])

@@ -6,6 +6,7 @@ Fields come out as untrimmed text, and an empty or absent field is null.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +21,15 @@ from loadwright.functions.delimited import (
     split_records,
 )
 from loadwright.functions.numbers import parse_decimal, parse_integer
-from loadwright.functions.text import decode_bytes, empty_to_null, is_blank
+from loadwright.functions.text import decode_bytes, empty_to_null, is_blank, without_byte_order_mark
 from loadwright.operators.conform import REJECT_REASON, parse_as
+from loadwright.operators.joins import join_lookup
 from loadwright.schema import FIELD_TYPES, SchemaError
-from loadwright.sources.archives import unpack_objects
-from loadwright.sources.objects import object_lines, object_rows, object_text
+from loadwright.sources.blocks import record_blocks
+from loadwright.sources.objects import object_cutter
+from loadwright.workspace import stored
 
-# More header names than this mean that the files have no headers.
+# By default, more header names than this are taken to mean that the files have no headers.
 MAX_COLUMNS = 10_000
 
 _PROFILE_COLUMNS = (
@@ -53,72 +56,69 @@ def split_fields(
 
 
 def records_by_position(
-    objects: DataFrame,
-    schema: StructType,
-    dialect: CsvDialect = STANDARD_CSV,
-    compression: str | None = "infer",
+    lines: DataFrame, schema: StructType, dialect: CsvDialect = STANDARD_CSV
 ) -> DataFrame:
-    """Read headerless files, one record per non-blank line, as `object_key` and typed fields.
+    """Read each non-blank `line` of headerless files as `object_key` and typed fields.
 
-    An unreadable field is null and extra fields are dropped. A file that cannot be unpacked gives
-    no rows; `unreadable_objects` lists those.
+    An unreadable field is null and extra fields are dropped.
     """
-    lines = object_lines(objects, dialect.encoding, compression)
     records = split_fields(lines.where(~is_blank(F.col("line"))), "line", schema.names, dialect)
     typed = [parse_as(column(field.name), field.dataType).alias(field.name) for field in schema]
     return records.select("object_key", *typed)
 
 
-def header_names(objects: DataFrame, dialect: CsvDialect = STANDARD_CSV) -> list[str]:
-    """List the names in the files' headers, by their mean position."""
-    named = _with_header(objects, dialect).select(F.posexplode("_header").alias("place", "name"))
-    places = named.where(F.col("name") != "").groupBy("name").agg(F.avg("place").alias("place"))
-    names = [row.name for row in places.orderBy("place", "name").take(MAX_COLUMNS + 1)]
-    if len(names) > MAX_COLUMNS:
-        raise SchemaError(f"the headers hold more than {MAX_COLUMNS} different names")
-    return names
-
-
-def header_places(objects: DataFrame, names: Sequence[str], dialect: CsvDialect) -> DataFrame:
-    """Add `places`: where each name stands in the file's header, from 1, or 0 if it is absent."""
-    places = F.array(*[F.array_position("_header", name) for name in names]).cast("array<int>")
-    return _with_header(objects, dialect).withColumn("places", places).drop("_header")
-
-
-def fields_by_place(cells: Column, names: Sequence[str]) -> list[Column]:
-    """Pick each name's field from a record's cells by the `places` of its file."""
-    return [
-        empty_to_null(F.get(cells, F.get("places", number) - 1)).alias(name)
-        for number, name in enumerate(_column_names(names))
-    ]
-
-
 def records_by_header(
     objects: DataFrame,
     dialect: CsvDialect = STANDARD_CSV,
     names: Sequence[str] | None = None,
     compression: str | None = None,
+    *,
+    max_columns: int = MAX_COLUMNS,
 ) -> DataFrame:
     """Read each file under its own header, as `object_key` and one text column per name.
 
     Spark's CSV reader would apply one file's header to all, by position. Without `names`, a first
-    pass finds the columns. Quoted fields may span lines, and blank lines are skipped. A file that
-    cannot be unpacked fails the job.
+    pass finds up to `max_columns` columns, and fails if there are more. Quoted fields may span
+    lines, and blank lines are skipped. A file that cannot be unpacked fails the job.
     """
+    text = F.col("text")
 
-    def unpacked(files: DataFrame) -> DataFrame:
-        return unpack_objects(files, compression, strict=True)
+    def with_header(texts: DataFrame) -> DataFrame:
+        texts = texts.select("object_key", text, first_record(text, dialect).alias("header"))
+        return texts.withColumn("header", record_fields(F.col("header"), dialect))
 
-    def to_records(files: DataFrame) -> DataFrame:
-        numbered = F.posexplode(split_records(object_text(dialect.encoding), dialect))
-        placed = header_places(unpacked(files), names, dialect)
-        records = placed.select("object_key", "places", numbered.alias("_record_no", "_record"))
-        return records.where(F.col("_record_no") > 0)
+    def to_records(texts: DataFrame) -> DataFrame:
+        numbered = F.posexplode(split_records(text, dialect)).alias("place", "_record")
+        placed = with_header(texts).withColumn("places", _places(names))
+        return placed.select("object_key", "places", numbered).where(F.col("place") > 0)
 
+    cut = object_cutter(objects, dialect.encoding, compression)
+    blocks = partial(record_blocks, dialect=dialect, compression=compression)
     if names is None:
-        names = header_names(unpacked(objects), dialect)
-    records = _with_cells(object_rows(objects, to_records), dialect)
-    return records.select("object_key", *fields_by_place(F.col("_cells"), names))
+        names = _header_names(cut(partial(blocks, first_only=True), with_header), max_columns)
+    return _fields_by_place(cut(blocks, to_records), names, dialect)
+
+
+def line_records_by_header(
+    lines: DataFrame,
+    dialect: CsvDialect = STANDARD_CSV,
+    names: Sequence[str] | None = None,
+    *,
+    max_columns: int = MAX_COLUMNS,
+) -> DataFrame:
+    """Like `records_by_header`, for the numbered lines of files in which no field spans lines."""
+    line, number = F.col("line"), F.col("line_no")
+    unmarked = F.when(number == 1, without_byte_order_mark(line)).otherwise(line)
+    padding = F.lit(" \t".replace(dialect.delimiter, ""))
+    records = lines.withColumn("_record", unmarked).where(F.btrim("_record", padding) != "")
+    firsts = records.groupBy("object_key").agg(
+        F.min(number).alias("header_no"), F.min_by("_record", number).alias("header")
+    )
+    headers = stored(firsts.withColumn("header", record_fields(F.col("header"), dialect)))
+    names = _header_names(headers, max_columns) if names is None else names
+    places = headers.select("object_key", "header_no", _places(names).alias("places"))
+    placed = join_lookup(records, places, ["object_key"], "inner")
+    return _fields_by_place(placed.where(number > F.col("header_no")), names, dialect)
 
 
 def profile_columns(records: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -168,9 +168,27 @@ def _column_names(names: Sequence[str]) -> list[str]:
     return [chosen[name] for name in names]
 
 
-def _with_header(objects: DataFrame, dialect: CsvDialect) -> DataFrame:
-    files = objects.withColumn("_header", first_record(object_text(dialect.encoding), dialect))
-    return files.withColumn("_header", record_fields(F.col("_header"), dialect))
+def _header_names(headers: DataFrame, max_columns: int) -> list[str]:
+    """List the names in the files' headers, by their mean position."""
+    named = headers.select(F.posexplode("header").alias("place", "name"))
+    places = named.where(F.col("name") != "").groupBy("name").agg(F.avg("place").alias("place"))
+    names = [row.name for row in places.orderBy("place", "name").take(max_columns + 1)]
+    if len(names) > max_columns:
+        raise SchemaError(f"the headers hold more than {max_columns} different names")
+    return names
+
+
+def _places(names: Sequence[str]) -> Column:
+    """Give where each name stands in a file's `header`, from 1, or 0 if it is absent."""
+    return F.array(*[F.array_position("header", name) for name in names]).cast("array<int>")
+
+
+def _fields_by_place(records: DataFrame, names: Sequence[str], dialect: CsvDialect) -> DataFrame:
+    fields = [
+        empty_to_null(F.get("_cells", F.get("places", number) - 1)).alias(name)
+        for number, name in enumerate(_column_names(names))
+    ]
+    return _with_cells(records, dialect).select("object_key", *fields)
 
 
 def _with_cells(records: DataFrame, dialect: CsvDialect) -> DataFrame:

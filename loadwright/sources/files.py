@@ -1,9 +1,10 @@
-"""CSV, JSON Lines and Avro files under a declared schema, through Spark's own readers."""
+"""CSV, JSON Lines and Avro files under a declared schema."""
 
 from __future__ import annotations
 
 import codecs
 from collections.abc import Sequence
+from functools import partial
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,12 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from loadwright.functions.delimited import STANDARD_CSV, CsvDialect
-from loadwright.operators.conform import REJECT_REASON, check_typed
+from loadwright.functions.delimited import STANDARD_CSV, CsvDialect, split_records
+from loadwright.operators.conform import REJECT_REASON, check_text, check_typed
+from loadwright.sources.blocks import record_blocks
+from loadwright.sources.delimited import split_fields
+from loadwright.sources.lines import skip_headers
+from loadwright.sources.objects import as_list, object_cutter, read_paths, unpack_lines
 
 # The class name works whether or not the short name `avro` is registered.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -48,17 +53,17 @@ def read_csv(
 ) -> DataFrame:
     """Read back what `write_csv` wrote. A malformed record fails the job."""
     options = {**csv_options(dialect), "multiLine": "true", "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**options).csv(_listed(paths))
+    return spark.read.schema(schema).options(**options).csv(as_list(paths))
 
 
 def read_json_lines(spark: SparkSession, paths: Paths, schema: StructType) -> DataFrame:
     """Read one JSON object per line. A malformed line fails the job."""
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(_listed(paths))
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(as_list(paths))
 
 
 def read_json_documents(spark: SparkSession, paths: Paths, schema: StructType) -> DataFrame:
     """Read files that are one JSON document each: an object is a row, and a list is many."""
-    return spark.read.schema(schema).options(mode="FAILFAST", multiLine=True).json(_listed(paths))
+    return spark.read.schema(schema).options(mode="FAILFAST", multiLine=True).json(as_list(paths))
 
 
 def read_checked(
@@ -69,41 +74,59 @@ def read_checked(
     dialect: CsvDialect = STANDARD_CSV,
     *,
     multiline: bool = False,
+    lenient: bool = False,
 ) -> DataFrame:
     """Read files as checked rows, each with its `file_name`.
 
-    CSV fields go by position after one header line; Avro and JSON fields go by name. `multiline`
-    allows line breaks inside quoted CSV fields, at the price of reading each file in one task.
+    CSV fields go by position after one header line; Avro and JSON fields go by name. A CSV record
+    needs one field for each column, empty or in its type's one strict form, and a blank line is a
+    record too. `multiline` allows line breaks inside quoted fields and skips blank lines, at the
+    price of reading each file in one task. `lenient` leaves CSV to Spark's parser, which also takes
+    exponents, NaN, partial dates and zone offsets; it suits files that `write_csv` wrote.
     """
     if file_format not in get_args(FileFormat):
         raise ValueError(f"the format must be one of {get_args(FileFormat)}")
     file_name = F.col("_metadata.file_path").alias("file_name")
     if file_format == "avro":
         return check_typed(_read_avro(spark, paths, schema).select("*", file_name), schema)
+    if file_format == "csv" and not lenient:
+        records = _csv_records(read_paths(spark, paths), dialect, multiline)
+        named = records.toDF("file_name", _MALFORMED)
+        return check_text(split_fields(named, _MALFORMED, schema.names, dialect), schema)
 
     options = {"columnNameOfCorruptRecord": _MALFORMED, "timeZone": "UTC"}
     if file_format == "csv":
         options |= csv_options(dialect) | {"multiLine": str(multiline).lower()}
     with_malformed = StructType([*schema, StructField(_MALFORMED, StringType())])
-    records = spark.read.load(_listed(paths), file_format, with_malformed, **options)
+    records = spark.read.load(as_list(paths), file_format, with_malformed, **options)
     reason = F.when(F.col(_MALFORMED).isNotNull(), "malformed record").alias(REJECT_REASON)
     return check_typed(records.select("*", file_name, reason), schema)
 
 
+def _csv_records(files: DataFrame, dialect: CsvDialect, multiline: bool) -> DataFrame:
+    """Give the key of its file and the text of each record after the header."""
+    if not multiline:
+        lines, _ = unpack_lines(files, dialect.encoding, strict=True)
+        return skip_headers(lines).drop("line_no")
+
+    def to_records(texts: DataFrame) -> DataFrame:
+        records = texts.select("object_key", F.posexplode(split_records(F.col("text"), dialect)))
+        return records.where(F.col("pos") > 0).drop("pos")
+
+    cut = object_cutter(files, dialect.encoding, "infer")
+    return cut(partial(record_blocks, dialect=dialect, compression="infer"), to_records)
+
+
 def _read_avro(spark: SparkSession, paths: Paths, schema: StructType) -> DataFrame:
     """Ask every file for the declared fields; Spark alone would go by the fields of one file."""
-    sampled = spark.read.load(_listed(paths), AVRO_FORMAT).schema
+    sampled = spark.read.load(as_list(paths), AVRO_FORMAT).schema
     stored = {field.name.lower(): field.dataType for field in sampled}
     widest = {IntegerType(): LongType(), FloatType(): DoubleType()}
     wanted = StructType()
     for field in schema:
         data_type = stored.get(field.name.lower(), field.dataType)
         wanted.add(field.name, widest.get(data_type, data_type))
-    return spark.read.load(_listed(paths), AVRO_FORMAT, wanted)
-
-
-def _listed(paths: Paths) -> list[str]:
-    return [paths] if isinstance(paths, str) else list(paths)
+    return spark.read.load(as_list(paths), AVRO_FORMAT, wanted)
 
 
 def _java_charset(encoding: str) -> str:

@@ -1,58 +1,27 @@
 """The lines or CSV records of the files that match some patterns, whatever their size.
 
-`root` is a folder or a packed `.parquet` table of objects. Files in a folder are streamed by
-Spark's own readers, so none has to fit into memory.
+`root` is a folder or a packed `.parquet` table of objects, and both go through one grammar. Files
+in a folder are streamed, so none has to fit into memory. Archives are unpacked by their suffix, and
+a damaged one fails the job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadwright.functions.delimited import STANDARD_CSV, CsvDialect
-from loadwright.functions.text import decode_bytes
-from loadwright.operators.joins import join_lookup
-from loadwright.sources.delimited import (
-    fields_by_place,
-    header_names,
-    header_places,
-    records_by_header,
-)
-from loadwright.sources.files import csv_options
-from loadwright.sources.lines import is_packed, number_lines
-from loadwright.sources.objects import (
-    match_patterns,
-    matches_any,
-    object_key,
-    object_lines,
-    read_objects,
-)
-from loadwright.storage import open_filesystem, qualified_uri
-from loadwright.workspace import cached, pin
-
-Patterns = str | Sequence[str]
-
-# A header is looked for in this many bytes at the start of a file.
-MAX_HEADER_BYTES = 1 << 17
+from loadwright.sources.delimited import MAX_COLUMNS, line_records_by_header, records_by_header
+from loadwright.sources.objects import Patterns, once_per_pattern, read_matching, unpack_lines
 
 
 def read_file_lines(
     spark: SparkSession, root: str, patterns: Patterns, encoding: str = "utf-8"
 ) -> DataFrame:
     """Give `object_key`, `line_no` (from 1) and `line` for every line of the matching files."""
-    if is_packed(root):
-        return object_lines(match_patterns(read_objects(spark, root), patterns), encoding)
-    scan = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
-    key = object_key(spark, root)
-    lines = number_lines(scan.where(matches_any(key, patterns)), key).select(
-        F.col("file_name").alias("object_key"),
-        "line_no",
-        decode_bytes(F.col("raw_line"), encoding).alias("line"),
-    )
-    return match_patterns(lines, patterns)
+    lines, _ = unpack_lines(read_matching(spark, root, patterns), encoding, strict=True)
+    return once_per_pattern(lines, patterns)
 
 
 def read_file_records(
@@ -63,41 +32,17 @@ def read_file_records(
     names: Sequence[str] | None = None,
     *,
     multiline: bool = True,
+    max_columns: int = MAX_COLUMNS,
 ) -> DataFrame:
     """Read each matching file under its own header, as `object_key` and text columns.
 
     Without `names`, the headers give the columns. Pass `multiline=False` if no field holds a line
-    break, so that several tasks can share a large file.
+    break, so that several tasks can read a large file; otherwise one reads it and all parse it.
     """
-    objects = read_objects(spark, root)
-    if is_packed(root):
-        return records_by_header(match_patterns(objects, patterns), dialect, names)
-
-    listing = objects.where(matches_any(F.col("object_key"), patterns)).select("object_key")
-    with cached(_file_heads(listing, qualified_uri(spark, root))) as heads:
-        names = header_names(heads, dialect) if names is None else names
-        places = pin(header_places(heads, names, dialect).drop("file_bytes"))
-    width = places.agg(F.max(F.array_max("places"))).first()[0] or 1
-
-    cells = [f"cell_{place}" for place in range(width)]
-    reader = spark.read.schema(", ".join(f"{cell} string" for cell in cells))
-    scan = reader.options(**csv_options(dialect), multiLine=multiline, recursiveFileLookup=True)
-    rows = scan.csv(root).select(object_key(spark, root), F.array(*cells).alias("cells"))
-    placed = join_lookup(match_patterns(rows, patterns), places, ["object_key"], "inner")
-    return placed.select("object_key", *fields_by_place(F.col("cells"), names))
-
-
-def _file_heads(listing: DataFrame, root: str) -> DataFrame:
-    """Fetch just enough of each file to read its header."""
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, folder = open_filesystem(root)
-        for batch in batches:
-            for key in batch["object_key"].to_pylist():
-                with filesystem.open_input_stream(f"{folder}/{key}") as file:
-                    head = file.read(MAX_HEADER_BYTES)
-                if len(head) == MAX_HEADER_BYTES and b"\n" not in head.lstrip():
-                    raise ValueError(f"the header of {key} is over {MAX_HEADER_BYTES} bytes long")
-                yield pa.record_batch({"object_key": [key], "file_bytes": [head]})
-
-    return listing.mapInArrow(fetch, "object_key string, file_bytes binary")
+    objects = read_matching(spark, root, patterns)
+    if multiline:
+        records = records_by_header(objects, dialect, names, "infer", max_columns=max_columns)
+    else:
+        lines, _ = unpack_lines(objects, dialect.encoding, strict=True)
+        records = line_records_by_header(lines, dialect, names, max_columns=max_columns)
+    return once_per_pattern(records, patterns)

@@ -45,7 +45,10 @@ def json_documents(objects: DataFrame) -> DataFrame:
 
 
 def calendar_weeks(objects: DataFrame) -> DataFrame:
-    """Unwrap the weeks from saved replies of the calendar service, with their `list_pos`."""
+    """Unwrap the weeks from saved replies of the calendar service, with their `list_pos`.
+
+    A list element that is not an object gives a row without values, and spoils no other.
+    """
     listed = F.posexplode(_reply_weeks()).alias("list_pos", "entry")
     weeks = json_documents(objects).select("object_key", listed)
     entry = F.col("entry")
@@ -59,13 +62,15 @@ def calendar_weeks(objects: DataFrame) -> DataFrame:
 
 
 def calendar_problems(objects: DataFrame) -> DataFrame:
-    """List the replies that hold no weeks, with the `problem`."""
-    message = F.get_json_object("document", "$.errors[0].message")
-    problem = F.when(F.col("document").isNull(), "not complete JSON").otherwise(
-        F.concat_ws(": ", F.lit("no weeks in the reply"), message)
+    """List the replies that hold no weeks, or something else among them, with the `problem`."""
+    message, weeks = F.get_json_object("document", "$.errors[0].message"), F.col("weeks")
+    problem = (
+        F.when(F.col("document").isNull(), "not complete JSON")
+        .when(weeks.isNull(), F.concat_ws(": ", F.lit("no weeks in the reply"), message))
+        .when(F.exists(weeks, F.isnull), "a list element is not a week")
     )
-    empty = json_documents(objects).where(_reply_weeks().isNull())
-    return empty.select("object_key", problem.alias("problem"))
+    replies = evaluate_once(json_documents(objects), {"weeks": _reply_weeks()})
+    return replies.select("object_key", problem.alias("problem")).dropna()
 
 
 def field_list_entries(objects: DataFrame) -> DataFrame:
@@ -108,8 +113,9 @@ def _reply_weeks() -> Column:
     """A reply holds either the list of all weeks or the one week of a date."""
     all_weeks = F.get_json_object("document", "$.data.fiscalCalendar")
     one_week = F.get_json_object("document", "$.data.fiscalCalendarDate")
-    chosen = F.when(all_weeks.startswith("["), all_weeks).when(one_week.startswith("{"), one_week)
-    return F.from_json(chosen, f"array<struct<{_WEEK}>>")
+    listed = F.when(all_weeks.startswith("["), F.from_json(all_weeks, "array<string>"))
+    elements = listed.when(one_week.startswith("{"), F.array(one_week))
+    return F.transform(elements, lambda e: F.when(e.startswith("{"), F.from_json(e, _WEEK)))
 
 
 def _field_lists(objects: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ which the lines were already packed, the usual way to keep very many small files
 
 from __future__ import annotations
 
+import codecs
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,33 +31,43 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read `file_name`, `line_no` (from 1) and `raw_line`, the bytes without the LF or CRLF."""
     if is_packed(path):
         return spark.read.parquet(path).select("file_name", "line_no", "raw_line")
-    return number_lines(spark.read.text(path, lineSep="\n"), F.col("_metadata.file_path"))
+    return number_lines(spark.read.text(path, lineSep="\n"), F.col("file_name"))
 
 
-def number_lines(scan: DataFrame, file_name: Column) -> DataFrame:
+def number_lines(scan: DataFrame, name: Column, *, keep_mark: bool = False) -> DataFrame:
     """Number the lines of a text scan within their files, although tasks share a large file.
 
     One pass counts the lines of each split. A line then takes its place in its split plus the lines
-    of the file's earlier splits, so the text itself is neither shuffled nor stored.
+    of the file's earlier splits, so the text itself is neither shuffled nor stored. `name` turns
+    the URI in `file_name` into the name to give. For uncompressed files, `keep_mark` puts back the
+    UTF-8 byte order mark that the scan skips.
     """
-    data = F.col("value").cast("binary")
-    length = F.length(data) - F.endswith(data, F.lit(b"\r")).cast("int")
     lines = _with_fixed_splits(
         scan.select(
-            file_name.alias("file_name"),
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_size").alias("file_size"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("slot"),
-            F.substr(data, F.lit(1), length).alias("raw_line"),
+            F.col("value").cast("binary").alias("data"),
         )
     )
-    splits = lines.groupBy("file_name", "split").agg(
-        F.min("slot").alias("first_slot"), F.count("*").alias("size")
+    splits = lines.groupBy("file_name", "file_size", "split").agg(
+        F.min("slot").alias("first_slot"),
+        F.count("*").alias("size"),
+        F.sum(F.length("data") + 1).alias("bytes"),
+    )
+    file = Window.partitionBy("file_name")
+    shift = F.sum("size").over(file.orderBy("split")) - F.col("size") - F.col("first_slot") + 1
+    had_mark = F.lit(keep_mark) & (F.sum("bytes").over(file) < F.col("file_size"))
+    shifts = splits.select(
+        "file_name", "split", name.alias("name"), shift.alias("shift"), had_mark.alias("had_mark")
     )
-    lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("split"))
-    shift = lines_so_far - F.col("size") - F.col("first_slot") + 1
-    shifts = broadcast_if_small(splits.select("file_name", "split", shift.alias("shift")))
-    line_no = (F.col("slot") + F.col("shift")).alias("line_no")
-    return lines.join(shifts, ["file_name", "split"]).select("file_name", line_no, "raw_line")
+    line_no, data = F.col("slot") + F.col("shift"), F.col("data")
+    line = F.substr(data, F.lit(1), F.length(data) - F.endswith(data, F.lit(b"\r")).cast("int"))
+    marked = F.when(F.col("had_mark") & (line_no == 1), F.concat(F.lit(codecs.BOM_UTF8), line))
+    placed = lines.join(broadcast_if_small(shifts), ["file_name", "split"])
+    numbered = placed.select("name", line_no, marked.otherwise(line))
+    return numbered.toDF("file_name", "line_no", "raw_line")
 
 
 def skip_headers(lines: DataFrame, header_lines: int = 1) -> DataFrame:

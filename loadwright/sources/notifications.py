@@ -14,6 +14,11 @@ from loadwright.functions.numbers import parse_integer
 from loadwright.functions.temporal import parse_utc_time
 from loadwright.operators.conform import REJECT_REASON
 
+DELIVERY_COLUMNS = (
+    "message_id bigint, publish_time timestamp_ntz, payload binary, attrs map<string,string>, "
+    "ordering_key string"
+)
+
 # The event types that an object store sends.
 UPLOAD = "OBJECT_FINALIZE"
 METADATA_UPDATE = "OBJECT_METADATA_UPDATE"
@@ -58,25 +63,22 @@ def history_rows(deliveries: DataFrame) -> DataFrame:
     `rejected_payload`, unless the payload is a complete JSON object. An unreadable value is null.
     """
     text_fields = ", ".join(f"{name} string" for name in HISTORY_COLUMNS)
-    parsed = deliveries.withColumn("_payload", parse_object(F.col("payload"), text_fields))
-    merged = F.zip_with(
-        F.lit(list(HISTORY_COLUMNS)),
-        F.array(*[f"_payload.{name}" for name in HISTORY_COLUMNS]),
-        lambda name, text: F.when(_has_attribute(name), _attribute(name)).otherwise(text),
-    )
+    payload = parse_object(F.col("payload"), text_fields)
+    rows = evaluate_once(deliveries, {"_payload": payload, "_keys": F.map_keys("attrs")})
     unusable = F.col("_payload").isNull()
-    rows = evaluate_once(parsed, {"_merged": merged, "_unusable": unusable})
 
-    typed = [
-        READERS[kind](F.get("_merged", place)).alias(name)
-        for place, (name, kind) in enumerate(HISTORY_COLUMNS.items())
-    ]
-    return rows.select(
+    def merged(name: str) -> Column:
+        is_attribute = F.array_contains("_keys", name)
+        return F.when(is_attribute, _attribute(name)).otherwise(F.col("_payload")[name]).alias(name)
+
+    texts = rows.select(
         "message_id",
-        *typed,
-        F.when(F.col("_unusable"), F.col("payload")).alias("rejected_payload"),
-        F.when(F.col("_unusable"), "the payload is not a JSON object").alias(REJECT_REASON),
+        *map(merged, HISTORY_COLUMNS),
+        F.when(unusable, F.col("payload")).alias("rejected_payload"),
+        F.when(unusable, "the payload is not a JSON object").alias(REJECT_REASON),
     )
+    typed = {name: kind for name, kind in HISTORY_COLUMNS.items() if kind != "string"}
+    return texts.withColumns({name: READERS[kind](F.col(name)) for name, kind in typed.items()})
 
 
 def storage_events(deliveries: DataFrame) -> DataFrame:
@@ -90,13 +92,9 @@ def storage_events(deliveries: DataFrame) -> DataFrame:
         parse_utc_time(_attribute("eventTime"), "timestamp_ntz").alias("event_time"),
         parse_integer(_attribute("objectGeneration")).alias("generation"),
         parse_integer(_attribute("overwroteGeneration")).alias("overwrote_generation"),
-        _has_attribute("overwroteGeneration").alias("is_overwrite"),
+        F.array_contains(F.map_keys("attrs"), "overwroteGeneration").alias("is_overwrite"),
     )
 
 
-def _has_attribute(name: Column | str) -> Column:
-    return F.array_contains(F.map_keys("attrs"), name)
-
-
-def _attribute(name: Column | str) -> Column:
+def _attribute(name: str) -> Column:
     return F.try_element_at("attrs", F.lit(name))

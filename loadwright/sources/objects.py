@@ -1,8 +1,9 @@
-"""Whole files as rows: `object_key`, `size_bytes`, `last_modified` and `file_bytes`.
+"""Stored files as rows: `object_key`, `size_bytes`, `last_modified` and `file_bytes`.
 
 This is the shape for formats that cannot be split, such as archives, JSON documents and CSV with
 line breaks in its fields. Contents are read only for the objects that pass the filters, and not at
-all if `file_bytes` is not selected.
+all if `file_bytes` is not selected. The files of a folder also have a `location`, from which the
+readers of lines and records stream them instead.
 """
 
 from __future__ import annotations
@@ -18,62 +19,71 @@ from pyspark.sql import functions as F
 
 from loadwright.frames import union_all
 from loadwright.functions.delimited import split_lines
-from loadwright.functions.temporal import utc_wall_clock, wall_clock
+from loadwright.functions.temporal import wall_clock
 from loadwright.functions.text import decode_bytes
-from loadwright.sources.archives import unpack_objects
-from loadwright.sources.lines import is_packed
-from loadwright.storage import path_of, qualified_uri
+from loadwright.operators.joins import join_lookup
+from loadwright.sources.archives import is_archive
+from loadwright.sources.blocks import line_blocks
+from loadwright.sources.lines import is_packed, number_lines
+from loadwright.sources.listing import list_folder
+from loadwright.storage import path_of
+from loadwright.workspace import stored
+
+Patterns = str | Sequence[str]
+Step = Callable[[DataFrame], DataFrame]
 
 # An object below this size is never worth a shuffle.
 MIN_SHARED_OBJECT_BYTES = 1 << 20
 
+_WILDCARDS = {"**": ".*", "*": "[^/]*", "?": "[^/]"}
+_WILDCARD = re.compile(r"(\*\*|\*|\?)")
+
+# Files that Spark's text scan would skip, fail on, or unpack unasked.
+_UNSCANNABLE_KEY = r"(?:\A|/)[_.][^/]*\z|:|\.(?:_COPYING_|gz|gzip|bz2|deflate|lz4|snappy|zstd?)\z"
+
 
-def read_objects(spark: SparkSession, root: str) -> DataFrame:
-    """Read the files below a folder, keyed by their path from it, or a packed `.parquet` table.
+def read_objects(spark: SparkSession, root: str, prefixes: str | Sequence[str] = "") -> DataFrame:
+    """Read the objects under some prefixes, from a packed `.parquet` table or from a folder.
 
-    `last_modified` is in UTC. Spark does not list empty files or names that start with `_` or `.`.
+    The files of a folder are keyed by their path from it, and `last_modified` is in UTC.
     """
-    if is_packed(root):
-        return spark.read.parquet(root)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return files.select(
-        object_key(spark, root),
-        F.col("_metadata.file_size").alias("size_bytes"),
-        utc_wall_clock(F.col("_metadata.file_modification_time")).alias("last_modified"),
-        F.col("content").alias("file_bytes"),
-    )
+    if not is_packed(root):
+        return list_folder(spark, root, as_list(prefixes))
+    is_wanted = reduce(or_, map(F.col("object_key").startswith, as_list(prefixes)))
+    return spark.read.parquet(root).where(is_wanted)
 
 
-def object_key(spark: SparkSession, root: str) -> Column:
-    """Give a scanned file's path from `root`. A filter on it applies before any file is opened."""
-    uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    path = F.regexp_replace(uri, r"\A[^/]*+(?://[^/]*+)?", "")
-    folder = path_of(qualified_uri(spark, root)).rstrip("/") + "/"
-    return F.substr(path, F.lit(len(folder) + 1)).alias("object_key")
+def read_matching(spark: SparkSession, root: str, patterns: Patterns) -> DataFrame:
+    """Read the objects that match any pattern, looking only below the patterns' literal starts.
+
+    `*` stands for any characters but a slash, `**` for any at all and `?` for one.
+    """
+    starts = [_WILDCARD.split(pattern)[0] for pattern in as_list(patterns)]
+    return read_objects(spark, root, starts).where(reduce(or_, map(_matches, as_list(patterns))))
+
+
+def read_paths(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """List the files that Spark's readers find at some paths, keyed by their whole path."""
+    files = spark.read.load(as_list(paths), "binaryFile")
+    location = _unquoted("_metadata.file_path")
+    listed = files.select(_path(location), "length", location)
+    return stored(listed.toDF("object_key", "size_bytes", "location"))
 
 
 def select_objects(
     objects: DataFrame, prefix: str = "", suffixes: str | Sequence[str] = ""
 ) -> DataFrame:
     """Keep the objects under a prefix, at any depth, whose key ends in one of the suffixes."""
-    key = F.col("object_key")
-    endings = [suffixes] if isinstance(suffixes, str) else list(suffixes) or [""]
+    key, endings = F.col("object_key"), as_list(suffixes) or [""]
     return objects.where(key.startswith(prefix) & reduce(or_, map(key.endswith, endings)))
 
 
-def match_patterns(objects: DataFrame, patterns: str | Sequence[str]) -> DataFrame:
-    """Give the objects that match each pattern in turn, so one that matches two comes twice.
-
-    `*` stands for any characters but a slash, `**` for any at all and `?` for one.
-    """
-    patterns = [patterns] if isinstance(patterns, str) else patterns
-    return union_all(objects.where(_matches(F.col("object_key"), pattern)) for pattern in patterns)
-
-
-def matches_any(key: Column, patterns: str | Sequence[str]) -> Column:
-    """Say whether a key matches at least one of the patterns."""
-    patterns = [patterns] if isinstance(patterns, str) else patterns
-    return reduce(or_, (_matches(key, pattern) for pattern in patterns))
+def once_per_pattern(rows: DataFrame, patterns: Patterns) -> DataFrame:
+    """Repeat the rows of matching objects for each further pattern that they match."""
+    if len(as_list(patterns)) == 1:
+        return rows
+    readings = sum(_matches(pattern).cast("int") for pattern in patterns)
+    return rows.select(F.inline(F.array_repeat(F.struct("*"), readings)))
 
 
 def list_objects(
@@ -92,7 +102,7 @@ def list_objects(
     if within_hours > 0:
         cutoff = (now or dt.datetime.now(dt.timezone.utc)) - dt.timedelta(hours=within_hours)
         listing = listing.where(F.col("last_modified") > wall_clock(cutoff))
-    return listing.drop("file_bytes")
+    return listing.drop("file_bytes", "location")
 
 
 def object_text(encoding: str = "utf-8") -> Column:
@@ -100,39 +110,110 @@ def object_text(encoding: str = "utf-8") -> Column:
     return decode_bytes(F.col("file_bytes"), encoding)
 
 
-def object_rows(objects: DataFrame, to_rows: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Cut objects into rows, sharing out the rows of any object that is too much for one core.
+def object_cutter(
+    objects: DataFrame, encoding: str, compression: str | None
+) -> Callable[[Step, Step], DataFrame]:
+    """Size up objects, and give a function `cut(to_blocks, to_rows)` that turns them into rows.
 
-    That is an object larger than a core's fair share of them all. Its task only cuts it up, and all
-    cores do the work that follows. The rows of the other objects are not shuffled.
+    `to_rows` is given frames of `object_key` and `text`. Plain packed objects stay in the JVM;
+    archives and the files of a folder go through `to_blocks` first. If an object is larger than a
+    core's fair share of them all, its task only cuts it up, and all cores do the work that follows.
+    The rows of the other objects are not shuffled.
     """
-    cores = objects.sparkSession.sparkContext.defaultParallelism
-    total, largest = objects.agg(F.sum("size_bytes"), F.max("size_bytes")).first()
+    cores, size = objects.sparkSession.sparkContext.defaultParallelism, F.col("size_bytes")
+    in_folder = "location" in objects.columns
+    is_streamed = F.lit(in_folder) | is_archive(F.col("object_key"), compression)
+    total, largest, streamed = objects.agg(F.sum(size), F.max(size), F.max(is_streamed)).first()
     fair_share = max((total or 0) // cores, MIN_SHARED_OBJECT_BYTES)
-    if (largest or 0) <= fair_share:
-        return to_rows(objects)
-    is_large = F.col("size_bytes") > fair_share
-    shared = to_rows(objects.where(is_large)).repartition(cores)
-    return to_rows(objects.where(~is_large)).unionByName(shared)
+    is_large = F.coalesce(size > fair_share, F.lit(False))
 
+    def rows_of(files: DataFrame, to_blocks: Step, to_rows: Step) -> DataFrame:
+        if in_folder:
+            return to_rows(to_blocks(files.drop("file_bytes").repartition(cores, "object_key")))
+        plain = to_rows(files.where(~is_streamed).withColumn("text", object_text(encoding)))
+        return plain.union(to_rows(to_blocks(files.where(is_streamed)))) if streamed else plain
+
+    def cut(to_blocks: Step, to_rows: Step) -> DataFrame:
+        if (largest or 0) <= fair_share:
+            return rows_of(objects, to_blocks, to_rows)
+        shared = rows_of(objects.where(is_large), to_blocks, to_rows).repartition(cores)
+        return rows_of(objects.where(~is_large), to_blocks, to_rows).union(shared)
+
+    return cut
+
+
+def object_lines(objects: DataFrame, encoding: str = "utf-8") -> DataFrame:
+    """Give `object_key`, `line_no` (from 1) and `line` for every line of uncompressed objects."""
+    return unpack_lines(objects, encoding, None)[0]
 
-def object_lines(
-    objects: DataFrame, encoding: str = "utf-8", compression: str | None = None
-) -> DataFrame:
-    """Give `object_key`, `line_no` (from 1) and `line` for every line of every object.
 
-    An object that cannot be unpacked by `compression` gives no lines.
+def unpack_lines(
+    objects: DataFrame,
+    encoding: str = "utf-8",
+    compression: str | None = "infer",
+    *,
+    strict: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """Give the numbered lines of objects, and those with an `unpack_error`, which give none.
+
+    Each archive is unpacked once, into blocks in the shared folder; when `strict`, a damaged one
+    fails the job. Spark scans the plain files of a folder itself, sharing large ones among tasks.
     """
-    numbered = F.posexplode(split_lines(object_text(encoding))).alias("place", "line")
-    lines = object_rows(
-        objects, lambda files: unpack_objects(files, compression).select("object_key", numbered)
-    )
-    return lines.select("object_key", (F.col("place") + 1).alias("line_no"), "line")
-
-
-def _matches(key: Column, pattern: str) -> Column:
-    wildcards = {"**": ".*", "*": "[^/]*", "?": "[^/]"}
-    pieces = re.split(r"(\*\*|\*|\?)", pattern)
-    expression = "".join(wildcards.get(piece) or re.escape(piece) for piece in pieces)
-    # The literal start is stated separately because Parquet can skip row groups by it.
-    return key.startswith(pieces[0]) & key.rlike(rf"(?s)\A{expression}\z")
+    parts = []
+    damaged = [objects.selectExpr("object_key", "string(null) AS unpack_error").limit(0)]
+
+    def whole_blocks(files: DataFrame) -> DataFrame:
+        blocks = stored(line_blocks(files, encoding, compression))
+        damaged.append(blocks.select("object_key", "unpack_error").dropna())
+        if strict and (first := damaged[-1].first()):
+            raise OSError(f"cannot unpack {first.object_key}: {first.unpack_error}")
+        return join_lookup(blocks, damaged[-1].select("object_key"), ["object_key"], "left_anti")
+
+    if "location" in objects.columns and "\r\n".encode(encoding) == b"\r\n":
+        key = F.col("object_key")
+        is_scannable = ~is_archive(key, compression) & ~key.rlike(_UNSCANNABLE_KEY)
+        parts += _scanned_lines(objects.where(is_scannable), encoding)
+        objects = objects.where(~is_scannable)
+    if not parts or not objects.isEmpty():
+        parts.append(object_cutter(objects, encoding, compression)(whole_blocks, _numbered_lines))
+    return union_all(parts), union_all(damaged)
+
+
+def as_list(texts: str | Sequence[str]) -> list[str]:
+    """Treat a lone path, prefix or pattern as a list of one."""
+    return [texts] if isinstance(texts, str) else list(texts)
+
+
+def _numbered_lines(texts: DataFrame) -> DataFrame:
+    before = F.col("lines_before") if "lines_before" in texts.columns else F.lit(0)
+    first_no = (before.cast("bigint") + 1).alias("first_no")
+    lines = texts.select("object_key", first_no, F.posexplode(split_lines(F.col("text"))))
+    return lines.selectExpr("object_key", "first_no + pos AS line_no", "col AS line")
+
+
+def _scanned_lines(files: DataFrame, encoding: str) -> list[DataFrame]:
+    """Name the files to Spark's text scan, which needs their paths to plan its splits."""
+    root = F.left("location", F.length("location") - F.length("object_key"))
+    scans = []
+    for folder, locations in files.groupBy(root).agg(F.collect_set("location")).collect():
+        literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location) for location in locations]
+        scan = files.sparkSession.read.text(literal, lineSep="\n", recursiveFileLookup=True)
+        key = F.substr(_path(_unquoted("file_name")), F.lit(len(path_of(folder)) + 1))
+        lines = number_lines(scan, key, keep_mark=True)
+        decoded = lines.withColumn("raw_line", decode_bytes(F.col("raw_line"), encoding))
+        scans.append(decoded.toDF("object_key", "line_no", "line"))
+    return scans
+
+
+def _unquoted(uri: str) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def _path(location: Column) -> Column:
+    return F.regexp_replace(location, r"\A[^/]*+(?://[^/]*+)?", "")
+
+
+def _matches(pattern: str) -> Column:
+    pieces = _WILDCARD.split(pattern)
+    expression = "".join(_WILDCARDS.get(piece) or re.escape(piece) for piece in pieces)
+    return F.col("object_key").rlike(rf"(?s)\A{expression}\z")

@@ -12,6 +12,8 @@ from loadwright.operators.logs import ERROR_LEVELS, WARNING_LEVEL, flagged_lines
 from loadwright.streaming.runner import StreamRun
 from loadwright.streaming.tables import upsert_stream
 
+LOG_COLUMNS = "job_name string, log_line string"
+
 
 def keep_log_alerts(
     lines: DataFrame,

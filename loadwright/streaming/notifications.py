@@ -40,8 +40,9 @@ def load_history(
 ) -> DataFrame:
     """Load one history row per usable delivery; the others go to the table `<table>_rejected`.
 
-    In `replace` mode, the batches of earlier runs are dropped once this run has saved its own.
-    A run that failed and its restart count as one run.
+    In `replace` mode, both tables lose the batches of earlier runs once this run has drained the
+    stream, so a run that finds nothing waiting empties them. A run that fails or reaches its
+    timeout drops nothing, and counts as one run with its restart.
     """
     if mode not in get_args(LoadMode):
         raise ValueError(f"the mode must be one of {get_args(LoadMode)}")
@@ -56,11 +57,12 @@ def load_history(
             rejected.save(bad_rows(rows), batch_id)
 
     last_finished = int(history.table.properties().get("last_finished_batch", -1))
-    run.execute(spark, checked.writeStream.foreachBatch(save))
-    batches = history.batch_ids()
-    if mode == "replace":
-        history.table.drop_partitions([str(batch) for batch in batches if batch <= last_finished])
-    history.table.set_properties(last_finished_batch=str(max(batches, default=last_finished)))
+    if run.execute(spark, checked.writeStream.foreachBatch(save)):
+        newest = max([last_finished, *history.batch_ids(), *rejected.batch_ids()])
+        if mode == "replace":
+            history.drop_through(last_finished)
+            rejected.drop_through(last_finished)
+        history.table.set_properties(last_finished_batch=str(newest))
     return history.read()
 
 

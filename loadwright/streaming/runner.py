@@ -58,14 +58,16 @@ def read_folder_stream(
     *,
     max_files: int | None = None,
     max_bytes: int | None = None,
+    nested: bool = False,
 ) -> DataFrame:
     """Read Parquet files as they arrive, in batches of at most `max_files` or else `max_bytes`.
 
-    By default a batch grows with the cluster. Without a `schema`, the waiting files supply it.
+    By default a batch grows with the cluster. Without a `schema`, the waiting files supply it, and
+    there must be some. With `nested`, the files of subfolders are read too.
     """
     reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
     # Left alone, the source ignores a file that is a week older than the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = reader.option("maxFileAge", "36500d").option("recursiveFileLookup", nested)
     if max_files is None:
         default_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", max_bytes or default_bytes)
@@ -75,6 +77,11 @@ def read_folder_stream(
     return reader.parquet(path.rstrip("/")[:-1] + "[t]" if is_packed(path) else path)
 
 
+def stream_id(spark: SparkSession) -> str:
+    """Give, while a batch is being saved, the id that its stream keeps with its checkpoint."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+
+
 def drop_redeliveries(stream: DataFrame, id_column: str) -> DataFrame:
     """Pass each integer id once over the whole life of a stream.
 

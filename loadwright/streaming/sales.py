@@ -15,13 +15,16 @@ from loadwright.streaming.tables import KeyedTable
 from loadwright.streaming.topics import json_record
 from loadwright.workspace import cached
 
-# Amounts are summed as decimals, so that taking one back leaves no rounding error behind. The rare
-# amount that is too large for that is counted and summed apart, where it cannot swallow the others.
-_EXACT_AMOUNT = "decimal(28,10)"
-_RUNNING_SUMS = ("exact_sum", "outsized_orders", "outsized_sum")
+PUBLISHED_COLUMNS = "order_id bigint, brand string, store_id bigint, order_note string"
+
+# Amounts are summed as decimals, so that taking one back leaves no rounding error behind. To keep
+# all digits of any double, amounts are summed by `scale`: each is first divided by a power of 1024,
+# which is exact, to lie between 1/1024 and 1024.
+_SCALE_STEP = 1024.0
+_SCALED_AMOUNT, _SCALED_SUM = "decimal(25,21)", "decimal(38,21)"
 _TOTALS_COLUMNS = (
     "store_id bigint, store_brand string, orders bigint, cost_mean double, total_mean double, "
-    "exact_sum decimal(38,10), outsized_orders bigint, outsized_sum double"
+    f"sums array<struct<scale: int, orders: bigint, scaled_sum: {_SCALED_SUM}>>"
 )
 
 
@@ -47,7 +50,7 @@ def keep_store_sales(
     versions = KeyedTable(spark, f"{table}_orders", orders.schema, ["order_id"])
     totals_schema = StructType.fromDDL(_TOTALS_COLUMNS)
     totals = KeyedTable(
-        spark, table, totals_schema, ["store_id"], visible="orders > 0", hidden=_RUNNING_SUMS
+        spark, table, totals_schema, ["store_id"], visible="orders > 0", hidden=["sums"]
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -56,7 +59,7 @@ def keep_store_sales(
         is_newer = F.col("old").isNull() | (F.col("updated_ts") > F.col("old.updated_ts"))
         with cached(incoming.join(known, "order_id", "left").where(is_newer)) as changes:
             moves = _moves(changes)
-            earlier = totals.before(batch_id, moves).select(*moves.columns)
+            earlier = totals.before(batch_id, moves).select("store_id", F.inline("sums"))
             totals.save(_with_means(_add_up(moves.unionByName(earlier)), stores, rate), batch_id)
             versions.save(changes, batch_id)
 
@@ -71,28 +74,28 @@ def _moves(changes: DataFrame) -> DataFrame:
         return F.struct(F.col(store), F.col(amount), F.lit(sign).alias("sign"))
 
     both = F.array(move("store_id", "subtotal", 1), move("old.store_id", "old.subtotal", -1))
-    amount, sign = F.col("subtotal") * F.col("sign"), F.col("sign")
-    exact = amount.try_cast(_EXACT_AMOUNT)
-    counts = F.col("store_id").isNotNull() & is_finite(amount)
-    counted = changes.select(F.inline(both)).where(counts)
-    return _add_up(
-        counted.select(
-            "store_id",
-            sign.alias("orders"),
-            F.coalesce(exact, F.lit(0)).alias("exact_sum"),
-            F.when(exact.isNull(), sign).otherwise(0).alias("outsized_orders"),
-            F.when(exact.isNull(), amount).otherwise(0.0).alias("outsized_sum"),
-        )
-    )
+    amount, sign = F.col("subtotal"), F.col("sign")
+    counted = changes.select(F.inline(both)).dropna(subset="store_id").where(is_finite(amount))
+    scale = F.coalesce(F.log(_SCALE_STEP, F.abs(amount)).cast("int"), F.lit(0))
+    scaled = (amount * sign / F.pow(_SCALE_STEP, scale)).cast(_SCALED_AMOUNT)
+    return _add_up(counted.withColumns({"scale": scale, "orders": sign, "scaled_sum": scaled}))
 
 
 def _add_up(rows: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in ("orders", *_RUNNING_SUMS)]
-    return rows.groupBy("store_id").agg(*sums)
+    sums = [F.sum(name).alias(name) for name in ("orders", "scaled_sum")]
+    return rows.groupBy("store_id", "scale").agg(*sums)
+
+
+def _with_means(sums: DataFrame, stores: DataFrame, rate: float) -> DataFrame:
+    totals = sums.groupBy("store_id").agg(
+        F.sum("orders").alias("orders"),
+        F.sort_array(F.collect_list(F.struct("scale", "orders", "scaled_sum"))).alias("sums"),
+    )
 
+    def add_share(mean: Column, part: Column) -> Column:
+        share = F.try_divide(part["scaled_sum"].cast("double"), F.col("orders"))
+        return mean + share * F.pow(_SCALE_STEP, part["scale"])
 
-def _with_means(totals: DataFrame, stores: DataFrame, rate: float) -> DataFrame:
-    outsized = F.when(F.col("outsized_orders") > 0, F.col("outsized_sum")).otherwise(0.0)
-    mean = F.try_divide(F.col("exact_sum").cast("double") + outsized, "orders")
-    means = {"outsized_sum": outsized, "cost_mean": mean, "total_mean": mean * rate}
-    return totals.withColumns(means).join(store_brands(stores), "store_id", "left")
+    mean = F.aggregate("sums", F.lit(0.0), add_share)
+    means = totals.withColumns({"cost_mean": mean, "total_mean": mean * rate})
+    return means.join(store_brands(stores), "store_id", "left")

@@ -11,7 +11,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from loadwright.operators.grouping import latest_versions
 from loadwright.operators.joins import narrow_to_keys
 from loadwright.sqltext import quote_name, quote_table
-from loadwright.streaming.runner import StreamRun
+from loadwright.streaming.runner import StreamRun, stream_id
 from loadwright.warehouse.layout import Layout, Partitioning
 from loadwright.warehouse.tables import Table
 
@@ -36,17 +36,20 @@ class BatchTable:
         """List the stored batches in order."""
         return sorted(map(int, self.table.partitions()))
 
+    def drop_through(self, batch_id: int) -> None:
+        """Drop a batch and all before it."""
+        self.table.drop_partitions([str(batch) for batch in self.batch_ids() if batch <= batch_id])
+
     def read(self) -> DataFrame:
         """Read the rows of all batches."""
         return self.table.read().drop(BATCH_ID)
 
     def _refuse_other_checkpoints(self) -> None:
         """A fresh checkpoint counts its batches from 0 again and would overwrite stored ones."""
-        stream_id = self.table.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
-        owner = self.table.properties().get("stream_id")
+        owner, running = self.table.properties().get("stream_id"), stream_id(self.table.spark)
         if owner is None:
-            self.table.set_properties(stream_id=stream_id)
-        elif owner != stream_id:
+            self.table.set_properties(stream_id=running)
+        elif owner != running:
             raise RuntimeError(f"{self.table.name} is fed by a stream with another checkpoint")
 
 

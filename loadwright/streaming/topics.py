@@ -6,7 +6,9 @@ Parquet records that stands in for a broker.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,8 @@ from loadwright.functions.jsontext import json_string, parse_object, parse_value
 from loadwright.functions.numbers import parse_integer
 from loadwright.functions.temporal import utc_wall_clock
 from loadwright.functions.text import decode_bytes
-from loadwright.streaming.runner import StreamRun, read_folder_stream
+from loadwright.storage import exists, rename
+from loadwright.streaming.runner import StreamRun, read_folder_stream, stream_id
 from loadwright.streaming.tables import upsert_stream
 
 RECORD_COLUMNS = (
@@ -41,7 +44,8 @@ def publish(
     """Publish a stream of `key_bytes` and `value_bytes`. Equal keys share a partition.
 
     Unkeyed records are spread by their value, so a replay puts them where they were. A folder takes
-    each record exactly once and leaves its offset null; a broker takes it at least once.
+    each record exactly once, from any number of publishers, and leaves its offset null; a broker
+    takes it at least once.
     """
     placed = records.withColumn(
         "partition_no", F.pmod(F.hash(F.coalesce("key_bytes", "value_bytes")), F.lit(partitions))
@@ -57,7 +61,7 @@ def publish(
             "key_bytes",
             "value_bytes",
         )
-        writer = named.writeStream.format("parquet").option("path", address)
+        writer = named.writeStream.foreachBatch(partial(_publish_batch, address))
     run.execute(records.sparkSession, writer)
 
 
@@ -78,20 +82,26 @@ def subscribe(
         raise ValueError("subscribe by name or by pattern, not both")
     if address.startswith(_KAFKA):
         return _kafka_records(spark, address, topics, pattern, batch_limit)
-    records = read_folder_stream(spark, address, RECORD_COLUMNS, max_files=batch_limit)
+    records = read_folder_stream(spark, address, RECORD_COLUMNS, max_files=batch_limit, nested=True)
     if topics:
         return records.where(F.col("topic").isin(*topics))
     return records.where(F.col("topic").rlike(rf"(?s)\A(?:{pattern})\z")) if pattern else records
 
 
+def read_published(spark: SparkSession, folder: str) -> DataFrame:
+    """Read all records that a folder holds now, as a table."""
+    return spark.read.schema(RECORD_COLUMNS).parquet(folder, recursiveFileLookup=True)
+
+
 def with_record_line(records: DataFrame) -> DataFrame:
-    """Add `line`, `topic:partition:offset: key=K value=V`, with one character for every byte."""
-    key, value = (
-        F.coalesce(decode_bytes(F.col(name), "latin-1"), F.lit("None"))
-        for name in ("key_bytes", "value_bytes")
-    )
-    position = F.concat_ws(":", "topic", "partition_no", "offset_no")
-    line = F.concat(position, F.lit(": key="), key, F.lit(" value="), value)
+    """Add `line`, `topic:partition:offset: key=K value=V`, with one character for every byte.
+
+    A part that is null, such as the offset of a record in a folder, reads `None`.
+    """
+    position = [F.col(name).cast("string") for name in ("topic", "partition_no", "offset_no")]
+    contents = [decode_bytes(F.col(name), "latin-1") for name in ("key_bytes", "value_bytes")]
+    *position, key, value = (F.coalesce(part, F.lit("None")) for part in (*position, *contents))
+    line = F.concat(F.concat_ws(":", *position), F.lit(": key="), key, F.lit(" value="), value)
     return records.withColumn("line", line)
 
 
@@ -167,6 +177,16 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
     )
 
 
+def _publish_batch(folder: str, records: DataFrame, batch_id: int) -> None:
+    """Make a batch appear, by one rename, in a subfolder that is named for it and its publisher."""
+    spark = records.sparkSession
+    published = f"{folder}/{stream_id(spark)}-{batch_id:012d}"
+    if not exists(spark, published):
+        unfinished = f"{folder}/_writing-{uuid.uuid4().hex}"
+        records.write.parquet(unfinished)
+        rename(spark, unfinished, published)
+
+
 def _brokers(address: str) -> dict[str, str]:
     return {"kafka.bootstrap.servers": address.removeprefix(_KAFKA)}
 

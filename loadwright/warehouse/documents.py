@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from loadwright.frames import column, estimated_bytes
 from loadwright.operators import documents
 from loadwright.operators.conform import REJECT_REASON, bad_rows, ensure_columns, good_rows
+from loadwright.operators.joins import measured_bytes
 from loadwright.warehouse.layout import PARTITION_KEY, ByHash, Layout
 from loadwright.warehouse.merge import finish_pending_rewrite, rewrite_partitions
 from loadwright.warehouse.tables import Table, TableExistsError, save_table
@@ -48,10 +49,7 @@ class DocumentCollection:
         """Store documents whose ids are unique. By default the buckets follow their size."""
         if Table(initial.sparkSession, name).restore():
             raise TableExistsError(f"{name} already exists; use insert_many to add to it")
-        by_size = estimated_bytes(initial) // BYTES_PER_BUCKET
-        # Spark estimates a frame of unknown size as all but infinite.
-        buckets = buckets or (by_size if MIN_BUCKETS < by_size <= MAX_BUCKETS else MIN_BUCKETS)
-        save_table(initial, name, Layout(ByHash(id_field, buckets)))
+        save_table(initial, name, Layout(ByHash(id_field, buckets or _buckets_for(initial))))
         return cls(initial.sparkSession, name)
 
     def read(self) -> DataFrame:
@@ -65,15 +63,22 @@ class DocumentCollection:
         project: Sequence[str] | None = None,
         sort: Mapping[str, int] | None = None,
         limit: int = 0,
+        *,
+        exclude: Sequence[str] = (),
     ) -> DataFrame:
         """Give the matching documents; see `loadwright.operators.documents.find`."""
-        return documents.find(self.read(), self.id_field, where, project, sort, limit)
+        stored = self.read()
+        return documents.find(stored, self.id_field, where, project, sort, limit, exclude=exclude)
 
     def find_one(
-        self, where: Column | None = None, project: Sequence[str] | None = None
+        self,
+        where: Column | None = None,
+        project: Sequence[str] | None = None,
+        *,
+        exclude: Sequence[str] = (),
     ) -> DataFrame:
         """Give the matching document with the lowest id, or no row."""
-        return documents.find_one(self.read(), self.id_field, where, project)
+        return documents.find_one(self.read(), self.id_field, where, project, exclude=exclude)
 
     def update_many(
         self,
@@ -82,23 +87,11 @@ class DocumentCollection:
         unset_fields: Sequence[str] = (),
     ) -> int:
         """Set and remove fields on every match, save the result and return how many matched."""
-        if self.id_field in (*(set_fields or {}), *unset_fields):
-            raise ValueError("a document's id cannot be changed")
-        stored = self.read()
-        matching = self.table.read(with_partition_key=True).where(documents.matches(where))
+        matching = self._matching(where, [*(set_fields or {}), *unset_fields])
         matched, buckets = matching.agg(F.count("*"), F.collect_set(PARTITION_KEY)).first()
         logger.info("%d documents of %s match the update", matched, self.table.name)
-        if not matched:
-            return 0
-
-        def changed(rows: DataFrame) -> DataFrame:
-            return documents.update(rows, where, set_fields, unset_fields)
-
-        part = changed(self.table.read_partitions(buckets))
-        if self._accommodate(part.schema):
-            rewrite_partitions(self.table, part, buckets, in_place=True)
-        else:
-            self.table.replace(changed(stored), schema=part.schema, in_place=True)
+        if matched:
+            self._update_buckets(buckets, where, set_fields, unset_fields)
         return matched
 
     def update_one(
@@ -109,10 +102,11 @@ class DocumentCollection:
     ) -> bool:
         """Change only the match with the lowest id, and say whether there was one."""
         identity = column(self.id_field)
-        lowest = self.read().where(documents.matches(where)).agg(F.min(identity)).first()[0]
-        if lowest is None:
-            return False
-        return self.update_many(identity == lowest, set_fields, unset_fields) > 0
+        matching = self._matching(where, [*(set_fields or {}), *unset_fields])
+        lowest, bucket = matching.agg(F.min(identity), F.min_by(PARTITION_KEY, identity)).first()
+        if lowest is not None:
+            self._update_buckets([bucket], identity == lowest, set_fields, unset_fields)
+        return lowest is not None
 
     def insert_many(self, new: DataFrame) -> InsertReport:
         """Append the documents whose id is present and unused. Their new fields join the schema."""
@@ -131,6 +125,22 @@ class DocumentCollection:
             self.table.append(ensure_columns(accepted, merged.schema))
         return InsertReport(inserted, bad_rows(checked))
 
+    def _matching(self, where: Column | None, changed_paths: Sequence[str]) -> DataFrame:
+        """Give the documents that an update is for, each with its bucket."""
+        if self.id_field in changed_paths:
+            raise ValueError("a document's id cannot be changed")
+        finish_pending_rewrite(self.table)
+        return self.table.read(with_partition_key=True).where(documents.matches(where))
+
+    def _update_buckets(self, buckets: Sequence[str], *change: Any) -> None:
+        """Rewrite some buckets, or all of them if the change needs another type for a field."""
+        part = documents.update(self.table.read_partitions(buckets), *change)
+        if self._accommodate(part.schema):
+            rewrite_partitions(self.table, part, buckets, in_place=True)
+        else:
+            changed = documents.update(self.table.read(), *change)
+            self.table.replace(changed, schema=part.schema, in_place=True)
+
     def _accommodate(self, schema: StructType) -> bool:
         """Add new top-level fields to the table. Say False if a stored field has to change."""
         stored = dict(self.table.read().dtypes)
@@ -140,3 +150,11 @@ class DocumentCollection:
         if added:
             self.table.add_columns(StructType(added))
         return True
+
+
+def _buckets_for(initial: DataFrame) -> int:
+    size = estimated_bytes(initial)
+    # Spark estimates a frame of unknown size as all but infinite.
+    if size > MAX_BUCKETS * BYTES_PER_BUCKET:
+        size = measured_bytes(initial)
+    return min(max(size // BYTES_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS)

@@ -15,7 +15,6 @@ from loadwright.operators.conform import REJECT_REASON
 from loadwright.sinks.quarantine import set_aside
 from loadwright.sources.files import FileFormat, Paths, read_checked
 from loadwright.warehouse.tables import Table
-from loadwright.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -50,19 +49,19 @@ def load_checked(
     """Load the good rows into a table, which is created if it is missing.
 
     The budget is checked before the table is touched. Bad rows go to `quarantine` either way, so
-    that a refused load can be looked into.
+    that a refused load can be looked into. The input is read again for the write instead of being
+    held, so it must not change meanwhile; a bad row that appears where none was fails the load.
     """
     if mode not in get_args(LoadMode):
         raise ValueError(f"the mode must be one of {get_args(LoadMode)}")
-    with cached(checked) as rows:
-        total, rejected = rows.agg(F.count("*"), F.count(REJECT_REASON)).first()
-        good = set_aside(rows, quarantine if rejected else None)
-        if rejected > max_bad_rows:
-            raise TooManyBadRows(table.name, rejected, max_bad_rows)
-        if mode == "replace":
-            table.replace(good, schema=schema)
-        else:
-            table.create(schema).append(good)
+    total, rejected = checked.agg(F.count("*"), F.count(REJECT_REASON)).first()
+    good = set_aside(checked, quarantine, strict=not rejected)
+    if rejected > max_bad_rows:
+        raise TooManyBadRows(table.name, rejected, max_bad_rows)
+    if mode == "replace":
+        table.replace(good, schema=schema)
+    else:
+        table.create(schema).append(good)
     if rejected:
         logger.warning("rejected %d of %d rows for %s", rejected, total, table.name)
     logger.info("loaded %d rows into %s", total - rejected, table.name)
@@ -80,9 +79,12 @@ def load_files(
     quarantine: str | None = None,
     dialect: CsvDialect = STANDARD_CSV,
     multiline: bool = False,
+    lenient: bool = False,
 ) -> LoadReport:
     """Load CSV, JSON Lines or Avro files under a schema. See `read_checked` and `load_checked`."""
-    checked = read_checked(table.spark, paths, schema, file_format, dialect, multiline=multiline)
+    checked = read_checked(
+        table.spark, paths, schema, file_format, dialect, multiline=multiline, lenient=lenient
+    )
     return load_checked(
         checked, schema, table, mode=mode, max_bad_rows=max_bad_rows, quarantine=quarantine
     )

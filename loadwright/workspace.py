@@ -46,6 +46,18 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write rows to a new table in the shared folder and read them back.
+
+    Unlike `pin`, this does not keep the partitions. In return, later steps read only the columns
+    that they need, and plan their joins by the table's true size.
+    """
+    spark = rows.sparkSession
+    path = Workspace(spark, "stored").root
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share one computation of `rows` between the actions of a block.
