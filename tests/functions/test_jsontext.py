@@ -15,6 +15,10 @@ NOT_JSON = [
     b'{"a": 1}, {"a": 2}',
     b'{"a": 1}]}',
     b'{"a": 1}], "other": [{}',
+    b'{"a": 1},{"end_of_json_text":1}]} junk',
+    b"[" * 1100 + b"]" * 1100 + b',"b": 1',
+    b"[" * 1100 + b"]" * 1100 + b",1",
+    b"[" * 1101 + b"]" * 1100,
     b"{'a': 1}",
     b'{"a": NaN}',
     b'{"a": 01}',
@@ -51,6 +55,15 @@ def test_any_complete_value_is_accepted(spark):
     assert found == ["é\n", "", "[1,2]", "true"] + [None] * len(NOT_JSON)
 
 
+def test_size_does_not_make_json_invalid(spark):
+    deep, digits, long = "[" * 1100 + "]" * 1100, "7" * 1100, "x" * 21_000_000
+    found = evaluate(spark, jsontext.parse_value(F.col("x")), "string", [deep, digits, f'"{long}"'])
+    assert found == [deep, digits, long]
+    members = [f'{{"skipped": {value}, "a": "kept"}}' for value in (deep, digits)]
+    parsed = jsontext.parse_object(F.col("x"), "a string")["a"]
+    assert evaluate(spark, parsed, "string", members) == ["kept", "kept"]
+
+
 def test_members_keep_their_json_type(spark):
     member = jsontext.parse_object(F.col("x"), "a variant")["a"]
     typed = F.struct(jsontext.json_integer(member), jsontext.json_string(member))

@@ -2,12 +2,12 @@
 
 import csv
 import gzip
-import sys
 from datetime import datetime
 
 import pytest
 
-from loadwright.jobs import audits, costs, discovery, films, people, recognition, tills
+from loadwright.frames import small_frame
+from loadwright.jobs import audits, costs, discovery, dish_sales, films, people, tills
 from loadwright.sources.objects import object_lines
 from loadwright.warehouse.tables import Table, TableMissingError
 from tests.support import (
@@ -119,7 +119,14 @@ def test_scans_leave_their_reports_and_typed_records(spark, tmp_path):
 
 def test_the_audit_names_every_file_that_a_reader_cannot_use(spark):
     files = {
-        "pos/1/fine.csv.gz": gzip.compress(b"1"),
+        "costs/a.csv": b"id,cost\n1,2\nx,2\ny,2\n",
+        "films/a.csv": b"year_release,box_office\n1980,\n2000,$1\n",
+        "scans/a.tsv": b"header\nstray\n",
+        "scans/a.box": b"a 1 2 3 4 0\na 1\n",
+        "scans/a.osd": b"Rotate: 0\nRotate: x\nMood: fine\n\n",
+        "calendar/mixed.json": b'{"data": {"fiscalCalendar": [{}, 7]}}',
+        "pos/1/short.csv": b"1,2,soup\n",
+        "pos/1/fine.csv.gz": gzip.compress(b"1,2,soup,3,4.5"),
         "pos/1/cut.csv.gz": gzip.compress(b"1")[:-1],
         "calendar/reply.json": b"{}",
         "schemas/cut.json": b"[",
@@ -133,27 +140,31 @@ def test_the_audit_names_every_file_that_a_reader_cannot_use(spark):
         "calendar/reply.json": ["no weeks in the reply", 1],
         "schemas/cut.json": ["not a complete JSON list", 1],
         "people/a.jsonl": ["not a JSON object", 2],
+        "costs/a.csv": ["invalid id", 2],
+        "films/a.csv": ["invalid box_office", 1],
+        "scans/a.tsv": ["expected 11 or 12 cells, found 1", 1],
+        "scans/a.box": ["expected 6 cells, found 2", 1],
+        "scans/a.osd": ["not a known label with a valid value", 2],
+        "calendar/mixed.json": ["a list element is not a week", 1],
+        "pos/1/short.csv": ["expected 5 fields, found 3", 1],
     }
 
 
-# A made-up engine: it gives back its input in capitals, and fails or hangs when told to.
-ENGINE = """
-import sys, time
-image = sys.stdin.read()
-time.sleep(60 if image == "hang" else 0)
-sys.exit("not an image") if image == "junk" else print(image.upper(), end="")
-"""
-
-
-def test_each_image_gets_one_result_or_its_error(spark, tmp_path):
-    command, output = [sys.executable, "-c", ENGINE], str(tmp_path / "texts")
-    recognition.recognize_new_images(objects_of(spark, {"a.png": b"first"}), command, output)
-    images = objects_of(spark, {"a.png": b"not read again", "b.png": b"junk", "c.png": b"hang"})
-    assert_same_rows(
-        recognition.recognize_new_images(images, command, output, timeout=3),
-        [
-            ("a.png", "FIRST", None),
-            ("b.png", None, "status 1: not an image"),
-            ("c.png", None, "no result within 3 seconds"),
-        ],
-    )
+def test_a_list_element_that_is_no_week_spoils_no_other(spark, tmp_path):
+    reply = b'{"data": {"fiscalCalendar": [{"week": 1}, 7, null, "x", [], {"week": "2"}]}}'
+    weeks = discovery.scan_calendar_replies(objects_of(spark, {"a": reply}), str(tmp_path))
+    assert rows_of(weeks.select("list_pos", "fiscal_week")) == list(enumerate([1, *[None] * 4, 2]))
+
+
+def test_dish_sales_come_from_a_folder_with_their_reports(spark, tmp_path, table):
+    files = {"pos/20240105/a.csv": b"1,2,\x80 menu,3,4\nx\n", "pos/b.csv.gz": b"x", "a.csv": b"x"}
+    root, reports = write_files(tmp_path / "in", files), str(tmp_path / "reports")
+    stores = small_frame(spark, [(1, "A")], "source_location_id bigint, brand_short_name string")
+    listing = dish_sales.load_dish_sales(root, "pos/", stores, table, reports, encoding="cp1252")
+    assert rows_of(table.read().drop("business_date")) == [("A", "€ menu", 1, 3, 4.0)]
+    assert listing.columns == ["object_key", "size_bytes", "last_modified", "etag", "storage_class"]
+    plain, cut, _ = files
+    for name, keys in {"listing": [plain, cut], "unused": [plain], "unreadable": [cut]}.items():
+        assert_same_rows(spark.read.parquet(f"{reports}/{name}").select("object_key"), zip(keys))
+    dish_sales.load_dish_sales(root, "pos/*.gz", stores, table, reports)
+    assert table.read().isEmpty()

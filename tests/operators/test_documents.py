@@ -37,6 +37,14 @@ def test_fields_can_be_excluded_at_any_depth(people):
     assert rows_of(slim) == [({"age": 30},), (None,), ({"age": 50},)]
 
 
+def test_find_filters_and_sorts_on_fields_that_it_excludes(people):
+    personal = ["profile.age", "profile.contact.phone"]
+    options = {"where": F.col("profile.age") > 9, "exclude": personal}
+    found = documents.find(people, "id", sort={"profile.age": documents.ASCENDING}, **options)
+    assert rows_of(found) == [(1, 3, {"contact": {"opt_in": True}}), (2, 2, {"contact": None})]
+    assert rows_of(documents.find_one(people, "id", **options)) == [(2, {"contact": None})]
+
+
 def test_setting_creates_absent_parents(people):
     changed = documents.update(people, F.col("id") < 3, {"profile.contact.opt_in": False})
     contact = {"phone": None, "opt_in": False}

@@ -35,6 +35,19 @@ def test_cogroup_shares_the_null_key_and_gives_empty_lists(spark):
     assert_same_rows(grouped, [(1, [None, 5, 5], []), (2, [], ["a", "b"]), (None, [2], [None])])
 
 
+def test_cogroup_pages_count_repeats_instead_of_listing_them(spark):
+    rows = spark.range(3000).selectExpr("'hot' AS k", "nullif(id % 3, 0) AS v")
+    pages = grouping.cogroup_pages({"a": (rows, "v"), "b": (rows.where("id = 2"), "v")}, ["k"], 2)
+    assert_same_rows(
+        pages.select("page", "a.value", "a.times", "b"),
+        [
+            (None, [None], [1000], []),
+            (0, [1], [1000], []),
+            (1, [2], [1000], [{"value": 2, "times": 1}]),
+        ],
+    )
+
+
 def test_means_before_and_after_tax(spark):
     rows = small_frame(spark, [(1, 10.0), (1, 15.0), (2, 30.0), (2, None)], "id int, cost double")
     assert_same_rows(metrics.cost_means(rows, ["id"]), [(1, 2, 12.5, 14.125), (2, 1, 30.0, 33.9)])

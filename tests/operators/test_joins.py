@@ -36,12 +36,13 @@ def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(
     assert ("BroadcastHashJoin" in plan) == is_broadcast
 
 
-@pytest.mark.parametrize(("limit", "kept"), [("10MB", [10, 12]), ("-1", [10, 11, 12])])
-def test_narrowing_reaches_the_scan_and_never_shuffles(spark, tmp_path, limit, kept):
-    spark.range(100).write.parquet(str(tmp_path / "stored"))
-    stored = spark.read.parquet(str(tmp_path / "stored"))
+@pytest.mark.parametrize(("limit", "most_strays"), [("10MB", 0), ("-1", 1000)])
+def test_narrowing_reaches_the_scan_and_never_shuffles_it(spark, tmp_path, limit, most_strays):
+    spark.range(100_000).write.parquet(str(tmp_path / "stored"))
+    stored, wanted = spark.read.parquet(str(tmp_path / "stored")), range(10, 100_000, 100)
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
-        narrowed = narrow_to_keys(stored, spark.range(10, 13, 2), ["id"])
-        assert_same_rows(narrowed, zip(kept))
-        assert "GreaterThanOrEqual(id,10)" in plan_of(narrowed)
-        assert "hashpartitioning" not in plan_of(narrowed)
+        narrowed = narrow_to_keys(stored, spark.range(10, 100_000, 100), ["id"])
+        found, plan = {number for (number,) in rows_of(narrowed)}, plan_of(narrowed)
+    assert found >= set(wanted) and len(found) <= len(wanted) + most_strays
+    assert "GreaterThanOrEqual(id,10)" in plan
+    assert "BroadcastHashJoin LeftSemi" in plan and "hashpartitioning(id" not in plan

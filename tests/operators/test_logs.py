@@ -1,5 +1,7 @@
 """All log lines here are made up for the tests."""
 
+import random
+import re
 from datetime import datetime
 
 import pytest
@@ -7,6 +9,7 @@ import pytest
 from loadwright.frames import small_frame
 from loadwright.operators import logs
 from loadwright.operators.suppression import mark_suppressed, parse_rules
+from loadwright.session import temporary_settings
 from tests.support import assert_same_rows, plan_of, rows_of
 
 NOON = datetime(2024, 1, 5, 12)
@@ -78,18 +81,36 @@ def test_a_summary_counts_levels_but_not_words_in_messages(spark):
     assert_same_rows(logs.summarize_runs(table), expected)
 
 
-@pytest.mark.parametrize("max_inline_terms", [0, 100], ids=["joined", "inline"])
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10MB"], ids=["joined", "inline"])
 @pytest.mark.parametrize(
     "rules",
     [[], ["", "  ", "lock wait ran,ERROR", "9,% (soft)", " b", "🍜,", "[x]", "[x]"], [","]],
     ids=["none", "several", "empty terms"],
 )
-def test_a_rule_matches_if_all_its_terms_occur(spark, rules, max_inline_terms):
+def test_a_rule_matches_if_all_its_terms_occur(spark, rules, broadcast_limit):
     texts = ["ERROR: lock wait ran out", "lock wait ran", "9% (soft)", "a b", "ab", "é🍜", "x", ""]
     rows = small_frame(spark, enumerate([*texts, None]), "id int, text string")
     parsed = parse_rules(small_frame(spark, zip(rules), "line string"))
-    marked = mark_suppressed(rows, "text", parsed, ["id"], max_inline_terms=max_inline_terms)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        marked = mark_suppressed(rows, "text", parsed, ["id"])
     terms = [rule.split(",") for rule in rules if rule.strip()]
     expected = [(text, any(all(t in text for t in rule) for rule in terms)) for text in texts]
     assert_same_rows(marked.select("text", "suppressed"), [*expected, (None, False)])
     assert "NestedLoop" not in plan_of(marked)
+
+
+def test_thousands_of_overlapping_rules_are_still_tested_during_the_scan(spark):
+    rng = random.Random(0)
+
+    def made_up(shortest, longest):
+        return "".join(rng.choices("ab.(é\\|", k=rng.randint(shortest, longest)))
+
+    rules = [[made_up(3, 7), made_up(3, 4)] for _ in range(3000)]
+    texts = [made_up(0, 80) for _ in range(400)]
+    rows = small_frame(spark, enumerate(texts), "id int, text string")
+    listed = small_frame(spark, zip(rules), "terms array<string>")
+    marked = mark_suppressed(rows, "text", listed, ["id"]).drop("id")
+    expected = [(text, any(all(t in text for t in rule) for rule in rules)) for text in texts]
+    assert 50 < sum(suppressed for _, suppressed in expected) < 350
+    assert_same_rows(marked, expected)
+    assert not re.search("Exchange|Join|Generate", plan_of(marked))

@@ -40,17 +40,22 @@ def till_files(database):
     return [(key, modified, lines_of(key, data)) for key, modified, data in files.fetchall()]
 
 
-def test_till_rows_equal_those_of_pythons_csv_reader(spark, data_dir, till_files):
-    def typed(line):
-        fields = next(csv.reader([line], quotechar="'"))
-        store, check, dish, quantity, amount, *_ = fields + [""] * 5
-        store, check, quantity = (
-            int(text) if re.fullmatch(r"[+-]?[0-9]+", text) else None
-            for text in (store, check, quantity)
-        )
-        is_plain = re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", amount)
-        return store, check, dish or None, quantity, float(amount) if is_plain else None
+def typed(line):
+    fields = next(csv.reader([line], quotechar="'"))
+    store, check, dish, quantity, amount, *_ = fields + [""] * 5
+    store, check, quantity = (
+        int(text) if re.fullmatch(r"[+-]?[0-9]+", text) else None
+        for text in (store, check, quantity)
+    )
+    is_plain = re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", amount)
+    return store, check, dish or None, quantity, float(amount) if is_plain else None
+
 
+def is_sale(line):
+    return None not in typed(line) and len(next(csv.reader([line], quotechar="'"))) == 5
+
+
+def test_till_rows_equal_those_of_pythons_csv_reader(spark, data_dir, till_files):
     expected = [(key, *typed(line)) for key, _, lines in till_files for line in lines or []]
     assert_same_rows(landing.csv_dialect_scan(spark, data_dir), expected)
 
@@ -68,10 +73,29 @@ def test_each_till_export_is_handled_by_the_first_run_that_sees_it(spark, data_d
     assert_same_rows(landing.pos_incremental_ingest(spark, data_dir), expected)
 
 
-def test_the_landing_audit_lists_exactly_the_damaged_till_exports(spark, data_dir, till_files):
-    listed = landing.landing_problems(spark, data_dir).where("object_key LIKE 'pos/%'")
-    damaged = [(key,) for key, _, lines in till_files if lines is None]
-    assert_same_rows(listed.select("object_key"), damaged)
+def test_the_landing_audit_counts_every_damaged_till_export_and_line(spark, data_dir, till_files):
+    problems = landing.landing_problems(spark, data_dir).where("object_key LIKE 'pos/%'")
+    unusable = [
+        (key, 1 if lines is None else sum(not is_sale(line) for line in lines))
+        for key, _, lines in till_files
+    ]
+    found = problems.groupBy("object_key").sum("occurrences")
+    assert_same_rows(found, [(key, count) for key, count in unusable if count])
+
+
+def test_dish_sales_equal_totals_made_in_python(spark, data_dir, database, till_files):
+    least_brands = "SELECT source_location_id, min(brand_short_name) FROM stores GROUP BY 1"
+    brands, groups = dict(database.sql(least_brands).fetchall()), defaultdict(list)
+    for key, _, lines in till_files:
+        for store, check, dish, quantity, amount in map(typed, filter(is_sale, lines or [])):
+            folder = key.split("/")[-2]
+            day = datetime.strptime(folder, "%Y%m%d").date() if len(folder) == 8 else None
+            groups[day, brands.get(store), dish].append(((store, check), quantity, amount))
+    expected = []
+    for group, sold in groups.items():
+        checks, quantities, amounts = zip(*sold, strict=True)
+        expected.append((*group, len(set(checks)), sum(quantities), sum(amounts)))
+    assert_same_rows(landing.pos_dish_sales_report(spark, data_dir), expected)
 
 
 def test_films_are_numbered_without_gaps_by_falling_earnings(spark, data_dir, database):

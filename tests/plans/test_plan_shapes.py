@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from loadwright.plans import landing, logs, members, order_feed, orders, sales
+from loadwright.plans import landing, logs, members, order_feed, orders, sales, tables
 from tests.support import plan_of
 
 MOST_SHUFFLES = {
@@ -25,6 +25,21 @@ def test_no_needless_shuffle_and_no_python(spark, data_dir, query):
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
+def test_log_records_are_assembled_from_one_scan(spark, data_dir):
+    records = logs.log_record_assembly(spark, data_dir)
+    records.collect()
+    executed = plan_of(records).partition("== Initial Plan ==")[0]
+    assert executed.count("Scan parquet") == 1 and "Join" not in executed
+
+
+@pytest.mark.parametrize(
+    "load", [order_feed.order_table_replace, order_feed.order_tax_load, tables.extract_conform_load]
+)
+def test_a_replacing_load_does_not_hold_its_input(spark, data_dir, monkeypatch, load):
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda *_: pytest.fail("it was cached"))
+    load(spark, data_dir)
+
+
 def test_a_listing_pushes_its_filters_down_and_reads_no_contents(spark, data_dir):
     plan = plan_of(landing.file_manifest(spark, data_dir))
     assert "StringStartsWith(object_key,pos/)" in plan and "GreaterThan(last_modified" in plan

@@ -6,8 +6,9 @@ from pyspark.errors import PythonException
 from pyspark.sql.types import StructType
 
 from loadwright.functions.delimited import CsvDialect
+from loadwright.schema import SchemaError
 from loadwright.sources import delimited
-from loadwright.sources.archives import unpack_objects, unreadable_objects
+from loadwright.sources.objects import unpack_lines
 from tests.support import assert_same_rows, objects_of, rows_of, zipped
 
 TILL_TEXT = "1,'l''été, glacé',2.5,extra\r\n\r\nx,9\" tart\r\n3,'open,1\r\n".encode("latin-1")
@@ -77,13 +78,23 @@ def test_compression_does_not_matter_and_damaged_files_give_nothing(spark):
     }
     objects = objects_of(spark, {**whole, **DAMAGED, "empty.zip": b""})
     schema = StructType.fromDDL("check bigint, dish string, amount double")
-    rows = delimited.records_by_position(objects, schema, CsvDialect(quote="'", encoding="latin-1"))
+    lines, unreadable = unpack_lines(objects, "latin-1")
+    rows = delimited.records_by_position(lines, schema, CsvDialect(quote="'"))
     assert_same_rows(rows, [(key, *row) for key in whole for row in TILL_ROWS])
-    assert_same_rows(unreadable_objects(objects).select("object_key"), zip(DAMAGED))
+    assert_same_rows(unreadable.select("object_key"), zip(DAMAGED))
+    with pytest.raises(OSError, match="cannot unpack"):
+        unpack_lines(objects, strict=True)
     with pytest.raises(PythonException, match="cannot unpack"):
-        unpack_objects(objects, strict=True).count()
+        delimited.records_by_header(objects, names=["a"], compression="infer").count()
 
 
 def test_compression_can_be_named(spark):
-    objects = objects_of(spark, {"no suffix": gzip.compress(b"x")})
-    assert rows_of(unpack_objects(objects, "gzip")) == [("no suffix", b"x", None)]
+    lines, _ = unpack_lines(objects_of(spark, {"no suffix": gzip.compress(b"x")}), "utf-8", "gzip")
+    assert rows_of(lines) == [("no suffix", 1, "x")]
+
+
+def test_the_caller_says_how_many_columns_are_plausible(spark):
+    objects = objects_of(spark, {"a": b"x,y,z\n"})
+    assert len(delimited.records_by_header(objects, max_columns=3).columns) == 4
+    with pytest.raises(SchemaError, match="more than 2"):
+        delimited.records_by_header(objects, max_columns=2)

@@ -7,8 +7,14 @@ from pyspark.sql.types import StructType
 from loadwright.session import temporary_settings
 from loadwright.sources.files import read_json_documents
 from loadwright.sources.lines import read_job_logs, read_lines, skip_headers
-from loadwright.sources.objects import list_objects, match_patterns, read_objects, select_objects
-from tests.support import assert_same_rows, objects_of, plan_of, rows_of, write_files
+from loadwright.sources.objects import (
+    list_objects,
+    once_per_pattern,
+    read_matching,
+    read_objects,
+    select_objects,
+)
+from tests.support import assert_same_rows, plan_of, rows_of, write_files
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
@@ -53,8 +59,9 @@ def test_a_listing_filters_by_age_without_reading_contents(spark, tmp_path):
         os.utime(tmp_path / name, (now.timestamp() - age,) * 2)
     objects = read_objects(spark, root)
     recent = list_objects(objects, suffixes=(".csv", ".gz"), within_hours=1, now=now)
-    assert rows_of(recent) == [("new.csv", 1, datetime(2024, 3, 31, 23, 0, 1))]
-    assert "content" not in plan_of(recent).replace("contents", "")
+    assert rows_of(recent) == [("new.csv", 1, datetime(2024, 3, 31, 23, 0, 1), None, None)]
+    assert recent.columns[3:] == ["etag", "storage_class"]
+    assert "Python" not in plan_of(recent)
     assert list_objects(objects, suffixes=".csv", within_hours=-1, now=now).count() == 3
     assert list_objects(objects, prefix="nothing/").count() == 0
 
@@ -68,8 +75,7 @@ def test_a_listing_filters_by_age_without_reading_contents(spark, tmp_path):
         (["a/x*", "*/*_fix.csv"], ["a/x_fix.csv", "a/x_fix.csv"]),
     ],
 )
-def test_patterns_match_in_turn(spark, patterns, keys):
+def test_patterns_match_in_turn(spark, tmp_path, patterns, keys):
     store = dict.fromkeys(["a/x_fix.csv", "a/[1].csv", "a/b/y.csv", "a/zxcsv"], b"")
-    assert_same_rows(
-        match_patterns(objects_of(spark, store), patterns).select("object_key"), zip(keys)
-    )
+    matching = read_matching(spark, write_files(tmp_path, store), patterns).select("object_key")
+    assert_same_rows(once_per_pattern(matching, patterns), zip(keys))

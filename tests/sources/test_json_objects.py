@@ -42,7 +42,11 @@ def test_calendar_replies_give_weeks_or_a_problem(spark):
     )
     assert_same_rows(
         json_objects.calendar_problems(replies),
-        [("error", "no weeks in the reply: try later"), ("cut", "not complete JSON")],
+        [
+            ("error", "no weeks in the reply: try later"),
+            ("cut", "not complete JSON"),
+            ("list", "a list element is not a week"),
+        ],
     )
 
 

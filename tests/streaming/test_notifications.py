@@ -1,10 +1,16 @@
 """The notifications here, broken ones included, are made up for the tests."""
 
+import time
 from datetime import datetime, timedelta
 
+import pytest
+
+from loadwright import commands
 from loadwright.frames import small_frame
 from loadwright.jobs.storage_history import field_profile, version_lineage
 from loadwright.streaming import notifications
+from loadwright.streaming.runner import StreamRun
+from loadwright.streaming.tables import BatchTable
 from loadwright.warehouse.tables import Table
 from tests.support import assert_same_rows, failing_on_call
 
@@ -17,15 +23,15 @@ HOUR = 3600
 
 
 def message(message_id, kind="FINALIZE", generation=1, at=0, payload=b"{}", **attrs):
-    time = START + timedelta(seconds=at)
+    sent = START + timedelta(seconds=at)
     described = {
         "bucketId": "b",
         "objectId": "o",
         "eventType": f"OBJECT_{kind}",
         "objectGeneration": generation,
-        "eventTime": f"{time.isoformat()}Z",
+        "eventTime": f"{sent.isoformat()}Z",
     }
-    return message_id, time, payload, {k: str(v) for k, v in {**described, **attrs}.items()}, None
+    return message_id, sent, payload, {k: str(v) for k, v in {**described, **attrs}.items()}, None
 
 
 def test_attributes_win_and_unusable_deliveries_are_kept_apart(inbox, table, run):
@@ -49,6 +55,34 @@ def test_replace_mode_keeps_all_batches_of_a_restarted_run_and_nothing_older(inb
     assert_same_rows(history.select("objectGeneration"), [(2,), (3,)])
 
 
+def test_replace_mode_loses_nothing_to_a_timeout_and_an_idle_run_empties(inbox, table, run):
+    def load(*batches, run=run, mode="replace"):
+        history = notifications.load_history(inbox.arrive(COLUMNS, *batches), table.name, run, mode)
+        rejected = table.sibling("_rejected").read()
+        return sorted(row.objectGeneration for row in history.collect()), rejected.count()
+
+    assert load([message(1), message(0, payload=b"")], mode="append") == ([1], 1)
+    save = BatchTable.save
+
+    def stall_at_third_batch(self, rows, batch_id):
+        if batch_id == 2:
+            time.sleep(5)
+            raise TimeoutError
+        save(self, rows, batch_id)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(BatchTable, "save", stall_at_third_batch)
+        batches = [message(2, generation=2)], [message(3, generation=3)]
+        assert load(*batches, run=StreamRun(run.checkpoint, timeout=4))[0][0] == 1
+    assert load() == ([2, 3], 0)
+    assert load() == ([], 0)
+
+
+@pytest.mark.parametrize("command", ["drain_subscription", "watch_objects", "watch_logs"])
+def test_a_folder_in_which_nothing_waits_drains_to_no_rows(spark, tmp_path, table, run, command):
+    assert getattr(commands, command)(spark, str(tmp_path), table.name, run.checkpoint).isEmpty()
+
+
 def test_a_drain_saves_every_delivery(inbox, table, run):
     bare = (2, START, None, None, "key")
     stream = inbox.arrive(COLUMNS, [message(1), bare], [message(1)])

@@ -1,11 +1,12 @@
 import math
+import sys
 from datetime import datetime
 
 from loadwright.frames import small_frame
 from loadwright.streaming.alerts import keep_log_alerts
 from loadwright.streaming.sales import keep_store_sales
 from loadwright.warehouse.tables import Table
-from tests.support import assert_same_rows, failing_on_call
+from tests.support import assert_same_rows, failing_on_call, rows_of
 
 ORDER_COLUMNS = "order_id bigint, updated_ts timestamp_ntz, store_id bigint, subtotal double"
 
@@ -40,6 +41,14 @@ def test_a_newer_version_takes_back_what_the_older_one_added(spark, inbox, table
     assert_same_rows(totals, [(1, "A", 2, 0.2, 0.226), (3, None, 1, 5.0, 5.65)])
 
 
+def test_an_amount_of_any_size_keeps_all_its_digits(spark, inbox, table, run):
+    amounts = [4e-11, 1.23456789e-7, -0.1, 0.0, 1024.0, 1 / 3, 1e18 / 7, 5e-324, sys.float_info.max]
+    stream = inbox.arrive(ORDER_COLUMNS, [version(n, 1, n, x) for n, x in enumerate(amounts)])
+    stores = small_frame(spark, [], "source_location_id bigint, brand_short_name string")
+    totals = keep_store_sales(stream, stores, table.name, run)
+    assert rows_of(totals.orderBy("store_id").select("cost_mean")) == list(zip(amounts))
+
+
 def test_a_late_warning_raises_an_alert(inbox, table, run):
     # The log lines are made up for the test.
     def line(job, minute, level):

@@ -9,7 +9,7 @@ from loadwright.streaming import topics
 from loadwright.streaming.runner import StreamRun
 from loadwright.streaming.sales import order_records
 from loadwright.streaming.tables import append_stream
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, failing_on_call, rows_of
 
 ORDER_COLUMNS = "order_id bigint, brand string, store_id bigint, order_note string"
 
@@ -38,6 +38,18 @@ def test_publishing_resumes_and_keeps_a_key_in_one_partition(spark, inbox, space
     assert len({partition for key, _, partition in records if key == b"7"}) == 1
 
 
+def test_publishers_share_a_folder_and_a_failed_batch_comes_once(spark, inbox, space, table, run):
+    broker = space.path("broker")
+    records = order_records(inbox.arrive(ORDER_COLUMNS, [(1, None, None, None)]))
+    with failing_on_call(topics, "rename", 1):
+        topics.publish(records, broker, "till.a", StreamRun(space.path("till.a")), 1)
+    for topic in ("till.a", "till.b", "till.a"):
+        topics.publish(records, broker, topic, StreamRun(space.path(topic)), 1)
+    lines = append_stream(topics.with_record_line(topics.subscribe(spark, broker)), table.name, run)
+    rest = ':0:None: key=None value={"order_id":1,"brand":null}'
+    assert_same_rows(lines.select("line"), [("till.a" + rest,), ("till.b" + rest,)])
+
+
 def test_a_fresh_consumer_replays_the_matching_topics(spark, inbox, space):
     others = [record(1, None, None, topic) for topic in ("tillage", "Till.x", "x.till.y")]
     inbox.arrive(topics.RECORD_COLUMNS, [record(4, None, b"\xff"), *others])

@@ -24,6 +24,13 @@ def test_updating_one_document_rewrites_one_bucket(members):
     assert len(before - files_of(members.read())) == 1
 
 
+def test_documents_of_unknown_size_are_measured_for_their_buckets(spark, table, monkeypatch):
+    monkeypatch.setattr("loadwright.warehouse.documents.BYTES_PER_BUCKET", 800)
+    unknown_size = spark.createDataFrame([(n,) for n in range(1000)], "id bigint").rdd.toDF()
+    assert DocumentCollection.create(unknown_size, table.name, "id").read().count() == 1000
+    assert table.layout().partitioning.buckets == 20
+
+
 def test_no_match_changes_nothing_and_no_filter_matches_all(members):
     assert not members.update_one(F.col("id") < 0, {"loyalty.tier": "x"})
     assert members.update_one(unset_fields=["loyalty"])
