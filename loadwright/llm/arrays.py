@@ -73,6 +73,11 @@ def from_binary(array: pa.Array, dtype: np.dtype = np.uint8) -> tuple[np.ndarray
     return values, (offsets - offsets[0]) // values.itemsize
 
 
+def as_matrix(packed: pa.ChunkedArray, dtype: np.dtype = np.float64) -> np.ndarray:
+    """View a column of binaries of one length as a matrix."""
+    return from_binary(packed.combine_chunks(), dtype)[0].reshape(len(packed), -1)
+
+
 def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """View rows of numbers as one binary each."""
     byte_offsets = offsets.astype(np.int64) * values.itemsize

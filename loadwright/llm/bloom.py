@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.frames import column
-from loadwright.llm.frames import spare_name, stored
+from loadwright.llm.frames import spare_name
+from loadwright.workspace import stored
 
 # A block is one cache line of eight 64-bit words, and a key sets one bit in each.
 _WORDS = 8

@@ -193,7 +193,7 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
     A null or empty list gives no bytes. A null or unknown id gives those of U+FFFD.
     """
-    tokens = ["�".encode()] * (max(vocabulary.ranks.values()) + 2)
+    tokens = ["\ufffd".encode()] * (max(vocabulary.ranks.values()) + 2)
     for token, rank in vocabulary.ranks.items():
         tokens[rank] = token
     spellings, unknown = pa.array(tokens, pa.binary()), len(tokens) - 1

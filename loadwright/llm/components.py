@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.llm.frames import stored
 from loadwright.operators.joins import join_lookup
+from loadwright.workspace import stored
 
 _EDGES_AT_ONCE = 1_000_000
 
@@ -34,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Add to rows with an `id` their `component_id`, and `kept`, which is true if both are equal."""
+    """Add to rows with an `id` their `component_id`, and `kept`: whether both are equal."""
     labelled = rows.join(connected_components(links), "id", "left")
     labelled = labelled.withColumn("component_id", F.coalesce("component_id", "id"))
     return labelled.withColumn("kept", F.col("id").eqNullSafe(F.col("component_id")))

@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.frames import column
-from loadwright.llm.arrays import matrix_rows, offsets_of, scramble, take_rows, to_lists
+from loadwright.llm.arrays import as_matrix, matrix_rows, offsets_of, scramble, take_rows, to_lists
 from loadwright.llm.components import smallest_reachable, with_components
-from loadwright.llm.frames import stored
 from loadwright.llm.hnsw import Graph
-from loadwright.llm.vectors import UnitVectors, as_matrix, shard_of_id
+from loadwright.llm.vectors import UnitVectors, shard_of_id
+from loadwright.workspace import stored
 
 # The beams that an audit tries. If none passes, the shard is scanned in full, noted as beam 0.
 BEAMS = (16, 24, 32, 48, 64, 96, 128, 192, 256)
@@ -78,16 +78,17 @@ def embedding_duplicate_groups(
     return with_components(counted, found.select("id", "root")).withColumnRenamed("id", id_column)
 
 
-def build_index(vectors: UnitVectors, shards: int, threshold: float, min_recall: float) -> DataFrame:
+def build_index(
+    vectors: UnitVectors, shards: int, threshold: float, min_recall: float
+) -> DataFrame:
     """Store the graphs, one row for each vector, with its shard's audited `beam` and `recall`."""
 
     def build(rows: pa.Table) -> pa.Table:
         rows = rows.take(np.argsort(scramble(rows["id"].to_numpy().view(np.uint64))))
         matrix = as_matrix(rows["vector"])
         graph, node_of = Graph.build(matrix, threshold)
-        beam, recall = _Shard(rows["id"].to_numpy(), matrix, node_of, graph, threshold).audit(
-            min_recall
-        )
+        shard = _Shard(rows["id"].to_numpy(), matrix, node_of, graph, threshold)
+        beam, recall = shard.audit(min_recall)
         owners = np.concatenate([np.arange(len(layer)) for layer in graph.layers])
         lists = to_lists(*matrix_rows(np.vstack(graph.layers)[np.argsort(owners, stable=True)]))
         columns = {
@@ -139,7 +140,7 @@ class _Shard:
         return take_rows(self.by_ball, self._ball_offsets, nodes)[0]
 
     def probe(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """Give pairs of a query and a node within reach, and mark queries whose beam is all such."""
+        """Give pairs of a query and a node within reach, and mark the beams full of those."""
         pairs, is_crowded = [np.zeros((0, 2), np.int64)], np.ones(len(queries), bool)
         for batch, (nodes, cosines) in self.graph.search(queries, beam) if beam else ():
             is_crowded[batch] = cosines[:, -1] >= self._reach.min()

@@ -9,25 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.llm.arrays import SLICE_BYTES, bounded_slices
-from loadwright.workspace import Workspace
 
 Kernel = Callable[[pa.Array], pa.Array]
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write rows to a new table in the shared folder and read them back.
-
-    That cuts the lineage and survives the loss of executors, as a checkpoint does. Later steps
-    also read only the columns that they need, and plan their joins by the table's true size.
-    """
-    spark = rows.sparkSession
-    path = Workspace(spark, "corpus").root
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def spare_name(rows: DataFrame, name: str) -> str:
     """Give a name for a working column that none of the caller's columns has."""
     taken = {existing.lower() for existing in rows.columns}

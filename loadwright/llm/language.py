@@ -22,14 +22,8 @@ from pyspark.sql import functions as F
 from loadwright.frames import column, spread
 from loadwright.llm.arrays import bounded_slices, from_binary, offsets_of, row_sums, to_struct
 from loadwright.llm.chunks import to_strings
-from loadwright.llm.frames import (
-    Kernel,
-    apply_kernel,
-    stored,
-    uniform_draw,
-    use_small_batches,
-    with_fields,
-)
+from loadwright.llm.frames import Kernel, apply_kernel, uniform_draw, use_small_batches, with_fields
+from loadwright.workspace import stored
 
 UNDETERMINED = "und"
 

@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.frames import column, small_frame
-from loadwright.llm.frames import spare_name, stored
+from loadwright.llm.frames import spare_name
 from loadwright.llm.words import word_count
+from loadwright.workspace import stored
 
 # Weights by source, or a function that gives them for all sources, by code point with null last.
 Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[float]]
@@ -50,8 +51,8 @@ def capped_targets(weights: np.ndarray, caps: np.ndarray, total: float) -> np.nd
 def sainte_lague(votes: np.ndarray, seats: int, caps: np.ndarray) -> np.ndarray:
     """Give seats to the highest quotients `votes / (2 * held + 1)`, ties to the earlier party.
 
-    No party exceeds its cap. All quotients above a common divisor are counted at once, so the time
-    does not depend on the number of seats.
+    No party exceeds its cap. Each starts with the seats that it is sure to win, so the time does
+    not depend on the number of seats.
     """
     caps = np.where(votes > 0, caps, 0)
     seats = min(seats, int(caps.sum()))
@@ -155,7 +156,8 @@ def mix_sources(
         (F.sum("size").over(along_ring) - F.col("size")).alias(before),
     )
     rows = docs.withColumn(doc, described)
-    rows = rows.withColumn(stretch, F.struct(f"{doc}.source", f"{doc}.stretch")).join(starts, stretch)
+    rows = rows.withColumn(stretch, F.struct(f"{doc}.source", f"{doc}.stretch"))
+    rows = rows.join(starts, stretch)
     own_size = F.col(doc)["size"]
     along_stretch = Window.partitionBy(stretch).orderBy(f"{doc}.draw", f"{doc}.id", own_size)
     so_far = F.sum(own_size).over(along_stretch.rowsBetween(Window.unboundedPreceding, 0))

@@ -19,12 +19,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.frames import column, spread
-from loadwright.llm.arrays import from_binary, row_sums, take_rows
+from loadwright.llm.arrays import as_matrix, from_binary, row_sums, take_rows
 from loadwright.llm.bloom import BlockedBloomFilter, rows_with_keys, rows_without_keys
 from loadwright.llm.components import connected_components, with_components
-from loadwright.llm.frames import spare_name, stored, with_fields
+from loadwright.llm.frames import spare_name, with_fields
 from loadwright.llm.minhash import MinHash
 from loadwright.operators.joins import join_lookup
+from loadwright.workspace import stored
 
 # A document weighs its shingles plus this much, so a tile is bounded in rows as well as in bytes.
 _ROW_WEIGHT = 1000
@@ -179,7 +180,7 @@ def _promising_pairs(tile: pa.Table, scheme: MinHash) -> tuple[np.ndarray, np.nd
     """Give a tile's rows and columns, and which of their pairs sizes and signatures allow."""
     rows, columns = (np.flatnonzero(tile[role].to_numpy()) for role in ("is_row", "is_column"))
     side, size = tile["side"].to_numpy(), tile["n_shingles"].to_numpy()
-    signatures = from_binary(tile["signature"].combine_chunks(), np.uint64)[0].reshape(len(tile), -1)
+    signatures = as_matrix(tile["signature"], np.uint64)
     is_promising = scheme.estimate(signatures[rows], signatures[columns]) >= scheme.least_estimate
     is_promising &= side[rows, None] != side[columns]
     is_promising &= scheme.are_near(size[rows, None], size[columns])

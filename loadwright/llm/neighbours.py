@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadwright.llm.arrays import from_binary, matrix_rows, offsets_of, ranges, to_binary
-from loadwright.llm.frames import apply_kernel, bounded_sample, stored
-from loadwright.llm.vectors import UnitVectors, as_matrix, shard_of_id
+from loadwright.llm.arrays import as_matrix, from_binary, matrix_rows, offsets_of, ranges, to_binary
+from loadwright.llm.frames import apply_kernel, bounded_sample
+from loadwright.llm.vectors import UnitVectors, shard_of_id
+from loadwright.workspace import stored
 
 log = logging.getLogger(__name__)
 
@@ -134,7 +135,7 @@ def nearest_neighbours(
 
 
 class InvertedFiles:
-    """For each pivot, the vectors of a shard that have it among their nearest, and at what place."""
+    """For each pivot, the vectors of a shard that have it among their nearest, and its place."""
 
     def __init__(self, orders: np.ndarray, n_pivots: int):
         self._count, self._prefix = orders.shape

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from loadwright.frames import column, spread
 from loadwright.llm.arrays import distinct_in_rows, from_binary, matrix_rows, row_sums, to_lists
 from loadwright.llm.bloom import rows_without_keys
-from loadwright.llm.frames import apply_kernel, bounded_sample, stored
+from loadwright.llm.frames import apply_kernel, bounded_sample
 from loadwright.llm.urls import url_host, url_path
 from loadwright.llm.words import shingle_sets, word_hashes
 from loadwright.operators.joins import join_lookup
+from loadwright.workspace import stored
 
 # Kinds of characters whose share of a text is a feature.
 _CHARACTER_KINDS = {

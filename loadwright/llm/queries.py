@@ -81,7 +81,10 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     write_token_files(docs, folder, tokenizer_file(TOKENIZER_FILE), end_id=END_OF_DOCUMENT)
     return read_documents(spark, folder, packed=True).select(
-        "doc_id", "start", _packed_count().alias("n_tokens"), F.crc32("token_ids").alias("ids_crc32")
+        "doc_id",
+        "start",
+        _packed_count().alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
     )
 
 

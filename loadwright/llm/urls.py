@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from loadwright.frames import column
 from loadwright.llm.bloom import BlockedBloomFilter
-from loadwright.llm.frames import spare_name, stored
+from loadwright.llm.frames import spare_name
 from loadwright.operators.joins import join_lookup
+from loadwright.workspace import stored
 
 ALLOW, BLOCK = "allow", "block"
 

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.frames import column
-from loadwright.llm.arrays import from_binary, matrix_rows, to_binary
-from loadwright.llm.frames import apply_kernel, stored
+from loadwright.llm.arrays import matrix_rows, to_binary
+from loadwright.llm.frames import apply_kernel
+from loadwright.workspace import stored
 
 
 @dataclass(frozen=True)
@@ -50,11 +51,6 @@ def shard_of_id(shards: int) -> Column:
     return F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
 
 
-def as_matrix(packed: pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
-    """View a column of packed vectors of one length as a matrix."""
-    return from_binary(packed.combine_chunks(), dtype)[0].reshape(len(packed), -1)
-
-
 def _to_unit_length(vectors: pa.Array) -> pa.Array:
     matrix = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
     with np.errstate(invalid="ignore"):

@@ -29,7 +29,8 @@ def test_a_small_reranked_share_keeps_its_recall_beyond_the_audited_queries(spar
     audit = index.audit(queries, 5)
     assert index.shards == 3 and audit.recall >= 0.97 and audit.rerank_share < 0.2
 
-    cosines, found = cosines_of(vectors)[:600], rows_of(index.search(queries, 5, audit.rerank_share))
+    cosines = cosines_of(vectors)[:600]
+    found = rows_of(index.search(queries, 5, audit.rerank_share))
     fifth = np.sort(cosines, axis=1)[:, -5]
     assert len(found) == 3000
     assert all(score == pytest.approx(cosines[q, i], abs=1e-14) for q, _, i, score in found)

@@ -2,6 +2,7 @@
 
 import hashlib
 import html
+import re
 import zlib
 
 import numpy as np
@@ -31,14 +32,10 @@ def test_url_filter(spark, data_dir, database):
     assert_matches_sql(queries.url_filter(spark, data_dir), database, queries_sql.URL_VERDICTS)
 
 
-def test_html_extraction_gives_what_lies_in_the_article_element(spark, data_dir, database):
-    articles = r"""
-        WITH marked AS (
-            SELECT page_id, regexp_extract(coalesce(html, ''), '(?s)<article>(.*)</article>', 1) AS a
-            FROM pages)
-        SELECT page_id, regexp_split_to_array(a, '<[^>]*>') FROM marked"""
+def test_html_extraction_gives_what_lies_in_the_article_element(spark, data_dir):
     expected = []
-    for page_id, blocks in database.sql(articles).fetchall():
+    for page_id, page in table_column(data_dir, "pages", "html").items():
+        blocks = re.split("<[^>]*>", "".join(re.findall("(?s)<article>(.*)</article>", page or "")))
         text = "\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))
         expected.append((page_id, text, len(text)))
     assert_same_rows(queries.html_extraction(spark, data_dir).drop("url"), expected)

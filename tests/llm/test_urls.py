@@ -26,7 +26,7 @@ JUDGED = [
     ("https://É.example/?u=a://site.test/es/", "É.example", "/", None, ALLOW),
     ("https://tie.example/a", "tie.example", "/a", "tie.example/a", BLOCK),
     ("https://m.bare.example", "m.bare.example", "", "bare.example", BLOCK),
-    ("x://site.test/es/" + "y" * 99_999, "site.test", "/es/" + "y" * 99_999, "site.test/es/", BLOCK),
+    ("x://site.test" + "/es/" * 50_000, "site.test", "/es/" * 50_000, "site.test/es/", BLOCK),
     ("site.test/es/1", "", "", None, ALLOW),
     ("", "", "", None, ALLOW),
     (None, "", "", None, ALLOW),
@@ -65,4 +65,5 @@ def test_the_exact_join_removes_false_positives_also_with_a_hot_url(spark, as_if
 def test_no_pages_or_no_rules(spark):
     pages = small_frame(spark, [("x://a/b",)], "url string")
     assert judge_urls(pages.limit(0), rule_table(spark, RULES)).isEmpty()
-    assert_same_rows(judge_urls(pages, rule_table(spark, [])), [("x://a/b", "a", "/b", None, ALLOW)])
+    judged = judge_urls(pages, rule_table(spark, []))
+    assert_same_rows(judged, [("x://a/b", "a", "/b", None, ALLOW)])
