@@ -4,7 +4,8 @@ The paragraphs of an article share a path of tags from the root, along which tex
 punctuated; menus and notices lie on other paths. Each page is read once:
 
 1. Text length and punctuation are summed for each root-to-leaf path.
-2. Their totals and their ratios per text node are fused into one score.
+2. Their ratios per text node and per containing element are fused into one score. An article has
+   many paragraphs in one container, whereas each comment has a container of its own.
 3. Scores are smoothed over neighbouring paths, so that headings, lists and emphasis share the
    score of the prose around them.
 4. The text of the paths that reach a share of the best score is kept.
@@ -12,6 +13,7 @@ punctuated; menus and notices lie on other paths. Each page is read once:
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from dataclasses import dataclass, field
@@ -27,9 +29,12 @@ from loadwright.llm.frames import apply_kernel
 
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؛؟।]")
 
-# Text counts for this much more where the page calls it its article, or puts the title beside it.
+# Text counts for this much more where the page calls it its article, or where the title leads.
 _DECLARED_WEIGHT, _TITLED_WEIGHT = 10.0, 3.0
 
+# The first text after the title that has this many characters is taken to open the article.
+_SHORTEST_LEAD = 80
+
 # The share of a score that passes the edge of a nested box, and that of a region of the page.
 _BOX_EDGE, _REGION_EDGE = 0.7, 0.3
 
@@ -75,10 +80,12 @@ class _Path:
     tag: str
     role: str
     children: dict[tuple, _Path] = field(default_factory=dict)
+    elements: int = 0
     nodes: int = 0
     length: int = 0
     punctuation: int = 0
     score: float = 0.0
+    follows_title: bool = False
     is_eligible: bool = True
 
     def __post_init__(self):
@@ -87,6 +94,9 @@ class _Path:
         self.in_link = self.role == markup.LINK or bool(parent and parent.in_link)
         self.in_article = self.role == markup.ARTICLE or bool(parent and parent.in_article)
         self.in_main = self.role == markup.MAIN or bool(parent and parent.in_main)
+        is_furniture = self.role in (markup.FURNITURE, markup.HIDDEN)
+        self.in_furniture = is_furniture or bool(parent and parent.in_furniture)
+        self.may_lead = not (self.in_furniture or self.in_link or self.block.tag == "h1")
 
 
 class _PageReader(HTMLParser):
@@ -97,6 +107,7 @@ class _PageReader(HTMLParser):
         self.paths = [_Path(None, "body", markup.PLAIN)]
         self.blocks: list[list[tuple[_Path, str]]] = [[]]
         self._open, self._open_tags = [self.paths[0]], Counter()
+        self._awaits_lead = False
 
     def close(self) -> None:
         """Read the last text, but not a tag or comment that the end of the page cuts off."""
@@ -119,7 +130,9 @@ class _PageReader(HTMLParser):
             parent.children[step] = _Path(parent, tag, role)
             self.paths.append(parent.children[step])
         self._open.append(parent.children[step])
+        self._open[-1].elements += 1
         self._open_tags[tag] += 1
+        self._awaits_lead |= tag == "h1" and not parent.in_furniture
 
     def handle_endtag(self, tag: str) -> None:
         if tag in markup.BLOCKS:
@@ -135,18 +148,21 @@ class _PageReader(HTMLParser):
             path.nodes += 1
             path.length += length
             path.punctuation += len(_PUNCTUATION.findall(data))
+        if self._awaits_lead and length >= _SHORTEST_LEAD and path.may_lead:
+            path.block.follows_title, self._awaits_lead = True, False
 
 
 def _fuse(paths: list[_Path]) -> None:
-    """Score each path by the geometric mean of its two totals and its two ratios per node."""
+    """Score each path by the geometric mean of its four ratios."""
     _rule_out_furniture(paths)
     titled = {path.parent for path in paths if path.tag == "h1" and path.is_eligible}
     for path in paths:
         if path.is_eligible and path.nodes:
-            length, marks = path.length, path.punctuation + 1
-            path.score = (length * (length / path.nodes) * marks * (marks / path.nodes)) ** 0.25
+            container = path.block.parent
+            spread = math.sqrt(path.nodes * max(container.elements if container else 1, 1))
+            path.score = math.sqrt(path.length * (path.punctuation + 1)) / spread
             path.score *= _DECLARED_WEIGHT ** (path.in_article + path.in_main)
-            path.score *= _TITLED_WEIGHT if path.block.parent in titled else 1
+            path.score *= _TITLED_WEIGHT if container in titled or path.block.follows_title else 1
 
 
 def _rule_out_furniture(paths: list[_Path]) -> None:

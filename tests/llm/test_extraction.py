@@ -1,5 +1,7 @@
 """All pages here are made up for the tests."""
 
+import re
+
 import pytest
 
 from loadwright.frames import small_frame
@@ -30,6 +32,14 @@ LAYOUTS = {
         f'<div class="d">{BODY}{LINKS}</div>'
         f'<div class="e">{f"<div><b>Kim</b><p>{ASIDE}</p></div>" * 6}</div></div><div>{ASIDE}</div>'
     ),
+    "long nameless comments": (
+        f'<div class="a"><div class="b">{BODY.replace("</h1>", "</h1><div>")}</div></div>'
+        f'<div class="c">{f"<div><b>Kim</b><p>{FIRST}</p></div>" * 40}</div></div>'
+    ),
+    "boxed paragraphs": (
+        f'<div>{LINKS}</div><div class="a">{re.sub("(<p>.*?</p>)", r"<div>\1</div>", BODY)}</div>'
+        f'<div class="b"><p>{ASIDE}</p></div>'
+    ),
     "table": f'<table><tr><td class="l">{LINKS}<td class="m">{BODY}<td class="r">{ASIDE}</table>',
     "page-wide form": f"<form><div>{LINKS}</div><div class='x'>{BODY}</div></form>",
     "misnamed wrapper": f'<div class="content-sidebar"><main>{BODY}</main><aside>{ASIDE}</div>',
