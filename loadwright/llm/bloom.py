@@ -1,4 +1,4 @@
-"""A blocked Bloom filter made of DataFrame operations, and the joins that it narrows."""
+"""A blocked Bloom filter made of DataFrame operations, and the join that it narrows."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loadwright.frames import column
 from loadwright.llm.frames import spare_name
+from loadwright.operators.joins import join_lookup, measure_for_broadcast
 from loadwright.workspace import stored
 
 # A block is one cache line of eight 64-bit words, and a key sets one bit in each.
@@ -61,19 +62,22 @@ class BlockedBloomFilter:
         return probed.where(all_set == passes).drop(block, words)
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Semi-join to a stored frame of one column, shuffling only the rows that may match."""
-    (name,) = keys.columns
-    possible = BlockedBloomFilter.build(keys).possible_hits(rows, column(name))
-    return possible.join(keys, name, "left_semi")
+def sparse_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    """Like `join_lookup`, for a stored lookup that few of the rows match.
 
-
-def rows_without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Anti-join to a stored frame of one column, shuffling only the rows that may match."""
-    (name,) = keys.columns
-    bloom = BlockedBloomFilter.build(keys)
-    cleared = bloom.possible_hits(rows, column(name)).join(keys, name, "left_anti")
-    return bloom.certain_misses(rows, column(name)).unionByName(cleared)
+    If the lookup is too large to broadcast, a filter of its keys lets only the rows that may match
+    into the shuffle.
+    """
+    lookup, is_small = measure_for_broadcast(lookup)
+    if is_small:
+        joined = rows.join(F.broadcast(lookup), key, how)
+    else:
+        bloom = BlockedBloomFilter.build(lookup.select(column(key).cast(rows.schema[key].dataType)))
+        joined = join_lookup(bloom.possible_hits(rows, column(key)), lookup, [key], how)
+        if how in ("left", "left_anti"):
+            misses = bloom.certain_misses(rows, column(key))
+            joined = joined.unionByName(misses, allowMissingColumns=True)
+    return joined.select(*map(column, dict.fromkeys([*rows.columns, *joined.columns])))
 
 
 def _block(key: Column, n_blocks: int) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from loadwright.frames import column, spread
 from loadwright.llm.arrays import as_matrix, from_binary, row_sums, take_rows
-from loadwright.llm.bloom import BlockedBloomFilter, rows_with_keys, rows_without_keys
+from loadwright.llm.bloom import sparse_join
 from loadwright.llm.components import connected_components, with_components
 from loadwright.llm.frames import spare_name, with_fields
 from loadwright.llm.minhash import MinHash
@@ -57,8 +57,8 @@ def near_duplicate_groups(
     sketches = stored(with_fields(spread(texts), scheme.bands(F.col("text"))).drop("text"))
     originals, copy_links = _collapse_equal_sets(sketches)
     members = _shared_buckets(originals)
-    wanted = rows_with_keys(texts, stored(members.select("id").distinct())).distinct()
-    sets = stored(with_fields(wanted, scheme.sets(F.col("text"))).drop("text"))
+    wanted = sparse_join(texts, stored(members.select("id").distinct()), "id", "left_semi")
+    sets = stored(with_fields(wanted.distinct(), scheme.sets(F.col("text"))).drop("text"))
 
     stars = members.select(
         F.col("first_id").alias("group"),
@@ -90,13 +90,14 @@ def drop_near_duplicates(
     key = column(id_column).cast(docs.schema[id_column].dataType).alias(id_column)
     ids = groups.dropna().groupBy(key).agg(F.min("kept").alias("kept"), F.count("*").alias("rows"))
     affected = stored(ids.where(~F.col("kept") | (F.col("rows") > 1)))
-    untouched = rows_without_keys(docs, affected.select(column(id_column)))
+    untouched = sparse_join(docs, affected.select(column(id_column)), id_column, "left_anti")
     repeated = affected.where("kept").select(column(id_column))
     if repeated.isEmpty():
         return untouched
     place = spare_name(docs, "_place")
     by_text = Window.partitionBy(column(id_column)).orderBy(options.get("text_column", "text"))
-    numbered = rows_with_keys(docs, repeated).withColumn(place, F.row_number().over(by_text))
+    twins = sparse_join(docs, repeated, id_column, "left_semi")
+    numbered = twins.withColumn(place, F.row_number().over(by_text))
     return untouched.unionByName(numbered.where(F.col(place) == 1).drop(place))
 
 
@@ -123,8 +124,7 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
         F.min("id").alias("first_id"), F.count("*").alias("bucket_size")
     )
     shared = stored(buckets.where(F.col("bucket_size") > 1))
-    likely = BlockedBloomFilter.build(shared).possible_hits(entries, F.col("key"))
-    return stored(join_lookup(likely, shared, ["key"], "inner"))
+    return stored(sparse_join(entries, shared, "key", "inner"))
 
 
 def _tiles(members: DataFrame, tile_weight: int) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from loadwright.frames import column, spread
 from loadwright.llm.arrays import distinct_in_rows, from_binary, matrix_rows, row_sums, to_lists
-from loadwright.llm.bloom import rows_without_keys
+from loadwright.llm.bloom import sparse_join
 from loadwright.llm.frames import apply_kernel, bounded_sample
 from loadwright.llm.urls import url_host, url_path
 from loadwright.llm.words import shingle_sets, word_hashes
@@ -142,7 +142,8 @@ def drop_low_quality(
     An id goes if any row with it is rejected. Rows with a null id stay.
     """
     scores = score_quality(docs, labels, id_column=id_column, **options)
-    return rows_without_keys(docs, stored(scores.where(~F.col("kept")).select(column(id_column))))
+    rejected = stored(scores.where(~F.col("kept")).select(column(id_column)))
+    return sparse_join(docs, rejected, id_column, "left_anti")
 
 
 def text_features(texts: pa.Array) -> pa.Array:

@@ -2,7 +2,7 @@
 
 Every URL is expanded into the few keys under which a list could hold it. A blocked Bloom filter
 of the listed keys discards nearly all of them during the scan, and an exact join of the possible
-hits removes the false positives.
+hits removes the false positives. Pages that no list names are not shuffled.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.frames import column
-from loadwright.llm.bloom import BlockedBloomFilter
+from loadwright.llm.bloom import BlockedBloomFilter, sparse_join
 from loadwright.llm.frames import spare_name
 from loadwright.operators.joins import join_lookup
 from loadwright.workspace import stored
@@ -89,14 +89,14 @@ def judge_urls(
     best = spare_name(pages, "_best")
     precedence = F.struct(F.length("rule"), "verdict", "rule")
     decisions = hits.groupBy(F.col("url").alias(url_column)).agg(F.max(precedence).alias(best))
-    judged = join_lookup(pages, stored(decisions), [url_column])
+    judged = sparse_join(pages, stored(decisions), url_column, "left")
     results = {
         "host": url_host(column(url_column)),
         "path": url_path(column(url_column)),
         "rule": F.col(best)["rule"],
         "verdict": F.coalesce(F.col(best)["verdict"], F.lit(ALLOW)),
     }
-    return judged.select(*map(column, pages.columns), best).withColumns(results).drop(best)
+    return judged.withColumns(results).drop(best)
 
 
 def _entries(rules: DataFrame, blocked_urls: DataFrame | None) -> DataFrame:

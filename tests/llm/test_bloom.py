@@ -1,8 +1,9 @@
+import pytest
 from pyspark.sql import functions as F
 
 from loadwright.frames import small_frame
-from loadwright.llm.bloom import BlockedBloomFilter, rows_with_keys, rows_without_keys
-from tests.support import assert_same_rows
+from loadwright.llm.bloom import BlockedBloomFilter, sparse_join
+from tests.support import assert_same_rows, rows_of
 
 
 def test_all_keys_pass_and_few_others_do(spark):
@@ -19,10 +20,9 @@ def test_the_filter_keeps_to_its_size_however_many_keys_there_are(spark):
     assert bloom.certain_misses(spark.range(20_000), F.col("id")).isEmpty()
 
 
-def test_joins_through_the_filter_are_exact_and_keep_clashing_columns(spark):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_joins_through_the_filter_are_exact_and_keep_clashing_columns(spark, as_if_large, how):
     rows = [(1, "a", "b"), (1, "a", "b"), (2, "c", "d"), (None, "e", "f")]
     frame = small_frame(spark, rows, "k bigint, _block string, _words string")
-    keys = small_frame(spark, [(1,), (1,), (None,), (7,)], "k bigint")
-    assert_same_rows(rows_with_keys(frame, keys), rows[:2])
-    assert_same_rows(rows_without_keys(frame, keys), rows[2:])
-    assert_same_rows(rows_without_keys(frame, keys.limit(0)), rows)
+    lookup = small_frame(spark, [(1, "x"), (1, "y"), (None, "z"), (7, "z")], "k int, v string")
+    assert_same_rows(sparse_join(frame, lookup, "k", how), rows_of(frame.join(lookup, "k", how)))
