@@ -11,7 +11,15 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -27,9 +35,12 @@ _ASCII_WITH_NULLS = {"writeNonAsciiCharacterAsCodePoint": "true", "ignoreNullFie
 _END_KEY = f"end_{secrets.token_hex(8)}"
 _END_ITEM = f'{{"{_END_KEY}":1}}'
 
-# Spark cannot write a value out again as text if it is nested more deeply than this.
+# Spark cannot copy a value that is nested more deeply than this to text, and would overflow its
+# stack copying it to a variant.
 _DEEPEST_COPY = 1000
 
+_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+
 
 def parse_object(data: Column, fields: str) -> Column:
     """Read the `fields` (DDL) of a complete UTF-8 JSON object; anything else gives null.
@@ -38,14 +49,12 @@ def parse_object(data: Column, fields: str) -> Column:
     field is null. A `string` field takes any value as its JSON text. To tell `"5"` from `5`,
     declare the field as `variant` and read it with `json_string` or `json_integer`.
     """
-    item_type = StructType.fromDDL(fields).add(_END_KEY, StringType())
-
-    def unwrap(item: Column, end: Column, is_clean: Column) -> Column:
-        # The parser also complains of a value that does not fit; then the syntax is tested alone.
-        is_json = F.when(end[_END_KEY] == "1", is_clean | parse_value(data).startswith("{"))
-        return F.when(is_json, item.dropFields(_END_KEY))
-
-    return _parse_wrapped(data, item_type, unwrap)
+    wanted = StructType.fromDDL(fields)
+    if VariantType() not in (field.dataType for field in wanted):
+        return _parse_members(data, wanted)
+    shallow = _parse_members(data, wanted, maxNestingDepth=str(_DEEPEST_COPY))
+    deep = F.when(_long_value(data).startswith("{"), _scalar_members(data, wanted))
+    return F.coalesce(shallow, deep)
 
 
 def parse_entries(data: Column) -> Column:
@@ -63,10 +72,7 @@ def parse_value(data: Column) -> Column:
     def unwrap(item: Column, end: Column, is_clean: Column) -> Column:
         return F.when(is_clean & (end == _END_ITEM), item)
 
-    text = F.btrim(F.try_validate_utf8(data.cast("string")), F.lit(" \t\r\n"))
-    may_be_deep = (F.octet_length(data) > 2 * _DEEPEST_COPY) & F.left(text, F.lit(1)).isin("[", "{")
-    uncopied = F.when(may_be_deep & _is_one_value(text), text)
-    return F.coalesce(_parse_wrapped(data, StringType(), unwrap), uncopied)
+    return F.coalesce(_parse_wrapped(data, StringType(), unwrap), _long_value(data))
 
 
 def json_string(value: Column) -> Column:
@@ -96,17 +102,52 @@ def merge_maps(base: Column, overrides: Column) -> Column:
     return F.map_zip_with(base, overrides, choose)
 
 
-def _is_one_value(text: Column) -> Column:
-    """Have the parser skip the text. Only a single value fits both after a key and in a list."""
+def _parse_members(data: Column, wanted: StructType, **options: str) -> Column:
+    def unwrap(item: Column, end: Column, is_clean: Column) -> Column:
+        # The parser also complains of a value that does not fit; then the syntax is tested alone.
+        is_json = F.when(end[_END_KEY] == "1", is_clean | parse_value(data).startswith("{"))
+        return F.when(is_json, item.dropFields(_END_KEY))
+
+    item_type = StructType([*wanted, StructField(_END_KEY, StringType())])
+    return _parse_wrapped(data, item_type, unwrap, **options)
+
+
+def _scalar_members(data: Column, wanted: StructType) -> Column:
+    """Read a valid object of any depth. Its variants are null unless they are scalars.
+
+    They are read as text, from a copy in which every string starts with an `s` and so stands out.
+    """
+    text = data.cast("string")
+    marked = F.regexp_replace(text, _STRING_TOKEN, '"s$1"')
+
+    def member(field: StructField) -> Column:
+        if field.dataType != VariantType():
+            return F.from_json(text, StructType([field]), _STRICT)[field.name]
+        name = f"s{field.name}"
+        value = F.from_json(marked, StructType().add(name, StringType()), _STRICT)[name]
+        string = F.when(value.startswith("s"), F.substr(value, F.lit(2)).try_cast("variant"))
+        return string.when(~value.rlike(r"\A[\[{]"), F.try_parse_json(value))
+
+    return F.struct(*(member(field).alias(field.name) for field in wanted))
+
+
+def _long_value(data: Column) -> Column:
+    """Give a text that is long enough to be too deep, if it is one value, without copying that.
+
+    The parser is made to skip it twice. Only a single value fits both after a key and in a list.
+    """
+    text = F.btrim(F.try_validate_utf8(data.cast("string")), F.lit(" \t\r\n"))
 
     def fits(before: str, after: str) -> Column:
         wrapped = F.concat(F.lit(f'{{"":{before}'), text, F.lit(f'{after},"{_END_KEY}":1}}'))
         return F.from_json(wrapped, f"{_END_KEY} int, broken string", _STRICT)[_END_KEY].isNotNull()
 
-    return fits("", "") & fits("[", "]")
+    return F.when((F.octet_length(data) > _DEEPEST_COPY) & fits("", "") & fits("[", "]"), text)
 
 
-def _parse_wrapped(data: Column, item_type: DataType, unwrap: Callable[..., Column]) -> Column:
+def _parse_wrapped(
+    data: Column, item_type: DataType, unwrap: Callable[..., Column], **options: str
+) -> Column:
     """Give `unwrap` the parsed text, the parsed end item, and whether there was no complaint."""
     text = F.try_validate_utf8(data.cast("string"))
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(f",{_END_ITEM}]}}"))
@@ -117,4 +158,4 @@ def _parse_wrapped(data: Column, item_type: DataType, unwrap: Callable[..., Colu
         return F.when(F.size(items) == 2, unwrap(F.get(items, 0), F.get(items, 1), is_clean))
 
     # Binding the result to a lambda variable keeps it to one parse per row.
-    return F.get(F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), checked), 0)
+    return F.get(F.transform(F.array(F.from_json(wrapped, schema, _STRICT | options)), checked), 0)

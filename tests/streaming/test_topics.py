@@ -66,6 +66,13 @@ def test_no_value_stops_decoding(spark):
         b' {"index": "07", "key": " \\u00e9"}': ("object", 7, " é"),
         b'{"index": 7, "key": 1}': ("object", 7, None),
         b'{"index": 7.0, "key": {"a": "b"}}': ("object", None, None),
+        **{
+            b'{"index": 1, "key": %s}' % (b"[" * depth + b"]" * depth): ("object", 1, None)
+            for depth in (990, 999, 200_000)
+        },
+        b'{"a": %s, "key": "5"}' % (b"[" * 9999 + b"]" * 9999): ("object", None, "5"),
+        b'{"a": %s, "key": 5}' % (b"[" * 9999 + b"]" * 9999): ("object", None, None),
+        b"[" * 200_000 + b"]" * 200_000: ("other", None, None),
         b'""': ("string", None, ""),
         b'"{\\"index\\": 1}"': ("string", None, '{"index": 1}'),
         **dict.fromkeys([b"null", b"[1]", b"1e5", b"true"], ("other", None, None)),
