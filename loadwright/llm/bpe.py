@@ -12,13 +12,14 @@ from __future__ import annotations
 import base64
 import math
 from collections.abc import Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column
 
-from loadwright.llm.arrays import from_binary, offsets_of, to_binary, to_lists
+from loadwright.llm.arrays import from_binary, offsets_of, to_binary, to_lists, to_struct
 from loadwright.llm.chunks import SPLIT_PATTERN, TOKEN_ID, ChunkCache
 from loadwright.llm.frames import Kernel, apply_kernel
 from loadwright.storage import read_small_text
@@ -169,31 +170,53 @@ def encode(text: Column, vocabulary: Vocabulary, *, packed: bool = False) -> Col
     There are no special tokens. Null and empty texts have no ids, and a text of any length is
     encoded in full, in time proportional to it.
     """
+    return apply_kernel(partial(_encoder, vocabulary, packed), text, _ids_type(packed))
+
+
+def decode(ids: Column, vocabulary: Vocabulary) -> Column:
+    """Give the bytes that token ids stand for, from either form that `encode` gives.
+
+    A null or empty list gives no bytes. A null or unknown id gives those of U+FFFD.
+    """
+    return apply_kernel(partial(_decoder, vocabulary), ids, "binary")
+
+
+def round_trip(text: Column, vocabulary: Vocabulary, *, packed: bool = False) -> Column:
+    """Give a struct of the `token_ids` of `encode`, and the bytes that they are `decoded` to.
+
+    This takes one Python process for each task, where the two calls would take two.
+    """
 
     def make_kernel() -> Kernel:
-        encoder, split = PrefixEncoder(vocabulary), regex.compile(SPLIT_PATTERN).findall
+        to_ids, to_bytes = _encoder(vocabulary, packed), _decoder(vocabulary)
+        return lambda texts: to_struct(token_ids=(ids := to_ids(texts)), decoded=to_bytes(ids))
 
-        def encode_chunks(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            ids, ends = [], [0]
-            for chunk in chunks:
-                for piece in split(chunk):
-                    encoder.reset(piece.encode())
-                    ids += encoder.ids()
-                ends.append(len(ids))
-            return np.array(ids, TOKEN_ID), np.diff(ends)
+    return apply_kernel(make_kernel, text, f"token_ids {_ids_type(packed)}, decoded binary")
 
-        cache = ChunkCache(encode_chunks)
-        return lambda texts: (to_binary if packed else to_lists)(*cache.encode(texts))
 
-    return apply_kernel(make_kernel, text, "binary" if packed else "array<int>")
+def _ids_type(packed: bool) -> str:
+    return "binary" if packed else "array<int>"
 
 
-def decode(ids: Column, vocabulary: Vocabulary) -> Column:
-    """Give the bytes that token ids stand for, from either form that `encode` gives.
+def _encoder(vocabulary: Vocabulary, packed: bool) -> Kernel:
+    """New chunks come in sorted order, so a piece mostly extends a prefix of the one before."""
+    encoder, split = PrefixEncoder(vocabulary), regex.compile(SPLIT_PATTERN).findall
 
-    A null or empty list gives no bytes. A null or unknown id gives those of U+FFFD.
-    """
-    tokens = ["\ufffd".encode()] * (max(vocabulary.ranks.values()) + 2)
+    def encode_chunks(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, ends = [], [0]
+        for chunk in chunks:
+            for piece in split(chunk):
+                encoder.reset(piece.encode())
+                ids += encoder.ids()
+            ends.append(len(ids))
+        return np.array(ids, TOKEN_ID), np.diff(ends)
+
+    cache = ChunkCache(encode_chunks)
+    return lambda texts: (to_binary if packed else to_lists)(*cache.encode(texts))
+
+
+def _decoder(vocabulary: Vocabulary) -> Kernel:
+    tokens = ["\N{REPLACEMENT CHARACTER}".encode()] * (max(vocabulary.ranks.values()) + 2)
     for token, rank in vocabulary.ranks.items():
         tokens[rank] = token
     spellings, unknown = pa.array(tokens, pa.binary()), len(tokens) - 1
@@ -208,4 +231,4 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
         data, token_offsets = from_binary(spellings.take(known))
         return to_binary(data, token_offsets[offsets])
 
-    return apply_kernel(lambda: spell, ids, "binary")
+    return spell

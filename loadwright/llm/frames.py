@@ -53,6 +53,9 @@ def apply_kernel(make_kernel: Callable[[], Kernel], values: Column, result_type:
             kernel = kernel or make_kernel()
             for rows in bounded_slices(batch):
                 yield kernel(batch[rows])
+        # The process outlives its task, and would keep what the task needed at its peak.
+        del kernel
+        pa.default_memory_pool().release_unused()
 
     use_small_batches(SparkSession.active())
     # The mark keeps Spark from copying the call into filters, which would run it twice.

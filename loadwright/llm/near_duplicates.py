@@ -173,7 +173,7 @@ def _links(tiles: DataFrame, sets: DataFrame, scheme: MinHash) -> DataFrame:
     signed = tiles.join(sets.drop("shingles"), "id")
     screened = signed.groupBy(_TILE).applyInArrow(screen, tiles.schema.toNullable())
     complete = screened.join(sets, "id")
-    return complete.groupBy(_TILE).applyInArrow(confirm, "id bigint, other_id bigint")
+    return stored(complete.groupBy(_TILE).applyInArrow(confirm, "id bigint, other_id bigint"))
 
 
 def _promising_pairs(tile: pa.Table, scheme: MinHash) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -16,6 +16,7 @@ from loadwright.llm import bpe
 from loadwright.llm.chunks import TOKEN_ID, tokenizer_file
 from loadwright.llm.embedding_duplicates import embedding_duplicate_groups
 from loadwright.llm.extraction import extract_main_text
+from loadwright.llm.frames import with_fields
 from loadwright.llm.language import LanguageFilters
 from loadwright.llm.minhash import MinHash
 from loadwright.llm.mixing import mix_sources
@@ -98,12 +99,11 @@ def byte_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
     vocabulary = bpe.Vocabulary.read(tokenizer_file(RANK_FILE))
     docs = spread(read_table(spark, data_dir, "documents"))
-    encoded = docs.withColumn("token_ids", bpe.encode(F.col("text"), vocabulary, packed=True))
-    return encoded.select(
+    return with_fields(docs, bpe.round_trip(F.col("text"), vocabulary, packed=True)).select(
         "doc_id",
         _packed_count().alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("token_ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
