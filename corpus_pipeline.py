@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from loadwright.frames import spread
 from loadwright.llm import bpe
 from loadwright.llm.chunks import tokenizer_file
+from loadwright.llm.frames import with_fields
 from loadwright.llm.language import LanguageFilters
 from loadwright.llm.minhash import MinHash
 from loadwright.llm.mixing import mixed_documents
@@ -37,9 +38,12 @@ def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Drop the documents whose text is in none of the languages that the `lang` column teaches.
 
     Null texts and those without a letter go. A null `lang` teaches nothing, and its document is
-    judged like any other. Repeats and extra columns pass through.
+    judged like any other; if no row teaches anything, all stay. Repeats and extra columns pass.
     """
-    return LanguageFilters.fit(docs).keep_identified(spread(docs), min_score=MIN_LANGUAGE_SCORE)
+    filters = LanguageFilters.fit(docs)
+    if not filters.languages:
+        return docs
+    return filters.keep_identified(spread(docs), min_score=MIN_LANGUAGE_SCORE)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,14 +66,14 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's `token_ids`, and whether they decode to its text. A null text has no ids."""
     vocabulary = bpe.Vocabulary.read(tokenizer_file(RANK_FILE))
     text = F.coalesce("text", F.lit(""))
-    encoded = spread(docs).withColumn("token_ids", bpe.encode(text, vocabulary))
+    encoded = with_fields(spread(docs), bpe.round_trip(text, vocabulary))
     return encoded.select(
         "doc_id",
         "lang",
         "source",
         "token_ids",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (bpe.decode(F.col("token_ids"), vocabulary) == text.cast("binary")).alias("round_trips"),
+        (F.col("decoded") == text.cast("binary")).alias("round_trips"),
     )
 
 
