@@ -28,6 +28,7 @@ from loadwright.llm.chunks import to_strings
 from loadwright.llm.frames import apply_kernel
 
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؛؟।]")
+_CHARACTER_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 # Text counts for this much more where the page calls it its article, or where the title leads.
 _DECLARED_WEIGHT, _TITLED_WEIGHT = 10.0, 3.0
@@ -61,8 +62,9 @@ def extract_main_text(
 def main_text(html: str, threshold: float = 0.5) -> str:
     """Give the article of one page."""
     page = _PageReader()
-    # Browsers read marked sections as comments; the parser would fail on unknown ones.
-    page.feed(html.replace("<![", "<!-["))
+    # The parser would fail on unknown marked sections, which browsers read as comments, and on
+    # character numbers of thousands of digits, of which eight are already out of range.
+    page.feed(_CHARACTER_NUMBER.sub(r"&#\1", html.replace("<![", "<!-[")))
     page.close()
     _fuse(page.paths)
     _smooth(page.paths)

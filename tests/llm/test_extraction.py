@@ -67,10 +67,11 @@ def test_lists_tables_and_inline_markup_follow_their_prose():
         ("Bare text.", "Bare text."),
         (f"<nav>{LINKS}</nav><article></article><footer>{ASIDE}</footer>", ""),
         ("</div></p><![odd]><p><b>Open.<br><p>Next.</i></p><a href='", "Open.\nNext."),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\N{REPLACEMENT CHARACTER}"),
         ("<div>" * 20_000 + "Deep.", "Deep."),
         ("<div class=a>Tie.</div><div class=b>Too.</div>", "Tie.\nToo."),
     ],
-    ids=["no markup", "no article", "broken", "deep", "tied paths"],
+    ids=["no markup", "no article", "broken", "long references", "deep", "tied paths"],
 )
 def test_odd_pages(html, text):
     assert main_text(html) == text

@@ -40,6 +40,11 @@ def test_each_stage_does_its_part_on_what_the_last_one_kept(spark, data_dir):
     assert docs.where("not round_trips or n_tokens = 0").isEmpty()
 
 
+def test_documents_stay_if_no_language_is_labelled(spark, data_dir):
+    docs = small_frame(spark, [(1, "some text", None)], "doc_id bigint, text string, lang string")
+    assert rows_of(corpus_pipeline.filter_language(spark, docs, data_dir)) == rows_of(docs)
+
+
 def test_empty_tables_give_no_rows(spark, data_dir, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, data_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
