@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from loadwright.frames import small_frame
 from loadwright.warehouse.documents import DocumentCollection
 from loadwright.warehouse.tables import TableExistsError
-from tests.support import assert_same_rows, files_of, rows_of
+from tests.support import assert_same_rows, files_of, plan_of, rows_of
 
 STORED = [(n, {"tier": "basic" if n % 2 else "gold"}) for n in range(12)]
 
@@ -24,6 +24,14 @@ def test_updating_one_document_rewrites_one_bucket(members):
     assert len(before - files_of(members.read())) == 1
 
 
+def test_all_buckets_are_searched_only_once_for_one_document(members, monkeypatch):
+    frame_type, searches = type(members.read()), []
+    first = frame_type.first
+    monkeypatch.setattr(frame_type, "first", lambda rows: searches.append(rows) or first(rows))
+    members.update_one(F.col("loyalty.tier") == "basic", {"loyalty.tier": "x"})
+    assert sum("Scan parquet" in plan_of(rows) for rows in searches) == 1
+
+
 def test_documents_of_unknown_size_are_measured_for_their_buckets(spark, table, monkeypatch):
     monkeypatch.setattr("loadwright.warehouse.documents.BYTES_PER_BUCKET", 800)
     unknown_size = spark.createDataFrame([(n,) for n in range(1000)], "id bigint").rdd.toDF()
