@@ -38,6 +38,8 @@ _LEAST_RATE, _LEAST_RELATIVE_RATE = 1e-6, 0.25
 _HASH_FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _SLOTS_PER_NGRAM = 12
 
+_NGRAMS_AT_ONCE = 1 << 19
+
 
 @dataclass(frozen=True)
 class LanguageFilters:
@@ -129,16 +131,16 @@ class LanguageFilters:
     def _claimed_shares(self, texts: pa.Array) -> np.ndarray:
         """Give, by text and language, the share of n-grams whose mask has the language's bit."""
         claimed, total = np.zeros((len(texts), len(self.slices), 8)), np.zeros(len(texts))
-        for ngrams, counts in _ngrams(texts):
+        for ngrams, owners in _ngrams(texts):
             first, *others = _slots(ngrams, self.slices.shape[1])
-            cells = np.repeat(np.arange(len(texts)) << 8, counts)
+            rows, cells = slice(owners[0], owners[-1] + 1), (owners - owners[0]) << 8
             for i, part in enumerate(self.slices):
                 masks = part[first]
                 for slots in others:
                     masks &= part[slots]
-                seen = np.bincount(cells + masks, minlength=len(texts) << 8)
-                claimed[:, i] += _popcounts(seen.reshape(-1, 256))
-            total += counts
+                seen = np.bincount(cells + masks, minlength=cells[-1] + 256).reshape(-1, 256)
+                claimed[rows, i] += _popcounts(seen)
+            total[rows] += seen.sum(axis=1)
         shares = claimed.reshape(len(texts), -1) / np.maximum(total, 1)[:, None]
         return shares[:, : len(self.languages)]
 
@@ -187,7 +189,7 @@ def _fill_slices(
 
 
 def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Give, for each order, the n-grams of all texts as integers, and how many each text has.
+    """Give the n-grams of all texts as integers, with their texts' numbers, in bounded runs.
 
     Texts are lower-cased, and their ends and all runs of ASCII non-letters become one space.
     """
@@ -198,14 +200,16 @@ def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     is_kept = np.ones(len(data), bool)
     is_kept[1:] = (data[1:] != ord(" ")) | (data[:-1] != ord(" "))
     is_kept[offsets[:-1]] = True
-    lengths = row_sums(is_kept, offsets)
-    ends, data = offsets_of(lengths)[1:], np.append(data[is_kept], np.zeros(7, np.uint8))
-    windows = np.ndarray(ends[-1], "<u8", data, strides=(1,)).copy()
-    for order in _ORDERS:
-        is_whole = np.ones(len(windows), bool)
-        for back in range(1, order):
-            is_whole[ends[lengths >= back] - back] = False
-        yield windows[is_whole] & ((1 << 8 * order) - 1), np.maximum(lengths - order + 1, 0)
+    offsets = offsets_of(row_sums(is_kept, offsets))
+    data = np.append(data[is_kept], np.zeros(7, np.uint8))
+    for start in range(0, offsets[-1], _NGRAMS_AT_ONCE):
+        stop = min(start + _NGRAMS_AT_ONCE, offsets[-1])
+        windows = np.ndarray(stop - start, "<u8", data, start, strides=(1,)).copy()
+        owners = np.repeat(np.arange(len(texts)), np.diff(offsets.clip(start, stop)))
+        room = offsets[1:][owners] - np.arange(start, stop)
+        for order in _ORDERS:
+            if (is_whole := room >= order).any():
+                yield windows[is_whole] & ((1 << 8 * order) - 1), owners[is_whole]
 
 
 def _slots(ngrams: np.ndarray, n_slots: int) -> list[np.ndarray]:
