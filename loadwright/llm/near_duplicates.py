@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.frames import column, spread
-from loadwright.llm.arrays import as_matrix, from_binary, row_sums, take_rows
+from loadwright.llm.arrays import as_matrix, from_binary, offsets_of, row_sums, take_rows
 from loadwright.llm.bloom import sparse_join
 from loadwright.llm.components import connected_components, with_components
 from loadwright.llm.frames import spare_name, with_fields
@@ -191,21 +191,35 @@ def _promising_pairs(tile: pa.Table, scheme: MinHash) -> tuple[np.ndarray, np.nd
 def _spanning_links(tile: pa.Table, scheme: MinHash) -> np.ndarray:
     """Confirm promising pairs on their full sets, skipping those that are connected already."""
     rows, columns, is_promising = _promising_pairs(tile, scheme)
-    hashes, offsets = from_binary(tile["shingles"].combine_chunks(), np.uint64)
-    shingles, size = pa.array(hashes).dictionary_encode().indices.to_numpy(), np.diff(offsets)
-    component = tile["component_id"].to_numpy().copy()
-    is_held, links = np.zeros(len(shingles), bool), []
-    for row, wanted in zip(rows, is_promising):
+    common, rare, offsets = _shared_shingles(tile["shingles"].combine_chunks())
+    size, component = tile["n_shingles"].to_numpy(), tile["component_id"].to_numpy().copy()
+    is_held, links = np.zeros(rare.max(initial=0) + 1, bool), []
+    for row, wanted, in_common in zip(rows, is_promising, common[rows] @ common.T):
         partners = columns[wanted & (component[columns] != component[row])]
-        if not len(partners):
-            continue
-        own = shingles[offsets[row] : offsets[row + 1]]
-        theirs, their_offsets = take_rows(shingles, offsets, partners)
-        is_held[own] = True
-        shared = row_sums(is_held[theirs], their_offsets)
-        is_held[own] = False
+        shared, own = in_common[partners].astype(np.int64), rare[offsets[row] : offsets[row + 1]]
+        if len(own) and len(partners):
+            theirs, their_offsets = take_rows(rare, offsets, partners)
+            is_held[own] = True
+            shared += row_sums(is_held[theirs], their_offsets)
+            is_held[own] = False
         for partner in partners[scheme.are_near(shared, size[row] + size[partners] - shared)]:
             if component[partner] != component[row]:
                 component[component == component[partner]] = component[row]
                 links.append((row, partner))
     return np.array(links, np.int64).reshape(-1, 2)
+
+
+def _shared_shingles(sets: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Split the shingles that several sets hold by whether most of them do.
+
+    Those give a matrix of ones and zeros, so that one product counts them for all pairs. The others
+    stay lists, with offsets.
+    """
+    hashes, offsets = from_binary(sets, np.uint64)
+    shingles = pa.array(hashes).dictionary_encode().indices.to_numpy()
+    holders, owners = np.bincount(shingles), np.repeat(np.arange(len(sets)), np.diff(offsets))
+    is_common = 2 * holders > len(sets)
+    matrix, in_matrix = np.zeros((len(sets), is_common.sum())), is_common[shingles]
+    matrix[owners[in_matrix], (np.cumsum(is_common) - 1)[shingles[in_matrix]]] = 1
+    in_lists = ((holders > 1) & ~is_common)[shingles]
+    return matrix, shingles[in_lists], offsets_of(row_sums(in_lists, offsets))
