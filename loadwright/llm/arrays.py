@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # A task works on about this much text at a time, which bounds its temporary arrays.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
