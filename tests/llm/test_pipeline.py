@@ -18,7 +18,10 @@ def test_each_stage_does_its_part_on_what_the_last_one_kept(spark, data_dir):
     clean = next(texts[i] for i in sorted(good) if 1000 < len(texts[i]) < 3000)
     # Made up for the test: clean prose in an alphabet that no labelled document uses.
     foreign = clean.translate({ord("a") + n: ord("а") + n for n in range(26)})
-    added = [(-1, foreign), (-2, clean), (-2, clean), (-3, None), (-4, "")]
+    langs = table_column(data_dir, "documents", "lang")
+    long = "\n".join(texts[i] for i in sorted(good) if langs[i] == "en")
+    added = [(-1, foreign), (-2, clean), (-2, clean), (-3, None), (-4, ""), (-5, long)]
+    texts |= added
     docs = read_table(spark, data_dir, "documents").unionByName(
         small_frame(spark, added, "doc_id bigint, text string"), allowMissingColumns=True
     )
@@ -33,10 +36,10 @@ def test_each_stage_does_its_part_on_what_the_last_one_kept(spark, data_dir):
     assert len(good - set(ids["quality"])) <= 0.01 * len(good)
     assert len(bad & set(ids["quality"])) <= 0.05 * len(bad) and not {-3, -4} & set(ids["quality"])
     assert -1 in ids["quality"] - ids["language"] and len(ids["quality"] - ids["language"]) < 5
-    groups = text_groups({i: texts.get(i, clean) for i in ids["language"]}, "0.8")
+    groups = text_groups({i: texts[i] for i in ids["language"]}, "0.8")
     assert ids["near_duplicates"] == Counter(i for i, _, _, kept in groups if kept)
     assert set(ids["mix"]) < set(ids["near_duplicates"]) and set(ids["mix"].values()) == {1, 2}
-    assert ids["tokenize"] == ids["mix"]
+    assert -5 in ids["near_duplicates"] and ids["tokenize"] == ids["mix"]
     assert docs.where("not round_trips or n_tokens = 0").isEmpty()
 
 
