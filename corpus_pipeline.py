@@ -2,6 +2,9 @@
 
 Junk goes first, then text in no known language, then near copies. What is left is mixed to the
 target weights and encoded. Every stage is written to the shared folder and read back by the next.
+
+All stages read whole texts, however long, and give no rows for no rows. A score or similarity that
+ties with its threshold reaches it. Extra columns may have any name; only the last stage drops them.
 """
 
 from __future__ import annotations
