@@ -3,6 +3,9 @@
 Every URL is expanded into the few keys under which a list could hold it. A blocked Bloom filter
 of the listed keys discards nearly all of them during the scan, and an exact join of the possible
 hits removes the false positives. Pages that no list names are not shuffled.
+
+The filter also holds the hosts of the rules, and paths are tried only below a host that passes it.
+A URL on an unlisted site thus costs one test for each label of its host, however varied the rules.
 """
 
 from __future__ import annotations
@@ -77,9 +80,12 @@ def judge_urls(
     repeats included, and input columns with the four names are replaced.
     """
     entries = stored(_entries(rules, blocked_urls))
-    bloom = BlockedBloomFilter.build(entries.select("key"), bits_per_key=bits_per_key)
+    listed = entries.select(F.explode(F.array("key", "host"))).dropna()
+    bloom = BlockedBloomFilter.build(listed, bits_per_key=bits_per_key)
     urls = pages.select(column(url_column).alias("url"))
-    probes = _probes(urls, entries, whole_urls=blocked_urls is not None)
+    probes = _rule_probes(urls, entries, bloom)
+    if blocked_urls is not None:
+        probes = probes.union(urls.select("url", _url_key(F.col("url"))))
     hits = join_lookup(
         bloom.possible_hits(probes, F.col("key")),
         entries.select("key", "rule", "verdict"),
@@ -100,14 +106,14 @@ def judge_urls(
 
 
 def _entries(rules: DataFrame, blocked_urls: DataFrame | None) -> DataFrame:
-    """Bring both lists into one table, with the shape of each rule's key."""
+    """Bring both lists into one table, with the host and the path's length of each rule."""
     host = url_host(F.concat(F.lit("://"), "host"))
     path = F.coalesce("path", F.lit(""))
     entries = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (host != "")).select(
         _rule_key(host, path).alias("key"),
         F.concat(host, path).alias("rule"),
         "verdict",
-        F.size(F.split(host, r"\.")).alias("host_labels"),
+        host.alias("host"),
         F.length(path).alias("path_length"),
     )
     if blocked_urls is not None:
@@ -118,22 +124,25 @@ def _entries(rules: DataFrame, blocked_urls: DataFrame | None) -> DataFrame:
     return entries.distinct()
 
 
-def _probes(urls: DataFrame, entries: DataFrame, *, whole_urls: bool) -> DataFrame:
-    """Give each URL one key for every shape that rules have: so many labels, so long a path."""
-    shapes = entries.select("host_labels", "path_length").dropna().distinct().collect()
+def _rule_probes(urls: DataFrame, entries: DataFrame, bloom: BlockedBloomFilter) -> DataFrame:
+    """Pair each domain of a URL that may have rules with the path's starts of a rule's length."""
+    rules = entries.where(F.col("host").isNotNull())
+    label_counts, path_lengths = rules.agg(
+        F.collect_set(F.size(F.split("host", r"\."))), F.collect_set("path_length")
+    ).first()
     url = F.col("url")
-    keys = [
-        _rule_key(F.substring_index("host", ".", -labels), F.substring("path", 1, length))
-        for labels, length in shapes
-    ]
-    if whole_urls:
-        keys.append(_url_key(url))
     parts = urls.select(url, url_host(url).alias("host"), url_path(url).alias("path"))
-    return parts.select(url, F.explode(F.array(*keys).cast("array<string>")).alias("key"))
+    suffixes = F.array(*(F.substring_index("host", ".", -count) for count in label_counts))
+    domain = F.explode(F.array_distinct(suffixes.cast("array<string>")))
+    domains = parts.select(url, "path", F.length("path").alias("longest"), domain.alias("domain"))
+    starts = bloom.possible_hits(domains, F.col("domain"))
+    starts = starts.withColumn("length", F.explode(F.lit(path_lengths).cast("array<int>")))
+    key = _rule_key(F.col("domain"), F.left("path", "length"))
+    return starts.where(F.col("length") <= F.col("longest")).select(url, key.alias("key"))
 
 
 def _rule_key(host: Column, path: Column) -> Column:
-    """No host or path holds `#`, so it keeps the parts, and the two kinds of keys, apart."""
+    """No host or path holds `#`, so it keeps the parts, and the kinds of keys, apart."""
     return F.concat(host, F.lit("#"), path)
 
 

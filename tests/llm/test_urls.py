@@ -1,3 +1,4 @@
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -62,6 +63,29 @@ def test_the_exact_join_removes_false_positives_also_with_a_hot_url(spark, as_if
     assert_same_rows(judged.where("verdict = 'block'").select("key"), zip(blocked))
 
 
+def test_rules_of_a_thousand_shapes_equal_brute_force(spark):
+    rng = random.Random(0)
+
+    def place():
+        host = ".".join(rng.choices("abc", k=rng.randint(1, 8)))
+        return host, "/" + "p" * rng.randrange(200) + rng.choice(["", "q"])
+
+    def judge(host, path):
+        fitting = [
+            (len(domain + start), verdict, domain + start)
+            for verdict, domain, start in rules
+            if f".{host}".endswith(f".{domain}") and path.startswith(start)
+        ]
+        _, verdict, rule = max(fitting, default=(0, ALLOW, None))
+        return f"x://{host}{path}", host, path, rule, verdict
+
+    rules = [(rng.choice([ALLOW, BLOCK]), *place()) for _ in range(2000)]
+    expected = [judge(*place()) for _ in range(500)]
+    pages = small_frame(spark, [row[:1] for row in expected], "url string")
+    table = small_frame(spark, rules, "verdict string, host string, path string")
+    assert_same_rows(judge_urls(pages, table), expected)
+
+
 def test_no_pages_or_no_rules(spark):
     pages = small_frame(spark, [("x://a/b",)], "url string")
     assert judge_urls(pages.limit(0), rule_table(spark, RULES)).isEmpty()
