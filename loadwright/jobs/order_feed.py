@@ -116,8 +116,9 @@ def load_taxed_orders(
     strict: bool = False,
     mode: FileMode = "error",
 ) -> None:
-    """Replace the taxed order table, and write its rows to `<output>/over` and `<output>/below`.
+    """Replace the taxed order table, and file its rows in `band=over` and `band=below` of `output`.
 
+    Both folders are written in one pass and replaced together; a band without orders has none.
     This load takes only the plainest lines: it splits at every comma and allows no empty field but
     the brand. The order date may have a time, in UTC.
     """
@@ -136,8 +137,7 @@ def load_taxed_orders(
     taxed = add_tax(orders, "subtotal", "subtotal_after_tax", rate)
     banded = taxed.withColumn("band", threshold_band(F.col("subtotal_after_tax"), threshold))
     table.replace(banded, schema=banded.schema)
-    for band in ("over", "below"):
-        write_json_lines(table.read().where(F.col("band") == band), f"{output}/{band}", mode)
+    write_json_lines(table.read(), output, mode, split_by="band")
 
 
 def reconcile(feed: Feed, orders: DataFrame) -> DataFrame:

@@ -65,23 +65,35 @@ def write_csv(
     _save(nan_to_null(rows), "csv", folder, mode, options)
 
 
-def write_json_lines(rows: DataFrame, folder: str, mode: FileMode = "error") -> None:
-    """Write one JSON object per row, with nulls spelled out and times to the microsecond."""
+def write_json_lines(
+    rows: DataFrame, folder: str, mode: FileMode = "error", *, split_by: str | None = None
+) -> None:
+    """Write one JSON object per row, with nulls spelled out and times to the microsecond.
+
+    The column `split_by` is not written, but names a subfolder `<column>=<value>` for its rows.
+    """
     options = {
         "ignoreNullFields": "false",
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         "timeZone": "UTC",
     }
-    _save(rows, "json", folder, mode, options)
+    _save(rows, "json", folder, mode, options, split_by)
 
 
 def _save(
-    rows: DataFrame, file_format: str, folder: str, mode: FileMode, options: dict[str, str]
+    rows: DataFrame,
+    file_format: str,
+    folder: str,
+    mode: FileMode,
+    options: dict[str, str],
+    split_by: str | None = None,
 ) -> None:
     if mode not in get_args(FileMode):
         raise ValueError(f"the mode must be one of {get_args(FileMode)}")
     spark, writer = rows.sparkSession, rows.write.format(file_format).options(**options)
+    if split_by is not None:
+        writer = writer.partitionBy(split_by)
     if mode != "replace":
         writer.mode(mode).save(folder)
         return

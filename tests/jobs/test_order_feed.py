@@ -67,7 +67,8 @@ def test_the_mean_needs_only_a_subtotal_and_gives_no_row_without_one(spark, feed
 
 
 def test_each_taxed_order_lands_in_one_band(spark, feed, table, tmp_path):
-    order_feed.load_taxed_orders(feed, table, str(tmp_path), rate=2.0, threshold=10.0)
+    output = str(tmp_path / "bands")
+    order_feed.load_taxed_orders(feed, table, output, rate=2.0, threshold=10.0)
     assert_same_rows(
         table.read().select("brand", "order_date", "subtotal_after_tax", "band"),
         [
@@ -76,7 +77,10 @@ def test_each_taxed_order_lands_in_one_band(spark, feed, table, tmp_path):
         ],
     )
     for band, order_id in (("over", 10), ("below", 12)):
-        assert rows_of(spark.read.json(str(tmp_path / band)).select("order_id")) == [(order_id,)]
+        assert rows_of(spark.read.json(f"{output}/band={band}").select("order_id")) == [(order_id,)]
+    order_feed.load_taxed_orders(feed, table, output, threshold=99.0, mode="replace")
+    filed = spark.read.json(output).select("order_id", "band")
+    assert_same_rows(filed, [(10, "below"), (12, "below")])
     with pytest.raises(Exception, match="bad row"):
         order_feed.load_taxed_orders(feed, table, str(tmp_path / "again"), strict=True)
     assert table.read().count() == 2
