@@ -12,6 +12,7 @@ import heapq
 import math
 import random
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from loadwright.frames import column, small_frame
 from loadwright.llm.frames import spare_name
-from loadwright.llm.words import word_count
+from loadwright.llm.words import WORD, word_count
 from loadwright.workspace import stored
 
 # Weights by source, or a function that gives them for all sources, by code point with null last.
@@ -111,80 +112,139 @@ def plan_quotas(
     return small_frame(sizes.sparkSession, quotas, _QUOTAS)
 
 
-def mix_sources(
-    docs: DataFrame,
-    weights: Weights,
-    *,
-    size: Column | None = None,
-    source_column: str = "source",
-    id_column: str = "doc_id",
-    seed: int = 0,
-    **quota_options,
-) -> DataFrame:
-    """Add what the mix takes of each document. `quota_options` are those of `plan_quotas`.
+def mix_sources(docs: DataFrame, weights: Weights, **options) -> DataFrame:
+    """Add what the mix takes of each document. `options` are those of `Mix.plan`.
 
-    `size` counts a document's tokens, by default the words of `text`. The new columns replace any
-    of the same names: `size`, `source_size`, `target`, `taken` (tokens, repeats counted) and
-    `spans`, the taken ranges of the document's tokens, each with the shard that it goes to.
+    The new columns replace any of the same names: `size`, `source_size`, `target`, `taken` (tokens,
+    repeats counted) and `spans`, the taken ranges of the document's tokens, each with its shard.
 
     A null source is a source like any other. A null size, like a null or empty text, is 0, and
     nothing is taken. Long documents span several blocks. Repeated rows and null ids are documents
     of their own. The result depends on the rows and the seed alone, not on their partitioning.
     """
-    size = word_count(F.col("text")) if size is None else F.greatest(size.cast("bigint"), F.lit(0))
-    doc, plan, stretch, before = (
-        spare_name(docs, name) for name in ("_doc", "_plan", "_stretch", "_before")
-    )
-    # Rings are summed in stretches, so both a stretch and a ring's list of them stay short.
-    stretches = math.isqrt(docs.count()) + 1
-    draw = F.xxhash64(F.lit(seed), column(id_column))
-    described = F.struct(
-        column(source_column).cast("string").alias("source"),
-        F.shiftright(F.shiftrightunsigned(draw, 32) * stretches, 32).alias("stretch"),
-        F.shiftrightunsigned(draw, 1).alias("draw"),
-        column(id_column).alias("id"),
-        size.alias("size"),
-    )
-    totals = docs.select(described.alias("doc")).groupBy("doc.source", "doc.stretch")
-    totals = stored(totals.agg(F.sum("doc.size").alias("size")))
-    sizes = totals.groupBy("source").agg(F.sum("size").alias("size"))
-    quotas = plan_quotas(sizes, weights, seed=seed, **quota_options)
-
-    along_ring = Window.partitionBy("source").orderBy("stretch")
-    starts = totals.select(
-        F.struct("source", "stretch").alias(stretch),
-        (F.sum("size").over(along_ring) - F.col("size")).alias(before),
-    )
-    rows = docs.withColumn(doc, described)
-    rows = rows.withColumn(stretch, F.struct(f"{doc}.source", f"{doc}.stretch"))
-    rows = rows.join(starts, stretch)
-    own_size = F.col(doc)["size"]
-    along_stretch = Window.partitionBy(stretch).orderBy(f"{doc}.draw", f"{doc}.id", own_size)
-    so_far = F.sum(own_size).over(along_stretch.rowsBetween(Window.unboundedPreceding, 0))
-    rows = rows.withColumn(before, F.col(before) + so_far - own_size).join(
-        F.broadcast(quotas.select(F.struct("*").alias(plan))),
-        F.col(doc)["source"].eqNullSafe(F.col(plan)["source"]),
-    )
-    results = {
-        "size": own_size,
-        "source_size": F.col(plan)["source_size"],
-        "target": F.col(plan)["target"],
-        "spans": _spans(F.col(before), own_size, F.col(plan)),
-    }
-    taken = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
-    return rows.withColumns(results).withColumn("taken", taken).drop(doc, plan, stretch, before)
+    return Mix.plan(docs, weights, **options).with_spans(docs)
 
 
 def mixed_documents(docs: DataFrame, weights: Weights, **options) -> DataFrame:
-    """Give the mix as whole documents with their own columns, once for each time they are taken.
+    """Give the mix of `mix_sources` as whole documents, once for each time they are taken.
 
-    `options` are those of `mix_sources`. The few documents that a block cuts are rounded to the
-    nearest number of copies.
+    They keep their own columns. The few documents that a block cuts are rounded to the nearest
+    number of copies. Only the two stretches in which a source's blocks begin and end are shuffled;
+    the documents of any other stretch are all taken equally often, which the scan decides.
     """
+    mix = Mix.plan(docs, weights, **options)
+    place, first, last = F.col("place"), F.col("first_stretch"), F.col("last_stretch")
+    rows = docs.where(mix.has_tokens).select(F.struct("*").alias("row"), mix.place.alias("place"))
+    rows = rows.join(F.broadcast(mix.cuts()), place["source"].eqNullSafe(F.col("source")))
+    stretch = place["stretch"]
+    copies = F.col("laps") + (stretch < last).cast("int") - (stretch < first).cast("int")
+    uncut = rows.where(~stretch.isin(first, last)).select(F.inline(F.array_repeat("row", copies)))
+
     original = spare_name(docs, "_original")
-    mixed = mix_sources(docs.withColumn(original, F.struct("*")), weights, **options)
-    copies = F.round(F.try_divide("taken", "size")).cast("int")
-    return mixed.select(F.inline(F.array_repeat(original, copies)))
+    cut = rows.where(stretch.isin(first, last)).select("row.*", F.col("row").alias(original))
+    rounded = F.round(F.try_divide("taken", "size")).cast("int")
+    return uncut.union(mix.with_spans(cut).select(F.inline(F.array_repeat(original, rounded))))
+
+
+@dataclass(frozen=True)
+class Mix:
+    """Where documents lie on the rings of their sources, and the quotas of each source.
+
+    A ring is summed in stretches, so that both a stretch and a ring's list of them stay short.
+    """
+
+    place: Column
+    size: Column
+    has_tokens: Column
+    stretches: DataFrame
+    quotas: DataFrame
+
+    @classmethod
+    def plan(
+        cls,
+        docs: DataFrame,
+        weights: Weights,
+        *,
+        size: Column | None = None,
+        source_column: str = "source",
+        id_column: str = "doc_id",
+        seed: int = 0,
+        **quota_options,
+    ) -> Mix:
+        """Measure the sources and apportion the blocks. `quota_options` are those of `plan_quotas`.
+
+        `size` counts a document's tokens, by default the words of `text`.
+        """
+        if size is None:
+            size, has_tokens = word_count(F.col("text")), F.col("text").rlike(WORD)
+        else:
+            size = F.greatest(size.cast("bigint"), F.lit(0))
+            has_tokens = size > 0
+        count = math.isqrt(docs.count()) + 1
+        draw = F.xxhash64(F.lit(seed), column(id_column))
+        place = F.struct(
+            column(source_column).cast("string").alias("source"),
+            F.shiftright(F.shiftrightunsigned(draw, 32) * count, 32).alias("stretch"),
+            F.shiftrightunsigned(draw, 1).alias("draw"),
+            column(id_column).alias("id"),
+        )
+        measured = docs.select(place.alias("place"), size.alias("size"))
+        total = F.sum("size")
+        totals = stored(measured.groupBy("place.source", "place.stretch").agg(total.alias("size")))
+        sizes = totals.groupBy("source").agg(total.alias("size"))
+        start = total.over(Window.partitionBy("source").orderBy("stretch")) - F.col("size")
+        quotas = plan_quotas(sizes, weights, seed=seed, **quota_options)
+        return cls(place, size, has_tokens, totals.withColumn("start", start), quotas)
+
+    def with_spans(self, docs: DataFrame) -> DataFrame:
+        """Add the columns of `mix_sources` to the planned documents, or to whole stretches."""
+        doc, plan, stretch, before = (
+            spare_name(docs, name) for name in ("_doc", "_plan", "_stretch", "_before")
+        )
+        starts = self.stretches.select(
+            F.struct("source", "stretch").alias(stretch), F.col("start").alias(before)
+        )
+        rows = docs.withColumn(doc, self.place.withField("size", self.size))
+        rows = rows.withColumn(stretch, F.struct(f"{doc}.source", f"{doc}.stretch"))
+        rows = rows.join(starts, stretch)
+        size = F.col(doc)["size"]
+        along_stretch = Window.partitionBy(stretch).orderBy(f"{doc}.draw", f"{doc}.id", size)
+        so_far = F.sum(size).over(along_stretch.rowsBetween(Window.unboundedPreceding, 0))
+        rows = rows.withColumn(before, F.col(before) + so_far - size).join(
+            F.broadcast(self.quotas.select(F.struct("*").alias(plan))),
+            F.col(doc)["source"].eqNullSafe(F.col(plan)["source"]),
+        )
+        results = {
+            "size": size,
+            "source_size": F.col(plan)["source_size"],
+            "target": F.col(plan)["target"],
+            "spans": _spans(F.col(before), size, F.col(plan)),
+        }
+        nothing = F.lit(0).cast("bigint")
+        taken = F.aggregate("spans", nothing, lambda n, span: n + span["end"] - span["start"])
+        return rows.withColumns(results).withColumn("taken", taken).drop(doc, plan, stretch, before)
+
+    def cuts(self) -> DataFrame:
+        """Give each `source` with tokens the `first_stretch` and `last_stretch` of its blocks.
+
+        `laps` says how often they pass the end of the ring. There are no more rows than quotas.
+        """
+        plan, start = F.col("plan"), F.col("start")
+        quotas = F.broadcast(self.quotas.select(F.struct("*").alias("plan")))
+        filled = self.stretches.where(F.col("size") > 0)
+        filled = filled.join(quotas, F.col("source").eqNullSafe(plan["source"]))
+        end = plan["first_token"] + F.element_at(plan["shard_ends"], -1)
+
+        def stretch_of(token: Column) -> Column:
+            return F.max(F.when(start <= token, F.col("stretch")))
+
+        return stored(
+            filled.groupBy("source").agg(
+                stretch_of(plan["first_token"]).alias("first_stretch"),
+                stretch_of(end % plan["source_size"]).alias("last_stretch"),
+                F.max(F.call_function("div", end, plan["source_size"])).cast("int").alias("laps"),
+            )
+        )
 
 
 def _spans(offset: Column, size: Column, plan: Column) -> Column:

@@ -81,6 +81,18 @@ def test_whole_documents_are_repeated_with_their_own_columns(spark):
     assert mixing.mixed_documents(docs.limit(0), **options).isEmpty()
 
 
+@pytest.mark.parametrize("seed, total_share", [(0, 0.1), (1, 1.0), (2, 1.7)])
+def test_whole_documents_come_as_often_as_their_tokens_are_taken(corpus, seed, total_share):
+    options = {**OPTIONS, "size": F.col("size"), "seed": seed, "total_share": total_share}
+    docs = corpus.withColumns({name: F.lit(0) for name in ("row", "place", "laps", "_original")})
+    expected = [
+        row[: len(docs.columns)]
+        for row in mixing.mix_sources(docs, WEIGHTS, **options).where("size > 0").collect()
+        for _ in range((2 * row.taken + row.size) // (2 * row.size))
+    ]
+    assert_same_rows(mixing.mixed_documents(docs, WEIGHTS, **options), expected)
+
+
 def test_a_plan_too_large_to_broadcast_is_refused(spark):
     sizes = spark.range(9).selectExpr("string(id) as source", "id as size")
     with pytest.raises(ValueError, match="more than 8 sources"):
