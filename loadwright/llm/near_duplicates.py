@@ -57,8 +57,8 @@ def near_duplicate_groups(
     sketches = stored(with_fields(spread(texts), scheme.bands(F.col("text"))).drop("text"))
     originals, copy_links = _collapse_equal_sets(sketches)
     members = _shared_buckets(originals)
-    wanted = sparse_join(texts, stored(members.select("id").distinct()), "id", "left_semi")
-    sets = stored(with_fields(wanted.distinct(), scheme.sets(F.col("text"))).drop("text"))
+    wanted = _texts_of(members, texts, sketches)
+    sets = stored(with_fields(wanted, scheme.sets(F.col("text"))).drop("text"))
 
     stars = members.select(
         F.col("first_id").alias("group"),
@@ -127,6 +127,16 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     return stored(sparse_join(entries, shared, "key", "inner"))
 
 
+def _texts_of(members: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Give the distinct texts of the members. Only those whose id repeats are shuffled for that."""
+    ids = stored(sketches.groupBy("id").count().join(members.select("id").distinct(), "id"))
+    single, repeated = (ids.where(rows).select("id") for rows in ("count = 1", "count > 1"))
+    wanted = sparse_join(spread(texts), single, "id", "left_semi")
+    if repeated.isEmpty():
+        return wanted
+    return wanted.union(sparse_join(texts, repeated, "id", "left_semi").distinct())
+
+
 def _tiles(members: DataFrame, tile_weight: int) -> DataFrame:
     """Lay out each group so that any two members of different sides meet in a tile.
 

@@ -80,6 +80,12 @@ def test_one_row_of_each_group_stays_and_long_texts_are_read_to_the_end(spark):
     assert_same_rows(drop_near_duplicates(docs), kept)
 
 
+def test_a_row_that_repeats_very_often_still_links_with_its_near_copy(spark):
+    rows = [(1, numbered_words(0, 100)), *[(2, numbered_words(0, 99))] * 5000]
+    groups = near_duplicate_groups(small_frame(spark, rows, "doc_id int, text string"))
+    assert_same_rows(groups, [(1, 96, 1, True), *[(2, 95, 1, False)] * 5000])
+
+
 def test_settings_that_cannot_work_are_refused():
     for settings in ({"threshold": 0}, {"hashes": 100}, {"bits": 0}):
         with pytest.raises(ValueError):
