@@ -25,8 +25,9 @@ from loadwright.llm.neighbours import nearest_neighbours
 from loadwright.llm.quality import score_quality
 from loadwright.llm.token_files import read_documents, write_token_files
 from loadwright.llm.urls import ALLOW, BLOCK, judge_urls, rule_table
+from loadwright.llm.words import word_count
 from loadwright.plans import read_table
-from loadwright.workspace import Workspace
+from loadwright.workspace import Workspace, stored
 
 URL_RULES = (
     (ALLOW, "org", "/"),
@@ -91,7 +92,9 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words of every document a weighted mix of the sources takes."""
-    mixed = mix_sources(read_table(spark, data_dir, "documents"), source_weights, **MIX_SIZE)
+    docs = spread(read_table(spark, data_dir, "documents"))
+    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    mixed = mix_sources(sizes, source_weights, size=F.col("size"), **MIX_SIZE)
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
