@@ -19,7 +19,7 @@ from loadwright.operators.grouping import latest_versions
 from loadwright.operators.joins import measure_for_broadcast, narrow_to_keys
 from loadwright.warehouse.layout import PARTITION_KEY
 from loadwright.warehouse.tables import Table
-from loadwright.workspace import cached
+from loadwright.workspace import cached, pin
 
 logger = logging.getLogger(__name__)
 
@@ -28,26 +28,28 @@ def upsert(table: Table, batch: DataFrame, keys: Sequence[str], version: str) ->
     """Insert unknown keys and replace stored rows that have a smaller `version`.
 
     The keys and the version may not be null. A replaced row may move to another partition, and
-    partitions without a change keep their files. Returns the number of rows inserted or replaced.
+    partitions without a change keep their files. The batch is read once. Returns the number of
+    rows inserted or replaced.
     """
     finish_pending_rewrite(table)
     is_partitioned = table.layout().partitioning is not None
-    home = F.col(PARTITION_KEY) if is_partitioned else F.lit("")
     destination = table.partition_key() if is_partitioned else F.lit("")
     names = table.schema().names
 
-    stored = narrow_to_keys(table.read(with_partition_key=True), batch, keys).select(
-        *map(column, keys), column(version).alias("_stored_version"), home.alias("_home")
-    )
-    is_newer = F.col("_stored_version").isNull() | (column(version) > F.col("_stored_version"))
-    incoming = latest_versions(batch.select(*map(column, names)), keys, version)
-    with cached(incoming.join(stored, list(keys), "left").where(is_newer)) as changes:
+    with (
+        cached(latest_versions(batch.select(*map(column, names)), keys, version)) as incoming,
+        cached(_stored_matches(table, incoming, keys, version)) as matches,
+    ):
+        changes = _changes(incoming, matches, keys)
         changed, homes, destinations = changes.agg(
             F.count("*"), F.collect_set("_home"), F.collect_set(destination)
         ).first()
         if homes:
-            _replace_rows(table, changes, keys, {*homes, *destinations})
+            replaced = matches.where("_is_outdated").select(*map(column, keys))
+            _replace_rows(table, changes, replaced, keys, {*homes, *destinations})
         elif changed:
+            # Pinned, because adding partitions empties every cache that was filled from the table.
+            changes = _changes(incoming, pin(matches), keys)
             # A rerun would miss, and so repeat, files in a partition that the catalog lacks.
             table.add_partitions(destinations if is_partitioned else [])
             table.append(changes)
@@ -83,8 +85,35 @@ def finish_pending_rewrite(table: Table) -> None:
     pending.drop()
 
 
+def _stored_matches(
+    table: Table, incoming: DataFrame, keys: Sequence[str], version: str
+) -> DataFrame:
+    """Give the incoming keys that are stored, each with its `_home` and `_is_outdated`.
+
+    A merge join leaves them partitioned like `incoming`, so joining them back needs no shuffle.
+    """
+    home = F.col(PARTITION_KEY) if table.layout().partitioning is not None else F.lit("")
+    stored = narrow_to_keys(table.read(with_partition_key=True), incoming, keys).select(
+        *map(column, keys), column(version).alias("_stored_version"), home.alias("_home")
+    )
+    is_newer = F.col("_stored_version").isNull() | (column(version) > F.col("_stored_version"))
+    return incoming.join(stored.hint("merge"), list(keys)).select(
+        *map(column, keys), "_home", F.coalesce(is_newer, F.lit(False)).alias("_is_outdated")
+    )
+
+
+def _changes(incoming: DataFrame, matches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the incoming rows that are unknown or replace an outdated one."""
+    compared = incoming.join(matches.hint("merge"), list(keys), "left")
+    return compared.where(F.col("_is_outdated").isNull() | F.col("_is_outdated"))
+
+
 def _replace_rows(
-    table: Table, changes: DataFrame, keys: Sequence[str], touched: Collection[str]
+    table: Table,
+    changes: DataFrame,
+    replaced: DataFrame,
+    keys: Sequence[str],
+    touched: Collection[str],
 ) -> None:
     """Rewrite the touched partitions. If few rows are replaced, the others are not shuffled."""
     current = table.read()
@@ -93,7 +122,6 @@ def _replace_rows(
         current = table.read_partitions(touched)
         keyed = new_rows.withColumn(PARTITION_KEY, table.partition_key())
         new_rows = keyed.hint("rebalance", PARTITION_KEY).drop(PARTITION_KEY)
-    replaced = changes.where(F.col("_home").isNotNull()).select(*map(column, keys))
     replaced, are_few = measure_for_broadcast(replaced)
     kept = current.join(F.broadcast(replaced) if are_few else replaced, list(keys), "left_anti")
     rewrite_partitions(table, kept.unionByName(new_rows), touched, in_place=are_few)

@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from loadwright.frames import small_frame
+from loadwright.session import temporary_settings
 from loadwright.warehouse.layout import UNPARTITIONED, Layout, Partitioning
 from loadwright.warehouse.merge import upsert
 from loadwright.warehouse.tables import Table
@@ -82,3 +84,37 @@ def test_a_batch_too_large_to_broadcast_gives_the_same_table(table, as_if_large)
     for batch in (STORED, BATCH):
         merge(table.create(COLUMNS, BY_PLACE), batch)
     assert_same_rows(table.read(), MERGED)
+
+
+@pytest.mark.parametrize("limit", ["10MB", "-1"], ids=["small", "large"])
+@pytest.mark.parametrize("stored", [[], STORED[1:], STORED], ids=["first", "inserts", "replaces"])
+def test_a_batch_is_read_once(spark, table, stored, limit):
+    merge(table.create(COLUMNS, BY_PLACE), stored)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def is_read(_):
+        rows_read.add(1)
+        return True
+
+    batch = small_frame(spark, BATCH, COLUMNS).where(is_read("note"))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        upsert(table, batch, ["id"], "version")
+    assert rows_read.value == len(BATCH)
+
+
+def test_a_batch_that_only_inserts_leaves_out_its_older_versions(table):
+    merge(table.create(COLUMNS, BY_PLACE), STORED[1:])
+    earlier = files_of(table.read())
+    assert merge(table, BATCH) == 2
+    assert_same_rows(table.read(), MERGED)
+    assert files_of(table.read()) > earlier
+
+
+@pytest.mark.parametrize("layout", [UNPARTITIONED, BY_PLACE], ids=["plain", "partitioned"])
+def test_null_keys_never_match_and_null_versions_never_beat_a_version(table, layout):
+    stored = [(None, 1, "a", "no key"), (1, None, "a", "no version"), (2, 1, "", "stays")]
+    batch = [(None, 2, "a", None), (1, 1, "b", ""), (2, None, "b", "no version")]
+    assert merge(table.create(COLUMNS, layout), []) == 0
+    assert [merge(table, rows) for rows in (stored, [], batch * 2)] == [3, 0, 2]
+    assert_same_rows(table.read(), [stored[0], stored[2], batch[0], batch[1]])
