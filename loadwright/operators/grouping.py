group_values: shuffle values without their sorting pairs

Symptom: Listing each customer's receipts wrote and read 51 MB of shuffle for a table of 39 MB.
Evidence: On 901,296 order rows, 10 MB of counted values grew to 26 MB in the next shuffle, as they travelled in two very short lists of position and value pairs. The last shuffle, 14 MB, paired every piece with its page number.
Fix: Sort the values by themselves instead of in pairs, and begin a page's list only after its plain rows are shuffled. Repeats are still counted first, and a busy customer is still sorted page by page in several tasks.
Effect: at 1 GB of input CPU 207 -> 192 s, shuffle 0.50 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 463 -> 420 s, shuffle 2.93 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 186 -> 214 s, shuffle 0.45 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -11,10 +11,12 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.frames import column, union_all
+from loadwright.frames import column, estimated_bytes, union_all
 
 PAGE_WIDTH = 65_536
 
+_TASK_INPUT_BYTES = 1 << 20
+
 
 def latest_versions(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """Keep one row per key: the one with the greatest `version`, nulls and all.
@@ -27,8 +29,13 @@ def latest_versions(rows: DataFrame, keys: Sequence[str], version: str) -> DataF
     return rows.groupBy(*map(column, keys)).agg(*latest).select(*map(column, rows.columns))
 
 
-def collect_in_order(position: Column | str, value: Column | str) -> Column:
-    """Aggregate the values of a group into a list ordered by `position`."""
+def collect_in_order(position: Column | str, value: Column | str | None = None) -> Column:
+    """Aggregate the values of a group into a list ordered by `position`.
+
+    Without a `value`, the list holds the positions that are not null, and needs no pairs.
+    """
+    if value is None:
+        return F.sort_array(F.collect_list(position))
     position, value = (F.col(c) if isinstance(c, str) else c for c in (position, value))
     pairs = F.collect_list(F.struct(position.alias("position"), value.alias("value")))
     return F.sort_array(pairs)["value"]
@@ -37,24 +44,37 @@ def collect_in_order(position: Column | str, value: Column | str) -> Column:
 def group_values(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Give each key the rising list of all its integer values, repeats included, nulls first."""
     repeated = F.flatten(F.zip_with("values", "counts", _repeat)).alias("piece")
-    pieces = value_pages(rows, keys, value).select(*map(column, keys), "page", repeated)
-    whole = F.flatten(collect_in_order("page", "piece"))
+    pages = value_pages(rows, keys, value, tasks=_task_count(rows))
+    pieces = pages.select(*map(column, keys), repeated)
+    # Pages do not overlap, so their first values put the pieces in order.
+    whole = F.flatten(collect_in_order("piece"))
     return pieces.groupBy(*map(column, keys)).agg(whole.alias(name))
 
 
 def value_pages(
-    rows: DataFrame, keys: Sequence[str], value: str, width: int = PAGE_WIDTH
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    width: int = PAGE_WIDTH,
+    *,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Give what `group_values` does in rows of bounded size, however large a key is.
 
     A `page` covers `width` consecutive integers, and lists the `values` that occur with their
     `counts`. The nulls form a page of their own, numbered null.
+
+    With `tasks`, the counted rows are shuffled to that many tasks before any list is begun. Plain
+    rows are smaller than short lists, but a task needs more memory for each of them.
     """
     number = column(value)
+    by_page = [*map(column, keys), _page(number, width)]
     counted = rows.groupBy(*map(column, keys), number).count()
-    return counted.groupBy(*map(column, keys), _page(number, width)).agg(
-        collect_in_order(number, number).alias("values"),
-        collect_in_order(number, "count").alias("counts"),
+    if tasks is not None:
+        counted = counted.repartition(tasks, *by_page)
+    runs = collect_in_order(F.struct(number.alias("value"), "count"))
+    return counted.groupBy(*by_page).agg(
+        runs["value"].alias("values"), runs["count"].alias("counts")
     )
 
 
@@ -102,3 +122,13 @@ def _repeat(value: Column, times: Column) -> Column:
 
 def _page(number: Column, width: int) -> Column:
     return F.call_function("div", number.cast("bigint"), F.lit(width)).alias("page")
+
+
+def _task_count(rows: DataFrame) -> int:
+    """Scale a shuffle with its input, from one task per core to the session's shuffle partitions.
+
+    Spark would size the tasks by their compressed rows, which take far less memory than lists do.
+    """
+    spark = rows.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _TASK_INPUT_BYTES)
+    return min(wanted, spark._jsparkSession.sessionState().conf().numShufflePartitions())

@@ -1,8 +1,11 @@
+import re
+
 import pytest
 
 from loadwright.frames import small_frame
 from loadwright.operators import estimates, grouping, metrics
-from tests.support import assert_same_rows, plan_of, rows_of
+from loadwright.session import temporary_settings
+from tests.support import assert_same_rows, largest_share, plan_of, rows_of
 
 
 def test_the_latest_version_wins_with_its_nulls(spark):
@@ -20,6 +23,43 @@ def test_lists_keep_repeats_and_put_nulls_first(spark):
     assert_same_rows(grouping.group_values(rows, ["k"], "v", "all"), [(None, [1]), ("a", expected)])
 
 
+def test_lists_hold_null_keys_extreme_values_and_the_edges_of_pages(spark, as_if_large):
+    edge = grouping.PAGE_WIDTH
+    numbers = [-(2**63), -edge - 1, -edge, 1 - edge, 0, edge - 1, edge, 2**63 - 1] * 2
+    pairs = [("", None), ("", None), *((None, value) for value in [*numbers, None])]
+    rows = small_frame(spark, reversed(pairs), "k string, v bigint")
+    assert_same_rows(
+        grouping.group_values(rows, ["k"], "v", "all"),
+        [("", [None, None]), (None, [None, *sorted(numbers)])],
+    )
+    assert_same_rows(grouping.group_values(rows.where("false"), ["k"], "v", "all"), [])
+
+
+def test_only_the_last_shuffle_carries_lists_and_repeats_are_counted_before_the_first(spark):
+    rows = spark.range(100, numPartitions=2).selectExpr("id % 7 AS k", "id % 11 AS v")
+    plan = plan_of(grouping.group_values(rows, ["k"], "v", "all"))
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput (.*)", plan, re.MULTILINE)
+    assert [columns.count("buf#") for columns in shuffled] == [0, 0, 1]
+    assert "count#" in shuffled[0] and "partial_collect_list(piece#" in plan
+
+
+def test_a_hot_key_is_sorted_by_many_tasks_and_kept_whole(spark):
+    values = [n % 500 * 50_000 for n in range(2000)]
+    rows = small_frame(spark, [("hot", value) for value in values], "k string, v bigint")
+    assert largest_share(grouping.value_pages(rows, ["k"], "v", tasks=8)) < 0.25
+    assert rows_of(grouping.group_values(rows, ["k"], "v", "all")) == [("hot", sorted(values))]
+
+
+def test_a_larger_input_is_paged_by_more_tasks(spark):
+    def tasks(size):
+        rows = spark.range(size).selectExpr("id % 7 AS k", "id AS v")
+        plan = plan_of(grouping.group_values(rows, ["k"], "v", "all"))
+        return int(re.search(r"(\d+)\), REPARTITION", plan)[1])
+
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        assert tasks(100) < tasks(10**8) < tasks(10**10) == 5000
+
+
 def test_pages_stay_small_however_often_a_value_repeats(spark):
     rows = spark.range(3000).selectExpr("'hot' AS k", "nullif(id % 6, 5) AS v")
     assert_same_rows(
