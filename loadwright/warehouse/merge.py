@@ -118,10 +118,12 @@ def _replace_rows(
     """Rewrite the touched partitions. If few rows are replaced, the others are not shuffled."""
     current = table.read()
     new_rows = changes.select(*map(column, current.columns))
+    replaced, are_few = measure_for_broadcast(replaced)
     if table.layout().partitioning is not None:
         current = table.read_partitions(touched)
-        keyed = new_rows.withColumn(PARTITION_KEY, table.partition_key())
-        new_rows = keyed.hint("rebalance", PARTITION_KEY).drop(PARTITION_KEY)
-    replaced, are_few = measure_for_broadcast(replaced)
+        # Only a write in place does not group the rows by partition itself.
+        if are_few:
+            keyed = new_rows.withColumn(PARTITION_KEY, table.partition_key())
+            new_rows = keyed.hint("rebalance", PARTITION_KEY).drop(PARTITION_KEY)
     kept = current.join(F.broadcast(replaced) if are_few else replaced, list(keys), "left_anti")
     rewrite_partitions(table, kept.unionByName(new_rows), touched, in_place=are_few)

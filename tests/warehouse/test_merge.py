@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from loadwright.frames import small_frame
@@ -6,7 +7,7 @@ from loadwright.session import temporary_settings
 from loadwright.warehouse.layout import UNPARTITIONED, Layout, Partitioning
 from loadwright.warehouse.merge import upsert
 from loadwright.warehouse.tables import Table
-from tests.support import assert_same_rows, failing_on_call, files_of
+from tests.support import assert_same_rows, failing_on_call, files_of, plan_of
 
 COLUMNS = "id int, version int, place string, note string"
 BY_PLACE = Layout(Partitioning("place"))
@@ -103,6 +104,21 @@ def test_a_batch_is_read_once(spark, table, stored, limit):
     assert rows_read.value == len(BATCH)
 
 
+@pytest.mark.parametrize("limit", ["10MB", "-1"], ids=["small", "large"])
+def test_new_rows_are_shuffled_to_their_partitions_once(spark, table, monkeypatch, limit):
+    merge(table.create(COLUMNS, BY_PLACE), STORED[:1])
+    insert, plans = DataFrameWriter.insertInto, []
+
+    def recording(writer, *args, **kwargs):
+        plans.append(plan_of(writer._df))
+        insert(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", recording)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        merge(table, BATCH)
+    assert [plan.count("hashpartitioning(partition_key") for plan in plans] == [1]
+
+
 def test_a_batch_that_only_inserts_leaves_out_its_older_versions(table):
     merge(table.create(COLUMNS, BY_PLACE), STORED[1:])
     earlier = files_of(table.read())
